@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotsight.operators import diagnostics, models, series
-from lotsight.plans import sales
+from lotsight.plans import registry, risk, sales
 from lotsight.session import shared_dir
 from lotsight.sources import TableStore, read_table
 
@@ -325,3 +325,139 @@ def arima_fit(spark, tables_dir, p: int = 1, d: int = 1, q: int = 1):
 
 def arima_auto_fit(spark, tables_dir):
     return models.arima_auto_fit(_zero_panel(spark, tables_dir))
+
+
+# ------------------------------------------------------------------------ risk
+SEED = 42
+
+
+def measure_bands(spark, tables_dir):
+    return risk.measure_bands(_t(spark, tables_dir, "user_index"))
+
+
+def gender_index(spark, tables_dir):
+    return risk.gender_index(_t(spark, tables_dir, "user_index"))
+
+
+def citytype_one_hot(spark, tables_dir):
+    return risk.citytype_one_hot(_t(spark, tables_dir, "user_index"))
+
+
+def feature_min_max_scale(spark, tables_dir):
+    return risk.scaled_features(_t(spark, tables_dir, "risk_train"))
+
+
+def train_test_split(spark, tables_dir):
+    return risk.train_test_split(_t(spark, tables_dir, "risk_train"), SEED, 0.3)
+
+
+def latest_score_per_account(spark, tables_dir):
+    cols = ["account", "result_uuid", "preds_time", "prediction", "prediction_label", "provinceid", "provincename"]
+    return risk.latest_scores(_t(spark, tables_dir, "score_log")).select(*cols)
+
+
+def prediction_confusion_counts(spark, tables_dir):
+    pairs = risk.scored_pairs(_t(spark, tables_dir, "score_log"), _t(spark, tables_dir, "risk_train"))
+    return risk.confusion_counts(pairs)
+
+
+def prediction_metrics(spark, tables_dir):
+    pairs = risk.scored_pairs(_t(spark, tables_dir, "score_log"), _t(spark, tables_dir, "risk_train"))
+    return risk.classification_metrics(pairs)
+
+
+def score_user_enrichment(spark, tables_dir):
+    return risk.enrich_latest(_t(spark, tables_dir, "score_log"), _t(spark, tables_dir, "user_info"))
+
+
+def risk_levels_by_day(spark, tables_dir):
+    return risk.levels_by_day(_t(spark, tables_dir, "score_log"))
+
+
+def risk_streaks_from_log(spark, tables_dir):
+    return risk.streaks(_t(spark, tables_dir, "score_log")).select(
+        "result_uuid", "account", "preds_time", "prediction_label", "status"
+    )
+
+
+def risk_alert_accounts(spark, tables_dir):
+    return risk.alert_accounts(_t(spark, tables_dir, "score_log"))
+
+
+def risk_daily_report(spark, tables_dir, day: str = REPORT_DAY):
+    """Daily province report; the rows are appended to the report table (one batch per day)."""
+    store = store_for(spark, tables_dir, "risk_daily_report")
+    report = risk.daily_report(_t(spark, tables_dir, "score_log"), day)
+    return store.append(report, "risk_report", day)
+
+
+def user_profile_merge(spark, tables_dir):
+    return risk.profile_merge(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"))
+
+
+def risk_label_by_rules(spark, tables_dir):
+    """Rule labelling; the training table is overwritten with a new version."""
+    store = store_for(spark, tables_dir, "risk_label_by_rules")
+    rows = risk.label_by_rules(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"), SEED)
+    return store.write_version(rows, "risk_train")
+
+
+def risk_label_by_clusters(spark, tables_dir):
+    """Cluster labelling; saves the gender index and writes a new training-table version."""
+    store = store_for(spark, tables_dir, "risk_label_by_clusters")
+    rows, model = risk.label_by_clusters(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"))
+    risk.save_gender_index(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"), f"{store.root}/gender_index")
+    return store.write_version(rows, "risk_train")
+
+
+def kmeans_run_store(spark, tables_dir):
+    """Cluster accounts and store the run, its clusters and the memberships."""
+    store = store_for(spark, tables_dir, "kmeans_run_store")
+    rows = risk.complete_features(_t(spark, tables_dir, "user_index")).filter(F.col("gender").isNotNull())
+    members, clusters, run, _ = risk.kmeans_members(rows)
+    members = store.write_version(members.select("account", "cluster", "distance"), "kmeans_members")
+    clusters = store.write_version(clusters, "kmeans_clusters")
+    info = spark.createDataFrame(
+        [(run["k"], run["iterations"], float(run["tolerance"]), run["seed"])], "k int, iterations int, tolerance double, seed int"
+    ).select("*", members.select(F.avg("distance")).scalar().alias("mean_distance"))
+    store.write_version(info, "kmeans_runs")
+    return members
+
+
+def naive_bayes_eval(spark, tables_dir):
+    return risk.naive_bayes_eval(_t(spark, tables_dir, "risk_train"), seed=11, test_fraction=0.4)
+
+
+def model_number_assign(spark, tables_dir):
+    return risk.model_numbers(_t(spark, tables_dir, "model_runs"))
+
+
+def latest_model_resolve(spark, tables_dir):
+    return risk.latest_model(_t(spark, tables_dir, "model_runs"), "RandomForest")
+
+
+def risk_model_train(spark, tables_dir):
+    """Train, evaluate, save and register the risk classifier (see ``registry``)."""
+    store = store_for(spark, tables_dir, "risk_model")
+    return registry.train_and_register(
+        spark, store, _t(spark, tables_dir, "risk_train"), _t(spark, tables_dir, "model_runs"), AS_OF, SEED
+    )
+
+
+def risk_scoring(spark, tables_dir):
+    """Score with the newest registered forest and append the results to the log.
+
+    The registry is the given model runs plus the runs this library registered; when
+    no registered forest has a saved model yet, one is trained first."""
+    store = store_for(spark, tables_dir, "risk_model")
+    model_runs = _t(spark, tables_dir, "model_runs")
+    resolved = registry.resolve_saved(spark, store, model_runs)
+    if resolved is None:
+        registry.train_and_register(spark, store, _t(spark, tables_dir, "risk_train"), model_runs, AS_OF, SEED)
+        resolved = registry.resolve_saved(spark, store, model_runs)
+    model_uuid, model = resolved
+    rows = risk.score_accounts(
+        model, model_uuid, _t(spark, tables_dir, "user_index"), _t(spark, tables_dir, "user_info"),
+        _t(spark, tables_dir, "score_log"), AS_OF,
+    )
+    return store.append(rows, "score_log", AS_OF.replace(" ", "T").replace(":", ""))
