@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotsight.operators import diagnostics, models, series
-from lotsight.plans import registry, risk, sales
+from lotsight.functions import hex_id
+from lotsight.plans import forecast, registry, risk, sales
 from lotsight.session import shared_dir
-from lotsight.sources import TableStore, read_table
+from lotsight.sources import TableStore, ingest, read_table
 
 AS_OF = "2026-06-30 21:00:00"
 REPORT_DAY = "2026-06-30"
@@ -461,3 +462,67 @@ def risk_scoring(spark, tables_dir):
         _t(spark, tables_dir, "score_log"), AS_OF,
     )
     return store.append(rows, "score_log", AS_OF.replace(" ", "T").replace(":", ""))
+
+
+# ------------------------------------------------------------------- ingest
+def draw_sales_ingest(spark, tables_dir):
+    """Validate raw reports, quarantine bad rows, drop repeats, write the clean table."""
+    store = store_for(spark, tables_dir, "draw_sales_ingest")
+    raw = ingest.read_sales(spark, f"{tables_dir.rstrip('/')}/draw_sales.parquet")
+    return ingest.ingest_sales(store, raw)
+
+
+def user_feed_load(spark, tables_dir):
+    """Parse and validate the raw user export lines into a typed user table."""
+    store = store_for(spark, tables_dir, "user_feed_load")
+    return ingest.load_feed(store, _t(spark, tables_dir, "user_feed"))
+
+
+def incremental_sales_load(spark, tables_dir):
+    """Load reports newer than the stored mark of the marks table, then advance it."""
+    store = store_for(spark, tables_dir, "incremental_sales_load")
+    return ingest.incremental_load(store, _t(spark, tables_dir, "draw_sales"), _t(spark, tables_dir, "sync_marks"))
+
+
+# ----------------------------------------------------------------- forecasts
+def next_draw_forecast(spark, tables_dir):
+    """Guarded ARIMA forecast of every stored history, appended to the forecast log."""
+    store = store_for(spark, tables_dir, "next_draw_forecast")
+    rows = forecast.next_draw_forecasts(_t(spark, tables_dir, "history_state"), AS_OF)
+    return store.append(rows, "forecast_log", AS_OF.replace(" ", "T").replace(":", ""))
+
+
+def city_draw_backtest(spark, tables_dir):
+    ds, cal = _sales_and_calendar(spark, tables_dir)
+    return forecast.rolling_backtest(ds, cal, AS_OF, GAMES, "cityid")
+
+
+def province_draw_backtest(spark, tables_dir):
+    ds, cal = _sales_and_calendar(spark, tables_dir)
+    return forecast.rolling_backtest(ds, cal, AS_OF, GAMES, "provinceid")
+
+
+def linear_draw_backtest(spark, tables_dir):
+    """Straight-line backtest; its rows are appended to the forecast log as well."""
+    ds, cal = _sales_and_calendar(spark, tables_dir)
+    store = store_for(spark, tables_dir, "linear_draw_backtest")
+    result = forecast.linear_backtest(ds, cal, GAMES)
+    log_rows = result.join(sales.area_names(ds), "cityid", "left").join(sales.game_names(ds, GAMES), "gameid", "left")
+    log_rows = log_rows.select(
+        hex_id(F.lit("linear"), "cityid", "gameid", "lotterynum").alias("uuid"), F.lit("draw").alias("period"),
+        "lotterynum", F.lit(AS_OF).alias("preds_time"), "provincename", "provinceid", "cityname", "cityid",
+        "gamename", "gameid", F.lit("linear").alias("method"), "forecast_amount", "true_amount",
+    )
+    store.append(log_rows, "forecast_log", "linear")
+    return result
+
+
+WEEK_AS_OF = "2026-06-30 21:00:00"
+
+
+def weekly_sales_forecast(spark, tables_dir):
+    return forecast.period_forecast(_t(spark, tables_dir, "draw_sales"), WEEK_AS_OF, "week", GAMES)
+
+
+def monthly_sales_forecast(spark, tables_dir):
+    return forecast.period_forecast(_t(spark, tables_dir, "draw_sales"), WEEK_AS_OF, "month", GAMES)

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from lotsight.operators import numeric
 from lotsight.operators.diagnostics import finite, per_series
@@ -210,7 +211,9 @@ def guarded_forecasts(df: DataFrame, history_col: str = "history") -> DataFrame:
     automatically chosen ARIMA's next value, or the history mean when the fit fails
     or is not a positive finite number; rounded to cents. No shuffle: each task
     fits the histories of its own rows."""
-    schema = df.schema.add("forecast_amount", "double").add("method", "string")
+    schema = StructType(
+        list(df.schema.fields) + [StructField("forecast_amount", DoubleType()), StructField("method", StringType())]
+    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
