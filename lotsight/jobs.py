@@ -19,6 +19,8 @@ from lotsight.functions import hex_id
 from lotsight.plans import forecast, registry, risk, sales
 from lotsight.session import shared_dir
 from lotsight.sources import TableStore, ingest, read_table
+from lotsight.sources.tables import SCHEMA_DDL
+from lotsight.streaming import incremental
 
 AS_OF = "2026-06-30 21:00:00"
 REPORT_DAY = "2026-06-30"
@@ -526,3 +528,49 @@ def weekly_sales_forecast(spark, tables_dir):
 
 def monthly_sales_forecast(spark, tables_dir):
     return forecast.period_forecast(_t(spark, tables_dir, "draw_sales"), WEEK_AS_OF, "month", GAMES)
+
+
+# ---------------------------------------------------------------- streaming
+def _sales_stream(spark, tables_dir):
+    return incremental.stream_files(spark, tables_dir, SCHEMA_DDL["draw_sales"], "draw_sales*.parquet")
+
+
+def streaming_draw_totals(spark, tables_dir):
+    """Running draw totals per city while sales reports stream in; each report is
+    accepted once, so late and repeated deliveries and restarts cannot double count."""
+    store = store_for(spark, tables_dir, "streaming_draw_totals")
+
+    def publish(accepted, batch_id):
+        store.write_version(sales.draw_totals(accepted, "cityid"), "draw_totals")
+
+    incremental.run_stream(spark, _sales_stream(spark, tables_dir), store, "sale_id", publish)
+    return store.read("draw_totals")
+
+
+def streaming_history_roll(spark, tables_dir):
+    """Roll the stored histories as sales stream in: after every batch the state is
+    the batch roll of the starting state over all reports accepted so far, written
+    as a new version; the end state equals the batch roll over the whole table."""
+    store = store_for(spark, tables_dir, "streaming_history_roll")
+    start = _t(spark, tables_dir, "history_state")
+    cal = _t(spark, tables_dir, "draw_calendar")
+
+    def publish(accepted, batch_id):
+        store.write_version(sales.roll_histories(start, accepted, cal, AS_OF, GAMES), "history_state")
+
+    incremental.run_stream(spark, _sales_stream(spark, tables_dir), store, "sale_id", publish)
+    return store.read("history_state")
+
+
+def streaming_risk_streaks(spark, tables_dir):
+    """Heavy-result streaks kept current while scoring results stream in, in any
+    order: after each batch the accounts it touched are recomputed in time order
+    from their accepted rows, and the per-account state table is upserted."""
+    store = store_for(spark, tables_dir, "streaming_risk_streaks")
+    source = incremental.stream_files(spark, tables_dir, SCHEMA_DDL["score_log"], "score_log*.parquet")
+
+    def publish(accepted, batch_id):
+        store.write_version(risk.account_streak_state(accepted), "streak_state")
+
+    incremental.run_stream(spark, source, store, "result_uuid", publish)
+    return store.read("streak_state")

@@ -240,6 +240,16 @@ def last_status(score_log: DataFrame) -> DataFrame:
     return s.groupBy("account").agg(picked["status"].alias("previous"))
 
 
+def account_streak_state(score_log: DataFrame) -> DataFrame:
+    """Per account: its newest row by (preds_time, result_uuid) and that row's status."""
+    s = streaks(score_log)
+    newest = F.max(F.struct(_ts_of().alias("_t"), F.col("result_uuid").alias("_u"), "preds_time", "result_uuid", "status"))
+    return s.groupBy("account").agg(newest.alias("r")).select(
+        "account", F.col("r.preds_time").alias("last_preds_time"), F.col("r.result_uuid").alias("last_result_uuid"),
+        F.col("r.status").alias("status"),
+    )
+
+
 def alert_accounts(score_log: DataFrame) -> DataFrame:
     s = streaks(score_log).withColumn("run_date", F.to_date(F.substring("preds_time", 1, 10)))
     newest = F.max(F.struct(_ts_of().alias("_t"), F.col("result_uuid").alias("_u"), trim_ws("provincename").alias("p")))
