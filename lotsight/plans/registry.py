@@ -48,7 +48,8 @@ def train_and_register(
     same_day = registry(store, model_runs).filter(
         (F.col("model_type") == risk.CLASSIFIER_TYPE) & (F.to_date("start_time") == day) & (F.col("model_record_uuid") != run_id)
     )
-    serial = same_day.select((F.count(F.lit(1)) + 1).cast("int")).scalar()
+    # One number, read before this run's registry row is written.
+    serial = int(same_day.count()) + 1
     row = spark.range(1).select(
         F.lit(run_id).alias("model_record_uuid"),
         F.lit(risk.CLASSIFIER_TYPE).alias("model_type"),
@@ -60,7 +61,7 @@ def train_and_register(
         start.alias("start_time"),
         (start + F.make_dt_interval(secs=F.lit(took_ms / 1000.0))).alias("end_time"),
         F.lit(path).alias("model_file_path"),
-        model_number(F.lit("RandomForest"), day, serial).alias("modelnumber"),
+        model_number(F.lit("RandomForest"), day, F.lit(serial)).alias("modelnumber"),
     )
     stored = store.append(row, "model_runs", run_id)
     result = stored.select("model_record_uuid", "modelnumber").join(

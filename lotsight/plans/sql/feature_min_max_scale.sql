@@ -1,5 +1,5 @@
 -- Thirteen classifier features per account rescaled to [0, 1].
-WITH r AS (SELECT * FROM risk_train WHERE age IS NOT NULL AND avgdailyvisit IS NOT NULL AND NOT isnan(avgdailyvisit) AND avgdailyvisittime IS NOT NULL AND NOT isnan(avgdailyvisittime) AND ratioofvisitwith3page IS NOT NULL AND NOT isnan(ratioofvisitwith3page) AND avgdailyvisitsatworktime IS NOT NULL AND NOT isnan(avgdailyvisitsatworktime) AND avgdailyvisitsatofftime IS NOT NULL AND NOT isnan(avgdailyvisitsatofftime) AND avgdailymoney IS NOT NULL AND NOT isnan(avgdailymoney) AND avgweekvisitsatofftime IS NOT NULL AND NOT isnan(avgweekvisitsatofftime) AND maxdailymoney IS NOT NULL AND NOT isnan(maxdailymoney) AND avgbetmultiple IS NOT NULL AND NOT isnan(avgbetmultiple) AND maxbetmultiple IS NOT NULL AND NOT isnan(maxbetmultiple) AND avgweekbuycount IS NOT NULL AND NOT isnan(avgweekbuycount)),
+WITH r AS (SELECT * FROM risk_train WHERE age IS NOT NULL AND avgdailyvisit IS NOT NULL AND NOT (CAST(avgdailyvisit AS VARCHAR) ILIKE '%nan%') AND avgdailyvisittime IS NOT NULL AND NOT (CAST(avgdailyvisittime AS VARCHAR) ILIKE '%nan%') AND ratioofvisitwith3page IS NOT NULL AND NOT (CAST(ratioofvisitwith3page AS VARCHAR) ILIKE '%nan%') AND avgdailyvisitsatworktime IS NOT NULL AND NOT (CAST(avgdailyvisitsatworktime AS VARCHAR) ILIKE '%nan%') AND avgdailyvisitsatofftime IS NOT NULL AND NOT (CAST(avgdailyvisitsatofftime AS VARCHAR) ILIKE '%nan%') AND avgdailymoney IS NOT NULL AND NOT (CAST(avgdailymoney AS VARCHAR) ILIKE '%nan%') AND avgweekvisitsatofftime IS NOT NULL AND NOT (CAST(avgweekvisitsatofftime AS VARCHAR) ILIKE '%nan%') AND maxdailymoney IS NOT NULL AND NOT (CAST(maxdailymoney AS VARCHAR) ILIKE '%nan%') AND avgbetmultiple IS NOT NULL AND NOT (CAST(avgbetmultiple AS VARCHAR) ILIKE '%nan%') AND maxbetmultiple IS NOT NULL AND NOT (CAST(maxbetmultiple AS VARCHAR) ILIKE '%nan%') AND avgweekbuycount IS NOT NULL AND NOT (CAST(avgweekbuycount AS VARCHAR) ILIKE '%nan%')),
 g AS (SELECT gender, CAST(row_number() OVER (ORDER BY n DESC, gender) - 1 AS INTEGER) AS gi
       FROM (SELECT gender, count(*) AS n FROM r GROUP BY gender)),
 x AS (SELECT r.*, g.gi FROM r JOIN g USING (gender))

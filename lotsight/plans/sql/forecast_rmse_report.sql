@@ -2,5 +2,5 @@
 SELECT period, method, CAST(substr(preds_time, 1, 10) AS DATE) AS pred_day, count(*) AS n,
        sqrt(avg(power(forecast_amount - true_amount, 2))) AS rmse
 FROM forecast_log
-WHERE true_amount IS NOT NULL AND forecast_amount IS NOT NULL AND NOT isnan(forecast_amount) AND isfinite(forecast_amount)
+WHERE true_amount IS NOT NULL AND forecast_amount IS NOT NULL AND NOT (CAST(forecast_amount AS VARCHAR) ILIKE '%nan%') AND isfinite(forecast_amount)
 GROUP BY ALL

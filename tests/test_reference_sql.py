@@ -13,7 +13,7 @@ CASES = sorted(reference_sql())
 
 
 @pytest.mark.parametrize("name", CASES)
-@pytest.mark.parametrize("scale", ["small", "medium"])
+@pytest.mark.parametrize("scale", ["small", "medium", "odd"])
 def test_job_matches_reference_sql(spark, request, scale, name):
     tables_dir = request.getfixturevalue(scale)
     cols, rows = duck_rows(tables_dir, reference_sql()[name])
