@@ -27,10 +27,18 @@ REPORT_DAY = "2026-06-30"
 GAMES = sales.FORECAST_GAMES
 
 
+RUN_NAMESPACE_CONF = "spark.lotsight.namespace"
+
+
 def store_for(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
-    """The versioned store of one job over one input folder."""
+    """The versioned store of one job over one input folder.
+
+    Stores live below the shared folder; the optional session setting
+    ``spark.lotsight.namespace`` separates environments (or benchmark runs) that
+    read the same input folder."""
     tag = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{shared_dir(spark)}/lotsight/{tag}/{job}")
+    namespace = spark.conf.get(RUN_NAMESPACE_CONF, "default")
+    return TableStore(spark, f"{shared_dir(spark)}/lotsight/{namespace}/{tag}/{job}")
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

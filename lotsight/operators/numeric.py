@@ -202,19 +202,38 @@ def ar_fit(x: np.ndarray, p: int, intercept: bool = True):
 
 def arma_residuals(y: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray, presample: float = 0.0) -> np.ndarray:
     """One-step errors e(t) = y(t) - c - sum phi y(t-j) - sum theta e(t-j);
-    pre-sample values of y are ``presample`` and pre-sample errors are 0."""
+    pre-sample values of y are ``presample`` and pre-sample errors are 0.
+
+    The autoregressive part is a vectorised sum of shifted copies; only the
+    moving-average recursion, which feeds on its own output, runs as a loop (over
+    plain floats, which is several times faster than indexing NumPy arrays)."""
+    y = np.asarray(y, dtype=float)
     n = len(y)
-    p, q = len(phi), len(theta)
-    e = np.zeros(n)
+    a = y - c
+    for j, ph in enumerate(np.asarray(phi, dtype=float), start=1):
+        shifted = np.full(n, presample)
+        if j < n:
+            shifted[j:] = y[: n - j]
+        a = a - ph * shifted
+    q = len(theta)
+    if q == 0:
+        return a
+    th = [float(v) for v in theta]
+    av = a.tolist()
+    e = [0.0] * n
+    if q == 1:
+        t1 = th[0]
+        prev = 0.0
+        for t in range(n):
+            prev = av[t] - t1 * prev
+            e[t] = prev
+        return np.array(e)
     for t in range(n):
-        pred = c
-        for j in range(1, p + 1):
-            pred += phi[j - 1] * (y[t - j] if t - j >= 0 else presample)
-        for j in range(1, q + 1):
-            if t - j >= 0:
-                pred += theta[j - 1] * e[t - j]
-        e[t] = y[t] - pred
-    return e
+        v = av[t]
+        for j in range(1, min(q, t) + 1):
+            v -= th[j - 1] * e[t - j]
+        e[t] = v
+    return np.array(e)
 
 
 def css_loglik(e: np.ndarray, skip: int, m: int | None = None):
@@ -253,7 +272,7 @@ def _unpack(params, p, q, intercept):
     return c, params[off : off + p], params[off + p : off + p + q]
 
 
-def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int = 200):
+def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int = 100):
     """Fit ARMA(p, q) to y by minimising the conditional sum of squares.
 
     Start: Hannan-Rissanen (long AR residuals, then least squares on p lags of y
@@ -306,7 +325,7 @@ def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int =
                 lam = max(lam / 10, 1e-12)
                 break
             lam *= 10
-        if not improved or rel < 1e-10:
+        if not improved or rel < 1e-8:
             break
     if not np.all(np.isfinite(params)):
         return None
@@ -396,9 +415,12 @@ def arima_fit(x: np.ndarray, p: int, d: int, q: int, intercept: bool = True):
 KPSS_C_5PCT = 0.463
 
 
-def arima_auto_fit(x: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5, max_steps: int = 50):
+def arima_auto_fit(
+    x: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5, max_order: int = 5, max_steps: int = 50
+):
     """Choose d by KPSS (level, 5 %), then p, q and the intercept by a stepwise AIC
-    search (Hyndman-Khandakar), keeping only stationary and invertible fits."""
+    search (Hyndman-Khandakar), keeping only stationary and invertible fits with
+    p + q <= max_order."""
     x = np.asarray(x, float)
     d = max_d
     for cand in range(0, max_d + 1):
@@ -416,7 +438,7 @@ def arima_auto_fit(x: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5
         if key in tried:
             return tried[key]
         res = None
-        if 0 <= p <= max_p and 0 <= q <= max_q:
+        if 0 <= p <= max_p and 0 <= q <= max_q and p + q <= max_order:
             try:
                 res = arima_fit(x, p, d, q, c)
             except (np.linalg.LinAlgError, ValueError, FloatingPointError):
