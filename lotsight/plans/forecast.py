@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotsight.functions import draw_int, hex_id, iso_week_id, month_id
+from lotsight.functions import hex_id, iso_week_id, month_id
 from lotsight.operators.models import guarded_forecasts
 from lotsight.plans import sales
+from lotsight.plans.shared import once_per_input
 
 LOG_COLUMNS = [
     "uuid", "period", "lotterynum", "preds_time", "provincename", "provinceid", "cityname", "cityid",
@@ -52,8 +53,8 @@ def next_draw_forecasts(state: DataFrame, as_of: str) -> DataFrame:
 def _backtest_targets(draw_sales: DataFrame, draw_calendar: DataFrame, games: Sequence[str], n_targets: int) -> DataFrame:
     """(gameid, draws, target_pos, lotterynum): the n draws just before each game's
     greatest draw with sales, in the game's draw order."""
-    latest = draw_sales.filter(F.col("gameid").isin(list(games))).groupBy("gameid").agg(
-        F.max(draw_int("saledrawnumber")).alias("latest")
+    latest = sales.sale_cells(draw_sales).filter(F.col("gameid").isin(list(games))).groupBy("gameid").agg(
+        F.max("draw").alias("latest")
     )
     arrays = sales.draw_arrays(sales.draw_order(draw_calendar, draw_sales, games))
     latest_pos = F.size(F.filter("draws", lambda d: d < F.col("latest")))
@@ -76,11 +77,17 @@ def _history_from_map(n: int, offsets: bool) -> Column:
     return F.array(*slots)
 
 
-def _area_totals(draw_sales: DataFrame, area: str) -> DataFrame:
-    facts = sales.sale_reports(draw_sales, area, "gameid", "draw", "amount").filter(
-        F.col(area).isNotNull() & F.col("draw").isNotNull() & F.col("amount").isNotNull()
+def _build_province_totals(draw_sales: DataFrame) -> DataFrame:
+    facts = sales.sale_reports(draw_sales, "provinceid", "gameid", "draw", "amount").filter(
+        F.col("provinceid").isNotNull() & F.col("draw").isNotNull() & F.col("amount").isNotNull()
     )
-    return facts.groupBy(area, "gameid", "draw").agg(F.sum("amount").cast("double").alias("total"))
+    return facts.groupBy("provinceid", "gameid", "draw").agg(F.sum("amount").cast("double").alias("total"))
+
+
+def _area_totals(draw_sales: DataFrame, area: str) -> DataFrame:
+    if area == "cityid":
+        return sales.cell_totals(draw_sales)
+    return once_per_input(draw_sales, "province_totals", _build_province_totals)
 
 
 def rolling_backtest(
@@ -102,7 +109,7 @@ def rolling_backtest(
     game_mean = totals.groupBy(area, "gameid").agg(F.avg("total").alias("game_mean"))
     area_mean = totals.groupBy(area).agg(F.avg("total").alias("area_mean"))
     maps = totals.groupBy(area, "gameid").agg(F.map_from_entries(F.collect_list(F.struct("draw", "total"))).alias("totals"))
-    areas = draw_sales.select(area).filter(F.col(area).isNotNull()).distinct()
+    areas = totals.select(area).distinct() if area != "cityid" else sales.sales_cities(draw_sales)
     keys = areas.select(area, F.explode(F.array(*[F.lit(g) for g in games])).alias("gameid"))
     targets = _backtest_targets(draw_sales, draw_calendar, games, n_targets)
     rows = (
@@ -197,9 +204,8 @@ def period_forecast(
     Period ids: ISO week-year * 1000 + week, or year * 1000 + month.
     """
     day = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
-    facts = sales.sale_reports(draw_sales, "cityid", "gameid", "saletime", "amount").filter(
-        F.col("cityid").isNotNull() & F.col("amount").isNotNull() & F.col("gameid").isin(list(games))
-    )
+    daily = sales.daily_totals(draw_sales)
+    facts = daily.filter(F.col("gameid").isin(list(games)))
     if period == "week":
         start_of = _week_start
         current = start_of(day)
@@ -213,7 +219,7 @@ def period_forecast(
     else:
         raise ValueError("period must be 'week' or 'month'")
     by_period = facts.filter(F.col("saletime") <= day).groupBy("cityid", "gameid", start_of(F.col("saletime")).alias("p")).agg(
-        F.sum("amount").cast("double").alias("total")
+        F.sum("total").alias("total")
     )
     window = F.array(*starts, current)
     picked = by_period.filter(F.array_contains(window, F.col("p")))
@@ -222,7 +228,7 @@ def period_forecast(
         F.max(F.when(F.col("p") == current, F.col("total"))).alias("actual"),
     )
     rate = sales.weekly_run_rate(draw_sales).select("cityid", "gameid", "run_rate")
-    city_rate = sales.daily_totals(draw_sales).groupBy("cityid").agg((F.avg("total") * 7.0).alias("city_rate"))
+    city_rate = daily.groupBy("cityid").agg((F.avg("total") * 7.0).alias("city_rate"))
     keys = sales.city_game_keys(draw_sales, games)
     base = (
         keys.join(pivot, ["cityid", "gameid"], "left")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotsight.functions import draw_int, hex_id, iso_week_id, month_id, round_cents, trim_ws
+from lotsight.plans.shared import once_per_input
 
 FORECAST_GAMES = ("10001", "10003")
 HISTORY_LENGTH = 10
@@ -46,7 +47,27 @@ def sale_reports(draw_sales: DataFrame, *columns: str) -> DataFrame:
         "amount": F.col("drawsaleamount").alias("amount"),
     }
     cols = [F.col("sale_id")] + [derived.get(c, F.col(c)) for c in columns]
-    return draw_sales.select(*cols).dropDuplicates(["sale_id"])
+    # Repeated deliveries are exact copies, so DISTINCT over the projected columns
+    # keeps one row per sale_id. Unlike a per-key first() (a sort-based aggregate
+    # for strings), it is a hash aggregate with map-side combine, and its shuffle
+    # key includes sale_id, so no single key can skew it.
+    return draw_sales.select(*cols).distinct()
+
+
+def _build_cells(draw_sales: DataFrame) -> DataFrame:
+    facts = sale_reports(draw_sales, "cityid", "gameid", "draw", "amount")
+    return facts.groupBy("cityid", "gameid", "draw").agg(
+        F.sum("amount").cast("double").alias("total"), F.count(F.lit(1)).alias("n_sales")
+    )
+
+
+def sale_cells(draw_sales: DataFrame) -> DataFrame:
+    """(cityid, gameid, draw, total, n_sales) for every city (null kept), game and
+    draw number (null when unparsable) with reports.
+
+    Targets, draw orders, city lists, baselines and totals are all derived from this
+    one aggregate, materialised once per input (see ``plans.shared``)."""
+    return once_per_input(draw_sales, "cells", _build_cells)
 
 
 def draw_totals(draw_sales: DataFrame, area: str = "cityid") -> DataFrame:
@@ -67,16 +88,17 @@ def draw_totals(draw_sales: DataFrame, area: str = "cityid") -> DataFrame:
 
 def cell_totals(draw_sales: DataFrame, games: Sequence[str] | None = None) -> DataFrame:
     """(cityid, gameid, draw int, total double) over reports with a city, draw and amount."""
-    facts = sale_reports(draw_sales, "cityid", "gameid", "draw", "amount")
-    facts = facts.filter(F.col("cityid").isNotNull() & F.col("draw").isNotNull() & F.col("amount").isNotNull())
+    cells = sale_cells(draw_sales).filter(
+        F.col("cityid").isNotNull() & F.col("draw").isNotNull() & F.col("total").isNotNull()
+    )
     if games is not None:
-        facts = facts.filter(F.col("gameid").isin(list(games)))
-    return facts.groupBy("cityid", "gameid", "draw").agg(F.sum("amount").cast("double").alias("total"))
+        cells = cells.filter(F.col("gameid").isin(list(games)))
+    return cells.select("cityid", "gameid", "draw", "total")
 
 
 def sales_cities(draw_sales: DataFrame) -> DataFrame:
     """Distinct non-null city ids of the sales facts."""
-    return draw_sales.select("cityid").filter(F.col("cityid").isNotNull()).distinct()
+    return sale_cells(draw_sales).select("cityid").filter(F.col("cityid").isNotNull()).distinct()
 
 
 def city_game_keys(draw_sales: DataFrame, games: Sequence[str]) -> DataFrame:
@@ -90,7 +112,7 @@ def draw_order(draw_calendar: DataFrame, draw_sales: DataFrame, games: Sequence[
     sales facts, ascending, numbered from 0. Crossing a year boundary is just the next
     number in this order."""
     cal = draw_calendar.select("gameid", draw_int("drawnumber").alias("draw"))
-    sold = draw_sales.select("gameid", draw_int("saledrawnumber").alias("draw"))
+    sold = sale_cells(draw_sales).select("gameid", "draw")
     draws = cal.unionByName(sold).filter(F.col("draw").isNotNull() & F.col("gameid").isNotNull())
     if games is not None:
         draws = draws.filter(F.col("gameid").isin(list(games)))
@@ -120,9 +142,9 @@ def draw_targets(
     spark = draw_sales.sparkSession
     listed = spark.createDataFrame([(g,) for g in games], "gameid string")
     latest = (
-        draw_sales.filter(F.col("gameid").isin(list(games)))
+        sale_cells(draw_sales).filter(F.col("gameid").isin(list(games)))
         .groupBy("gameid")
-        .agg(F.max(draw_int("saledrawnumber")).alias("latest_draw"))
+        .agg(F.max("draw").alias("latest_draw"))
     )
     t = _ts(as_of)
     open_draws = (
@@ -182,9 +204,9 @@ def city_game_grid(
     Columns: cityid, gameid, pos, drawnumber, total. Positions restart at 0 per game.
     """
     sold_range = (
-        draw_sales.filter(F.col("gameid").isin(list(games)))
+        sale_cells(draw_sales).filter(F.col("gameid").isin(list(games)))
         .groupBy("gameid")
-        .agg(F.min(draw_int("saledrawnumber")).alias("lo"), F.max(draw_int("saledrawnumber")).alias("hi"))
+        .agg(F.min("draw").alias("lo"), F.max("draw").alias("hi"))
     )
     order = draw_order(draw_calendar, draw_sales, games)
     panel_draws = (
@@ -204,12 +226,10 @@ def city_game_grid(
 
 def cell_totals_any_amount(draw_sales: DataFrame, games: Sequence[str] | None = None) -> DataFrame:
     """Like :func:`cell_totals`, but keeps cells whose amounts are all null (total null)."""
-    facts = sale_reports(draw_sales, "cityid", "gameid", "draw", "amount").filter(
-        F.col("cityid").isNotNull() & F.col("draw").isNotNull()
-    )
+    cells = sale_cells(draw_sales).filter(F.col("cityid").isNotNull() & F.col("draw").isNotNull())
     if games is not None:
-        facts = facts.filter(F.col("gameid").isin(list(games)))
-    return facts.groupBy("cityid", "gameid", "draw").agg(F.sum("amount").cast("double").alias("total"))
+        cells = cells.filter(F.col("gameid").isin(list(games)))
+    return cells.select("cityid", "gameid", "draw", "total")
 
 
 def zero_panel(grid: DataFrame) -> DataFrame:
@@ -532,13 +552,19 @@ def monthly_totals(draw_sales: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals(draw_sales: DataFrame) -> DataFrame:
+def _build_daily(draw_sales: DataFrame) -> DataFrame:
     facts = sale_reports(draw_sales, "cityid", "gameid", "saletime", "amount").filter(
         F.col("cityid").isNotNull() & F.col("amount").isNotNull()
     )
     return facts.groupBy("cityid", "gameid", "saletime").agg(F.sum("amount").cast("double").alias("total"))
 
 
+def daily_totals(draw_sales: DataFrame) -> DataFrame:
+    """(cityid, gameid, saletime, total) over reports with a city and an amount;
+    materialised once per input (see ``plans.shared``)."""
+    return once_per_input(draw_sales, "daily", _build_daily)
+
+
 def weekly_run_rate(draw_sales: DataFrame) -> DataFrame:
     """Seven times the mean daily total over the days that had sales."""
     return daily_totals(draw_sales).groupBy("cityid", "gameid").agg(
