@@ -582,3 +582,12 @@ def streaming_risk_streaks(spark, tables_dir):
 
     incremental.run_stream(spark, source, store, "result_uuid", publish)
     return store.read("streak_state")
+
+
+def arima_model_forecast(spark, tables_dir, steps: int = 3):
+    """Forecast every draw series three draws ahead with its own automatically
+    chosen ARIMA model (orders and coefficients from the per-series search)."""
+    panel = _zero_panel(spark, tables_dir)
+    fitted = models.arima_auto_fit(panel)
+    forecasts, _ = models.apply_models(panel, fitted, steps)
+    return forecasts

@@ -229,3 +229,54 @@ def guarded_forecasts(df: DataFrame, history_col: str = "history") -> DataFrame:
             yield out
 
     return df.mapInPandas(run, schema)
+
+
+# ------------------------------------------------------------ model tables
+def _model_from_row(r) -> dict:
+    return {
+        "p": int(r["p"]), "d": int(r["d"]), "q": int(r["q"]),
+        "intercept": 0.0 if r["intercept"] is None else float(r["intercept"]),
+        "has_intercept": r["intercept"] is not None and float(r["intercept"]) != 0.0,
+        "ar": np.asarray(r["ar"] if r["ar"] is not None else [], float),
+        "ma": np.asarray(r["ma"] if r["ma"] is not None else [], float),
+    }
+
+
+def apply_models(panel: DataFrame, model_table: DataFrame, steps: int = 1, keys=KEYS, value="x"):
+    """Forecasts and one-step residuals of each series under its own fitted model.
+
+    ``model_table`` is the output of :func:`arima_fit` or :func:`arima_auto_fit`
+    (keys, p, d, q, intercept, ar, ma, status). Returns (forecasts, residuals):
+    forecasts (keys, step, forecast) for steps 1..``steps``; residuals (keys, pos,
+    residual) for the differenced positions pos >= d. Series without a usable model
+    give no rows."""
+    keys = list(keys)
+    usable = model_table.filter(F.col("status") == "ok").select(*keys, "p", "d", "q", "intercept", "ar", "ma")
+    rows = panel.select(*keys, "pos", value).join(usable, keys)
+
+    def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        m = _model_from_row(pdf.iloc[0])
+        x = pdf[value].to_numpy(float)
+        f = numeric.arima_forecast(x, m, steps)
+        out = pd.DataFrame({k: pdf[k].iloc[0] for k in keys}, index=range(steps))
+        out["step"] = np.arange(1, steps + 1, dtype="int32")
+        out["forecast"] = f
+        return out
+
+    def residuals(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        m = _model_from_row(pdf.iloc[0])
+        x = pdf[value].to_numpy(float)
+        y = numeric.difference(x, m["d"])
+        pre = float(y.mean()) if m["has_intercept"] and len(y) else 0.0
+        e = numeric.arma_residuals(y, m["intercept"], m["ar"], m["ma"], pre)
+        out = pd.DataFrame({k: pdf[k].iloc[0] for k in keys}, index=range(len(e)))
+        out["pos"] = (pdf["pos"].to_numpy()[m["d"]:]).astype("int32")
+        out["residual"] = e
+        return out
+
+    key_schema = [f"{k} string" for k in keys]
+    f_df = rows.groupBy(*keys).applyInPandas(forecast, ", ".join(key_schema + ["step int", "forecast double"]))
+    r_df = rows.groupBy(*keys).applyInPandas(residuals, ", ".join(key_schema + ["pos int", "residual double"]))
+    return f_df, r_df

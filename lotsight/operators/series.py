@@ -242,6 +242,18 @@ def lags(panel: DataFrame, max_lag: int, include_original: bool = True, keys=KEY
     return panel.select(*keys, "pos", *cols).filter(F.col("pos") >= max_lag)
 
 
+def lags_of_columns(panel: DataFrame, columns: Sequence[str], max_lag: int, include_original: bool = False, keys=KEYS) -> DataFrame:
+    """Lag matrix of several columns, ordered a_lag1, a_lag2, b_lag1, b_lag2, ...;
+    rows before max_lag are dropped (both ends trimmed to complete rows)."""
+    w = _w(keys)
+    cols = []
+    for c in columns:
+        if include_original:
+            cols.append(F.col(c))
+        cols += [F.lag(c, k).over(w).alias(f"{c}_lag{k}") for k in range(1, max_lag + 1)]
+    return panel.select(*keys, "pos", *cols).filter(F.col("pos") >= max_lag)
+
+
 def quotients(panel: DataFrame, lag: int = 1, keys=KEYS, value="x", out="quotient") -> DataFrame:
     prev = F.lag(value, lag).over(_w(keys))
     q = F.when(prev != 0, F.col(value) / prev)

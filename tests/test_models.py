@@ -106,3 +106,30 @@ def test_kpss_picks_differencing_order():
     stationary = rng.normal(size=300)
     m0 = numeric.arima_auto_fit(stationary)
     assert m0 is not None and m0["d"] == 0
+
+
+def test_apply_models_matches_direct_recursion(spark):
+    x = _ar2(400, 1.0, 0.6, 0.0, 9)
+    p = panel(spark, x.tolist(), "x")
+    fitted = models.arima_fit(p, 1, 0, 0, True)
+    row = fitted.first()
+    forecasts, residuals = models.apply_models(p, fitted, 2)
+    c, phi = row.intercept, row.ar[0]
+    pre = float(x.mean())
+    want_e = [x[0] - c - phi * pre] + [x[t] - c - phi * x[t - 1] for t in range(1, len(x))]
+    got_e = [r.residual for r in residuals.orderBy("pos").collect()]
+    assert np.allclose(got_e, want_e)
+    f1 = c + phi * x[-1]
+    got_f = [r.forecast for r in forecasts.orderBy("step").collect()]
+    assert np.allclose(got_f, [f1, c + phi * f1])
+
+
+def test_lags_of_several_columns(spark):
+    df = spark.createDataFrame(
+        [("c1", "g", i, float(i), float(10 * i)) for i in range(4)], "cityid string, gameid string, pos int, a double, b double"
+    )
+    from lotsight.operators import series
+
+    out = series.lags_of_columns(df, ["a", "b"], 2).orderBy("pos")
+    assert out.columns[3:] == ["a_lag1", "a_lag2", "b_lag1", "b_lag2"]
+    assert [tuple(r)[3:] for r in out.collect()] == [(1.0, 0.0, 10.0, 0.0), (2.0, 1.0, 20.0, 10.0)]
