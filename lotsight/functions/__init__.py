@@ -8,6 +8,7 @@ from lotsight.functions.columns import (
     model_number,
     month_id,
     round_cents,
+    text_to_epoch_millis,
     trim_ws,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "model_number",
     "month_id",
     "round_cents",
+    "text_to_epoch_millis",
     "trim_ws",
 ]

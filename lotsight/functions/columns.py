@@ -61,3 +61,9 @@ def epoch_millis(ts_ntz) -> Column:
     """Milliseconds since 1970-01-01 of a wall-clock (NTZ) timestamp read as UTC."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MILLISECOND", epoch, _col(ts_ntz).cast("timestamp_ntz"))
+
+
+def text_to_epoch_millis(text, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Epoch milliseconds of a wall-clock text read as UTC; 0 for empty or unparsable text."""
+    parsed = F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
+    return F.coalesce(epoch_millis(parsed), F.lit(0).cast("long"))

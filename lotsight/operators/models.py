@@ -63,6 +63,29 @@ def ar_residuals(panel: DataFrame, model: DataFrame, keys=KEYS, value="x") -> Da
     )
 
 
+def ar_add_effects(residuals: DataFrame, model: DataFrame, keys=KEYS) -> DataFrame:
+    """Rebuild each series from its AR residuals: x(t) = e(t) + c + sum phi_j x(t-j),
+    values before position 0 read as 0 (the inverse of :func:`ar_residuals`)."""
+    keys = list(keys)
+    phis = sorted((c for c in model.columns if c.startswith("phi")), key=lambda c: int(c[3:]))
+    rows = residuals.join(model.filter(F.col("intercept").isNotNull()).select(*keys, "intercept", *phis), keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        e = pdf["residual"].to_numpy(float)
+        c = float(pdf["intercept"].iloc[0])
+        phi = [float(pdf[nm].iloc[0]) for nm in phis]
+        x = np.zeros(len(e))
+        for t in range(len(e)):
+            x[t] = e[t] + c + sum(ph * (x[t - j] if t - j >= 0 else 0.0) for j, ph in enumerate(phi, start=1))
+        out = pdf[keys + ["pos"]].copy()
+        out["value"] = x
+        return out
+
+    schema = ", ".join([f"{k} string" for k in keys] + ["pos int", "value double"])
+    return rows.groupBy(*keys).applyInPandas(run, schema)
+
+
 def ar2_root_checks(model: DataFrame, keys=KEYS) -> DataFrame:
     """Stationarity of an AR(2) (the triangle conditions) and invertibility of its
     empty MA part; null when the model has no coefficients."""

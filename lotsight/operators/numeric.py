@@ -272,7 +272,7 @@ def _unpack(params, p, q, intercept):
     return c, params[off : off + p], params[off + p : off + p + q]
 
 
-def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int = 100):
+def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int = 50):
     """Fit ARMA(p, q) to y by minimising the conditional sum of squares.
 
     Start: Hannan-Rissanen (long AR residuals, then least squares on p lags of y
@@ -325,7 +325,7 @@ def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int =
                 lam = max(lam / 10, 1e-12)
                 break
             lam *= 10
-        if not improved or rel < 1e-8:
+        if not improved or rel < 1e-6:
             break
     if not np.all(np.isfinite(params)):
         return None
@@ -398,7 +398,9 @@ def integrate(last_values: np.ndarray, diffs: np.ndarray, d: int) -> np.ndarray:
 def arima_fit(x: np.ndarray, p: int, d: int, q: int, intercept: bool = True):
     """Fit ARIMA(p, d, q) by CSS on the d-times differenced series (first d dropped)."""
     y = difference(np.asarray(x, float), d)
-    fit = arma_fit_css(y, p, q, intercept)
+    # Trial steps may overflow; such candidates have a non-finite cost and are rejected.
+    with np.errstate(over="ignore", invalid="ignore"):
+        fit = arma_fit_css(y, p, q, intercept)
     if fit is None:
         return None
     c, phi, theta, css, ll = fit

@@ -80,3 +80,20 @@ class TableStore:
             return self.spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException:
             return None
+
+
+def upsert(old: DataFrame, updated: DataFrame, keys: list[str]) -> DataFrame:
+    """Updated rows plus the old rows they do not replace (matched on ``keys``)."""
+    return updated.unionByName(old.join(updated.select(*keys), keys, "left_anti"))
+
+
+def update_only(old: DataFrame, updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """``old`` with ``columns`` replaced where ``updates`` has a matching key row;
+    no row is added or removed (``updates`` must have one row per key)."""
+    renamed = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_matched"))
+    joined = old.join(renamed, keys, "left")
+    out = [
+        F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+        for c in old.columns
+    ]
+    return joined.select(*out)

@@ -133,3 +133,10 @@ def test_lags_of_several_columns(spark):
     out = series.lags_of_columns(df, ["a", "b"], 2).orderBy("pos")
     assert out.columns[3:] == ["a_lag1", "a_lag2", "b_lag1", "b_lag2"]
     assert [tuple(r)[3:] for r in out.collect()] == [(1.0, 0.0, 10.0, 0.0), (2.0, 1.0, 20.0, 10.0)]
+
+
+def test_ar_add_effects_undoes_residuals(spark):
+    p = panel(spark, _ar2(120, 3.0, 0.3, 0.2, 12).tolist(), "x")
+    m = models.ar_fit(p, 2)
+    back = models.ar_add_effects(models.ar_residuals(p, m), m)
+    assert np.allclose(column(back, "value"), column(p, "x"))
