@@ -35,6 +35,16 @@ def _games_col(games: Sequence[str]) -> Column:
 
 
 # --------------------------------------------------------------------------- facts
+def unique_reports(draw_sales: DataFrame) -> DataFrame:
+    """Declare that ``draw_sales`` holds each sale_id once (for example the clean table
+    written by the ingest job), so plans over it skip the repeated-delivery shuffle.
+
+    On a large cluster this is the intended layout: deduplicate once at ingest, then
+    let every analytic job aggregate with map-side combine only."""
+    draw_sales._lotsight_unique_reports = True
+    return draw_sales
+
+
 def sale_reports(draw_sales: DataFrame, *columns: str) -> DataFrame:
     """One row per sales report: repeated deliveries (same ``sale_id``) collapse to one.
 
@@ -47,6 +57,8 @@ def sale_reports(draw_sales: DataFrame, *columns: str) -> DataFrame:
         "amount": F.col("drawsaleamount").alias("amount"),
     }
     cols = [F.col("sale_id")] + [derived.get(c, F.col(c)) for c in columns]
+    if getattr(draw_sales, "_lotsight_unique_reports", False):
+        return draw_sales.select(*cols)
     # Repeated deliveries are exact copies, so DISTINCT over the projected columns
     # keeps one row per sale_id. Unlike a per-key first() (a sort-based aggregate
     # for strings), it is a hash aggregate with map-side combine, and its shuffle

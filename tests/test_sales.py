@@ -123,3 +123,19 @@ def test_backfill_updates_only_matching_rows(spark, small):
     prev = sales.previous_draws(ds, cal, "2026-06-30 21:00:00").collect()
     allowed = {(r.gameid, r.prev_draw) for r in prev}
     assert all((r.gameid, r.lotterynum) in allowed and r.period == "draw" for r in changed.collect())
+
+
+def test_clean_table_gives_same_results_without_dedupe(spark, small):
+    import tempfile
+
+    from lotsight.sources import TableStore, ingest, read_table
+
+    raw = read_table(spark, small, "draw_sales")
+    clean = ingest.ingest_sales(TableStore(spark, tempfile.mkdtemp(prefix="lotsight-store-")), raw, partitions=2)
+    cal = read_table(spark, small, "draw_calendar")
+    plan = sales.draw_totals(clean, "cityid")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [sale_id" not in plan
+    valid = raw.filter(F.col("cityid").isNotNull() & F.col("saledrawnumber").isNotNull() & F.col("drawsaleamount").isNotNull())
+    a = sales.next_draw_mean_forecast(clean, cal, "2026-06-30 21:00:00")
+    b = sales.next_draw_mean_forecast(valid, cal, "2026-06-30 21:00:00")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
