@@ -220,17 +220,45 @@ def scored_pairs(score_log: DataFrame, risk_train: DataFrame) -> DataFrame:
 def streaks(score_log: DataFrame) -> DataFrame:
     """Status of every log row: consecutive heavy results of its account so far.
 
-    A running count of non-heavy rows splits each account's ordered rows into runs;
-    the status is the number of heavy rows so far inside the run. The second window
-    refines the first one's partitioning, so it needs no extra shuffle. An account's
-    rows are bounded by the number of scoring runs, one per day.
+    Rows of an account are ordered by (preds_time, result_uuid). The scan is split in
+    two levels so that no task ever holds all rows of one account, however many it
+    has: rows are windowed within (account, hour) chunks, and only one small summary
+    row per chunk is scanned per account to carry a run across chunk boundaries.
+
+    Within a chunk, a running count of non-heavy rows splits the rows into runs and a
+    row's local status is the number of heavy rows so far in its run. A chunk's exit
+    run is its last row's local status, or the entry run plus its size when every row
+    is heavy; the entry run of a chunk is the previous chunk's exit run. Rows in the
+    leading heavy run of a chunk add the entry run to their local status.
     """
     order = [_ts_of(), F.col("result_uuid")]
-    w = Window.partitionBy("account").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     heavy = F.col("prediction_label") == HEAVY
-    df = score_log.withColumn("_run", F.sum(F.when(heavy, 0).otherwise(1)).over(w))
-    w2 = Window.partitionBy("account", "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn("status", F.sum(F.when(heavy, 1).otherwise(0)).over(w2).cast("int")).drop("_run")
+    chunk = ["account", "_chunk"]
+    running = (Window.unboundedPreceding, Window.currentRow)
+    rows = score_log.withColumn("_chunk", F.date_trunc("hour", _ts_of()))
+    w_rows = Window.partitionBy(*chunk).orderBy(*order).rowsBetween(*running)
+    rows = rows.withColumn("_breaks", F.sum(F.when(heavy, 0).otherwise(1)).over(w_rows))
+    w_run = Window.partitionBy(*chunk, "_breaks").orderBy(*order).rowsBetween(*running)
+    rows = rows.withColumn("_local", F.sum(F.when(heavy, 1).otherwise(0)).over(w_run))
+
+    last = F.max(F.struct(_ts_of().alias("_t"), F.col("result_uuid").alias("_u"), F.col("_local").alias("v")))
+    chunks = rows.groupBy(*chunk).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_breaks").alias("_nb"), last["v"].alias("_trailing")
+    )
+    # One row per (account, hour): windows over them are bounded by the number of hours.
+    w_acc = Window.partitionBy("account").orderBy("_chunk")
+    chunks = chunks.withColumn("_all_heavy", F.col("_nb") == 0).withColumn(
+        "_group", F.sum(F.when(F.col("_all_heavy"), 0).otherwise(1)).over(w_acc.rowsBetween(*running))
+    )
+    w_group = Window.partitionBy("account", "_group").orderBy("_chunk").rowsBetween(*running)
+    base = F.first(F.when(~F.col("_all_heavy"), F.col("_trailing")), ignorenulls=True).over(w_group)
+    exit_run = F.coalesce(base, F.lit(0)) + F.sum(F.when(F.col("_all_heavy"), F.col("_n")).otherwise(0)).over(w_group)
+    chunks = chunks.withColumn("_exit", exit_run)
+    chunks = chunks.withColumn("_entry", F.coalesce(F.lag("_exit").over(w_acc), F.lit(0))).select(*chunk, "_entry")
+
+    status = F.when(heavy & (F.col("_breaks") == 0), F.col("_local") + F.col("_entry")).otherwise(F.col("_local"))
+    out = rows.join(chunks, chunk).withColumn("status", status.cast("int"))
+    return out.drop("_chunk", "_breaks", "_local", "_entry")
 
 
 def last_status(score_log: DataFrame) -> DataFrame:

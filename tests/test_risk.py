@@ -2,6 +2,8 @@
 
 import math
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotsight.plans import risk
@@ -107,3 +109,21 @@ def test_forest_beats_majority_and_scores_keep_unknown_accounts(spark, medium):
     assert scored.filter(F.col("account") == "600000019013").filter(F.col("user_uuid").isNull()).count() >= 1
     assert scored.filter(~F.col("prediction_label").isin(0.0, 1.0, 2.0, 3.0)).count() == 0
     assert scored.filter((F.col("prediction_label") != 3) & (F.col("status") != 0)).count() == 0
+
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.sampled_from([0, 1, 2, 3, 3, 3])), min_size=1, max_size=30))
+def test_streaks_across_hour_chunks_match_direct_count(spark, events):
+    rows = []
+    for i, (hour, lvl) in enumerate(events):
+        rows.append((f"r{i:03d}", "m", "RandomForest", "acct", None, None, None, "1", "P", risk.LEVEL_NAMES[lvl],
+                     float(lvl), f"2026-06-01 {hour:02d}:{i % 60:02d}:00", "app"))
+    log = spark.createDataFrame(rows, LOG_DDL)
+    got = {r.result_uuid: r.status for r in risk.streaks(log).collect()}
+    ordered = sorted(rows, key=lambda r: (r[11], r[0]))
+    run, want = 0, {}
+    for r in ordered:
+        run = run + 1 if r[10] == 3 else 0
+        want[r[0]] = run
+    assert got == want
