@@ -54,3 +54,27 @@ def test_results_do_not_depend_on_partitioning(spark, small):
         )
         log2 = log.repartition(parts, F.rand(5))
         assert _rows(risk.streaks(log2).select("result_uuid", "status")) == _rows(risk.streaks(log).select("result_uuid", "status"))
+
+
+def _jobs_for(spark, fn):
+    sc = spark.sparkContext
+    group = f"count-{id(fn)}-{len(sc.statusTracker().getActiveJobsIds())}"
+    sc.setJobGroup(group, "job count check")
+    try:
+        fn().write.format("noop").mode("overwrite").save()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_job_count_does_not_grow_with_keys(spark, small, medium):
+    def run(tables_dir):
+        ds, cal = read_table(spark, tables_dir, "draw_sales"), read_table(spark, tables_dir, "draw_calendar")
+        return lambda: sales.next_draw_mean_forecast(ds, cal, "2026-06-30 21:00:00")
+
+    n_small_cities = read_table(spark, small, "draw_sales").select("cityid").distinct().count()
+    n_medium_cities = read_table(spark, medium, "draw_sales").select("cityid").distinct().count()
+    a, b = _jobs_for(spark, run(small)), _jobs_for(spark, run(medium))
+    assert a > 0 and b > 0
+    # Adaptive execution may add or merge a stage job; the count must not follow the keys.
+    assert abs(a - b) <= 2, (a, b, n_small_cities, n_medium_cities)
