@@ -429,7 +429,8 @@ def kmeans_run_store(spark, tables_dir):
     members = store.write_version(members.select("account", "cluster", "distance"), "kmeans_members")
     clusters = store.write_version(clusters, "kmeans_clusters")
     info = spark.createDataFrame(
-        [(run["k"], run["iterations"], float(run["tolerance"]), run["seed"])], "k int, iterations int, tolerance double, seed int"
+        [(risk.CLUSTERING_TYPE, "KMeans", run["k"], run["iterations"], float(run["tolerance"]), run["seed"])],
+        "model_type string, algorithm string, k int, iterations int, tolerance double, seed int",
     ).select("*", members.select(F.avg("distance")).scalar().alias("mean_distance"))
     store.write_version(info, "kmeans_runs")
     return members

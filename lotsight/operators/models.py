@@ -24,10 +24,6 @@ from lotsight.operators.diagnostics import finite, per_series
 KEYS = ("cityid", "gameid")
 
 
-def _none_if_nan(v):
-    return None if v is None or (isinstance(v, float) and not math.isfinite(v)) else v
-
-
 # ------------------------------------------------------------------------- AR
 def ar_fit(panel: DataFrame, max_lag: int = 2, intercept: bool = True, keys=KEYS, value="x") -> DataFrame:
     """Least-squares AR(max_lag) per series: intercept, phi1..phiK, n_obs."""

@@ -18,12 +18,6 @@ from lotsight.operators.models import guarded_forecasts
 from lotsight.plans import sales
 from lotsight.plans.shared import once_per_input
 
-LOG_COLUMNS = [
-    "uuid", "period", "lotterynum", "preds_time", "provincename", "provinceid", "cityname", "cityid",
-    "gamename", "gameid", "method", "forecast_amount", "true_amount",
-]
-
-
 def _spread(df: DataFrame) -> DataFrame:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n)
