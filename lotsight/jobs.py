@@ -552,7 +552,7 @@ def streaming_draw_totals(spark, tables_dir):
     def publish(accepted, batch_id):
         store.write_version(sales.draw_totals(accepted, "cityid"), "draw_totals")
 
-    incremental.run_stream(spark, _sales_stream(spark, tables_dir), store, "sale_id", publish)
+    incremental.run_stream(spark, _sales_stream(spark, tables_dir), store, "sale_id", publish, day=F.col("saletime"))
     return store.read("draw_totals")
 
 
@@ -567,7 +567,7 @@ def streaming_history_roll(spark, tables_dir):
     def publish(accepted, batch_id):
         store.write_version(sales.roll_histories(start, accepted, cal, AS_OF, GAMES), "history_state")
 
-    incremental.run_stream(spark, _sales_stream(spark, tables_dir), store, "sale_id", publish)
+    incremental.run_stream(spark, _sales_stream(spark, tables_dir), store, "sale_id", publish, day=F.col("saletime"))
     return store.read("history_state")
 
 
@@ -581,7 +581,7 @@ def streaming_risk_streaks(spark, tables_dir):
     def publish(accepted, batch_id):
         store.write_version(risk.account_streak_state(accepted), "streak_state")
 
-    incremental.run_stream(spark, source, store, "result_uuid", publish)
+    incremental.run_stream(spark, source, store, "result_uuid", publish, day=F.to_date(F.substring("preds_time", 1, 10)))
     return store.read("streak_state")
 
 

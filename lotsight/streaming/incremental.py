@@ -9,28 +9,40 @@ overwrites that folder instead of counting anything twice; the stream's checkpoi
 records which batches are committed.
 
 Records are deduplicated against earlier batches with a left-anti join whose
-build side is the micro-batch (bounded by the trigger's file and byte limits).
+build side is the micro-batch (bounded by the trigger's file and byte limits). A
+repeated delivery is an exact copy, so it shares its day (sale day, scoring time)
+with the original: only earlier rows of the days present in the micro-batch are
+read, through a Parquet filter on that column, and accepted rows are sorted by it
+within each file so that row groups of other days are skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotsight.sources.store import TableStore
 
 
-def _accept(store: TableStore, batch: DataFrame, batch_id: int, key: str, table: str) -> DataFrame:
-    """Append batch rows whose key was never accepted before; returns all accepted rows."""
-    fresh = batch.dropDuplicates([key])
+def _accept(
+    store: TableStore, batch: DataFrame, batch_id: int, key: str, table: str, day: Column | None = None
+) -> DataFrame:
+    """Append batch rows whose key was never accepted before; returns all accepted rows.
+
+    Accepted rows carry a ``_day`` column (``day`` evaluated on the row, a date)."""
+    fresh = batch.dropDuplicates([key]).withColumn("_day", day if day is not None else F.lit(None).cast("date"))
     earlier = store.read_appended(table)
     if earlier is not None:
         earlier = earlier.filter(F.col("batch") != str(batch_id))
+        if day is not None:
+            # The distinct days of one micro-batch: a handful of values.
+            days = [r[0] for r in fresh.select("_day").distinct().collect()]
+            earlier = earlier.filter(F.col("_day").isin(days))
         fresh = fresh.join(earlier.select(key), key, "left_anti")
-    store.append(fresh, table, str(batch_id))
-    return store.read_appended(table).drop("batch")
+    store.append(fresh.sortWithinPartitions("_day"), table, str(batch_id))
+    return store.read_appended(table).drop("batch", "_day")
 
 
 def run_stream(
@@ -40,13 +52,15 @@ def run_stream(
     key: str,
     on_batch: Callable[[DataFrame, int], None] | None = None,
     accepted: str = "accepted",
+    day: Column | None = None,
 ) -> None:
     """Drive ``source`` (a streaming frame) to completion with trigger(availableNow).
 
-    ``on_batch(accepted_rows, batch_id)`` derives the results after each batch."""
+    ``on_batch(accepted_rows, batch_id)`` derives the results after each batch;
+    ``day`` is a date expression that repeated deliveries share (see the module notes)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _accept(store, batch, batch_id, key, accepted)
+        rows = _accept(store, batch, batch_id, key, accepted, day)
         if on_batch is not None:
             on_batch(rows, batch_id)
 

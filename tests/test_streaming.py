@@ -33,12 +33,12 @@ def test_streaming_totals_equal_batch_and_survive_restart(spark, small):
         store.write_version(sales.draw_totals(accepted, "cityid"), "draw_totals")
 
     src = incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet")
-    incremental.run_stream(spark, src, store, "sale_id", publish)
+    incremental.run_stream(spark, src, store, "sale_id", publish, day=F.col("saletime"))
     batch = sales.draw_totals(ds, "cityid")
     got = store.read("draw_totals")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
     src = incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet")
-    incremental.run_stream(spark, src, store, "sale_id", publish)
+    incremental.run_stream(spark, src, store, "sale_id", publish, day=F.col("saletime"))
     assert sorted(map(tuple, store.read("draw_totals").collect())) == sorted(map(tuple, batch.collect()))
 
 
@@ -52,7 +52,7 @@ def test_streaming_streaks_equal_whole_log(spark, small):
         store.write_version(risk.account_streak_state(accepted), "streak_state")
 
     src = incremental.stream_files(spark, folder, SCHEMA_DDL["score_log"], "score_log_*.parquet")
-    incremental.run_stream(spark, src, store, "result_uuid", publish)
+    incremental.run_stream(spark, src, store, "result_uuid", publish, day=F.to_date(F.substring("preds_time", 1, 10)))
     want = risk.account_streak_state(log)
     assert sorted(map(tuple, store.read("streak_state").collect())) == sorted(map(tuple, want.collect()))
 
