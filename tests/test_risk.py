@@ -127,3 +127,20 @@ def test_streaks_across_hour_chunks_match_direct_count(spark, events):
         run = run + 1 if r[10] == 3 else 0
         want[r[0]] = run
     assert got == want
+
+
+def test_kmeans_rows_are_nearest_to_their_own_cluster_mean(spark, medium):
+    import numpy as np
+
+    rows = risk.complete_features(read_table(spark, medium, "user_index")).filter(F.col("gender").isNotNull())
+    members, clusters, _, _ = risk.kmeans_members(rows)
+    order = [r.gender for r in risk.frequency_index(rows, "gender", "i").orderBy("i").collect()]
+    cents = {r.cluster: np.array(r.centre) for r in clusters.collect()}
+    ok = total = 0
+    for r in members.collect():
+        f = np.array([r.age, order.index(r.gender)] + [r[m] for m in risk.MEASURES], float)
+        own = np.linalg.norm(f - cents[r.cluster])
+        assert abs(own - r.distance) <= 1e-6 * max(1.0, own)
+        ok += all(own <= np.linalg.norm(f - c) + 1e-9 for c in cents.values())
+        total += 1
+    assert ok / total >= 0.99
