@@ -57,30 +57,37 @@ def draw_totals_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total sales per city, game and ISO week (Monday to Sunday), with week id and bounds."""
     return sales.weekly_totals(_t(spark, tables_dir, "draw_sales"))
 
 
 def monthly_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total sales per city, game and calendar month, with the number of selling days."""
     return sales.monthly_totals(_t(spark, tables_dir, "draw_sales"))
 
 
 def weekly_run_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven times the mean daily total per city and game, over days that had sales."""
     return sales.weekly_run_rate(_t(spark, tables_dir, "draw_sales"))
 
 
 def raw_sale_mean_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean single-report amount per city and game, falling back to the city's mean report."""
     return sales.raw_sale_mean_fallback(_t(spark, tables_dir, "draw_sales"))
 
 
 def sales_baseline_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-filling baseline per city and game: mean draw total, else the city's mean over games."""
     return sales.sales_baseline_means(_t(spark, tables_dir, "draw_sales"))
 
 
 def latest_draw_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest draw number, last sale day and report count per game."""
     return sales.latest_draw_per_game(_t(spark, tables_dir, "draw_sales"))
 
 
 def area_names_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's province id, province name and city name, chosen deterministically."""
     return sales.area_names(_t(spark, tables_dir, "draw_sales"))
 
 
@@ -90,26 +97,31 @@ def _sales_and_calendar(spark, tables_dir):
 
 
 def draw_target_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The draw to forecast per forecast game at the as-of time."""
     ds, cal = _sales_and_calendar(spark, tables_dir)
     return sales.draw_targets(ds, cal, AS_OF, GAMES).select("gameid", "latest_draw", "is_open", "target_draw")
 
 
 def city_game_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dense draw panel: every city with sales x every draw of each forecast game."""
     ds, cal = _sales_and_calendar(spark, tables_dir)
     return sales.city_game_grid(ds, cal, GAMES)
 
 
 def draw_history_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw totals of the ten draws before each target, oldest first, gaps left null."""
     ds, cal = _sales_and_calendar(spark, tables_dir)
     return sales.draw_history_window(ds, cal, AS_OF, GAMES)
 
 
 def history_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-draw history slots with gaps filled from the baseline by alternating offsets."""
     ds, cal = _sales_and_calendar(spark, tables_dir)
     return sales.history_gap_fill(ds, cal, AS_OF, GAMES)
 
 
 def next_draw_mean_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-draw forecast as the mean of the gap-filled history, rounded to cents."""
     ds, cal = _sales_and_calendar(spark, tables_dir)
     return sales.next_draw_mean_forecast(ds, cal, AS_OF, GAMES)
 
@@ -144,6 +156,7 @@ def sales_history_roll(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_actuals_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast log with the actual sales of the draw before each target filled in, stored as a new version."""
     ds, cal = _sales_and_calendar(spark, tables_dir)
     store = store_for(spark, tables_dir, "forecast_actuals_backfill")
     log = _t(spark, tables_dir, "forecast_log")
@@ -151,10 +164,12 @@ def forecast_actuals_backfill(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def forecast_actuals_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged forecast paired with its period's actual sales (draw or ISO week)."""
     return sales.attach_actuals(_t(spark, tables_dir, "forecast_log"), _t(spark, tables_dir, "draw_sales"))
 
 
 def forecast_rmse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast RMSE per period type, method and forecast day."""
     return sales.forecast_rmse(_t(spark, tables_dir, "forecast_log"))
 
 
@@ -184,113 +199,140 @@ def _zero_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_fill_constant(spark, tables_dir):
+    """Draw panel with gaps set to -1."""
     return series.fill_constant(_panel(spark, tables_dir), -1.0)
 
 
 def series_fill_previous(spark, tables_dir):
+    """Draw panel with the last observed total carried forward."""
     return series.fill_previous(_panel(spark, tables_dir))
 
 
 def series_fill_next(spark, tables_dir):
+    """Draw panel with the next observed total carried backward."""
     return series.fill_next(_panel(spark, tables_dir))
 
 
 def series_fill_nearest(spark, tables_dir):
+    """Draw panel with gaps taking the nearest observed total (ties to the later)."""
     return series.fill_nearest(_panel(spark, tables_dir))
 
 
 def series_fill_linear(spark, tables_dir):
+    """Draw panel with interior gaps linearly interpolated."""
     return series.fill_linear(_panel(spark, tables_dir))
 
 
 def series_fill_spline(spark, tables_dir):
+    """Draw panel with gaps filled from a natural cubic spline."""
     return series.fill_spline(_panel(spark, tables_dir))
 
 
 def series_fill_method(spark, tables_dir, method: str = "nearest"):
+    """Draw panel filled by a named method (default nearest); unknown names are rejected."""
     return series.fill(_panel(spark, tables_dir), method)
 
 
 def series_observed_bounds(spark, tables_dir):
+    """First and last observed position of each draw series."""
     return series.observed_bounds(_panel(spark, tables_dir))
 
 
 def series_trim(spark, tables_dir):
+    """Draw series with leading and trailing gaps removed."""
     return series.trim(_panel(spark, tables_dir))
 
 
 def series_downsample(spark, tables_dir):
+    """Every third position of each draw series from phase 1."""
     return series.downsample(_panel(spark, tables_dir), 3, 1)
 
 
 def series_upsample(spark, tables_dir):
+    """Each draw series stretched threefold, values at phase 1 of each block."""
     return series.upsample(_panel(spark, tables_dir), 3, 1)
 
 
 def series_lags(spark, tables_dir):
+    """Lag matrix: each zero-panel value beside its two previous values."""
     return series.lags(_zero_panel(spark, tables_dir), 2)
 
 
 def series_quotients(spark, tables_dir):
+    """Ratio of each zero-panel value to the previous one."""
     return series.quotients(_zero_panel(spark, tables_dir), 1)
 
 
 def series_returns(spark, tables_dir):
+    """Period-over-period growth of each zero-panel series."""
     return series.returns(_zero_panel(spark, tables_dir), 1)
 
 
 def series_differences(spark, tables_dir):
+    """Lag-3 differences of each zero-panel series, first values kept."""
     return series.differences_at_lag(_zero_panel(spark, tables_dir), 3, 3)
 
 
 def series_inverse_differences(spark, tables_dir):
+    """Series rebuilt from their lag-3 differences (round trip)."""
     diffs = series.differences_at_lag(_zero_panel(spark, tables_dir), 3, 3)
     return series.inverse_differences_at_lag(diffs, 3, 3)
 
 
 def series_differences_order_d(spark, tables_dir):
+    """Lag-1 differences applied twice, length kept."""
     return series.differences_of_order(_zero_panel(spark, tables_dir), 2)
 
 
 def series_inverse_differences_order_d(spark, tables_dir):
+    """Series rebuilt from their order-2 differences (round trip)."""
     diffs = series.differences_of_order(_zero_panel(spark, tables_dir), 2)
     return series.inverse_differences_of_order(diffs, 2)
 
 
 def series_rolling_sum(spark, tables_dir):
+    """Sums of five consecutive zero-panel values over full windows."""
     return series.roll_sum(_zero_panel(spark, tables_dir), 5)
 
 
 # ---------------------------------------------------------------- diagnostics
 def series_autocorr(spark, tables_dir):
+    """Lag 1..3 correlations of each series, each side with its own moments."""
     return diagnostics.autocorr(_zero_panel(spark, tables_dir), 3)
 
 
 def series_ljung_box(spark, tables_dir):
+    """Ljung-Box statistic and p-value of each series over three lags."""
     return diagnostics.ljung_box(_zero_panel(spark, tables_dir), 3)
 
 
 def series_durbin_watson(spark, tables_dir):
+    """Durbin-Watson statistic of each series' deviations from its mean."""
     return diagnostics.durbin_watson(_zero_panel(spark, tables_dir))
 
 
 def series_long_run_variance(spark, tables_dir):
+    """Newey-West long-run variance of each series (four lags)."""
     return diagnostics.long_run_variance(_zero_panel(spark, tables_dir), 4)
 
 
 def series_kpss(spark, tables_dir):
+    """KPSS statistics around a level and a trend with critical values."""
     return diagnostics.kpss(_zero_panel(spark, tables_dir))
 
 
 def series_adf(spark, tables_dir):
+    """Augmented Dickey-Fuller statistic and p-value (constant, one lagged difference)."""
     return diagnostics.adf(_zero_panel(spark, tables_dir))
 
 
 def series_breusch_godfrey(spark, tables_dir):
+    """Breusch-Godfrey serial-correlation test on trend residuals (two lags)."""
     return diagnostics.breusch_godfrey(_zero_panel(spark, tables_dir), 2)
 
 
 def series_breusch_pagan(spark, tables_dir):
+    """Breusch-Pagan changing-variance test on trend residuals."""
     return diagnostics.breusch_pagan(_zero_panel(spark, tables_dir))
 
 
@@ -299,31 +341,38 @@ FIXED_PHI, FIXED_THETA = 0.5, 0.3
 
 
 def ar_fit(spark, tables_dir):
+    """Least-squares AR(2) with intercept for every series."""
     return models.ar_fit(_zero_panel(spark, tables_dir), 2, True)
 
 
 def ar_residuals(spark, tables_dir):
+    """Residuals of every series under its fitted AR(2)."""
     panel = _zero_panel(spark, tables_dir)
     return models.ar_residuals(panel, models.ar_fit(panel, 2, True))
 
 
 def arima_root_checks(spark, tables_dir):
+    """Stationarity and invertibility flags of the fitted AR(2) models."""
     return models.ar2_root_checks(models.ar_fit(_zero_panel(spark, tables_dir), 2, True))
 
 
 def arima_residuals(spark, tables_dir):
+    """One-step residuals under a fixed ARIMA(1,1,1)."""
     return models.arima_residuals_fixed(_zero_panel(spark, tables_dir), FIXED_PHI, FIXED_THETA)
 
 
 def arima_forecast(spark, tables_dir):
+    """Three-step forecasts under a fixed ARIMA(1,1,1)."""
     return models.arima_forecast_fixed(_zero_panel(spark, tables_dir), FIXED_PHI, FIXED_THETA, 3)
 
 
 def arima_css_aic(spark, tables_dir):
+    """Conditional sum of squares, log-likelihood and AIC under a fixed ARIMA(1,1,1)."""
     return models.arima_css_aic_fixed(_zero_panel(spark, tables_dir), FIXED_PHI, FIXED_THETA)
 
 
 def arima_add_effects(spark, tables_dir):
+    """Series rebuilt from fixed ARIMA(1,1,1) residuals (round trip)."""
     panel = _zero_panel(spark, tables_dir)
     resid = models.arima_residuals_fixed(panel, FIXED_PHI, FIXED_THETA)
     first = panel.filter(F.col("pos") == 0).select("cityid", "gameid", F.col("x").alias("x0"))
@@ -331,10 +380,12 @@ def arima_add_effects(spark, tables_dir):
 
 
 def arima_fit(spark, tables_dir, p: int = 1, d: int = 1, q: int = 1):
+    """ARIMA(p, d, q) of given orders fitted to every series by conditional sum of squares."""
     return models.arima_fit(_zero_panel(spark, tables_dir), p, d, q, True)
 
 
 def arima_auto_fit(spark, tables_dir):
+    """ARIMA orders chosen per series by KPSS and stepwise AIC, then fitted."""
     return models.arima_auto_fit(_zero_panel(spark, tables_dir))
 
 
@@ -343,55 +394,67 @@ SEED = 42
 
 
 def measure_bands(spark, tables_dir):
+    """Risk band 0..3 of each behaviour measure per account row."""
     return risk.measure_bands(_t(spark, tables_dir, "user_index"))
 
 
 def gender_index(spark, tables_dir):
+    """Gender values indexed by descending frequency."""
     return risk.gender_index(_t(spark, tables_dir, "user_index"))
 
 
 def citytype_one_hot(spark, tables_dir):
+    """City types indexed by frequency with one-hot vectors (last category dropped)."""
     return risk.citytype_one_hot(_t(spark, tables_dir, "user_index"))
 
 
 def feature_min_max_scale(spark, tables_dir):
+    """The thirteen classifier features per labelled account scaled to [0, 1]."""
     return risk.scaled_features(_t(spark, tables_dir, "risk_train"))
 
 
 def train_test_split(spark, tables_dir):
+    """Seeded per-account 70/30 split of the labelled accounts."""
     return risk.train_test_split(_t(spark, tables_dir, "risk_train"), SEED, 0.3)
 
 
 def latest_score_per_account(spark, tables_dir):
+    """Each account's newest scoring result."""
     cols = ["account", "result_uuid", "preds_time", "prediction", "prediction_label", "provinceid", "provincename"]
     return risk.latest_scores(_t(spark, tables_dir, "score_log")).select(*cols)
 
 
 def prediction_confusion_counts(spark, tables_dir):
+    """Confusion counts of latest scores against training labels, all 16 cells."""
     pairs = risk.scored_pairs(_t(spark, tables_dir, "score_log"), _t(spark, tables_dir, "risk_train"))
     return risk.confusion_counts(pairs)
 
 
 def prediction_metrics(spark, tables_dir):
+    """Accuracy, mean recall, their harmonic mean and macro F1 of latest scores."""
     pairs = risk.scored_pairs(_t(spark, tables_dir, "score_log"), _t(spark, tables_dir, "risk_train"))
     return risk.classification_metrics(pairs)
 
 
 def score_user_enrichment(spark, tables_dir):
+    """Each account's latest scoring result with current account details."""
     return risk.enrich_latest(_t(spark, tables_dir, "score_log"), _t(spark, tables_dir, "user_info"))
 
 
 def risk_levels_by_day(spark, tables_dir):
+    """Scoring results per day and province, pivoted into four level counts."""
     return risk.levels_by_day(_t(spark, tables_dir, "score_log"))
 
 
 def risk_streaks_from_log(spark, tables_dir):
+    """Heavy-result streak of every scoring result over the whole log."""
     return risk.streaks(_t(spark, tables_dir, "score_log")).select(
         "result_uuid", "account", "preds_time", "prediction_label", "status"
     )
 
 
 def risk_alert_accounts(spark, tables_dir):
+    """Accounts per day whose heavy streak exceeds two."""
     return risk.alert_accounts(_t(spark, tables_dir, "score_log"))
 
 
@@ -403,6 +466,7 @@ def risk_daily_report(spark, tables_dir, day: str = REPORT_DAY):
 
 
 def user_profile_merge(spark, tables_dir):
+    """Every account row with its behaviour measures, keeping accounts without."""
     return risk.profile_merge(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"))
 
 
@@ -437,14 +501,17 @@ def kmeans_run_store(spark, tables_dir):
 
 
 def naive_bayes_eval(spark, tables_dir):
+    """Held-out accuracy of a multinomial naive Bayes classifier (60/40 split)."""
     return risk.naive_bayes_eval(_t(spark, tables_dir, "risk_train"), seed=11, test_fraction=0.4)
 
 
 def model_number_assign(spark, tables_dir):
+    """Model number, day, serial and run time of every classifier training run."""
     return risk.model_numbers(_t(spark, tables_dir, "model_runs"))
 
 
 def latest_model_resolve(spark, tables_dir):
+    """The newest finished RandomForest run in the registry."""
     return risk.latest_model(_t(spark, tables_dir, "model_runs"), "RandomForest")
 
 
@@ -504,11 +571,13 @@ def next_draw_forecast(spark, tables_dir):
 
 
 def city_draw_backtest(spark, tables_dir):
+    """Rolling-origin ARIMA backtest of the last ten draws per city and forecast game."""
     ds, cal = _sales_and_calendar(spark, tables_dir)
     return forecast.rolling_backtest(ds, cal, AS_OF, GAMES, "cityid")
 
 
 def province_draw_backtest(spark, tables_dir):
+    """Rolling-origin ARIMA backtest of the last ten draws per province and forecast game."""
     ds, cal = _sales_and_calendar(spark, tables_dir)
     return forecast.rolling_backtest(ds, cal, AS_OF, GAMES, "provinceid")
 
@@ -532,10 +601,12 @@ WEEK_AS_OF = "2026-06-30 21:00:00"
 
 
 def weekly_sales_forecast(spark, tables_dir):
+    """Forecast of the current ISO week per city and forecast game from the previous five weeks."""
     return forecast.period_forecast(_t(spark, tables_dir, "draw_sales"), WEEK_AS_OF, "week", GAMES)
 
 
 def monthly_sales_forecast(spark, tables_dir):
+    """Forecast of the current month per city and forecast game from the previous five months."""
     return forecast.period_forecast(_t(spark, tables_dir, "draw_sales"), WEEK_AS_OF, "month", GAMES)
 
 
