@@ -425,6 +425,7 @@ def roll_histories(state: DataFrame, draw_sales, draw_calendar, as_of, games=FOR
     moved = (
         movable.join(F.broadcast(targets.select("gameid", "target_draw", "target_pos", "draws")), "gameid")
         .join(inputs, ["cityid", "gameid"], "left")
+        .withColumn("recent", F.coalesce(F.col("recent"), F.array_repeat(F.lit(None).cast("double"), n)))
         .withColumn("k", k)
         .withColumn(
             "h",

@@ -139,3 +139,16 @@ def test_clean_table_gives_same_results_without_dedupe(spark, small):
     a = sales.next_draw_mean_forecast(clean, cal, "2026-06-30 21:00:00")
     b = sales.next_draw_mean_forecast(valid, cal, "2026-06-30 21:00:00")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_roll_keeps_old_slots_for_a_city_without_sales(spark):
+    draws = [2025001, 2025002, 2025003]
+    ds, cal = tables(spark, [sale(1, "c", 2025001, 10), sale(2, "c", 2025002, 20)], calendar("g1", draws))
+    state = spark.createDataFrame(
+        [_state_row("gone", "g1", 2025002, [float(i) for i in range(1, 11)])],
+        ", ".join(f"{c} {'int' if c == 'lotterynum' else ('double' if c.startswith('amount') else 'string')}" for c in sales.STATE_COLUMNS),
+    )
+    rolled = {r.cityid: r for r in sales.roll_histories(state, ds, cal, "2030-01-01 00:00:00", ["g1"]).collect()}
+    gone = rolled["gone"]
+    assert gone.lotterynum == 2025003
+    assert [gone[f"amount{i}"] for i in range(1, 11)] == [2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0, None]
