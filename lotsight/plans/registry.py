@@ -72,14 +72,15 @@ def train_and_register(
 
 def resolve_saved(spark: SparkSession, store: TableStore, model_runs: DataFrame):
     """(model_record_uuid, PipelineModel) of the newest finished forest whose model
-    loads, or None. Candidates are taken newest first, a few at a time."""
+    loads, or None. Runs are visited newest first, streamed to the driver one
+    partition at a time, and the walk stops at the first model that loads."""
     ordered = (
         registry(store, model_runs)
         .filter((F.col("algorithm") == "RandomForest") & F.col("end_time").isNotNull())
         .orderBy(F.col("start_time").desc(), F.col("model_record_uuid").desc())
         .select("model_record_uuid", "model_file_path")
     )
-    for row in ordered.limit(20).collect():
+    for row in ordered.toLocalIterator():
         try:
             return row["model_record_uuid"], PipelineModel.load(row["model_file_path"])
         except Exception:  # a registered model folder that is missing or unreadable
