@@ -7,13 +7,14 @@ existing registry table, and only runs whose saved model can be loaded.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotsight.functions import hex_id, model_number
+from lotsight.functions import model_number
 from lotsight.plans import risk
 from lotsight.sources import TableStore
 
@@ -39,7 +40,7 @@ def train_and_register(
     Returns one row: id, model number, split sizes and metrics (also stored)."""
     started = time.time()
     model, counts, metrics = risk.train_forest(risk_train, seed)
-    run_id = spark.range(1).select(hex_id(F.lit("RandomForest"), F.lit(as_of), F.lit(seed))).first()[0]
+    run_id = hashlib.md5("\u0001".join(["RandomForest", as_of, str(seed)]).encode()).hexdigest()
     path = f"{store.root}/models/{run_id}"
     model.write().overwrite().save(path)
     took_ms = int((time.time() - started) * 1000)

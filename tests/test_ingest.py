@@ -76,3 +76,18 @@ def test_incremental_load_twice_loads_nothing_new(spark, small):
     second = ingest.incremental_load(store, sales, store.read("sync_marks"))
     assert second.count() == 0
     assert store.read_appended("draw_sales_loaded").count() == n_first
+
+
+def test_feed_lines_are_read_with_file_and_line_numbers(spark):
+    import os
+
+    folder = tempfile.mkdtemp(prefix="lotsight-feed-")
+    # Made-up export lines with Windows line ends and an empty line in the middle.
+    text = "﻿1,a,N,u,1,P,C,P2,C2,2025-01-01 00:00:00,1,county,1990\r\n\r\n2,b,N,u,1,P,C,P2,C2,,0,capital,1991\r\n"
+    with open(os.path.join(folder, "users_01.csv"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    lines = ingest.read_feed_lines(spark, folder)
+    got = [(r.file_name, r.line_no) for r in lines.orderBy("line_no").collect()]
+    assert got == [("users_01.csv", 1), ("users_01.csv", 3)]
+    users, quarantine = ingest.parse_feed(lines)
+    assert sorted(r.account for r in users.collect()) == ["1", "2"] and quarantine.count() == 0
