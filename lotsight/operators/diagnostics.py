@@ -18,6 +18,7 @@ from pyspark.sql.pandas.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from lotsight.operators import numeric
+from lotsight.operators.parallel import spread_by_keys
 
 KEYS = ("cityid", "gameid")
 
@@ -103,7 +104,8 @@ def _per_series(panel: DataFrame, keys, value, fn, schema: str) -> DataFrame:
         rows = [{**head, **r} for r in fn(x)]
         return pd.DataFrame(rows, columns=keys + names)
 
-    return panel.select(*keys, "pos", value).groupBy(*keys).applyInPandas(run, ", ".join([f"{k} string" for k in keys] + [schema]))
+    rows = spread_by_keys(panel.select(*keys, "pos", value), keys)
+    return rows.groupBy(*keys).applyInPandas(run, ", ".join([f"{k} string" for k in keys] + [schema]))
 
 
 def kpss(panel: DataFrame, keys=KEYS, value="x") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from lotsight.operators import numeric
 from lotsight.operators.diagnostics import finite, per_series
+from lotsight.operators.parallel import spread_by_keys
 
 KEYS = ("cityid", "gameid")
 
@@ -79,7 +80,7 @@ def ar_add_effects(residuals: DataFrame, model: DataFrame, keys=KEYS) -> DataFra
         return out
 
     schema = ", ".join([f"{k} string" for k in keys] + ["pos int", "value double"])
-    return rows.groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_keys(rows, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def ar2_root_checks(model: DataFrame, keys=KEYS) -> DataFrame:
@@ -141,7 +142,7 @@ def arima_add_effects_fixed(residuals: DataFrame, first: DataFrame, phi: float,
         return out
 
     schema = ", ".join([f"{k} string" for k in keys] + ["pos int", "value double"])
-    return rows.groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_keys(rows, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def arima_forecast_fixed(panel: DataFrame, phi: float, theta: float, steps: int, keys=KEYS, value="x") -> DataFrame:
@@ -271,7 +272,7 @@ def apply_models(panel: DataFrame, model_table: DataFrame, steps: int = 1, keys=
     give no rows."""
     keys = list(keys)
     usable = model_table.filter(F.col("status") == "ok").select(*keys, "p", "d", "q", "intercept", "ar", "ma")
-    rows = panel.select(*keys, "pos", value).join(usable, keys)
+    rows = spread_by_keys(panel.select(*keys, "pos", value).join(usable, keys), keys)
 
     def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos")

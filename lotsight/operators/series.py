@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotsight.operators.parallel import spread_by_keys
+
 KEYS = ("cityid", "gameid")
 
 
@@ -162,7 +164,8 @@ def fill_spline(panel: DataFrame, keys=KEYS, value="value", out="filled") -> Dat
         res[out] = np.where(np.isnan(filled), None, filled)
         return res
 
-    return panel.select(*keys, "pos", value).groupBy(*keys).applyInPandas(fit, schema)
+    rows = spread_by_keys(panel.select(*keys, "pos", value), keys)
+    return rows.groupBy(*keys).applyInPandas(fit, schema)
 
 
 FILL_METHODS = ("linear", "nearest", "next", "previous", "spline", "zero")

@@ -35,7 +35,7 @@ def test_history_job_scans_sales_once(spark, small):
     ds, cal = read_table(spark, small, "draw_sales"), read_table(spark, small, "draw_calendar")
     df = sales.next_draw_mean_forecast(ds, cal, "2026-06-30 21:00:00")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    # The shared per-cell aggregate is checkpointed once; the plan reads it, not the facts.
+    # The shared per-cell aggregate is written once; the plan reads it, not the facts.
     assert plan.count("draw_sales.parquet") == 0
 
 
@@ -78,3 +78,11 @@ def test_job_count_does_not_grow_with_keys(spark, small, medium):
     assert a > 0 and b > 0
     # Adaptive execution may add or merge a stage job; the count must not follow the keys.
     assert abs(a - b) <= 2, (a, b, n_small_cities, n_medium_cities)
+
+
+def test_per_series_fits_are_spread_over_tasks(spark, small):
+    from lotsight.operators import models
+
+    panel = jobs._zero_panel(spark, small)
+    fitted = models.arima_auto_fit(panel)
+    assert fitted.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
