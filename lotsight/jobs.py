@@ -20,7 +20,7 @@ from lotsight.plans import forecast, registry, risk, sales
 from lotsight.session import shared_dir
 from lotsight.sources import TableStore, ingest, read_table
 from lotsight.sources.tables import SCHEMA_DDL
-from lotsight.streaming import incremental
+from lotsight.streaming import flows, incremental
 
 AS_OF = "2026-06-30 21:00:00"
 REPORT_DAY = "2026-06-30"
@@ -619,12 +619,7 @@ def streaming_draw_totals(spark, tables_dir):
     """Running draw totals per city while sales reports stream in; each report is
     accepted once, so late and repeated deliveries and restarts cannot double count."""
     store = store_for(spark, tables_dir, "streaming_draw_totals")
-
-    def publish(accepted, batch_id):
-        store.write_version(sales.draw_totals(accepted, "cityid"), "draw_totals")
-
-    incremental.run_stream(spark, _sales_stream(spark, tables_dir), store, "sale_id", publish, day=F.col("saletime"))
-    return store.read("draw_totals")
+    return flows.draw_totals(_sales_stream(spark, tables_dir), store)
 
 
 def streaming_history_roll(spark, tables_dir):
@@ -634,12 +629,7 @@ def streaming_history_roll(spark, tables_dir):
     store = store_for(spark, tables_dir, "streaming_history_roll")
     start = _t(spark, tables_dir, "history_state")
     cal = _t(spark, tables_dir, "draw_calendar")
-
-    def publish(accepted, batch_id):
-        store.write_version(sales.roll_histories(start, accepted, cal, AS_OF, GAMES), "history_state")
-
-    incremental.run_stream(spark, _sales_stream(spark, tables_dir), store, "sale_id", publish, day=F.col("saletime"))
-    return store.read("history_state")
+    return flows.history_roll(_sales_stream(spark, tables_dir), store, start, cal, AS_OF, GAMES)
 
 
 def streaming_risk_streaks(spark, tables_dir):
@@ -648,12 +638,7 @@ def streaming_risk_streaks(spark, tables_dir):
     from their accepted rows, and the per-account state table is upserted."""
     store = store_for(spark, tables_dir, "streaming_risk_streaks")
     source = incremental.stream_files(spark, tables_dir, SCHEMA_DDL["score_log"], "score_log*.parquet")
-
-    def publish(accepted, batch_id):
-        store.write_version(risk.account_streak_state(accepted), "streak_state")
-
-    incremental.run_stream(spark, source, store, "result_uuid", publish, day=F.to_date(F.substring("preds_time", 1, 10)))
-    return store.read("streak_state")
+    return flows.risk_streaks(source, store)
 
 
 def arima_model_forecast(spark, tables_dir, steps: int = 3):

@@ -26,23 +26,31 @@ from pyspark.sql import functions as F
 from lotsight.sources.store import TableStore
 
 
+def batch_name(batch_id: int) -> str:
+    """Folder name of a micro-batch in an accepted-rows table (kept non-numeric so that
+    the partition column is read back as text)."""
+    return f"b{batch_id:010d}"
+
+
 def _accept(
     store: TableStore, batch: DataFrame, batch_id: int, key: str, table: str, day: Column | None = None
 ) -> DataFrame:
-    """Append batch rows whose key was never accepted before; returns all accepted rows.
+    """Append batch rows whose key was never accepted before; returns all accepted rows
+    with a ``batch`` column naming the micro-batch that accepted each row.
 
     Accepted rows carry a ``_day`` column (``day`` evaluated on the row, a date)."""
+    name = batch_name(batch_id)
     fresh = batch.dropDuplicates([key]).withColumn("_day", day if day is not None else F.lit(None).cast("date"))
     earlier = store.read_appended(table)
     if earlier is not None:
-        earlier = earlier.filter(F.col("batch") != str(batch_id))
+        earlier = earlier.filter(F.col("batch") != name)
         if day is not None:
             # The distinct days of one micro-batch: a handful of values.
             days = [r[0] for r in fresh.select("_day").distinct().collect()]
             earlier = earlier.filter(F.col("_day").isin(days))
         fresh = fresh.join(earlier.select(key), key, "left_anti")
-    store.append(fresh.sortWithinPartitions("_day"), table, str(batch_id))
-    return store.read_appended(table).drop("batch", "_day")
+    store.append(fresh.sortWithinPartitions("_day"), table, name)
+    return store.read_appended(table).drop("_day")
 
 
 def run_stream(
@@ -56,7 +64,8 @@ def run_stream(
 ) -> None:
     """Drive ``source`` (a streaming frame) to completion with trigger(availableNow).
 
-    ``on_batch(accepted_rows, batch_id)`` derives the results after each batch;
+    ``on_batch(accepted_rows, batch_id)`` derives the results after each batch; the
+    rows carry a ``batch`` column (see :func:`batch_name`) to tell this batch's rows;
     ``day`` is a date expression that repeated deliveries share (see the module notes)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -9,58 +9,59 @@ from lotsight import jobs
 from lotsight.plans import risk, sales
 from lotsight.sources import TableStore, read_table
 from lotsight.sources.tables import SCHEMA_DDL
-from lotsight.streaming import incremental
+from lotsight.streaming import flows, incremental
 
 
 def _split(df, folder, name, parts):
-    """Write ``df`` as several files in random order, repeating some rows in a later file."""
+    """Write ``df`` as several files in random order, each later file repeating some
+    rows of the one before it (late, repeated deliveries)."""
     shuffled = df.withColumn("_k", F.rand(11)).orderBy("_k").drop("_k")
     chunks = shuffled.randomSplit([1.0] * parts, seed=5)
     for i, chunk in enumerate(chunks):
-        extra = chunk.limit(5) if i > 0 else chunk.limit(0)
+        # Later files repeat a few rows that an earlier file already delivered.
+        extra = chunks[i - 1].limit(5) if i > 0 else chunk.limit(0)
         chunk.unionByName(extra).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"tmp_{i}"))
         part = [f for f in os.listdir(os.path.join(folder, f"tmp_{i}")) if f.endswith(".parquet")][0]
         os.replace(os.path.join(folder, f"tmp_{i}", part), os.path.join(folder, f"{name}_{i:03d}.parquet"))
 
 
+def _state(spark):
+    return TableStore(spark, tempfile.mkdtemp(prefix="lotsight-state-"))
+
+
 def test_streaming_totals_equal_batch_and_survive_restart(spark, small):
     folder = tempfile.mkdtemp(prefix="lotsight-stream-")
     ds = read_table(spark, small, "draw_sales")
     _split(ds, folder, "draw_sales", 4)
-    store = TableStore(spark, tempfile.mkdtemp(prefix="lotsight-state-"))
+    store = _state(spark)
 
-    def publish(accepted, batch_id):
-        store.write_version(sales.draw_totals(accepted, "cityid"), "draw_totals")
+    def source():
+        return incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet")
 
-    src = incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet")
-    incremental.run_stream(spark, src, store, "sale_id", publish, day=F.col("saletime"))
-    batch = sales.draw_totals(ds, "cityid")
-    got = store.read("draw_totals")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
-    src = incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet")
-    incremental.run_stream(spark, src, store, "sale_id", publish, day=F.col("saletime"))
-    assert sorted(map(tuple, store.read("draw_totals").collect())) == sorted(map(tuple, batch.collect()))
+    got = flows.draw_totals(source(), store)
+    want = sorted(map(tuple, sales.draw_totals(ds, "cityid").collect()))
+    assert sorted(map(tuple, got.collect())) == want
+    assert store.current_version("draw_totals") == 4
+    again = flows.draw_totals(source(), store)
+    assert sorted(map(tuple, again.collect())) == want and store.current_version("draw_totals") == 4
 
 
 def test_streaming_streaks_equal_whole_log(spark, small):
     folder = tempfile.mkdtemp(prefix="lotsight-stream-")
     log = read_table(spark, small, "score_log")
     _split(log, folder, "score_log", 3)
-    store = TableStore(spark, tempfile.mkdtemp(prefix="lotsight-state-"))
-
-    def publish(accepted, batch_id):
-        store.write_version(risk.account_streak_state(accepted), "streak_state")
-
-    src = incremental.stream_files(spark, folder, SCHEMA_DDL["score_log"], "score_log_*.parquet")
-    incremental.run_stream(spark, src, store, "result_uuid", publish, day=F.to_date(F.substring("preds_time", 1, 10)))
+    source = incremental.stream_files(spark, folder, SCHEMA_DDL["score_log"], "score_log_*.parquet")
+    got = flows.risk_streaks(source, _state(spark))
     want = risk.account_streak_state(log)
-    assert sorted(map(tuple, store.read("streak_state").collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_streaming_history_roll_equals_batch_roll(spark, small):
-    got = jobs.streaming_history_roll(spark, small)
-    want = sales.roll_histories(
-        read_table(spark, small, "history_state"), read_table(spark, small, "draw_sales"),
-        read_table(spark, small, "draw_calendar"), jobs.AS_OF,
-    )
+    folder = tempfile.mkdtemp(prefix="lotsight-stream-")
+    ds = read_table(spark, small, "draw_sales")
+    _split(ds, folder, "draw_sales", 3)
+    start, cal = read_table(spark, small, "history_state"), read_table(spark, small, "draw_calendar")
+    source = incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet")
+    got = flows.history_roll(source, _state(spark), start, cal, jobs.AS_OF, jobs.GAMES)
+    want = sales.roll_histories(start, ds, cal, jobs.AS_OF)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
