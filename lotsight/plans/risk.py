@@ -435,17 +435,30 @@ def latest_model(model_runs: DataFrame, algorithm: str = "RandomForest") -> Data
 
 
 def score_accounts(
-    model: PipelineModel, model_uuid: str, user_index: DataFrame, user_info: DataFrame, score_log: DataFrame, as_of: str
+    model: PipelineModel,
+    model_uuid: str,
+    user_index: DataFrame,
+    user_info: DataFrame,
+    score_log: DataFrame,
+    as_of: str,
+    streak_state: DataFrame | None = None,
 ) -> DataFrame:
     """Score measures with a fitted pipeline, add account details (keeping unknown
-    accounts), and carry each account's heavy streak forward from the log."""
+    accounts), and carry each account's heavy streak forward.
+
+    The previous streak comes from ``streak_state`` (account, status), one row per
+    account as kept by the streaming streak flow, when given; otherwise it is
+    recomputed from the whole scoring log."""
     rows = complete_features(user_index).filter(F.col("gender").isNotNull())
     scored = model.transform(rows).select("account", "age", *MEASURES, F.col("prediction").cast("double").alias("prediction_label"))
     names = F.create_map(*[x for lvl, nm in LEVEL_NAMES.items() for x in (F.lit(float(lvl)), F.lit(nm))])
     users = user_info.select(
         "account", F.col("uuid").alias("user_uuid"), "tel", "userid", "provinceid", "provincename", "source"
     )
-    prev = last_status(score_log)
+    if streak_state is not None:
+        prev = streak_state.select("account", F.col("status").alias("previous"))
+    else:
+        prev = last_status(score_log)
     out = (
         users.join(scored, "account", "right")
         .join(prev, "account", "left")

@@ -144,3 +144,13 @@ def test_kmeans_rows_are_nearest_to_their_own_cluster_mean(spark, medium):
         ok += all(own <= np.linalg.norm(f - c) + 1e-9 for c in cents.values())
         total += 1
     assert ok / total >= 0.99
+
+
+def test_scoring_with_a_maintained_streak_state_matches_the_log(spark, medium):
+    train = read_table(spark, medium, "risk_train")
+    model, _, _ = risk.train_forest(train)
+    args = (model, "m1", read_table(spark, medium, "user_index"), read_table(spark, medium, "user_info"))
+    log = read_table(spark, medium, "score_log")
+    a = risk.score_accounts(*args, log, "2026-06-30 21:00:00").select("result_uuid", "status")
+    b = risk.score_accounts(*args, log, "2026-06-30 21:00:00", risk.account_streak_state(log)).select("result_uuid", "status")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
