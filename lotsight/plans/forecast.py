@@ -138,12 +138,26 @@ def rolling_backtest(
     )
 
 
+def line_forecast(history: Column, intercept: bool = True) -> Column:
+    """Least-squares line through (1, h1), (2, h2), (3, h3), evaluated at x = 4.
+
+    With an intercept that is mean(h) + h3 - h1; through the origin (y = b x) it is
+    4 * sum(x h) / sum(x^2) = 4 (h1 + 2 h2 + 3 h3) / 14. Closed forms, no solver."""
+    h = history
+    if intercept:
+        return (h[0] + h[1] + h[2]) / 3.0 + h[2] - h[0]
+    return 4.0 * (h[0] + 2.0 * h[1] + 3.0 * h[2]) / 14.0
+
+
 def linear_backtest(
-    draw_sales: DataFrame, draw_calendar: DataFrame, games: Sequence[str] = sales.FORECAST_GAMES, n_targets: int = 10
+    draw_sales: DataFrame,
+    draw_calendar: DataFrame,
+    games: Sequence[str] = sales.FORECAST_GAMES,
+    n_targets: int = 10,
+    intercept: bool = True,
 ) -> DataFrame:
     """Straight-line backtest: each of the last ten draws per city and game from the
-    three draws before it. The least-squares line through (1, h1), (2, h2), (3, h3)
-    predicts mean(h) + h3 - h1 at x = 4, so no solver is needed."""
+    three draws before it (see :func:`line_forecast`)."""
     totals = sales.cell_totals(draw_sales)
     game_mean, area_mean = sales.baseline_means(totals)
     maps = totals.groupBy("cityid", "gameid").agg(F.map_from_entries(F.collect_list(F.struct("draw", "total"))).alias("totals"))
@@ -158,8 +172,7 @@ def linear_backtest(
         .withColumn("totals", F.coalesce(F.col("totals"), F.create_map().cast("map<int,double>")))
         .withColumn("history", _history_from_map(3, False))
     )
-    h = F.col("history")
-    forecast = (h[0] + h[1] + h[2]) / 3.0 + h[2] - h[0]
+    forecast = line_forecast(F.col("history"), intercept)
     return rows.select(
         "cityid", "gameid", F.col("lotterynum").cast("int").alias("lotterynum"), "history",
         forecast.alias("forecast_amount"),

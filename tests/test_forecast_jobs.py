@@ -83,3 +83,12 @@ def test_weekly_forecast_actual_is_week_to_date(spark, small):
         assert abs(r.true_amount - weekly.get((r.cityid, r.gameid), 0.0)) < 1e-6
     mo = jobs.monthly_sales_forecast(spark, small).collect()
     assert mo and all(r.lotterynum == 2026006 and r.period == "month" for r in mo)
+
+
+def test_line_forecast_with_and_without_intercept(spark):
+    from lotsight.plans.forecast import line_forecast
+
+    df = spark.createDataFrame([([2630.0, 2630.0, 2630.0],), ([2560.0, 2561.0, 2562.0],)], "h array<double>")
+    got = df.select(line_forecast(F.col("h"), True).alias("a"), line_forecast(F.col("h"), False).alias("b")).collect()
+    assert [round(r.a, 2) for r in got] == [2630.0, 2563.0]
+    assert [round(r.b, 2) for r in got] == [4508.57, 4390.86]
