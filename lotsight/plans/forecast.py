@@ -28,10 +28,21 @@ def _preds_time(as_of: str) -> Column:
 
 
 # --------------------------------------------------------------- next draw
-def next_draw_forecasts(state: DataFrame, as_of: str) -> DataFrame:
+# Optional per-slot offsets added to a history before fitting, slot 1 first.
+SLOT_OFFSETS = (0.0, 1.0, 2.0, 3.0, 4.0, 0.0, 1.0, 2.0, 3.0, 4.0)
+
+
+def next_draw_forecasts(state: DataFrame, as_of: str, offsets: bool = False) -> DataFrame:
     """One guarded ARIMA forecast per stored history row, as forecast-log rows that
-    reuse the state row's uuid; ``true_amount`` is 0 until backfilled."""
-    hist = F.array(*[F.col(f"amount{i}") for i in range(1, sales.HISTORY_LENGTH + 1)])
+    reuse the state row's uuid; ``true_amount`` is 0 until backfilled.
+
+    ``offsets`` adds :data:`SLOT_OFFSETS` to the slots first, which breaks ties in
+    perfectly flat histories but also lifts the fallback mean by 2; it is off by
+    default, so a constant history forecasts itself."""
+    slots = [F.col(f"amount{i}") for i in range(1, sales.HISTORY_LENGTH + 1)]
+    if offsets:
+        slots = [c + off for c, off in zip(slots, SLOT_OFFSETS)]
+    hist = F.array(*slots)
     rows = state.select(
         "uuid", "period", "lotterynum", "provincename", "provinceid", "cityname", "cityid", "gamename", "gameid",
         hist.alias("history"),

@@ -92,3 +92,16 @@ def test_line_forecast_with_and_without_intercept(spark):
     got = df.select(line_forecast(F.col("h"), True).alias("a"), line_forecast(F.col("h"), False).alias("b")).collect()
     assert [round(r.a, 2) for r in got] == [2630.0, 2563.0]
     assert [round(r.b, 2) for r in got] == [4508.57, 4390.86]
+
+
+def test_slot_offsets_lift_a_flat_history(spark):
+    from lotsight.plans import sales
+    from lotsight.plans.forecast import next_draw_forecasts
+
+    cols = ", ".join(f"{c} {'int' if c == 'lotterynum' else ('double' if c.startswith('amount') else 'string')}" for c in sales.STATE_COLUMNS)
+    row = ("u", "draw", 2026001, "t", "P", "1", "C", "c", "G", "g") + (100.0,) * 10
+    state = spark.createDataFrame([row], cols)
+    plain = next_draw_forecasts(state, "2026-06-30 21:00:00").first()
+    shifted = next_draw_forecasts(state, "2026-06-30 21:00:00", offsets=True).first()
+    assert plain.forecast_amount == 100.0
+    assert shifted.forecast_amount > 100.0
