@@ -103,13 +103,18 @@ def rolling_backtest(
     area: str = "cityid",
     n_targets: int = 10,
     n_history: int = 10,
+    baseline: str = "all",
 ) -> DataFrame:
     """Rolling-origin backtest: each of the last ``n_targets`` draws per area and game
     is forecast (guarded ARIMA) from the ``n_history`` draws before it, gap-filled
     from the area's baselines, and paired with its actual total (0 when none).
 
     ``area`` is ``cityid`` or ``provinceid``; at province level the city columns are
-    empty strings."""
+    empty strings. ``baseline="all"`` fills gaps from means over every draw;
+    ``"past"`` uses only the game's draws before each target (no look-ahead), falling
+    back to the all-draw means when the area sold nothing earlier."""
+    if baseline not in ("all", "past"):
+        raise ValueError("baseline must be 'all' or 'past'")
     totals = _area_totals(draw_sales, area)
     game_mean = totals.groupBy(area, "gameid").agg(F.avg("total").alias("game_mean"))
     area_mean = totals.groupBy(area).agg(F.avg("total").alias("area_mean"))
@@ -124,7 +129,14 @@ def rolling_backtest(
         .join(area_mean, area, "left")
         .withColumn("baseline", F.coalesce("game_mean", "area_mean"))
         .withColumn("totals", F.coalesce(F.col("totals"), F.create_map().cast("map<int,double>")))
-        .select(
+    )
+    if baseline == "past":
+        earlier = F.filter(F.map_entries("totals"), lambda e: e["key"] < F.col("lotterynum"))
+        past_sum = F.aggregate(earlier, F.lit(0.0), lambda acc, e: acc + e["value"])
+        past_mean = F.when(F.size(earlier) > 0, past_sum / F.size(earlier))
+        rows = rows.withColumn("baseline", F.coalesce(past_mean, F.col("baseline")))
+    rows = (
+        rows.select(
             area, "gameid", "lotterynum",
             _history_from_map(n_history, True).alias("history"),
             F.coalesce(F.element_at("totals", F.col("lotterynum")), F.lit(0.0)).alias("true_amount"),

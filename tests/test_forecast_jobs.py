@@ -105,3 +105,22 @@ def test_slot_offsets_lift_a_flat_history(spark):
     shifted = next_draw_forecasts(state, "2026-06-30 21:00:00", offsets=True).first()
     assert plain.forecast_amount == 100.0
     assert shifted.forecast_amount > 100.0
+
+
+def test_past_baseline_uses_only_earlier_draws(spark):
+    from lotsight.plans import forecast
+    from tests.test_sales import calendar, sale, tables
+
+    draws = [2025001, 2025002, 2025003, 2025004, 2025005, 2025006]
+    ds, cal = tables(
+        spark,
+        [sale(1, "c", 2025001, 10), sale(2, "c", 2025002, 20), sale(3, "c", 2025004, 40), sale(4, "c", 2025006, 60)],
+        calendar("g1", draws),
+    )
+    kw = dict(games=["g1"], n_targets=1, n_history=4)
+    past = forecast.rolling_backtest(ds, cal, "2030-01-01 00:00:00", baseline="past", **kw).first()
+    full = forecast.rolling_backtest(ds, cal, "2030-01-01 00:00:00", baseline="all", **kw).first()
+    assert past.lotterynum == 2025005 and past.true_amount == 0.0
+    assert past.history[:2] == [10.0, 20.0] and past.history[3] == 40.0
+    assert abs(past.history[2] - (70.0 / 3 - 1)) < 1e-9
+    assert abs(full.history[2] - (32.5 - 1)) < 1e-9
