@@ -161,3 +161,39 @@ def test_kpss_and_adf(spark, small, series_by_key):
         s2 = float(r @ r) / (n - 2 - 3)
         se = math.sqrt(s2 * np.linalg.inv(X.T @ X)[1, 1])
         assert _close(adf[key].stat, float(beta[1]) / se, 1e-6)
+
+
+def _spline_dense(vals):
+    """Natural cubic spline by a dense solve of the second-derivative system."""
+    xs = [i for i, v in enumerate(vals) if v is not None]
+    ys = [vals[i] for i in xs]
+    out = [None] * len(vals)
+    if len(xs) == 1:
+        out[xs[0]] = ys[0]
+        return out
+    if not xs:
+        return out
+    m = len(xs)
+    A = np.zeros((m, m))
+    r = np.zeros(m)
+    A[0, 0] = A[-1, -1] = 1.0
+    for i in range(1, m - 1):
+        h0, h1 = xs[i] - xs[i - 1], xs[i + 1] - xs[i]
+        A[i, i - 1], A[i, i], A[i, i + 1] = h0, 2 * (h0 + h1), h1
+        r[i] = 6 * ((ys[i + 1] - ys[i]) / h1 - (ys[i] - ys[i - 1]) / h0)
+    M = np.linalg.solve(A, r)
+    for p in range(xs[0], xs[-1] + 1):
+        j = max(k for k in range(m - 1) if xs[k] <= p) if p < xs[-1] else m - 2
+        x0, x1, h = xs[j], xs[j + 1], xs[j + 1] - xs[j]
+        out[p] = (M[j] * (x1 - p) ** 3 / (6 * h) + M[j + 1] * (p - x0) ** 3 / (6 * h)
+                  + (ys[j] / h - M[j] * h / 6) * (x1 - p) + (ys[j + 1] / h - M[j + 1] * h / 6) * (p - x0))
+    for i in xs:
+        out[i] = vals[i]
+    return out
+
+
+def test_spline_fill(spark, small, series_by_key):
+    got = _by_key_pos(jobs.series_fill_spline(spark, small), "filled")
+    for (c, g), vals in series_by_key.items():
+        for i, want in enumerate(_spline_dense(vals)):
+            assert _close(got[(c, g, i)], want, 1e-6)
