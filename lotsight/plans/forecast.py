@@ -147,8 +147,7 @@ def rolling_backtest(
         names = sales.area_names(draw_sales)
         out = fitted.join(names, "cityid", "left")
     else:
-        pname = F.min(F.when(F.col("provincename").isNotNull(), F.struct("sale_id", F.col("provincename"))))
-        names = draw_sales.filter(F.col("provinceid").isNotNull()).groupBy("provinceid").agg(pname["provincename"].alias("provincename"))
+        names = sales.first_set_values(draw_sales, "provinceid", {"provincename": F.col("provincename")})
         out = fitted.join(names, "provinceid", "left").withColumn("cityid", F.lit("")).withColumn("cityname", F.lit(""))
     out = out.join(F.broadcast(sales.game_names(draw_sales, games)), "gameid", "left")
     out = out.withColumn("period", F.lit("draw")).withColumn("preds_time", _preds_time(as_of))

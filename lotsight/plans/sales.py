@@ -336,33 +336,43 @@ def history_gap_fill(draw_sales, draw_calendar, as_of, games=FORECAST_GAMES, n=H
     )
 
 
+def first_set_values(df: DataFrame, key: str, columns: dict[str, Column], order: str = "sale_id") -> DataFrame:
+    """Per ``key``: each named column's value on the row with the smallest ``order``
+    among rows where that column is set (null when never set).
+
+    One scan: every row is exploded into (column, value) pairs and a hash aggregate
+    keeps the smallest ``order`` per (key, column, value). A key has few distinct
+    values per column, so map-side combine leaves a handful of rows per key before
+    the shuffle, and only that small result is reduced to one value per column.
+    Nothing sorts the input, as a min over (order, value) structs would."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("c"), col.cast("string").alias("v")) for name, col in columns.items()])
+    exploded = df.filter(F.col(key).isNotNull()).select(key, order, F.explode(pairs).alias("p"))
+    firsts = (
+        exploded.filter(F.col("p.v").isNotNull())
+        .groupBy(key, F.col("p.c").alias("c"), F.col("p.v").alias("v"))
+        .agg(F.min(order).alias("o"))
+    )
+    best = firsts.groupBy(key, "c").agg(F.min_by("v", "o").alias("v"))
+    keys = df.filter(F.col(key).isNotNull()).select(key).distinct()
+    values = best.groupBy(key).agg(*[F.max(F.when(F.col("c") == name, F.col("v"))).alias(name) for name in columns])
+    return keys.join(values, key, "left")
+
+
 def area_names(draw_sales: DataFrame) -> DataFrame:
     """Per city: provinceid, provincename (trimmed) and cityname, each from the city's
     report with the smallest sale_id among those where that column is set; '' if none."""
-
-    def first_set(c: Column, name: str) -> Column:
-        picked = F.min(F.when(c.isNotNull(), F.struct(F.col("sale_id"), c.alias("v"))))
-        return F.coalesce(picked["v"], F.lit("")).alias(name)
-
-    return (
-        draw_sales.filter(F.col("cityid").isNotNull())
-        .groupBy("cityid")
-        .agg(
-            first_set(F.col("provinceid"), "provinceid"),
-            first_set(trim_ws("provincename"), "provincename"),
-            first_set(F.col("cityname"), "cityname"),
-        )
+    names = first_set_values(
+        draw_sales,
+        "cityid",
+        {"provinceid": F.col("provinceid"), "provincename": trim_ws("provincename"), "cityname": F.col("cityname")},
     )
+    return names.select("cityid", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("provinceid", "provincename", "cityname")])
 
 
 def game_names(draw_sales: DataFrame, games: Sequence[str] = FORECAST_GAMES) -> DataFrame:
     """Per game: the name on its report with the smallest sale_id that names it."""
-    picked = F.min(F.when(F.col("gamename").isNotNull(), F.struct("sale_id", "gamename")))
-    return (
-        draw_sales.filter(F.col("gameid").isin(list(games)))
-        .groupBy("gameid")
-        .agg(picked["gamename"].alias("gamename"))
-    )
+    listed = draw_sales.filter(F.col("gameid").isin(list(games)))
+    return first_set_values(listed, "gameid", {"gamename": F.col("gamename")})
 
 
 def _with_names(df: DataFrame, draw_sales: DataFrame, games) -> DataFrame:
