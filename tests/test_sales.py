@@ -152,3 +152,22 @@ def test_roll_keeps_old_slots_for_a_city_without_sales(spark):
     gone = rolled["gone"]
     assert gone.lotterynum == 2025003
     assert [gone[f"amount{i}"] for i in range(1, 11)] == [2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0, None]
+
+
+def test_roll_equals_first_run_on_gap_free_data(spark):
+    draws = list(range(2025001, 2025017))
+    cal = calendar("g1", draws)
+    sold = {d: 100 + 7 * (d % 100) for d in draws}
+
+    def upto(last):
+        rows = [sale(i, c, d, sold[d] + (5 if c == "c2" else 0)) for i, (c, d) in enumerate(
+            [(c, d) for d in draws if d <= last for c in ("c1", "c2")])]
+        return tables(spark, rows, cal)
+
+    as_of = "2030-01-01 00:00:00"
+    early_sales, cal_df = upto(2025012)
+    late_sales, _ = upto(2025015)
+    state = sales.first_run_histories(early_sales, cal_df, as_of, ["g1"])
+    rolled = sales.roll_histories(state, late_sales, cal_df, as_of, ["g1"]).drop("uuid")
+    fresh = sales.first_run_histories(late_sales, cal_df, as_of, ["g1"]).drop("uuid")
+    assert sorted(map(tuple, rolled.collect())) == sorted(map(tuple, fresh.collect()))
