@@ -28,6 +28,9 @@ GAMES = sales.FORECAST_GAMES
 
 
 RUN_NAMESPACE_CONF = "spark.lotsight.namespace"
+# Default namespace, named after the store layout so that state written by an
+# incompatible layout is never picked up.
+STORE_LAYOUT = "layout2"
 
 
 def store_for(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
@@ -37,7 +40,7 @@ def store_for(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
     ``spark.lotsight.namespace`` separates environments (or benchmark runs) that
     read the same input folder."""
     tag = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    namespace = spark.conf.get(RUN_NAMESPACE_CONF, "default")
+    namespace = spark.conf.get(RUN_NAMESPACE_CONF, STORE_LAYOUT)
     return TableStore(spark, f"{shared_dir(spark)}/lotsight/{namespace}/{tag}/{job}")
 
 
