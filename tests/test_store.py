@@ -31,3 +31,15 @@ def test_upsert_and_update_only(spark):
 def test_text_to_epoch_millis(spark):
     df = spark.createDataFrame([("1970-01-01 00:00:01",), ("",), ("garbage",), (None,)], "s string")
     assert [r[0] for r in df.select(text_to_epoch_millis(F.col("s"))).collect()] == [1000, 0, 0, 0]
+
+
+def test_failed_write_keeps_the_current_version(spark):
+    import pytest
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="lotsight-store-"))
+    store.write_version(spark.createDataFrame([(1,)], "a int"), "t")
+    failing = spark.range(5).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error(F.lit("boom"))).alias("a"))
+    with pytest.raises(Exception):
+        store.write_version(failing, "t")
+    assert store.current_version("t") == 1
+    assert [r.a for r in store.read("t").collect()] == [1]
