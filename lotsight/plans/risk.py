@@ -217,9 +217,13 @@ def scored_pairs(score_log: DataFrame, risk_train: DataFrame) -> DataFrame:
     return latest.join(risk_train.select("account", "label"), "account", "inner")
 
 
-def streaks(score_log: DataFrame) -> DataFrame:
+def streaks(score_log: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """Status of every log row: consecutive heavy results of its account so far.
 
+    ``initial`` (account, status) is the run each account carries into these rows,
+    for example a maintained state as of just before them; accounts without a row
+    there start at 0. With it, a daily job needs only that day's rows.
+
     Rows of an account are ordered by (preds_time, result_uuid). The scan is split in
     two levels so that no task ever holds all rows of one account, however many it
     has: rows are windowed within (account, hour) chunks, and only one small summary
@@ -250,11 +254,19 @@ def streaks(score_log: DataFrame) -> DataFrame:
     chunks = chunks.withColumn("_all_heavy", F.col("_nb") == 0).withColumn(
         "_group", F.sum(F.when(F.col("_all_heavy"), 0).otherwise(1)).over(w_acc.rowsBetween(*running))
     )
+    if initial is not None:
+        chunks = chunks.join(initial.select("account", F.col("status").alias("_initial")), "account", "left")
+    else:
+        chunks = chunks.withColumn("_initial", F.lit(None).cast("int"))
+    start = F.coalesce(F.col("_initial"), F.lit(0))
     w_group = Window.partitionBy("account", "_group").orderBy("_chunk").rowsBetween(*running)
     base = F.first(F.when(~F.col("_all_heavy"), F.col("_trailing")), ignorenulls=True).over(w_group)
-    exit_run = F.coalesce(base, F.lit(0)) + F.sum(F.when(F.col("_all_heavy"), F.col("_n")).otherwise(0)).over(w_group)
+    before_any_break = F.when(F.col("_group") == 0, start)
+    exit_run = F.coalesce(base, before_any_break, F.lit(0)) + F.sum(
+        F.when(F.col("_all_heavy"), F.col("_n")).otherwise(0)
+    ).over(w_group)
     chunks = chunks.withColumn("_exit", exit_run)
-    chunks = chunks.withColumn("_entry", F.coalesce(F.lag("_exit").over(w_acc), F.lit(0))).select(*chunk, "_entry")
+    chunks = chunks.withColumn("_entry", F.coalesce(F.lag("_exit").over(w_acc), start)).select(*chunk, "_entry")
 
     status = F.when(heavy & (F.col("_breaks") == 0), F.col("_local") + F.col("_entry")).otherwise(F.col("_local"))
     out = rows.join(chunks, chunk).withColumn("status", status.cast("int"))
@@ -305,9 +317,20 @@ def levels_by_day(score_log: DataFrame) -> DataFrame:
     return df.groupBy("run_date", "provincename").agg(*_level_counts())
 
 
-def daily_report(score_log: DataFrame, day: str) -> DataFrame:
-    """One row per province ever seen: level counts and alerts of ``day``, zero-filled."""
-    s = streaks(score_log).withColumn("provincename", trim_ws("provincename"))
+def daily_report(score_log: DataFrame, day: str, streak_state: DataFrame | None = None) -> DataFrame:
+    """One row per province ever seen: level counts and alerts of ``day``, zero-filled.
+
+    Statuses come from the whole log, or - when ``streak_state`` (account, status) as
+    of just before ``day`` is given - from that state and the day's rows only, which
+    keeps a daily run proportional to one day of results."""
+    if streak_state is None:
+        statuses = streaks(score_log)
+    else:
+        on_day_rows = score_log.filter(F.substring("preds_time", 1, 10) == day)
+        statuses = streaks(on_day_rows, streak_state).unionByName(
+            score_log.filter(F.substring("preds_time", 1, 10) != day).withColumn("status", F.lit(0))
+        )
+    s = statuses.withColumn("provincename", trim_ws("provincename"))
     on_day = F.substring("preds_time", 1, 10) == day
     pid = F.min(F.when(F.col("provinceid").isNotNull(), F.struct("result_uuid", "provinceid")))
     out = s.groupBy("provincename").agg(

@@ -154,3 +154,17 @@ def test_scoring_with_a_maintained_streak_state_matches_the_log(spark, medium):
     a = risk.score_accounts(*args, log, "2026-06-30 21:00:00").select("result_uuid", "status")
     b = risk.score_accounts(*args, log, "2026-06-30 21:00:00", risk.account_streak_state(log)).select("result_uuid", "status")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_streaks_from_a_carried_state_match_the_whole_log(spark, medium):
+    log = read_table(spark, medium, "score_log")
+    day = "2026-06-30"
+    before = log.filter(F.substring("preds_time", 1, 10) < day)
+    on_day = log.filter(F.substring("preds_time", 1, 10) == day)
+    state = risk.account_streak_state(before)
+    whole = {r.result_uuid: r.status for r in risk.streaks(log).collect() if r.preds_time.startswith(day)}
+    carried = {r.result_uuid: r.status for r in risk.streaks(on_day, state).collect()}
+    assert carried == whole and len(carried) > 0
+    full = sorted(map(repr, risk.daily_report(log, day).collect()))
+    incremental = sorted(map(repr, risk.daily_report(before.unionByName(on_day), day, state).collect()))
+    assert full == incremental
