@@ -8,6 +8,7 @@ from lotsight.functions.columns import (
     model_number,
     month_id,
     round_cents,
+    seeded_uniform,
     text_to_epoch_millis,
     trim_ws,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "model_number",
     "month_id",
     "round_cents",
+    "seeded_uniform",
     "text_to_epoch_millis",
     "trim_ws",
 ]

@@ -67,3 +67,11 @@ def text_to_epoch_millis(text, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Epoch milliseconds of a wall-clock text read as UTC; 0 for empty or unparsable text."""
     parsed = F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
     return F.coalesce(epoch_millis(parsed), F.lit(0).cast("long"))
+
+
+def seeded_uniform(seed: int, *cols) -> Column:
+    """A reproducible pseudo-random value in [0, 1) per row, from the seed and key
+    columns: the first 32 bits of an md5 digest. It depends only on the values, not on
+    partitioning or row order, and is easy to recompute outside Spark."""
+    digest = F.md5(F.concat_ws("\u0001", F.lit(str(seed)), *[_col(c).cast("string") for c in cols]))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / 4294967296.0

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotsight.functions import hex_id, iso_week_id, month_id
+from lotsight.functions import hex_id, iso_week_id, month_id, seeded_uniform
 from lotsight.operators.models import guarded_forecasts
 from lotsight.plans import sales
 from lotsight.plans.shared import once_per_input
@@ -205,7 +205,7 @@ def linear_backtest(
 # ----------------------------------------------------------- weeks, months
 def _jitter(seed: int, *cols) -> Column:
     """A deterministic uniform value in [0, 1) per key and seed."""
-    return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1_000_000)) / 1_000_000.0
+    return seeded_uniform(seed, *cols)
 
 
 def _week_start(c: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotsight.functions import hex_id, model_number, trim_ws
+from lotsight.functions import hex_id, model_number, seeded_uniform, trim_ws
 from lotsight.sources.tables import MEASURES
 
 # Risk levels and their names as stored in the scoring log.
@@ -79,10 +79,11 @@ def measure_bands(user_index: DataFrame, cuts=MEASURE_CUTS) -> DataFrame:
 
 
 def label_by_rules(users: DataFrame, measures: DataFrame, seed: int = 42, cuts=MEASURE_CUTS) -> DataFrame:
-    """Training rows labelled with the band of one measure chosen by a seeded hash."""
+    """Training rows labelled with the band of one banded measure, chosen per account
+    by a seeded pseudo-random value."""
     joined = join_accounts(users, measures)
     bands = F.filter(F.array(*[band(F.col(m), cuts[m]) for m in MEASURES]), lambda b: b.isNotNull())
-    pick = F.pmod(F.xxhash64(F.lit(seed), "account", "age", *MEASURES), F.size(bands))
+    pick = F.floor(seeded_uniform(seed, "account") * F.size(bands))
     label = F.when(F.size(bands) > 0, F.element_at(bands, (pick + 1).cast("int")))
     return joined.withColumn("label", label.cast("int")).select(*TRAIN_COLUMNS)
 
@@ -144,8 +145,7 @@ def scaled_features(train: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- splits
 def split_side(key: Column, seed: int, test_fraction: float) -> Column:
     """'test' or 'train' from a seeded hash of the key: independent of partitioning."""
-    u = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1_000_000)) / 1_000_000.0
-    return F.when(u < test_fraction, F.lit("test")).otherwise(F.lit("train"))
+    return F.when(seeded_uniform(seed, key) < test_fraction, F.lit("test")).otherwise(F.lit("train"))
 
 
 def train_test_split(df: DataFrame, seed: int = 42, test_fraction: float = 0.3) -> DataFrame:
