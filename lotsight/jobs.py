@@ -10,6 +10,7 @@ as-of time, seeds) are the defaults below and can be changed per call.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ GAMES = sales.FORECAST_GAMES
 RUN_NAMESPACE_CONF = "spark.lotsight.namespace"
 # Default namespace, named after the store layout so that state written by an
 # incompatible layout is never picked up.
-STORE_LAYOUT = "layout2"
+STORE_LAYOUT = "layout3"
 
 
 def store_for(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
@@ -483,7 +484,8 @@ def risk_label_by_clusters(spark, tables_dir):
     """Cluster labelling; saves the gender index and writes a new training-table version."""
     store = store_for(spark, tables_dir, "risk_label_by_clusters")
     rows, model = risk.label_by_clusters(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"))
-    risk.save_gender_index(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"), f"{store.root}/gender_index")
+    index_path = f"{store.root}/gender_index/{uuid.uuid4().hex[:12]}"
+    risk.save_gender_index(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"), index_path)
     return store.write_version(rows, "risk_train")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,9 @@ def train_and_register(
     started = time.time()
     model, counts, metrics = risk.train_forest(risk_train, seed)
     run_id = hashlib.md5("\u0001".join(["RandomForest", as_of, str(seed)]).encode()).hexdigest()
-    path = f"{store.root}/models/{run_id}"
-    model.write().overwrite().save(path)
+    # A fresh folder per attempt; the registry row points at the one just written.
+    path = f"{store.root}/models/{run_id}-{uuid.uuid4().hex[:12]}"
+    model.write().save(path)
     took_ms = int((time.time() - started) * 1000)
     start = F.lit(as_of).cast("timestamp_ntz")
     day = F.to_date(start)

@@ -127,7 +127,7 @@ def _indexer() -> StringIndexer:
 def save_gender_index(users: DataFrame, measures: DataFrame, path: str) -> None:
     """Fit the gender index over the joined accounts and save it for scoring."""
     rows = complete_features(join_accounts(users, measures))
-    _indexer().fit(rows).write().overwrite().save(path)
+    _indexer().fit(rows).write().save(path)
 
 
 def _assembler(out: str = "features") -> VectorAssembler:

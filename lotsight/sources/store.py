@@ -10,6 +10,7 @@ half-written folder is simply never referenced.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,24 +39,36 @@ class TableStore:
         row = log.filter(F.col("table") == name).agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def _path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:06d}"
+    def _new_path(self, name: str, version: int) -> str:
+        # A fresh folder per attempt: a retried or repeated write never replaces
+        # (and so never deletes) anything written before.
+        return f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+
+    def _current_path(self, name: str) -> str | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = (
+            log.filter(F.col("table") == name)
+            .orderBy(F.col("version").desc(), F.col("written_ms").desc())
+            .select("path")
+            .first()
+        )
+        return None if row is None else row["path"]
 
     # -- reads -------------------------------------------------------------------
     def read(self, name: str) -> DataFrame | None:
         """The current version of a table, or None when it was never written."""
-        version = self.current_version(name)
-        if version is None:
-            return None
-        return self.spark.read.parquet(self._path(name, version))
+        path = self._current_path(name)
+        return None if path is None else self.spark.read.parquet(path)
 
     # -- writes ------------------------------------------------------------------
     def write_version(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name``, then switch readers to it."""
         previous = self.current_version(name)
         version = 1 if previous is None else previous + 1
-        path = self._path(name, version)
-        writer = df.write.mode("overwrite")
+        path = self._new_path(name, version)
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -67,19 +80,25 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def append(self, df: DataFrame, name: str, batch_id: str) -> DataFrame:
-        """Append rows as one batch of ``name``; rewriting the same batch id replaces it.
+        """Append rows as one batch of ``name``, with a ``batch`` column holding
+        ``batch_id``; writing the same batch id again supersedes it (the new rows
+        replace the old ones for readers; nothing is deleted).
 
-        Returns the rows of that batch as stored.
-        """
-        path = f"{self.root}/{name}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        Returns the rows of that batch as stored (without the ``batch`` column)."""
+        stored = self.write_version(df.withColumn("batch", F.lit(str(batch_id))), f"{name}/batch-{batch_id}")
+        return stored.drop("batch")
 
     def read_appended(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        """The current rows of every batch of ``name``, or None before the first."""
+        log = self._log()
+        if log is None:
             return None
+        prefix = f"{name}/batch-"
+        batches = log.filter(F.col("table").startswith(prefix))
+        latest = batches.groupBy("table").agg(F.max(F.struct("version", "written_ms", "path")).alias("v"))
+        # One path per batch: bounded by the number of batches ever written.
+        paths = [r["p"] for r in latest.select(F.col("v.path").alias("p")).collect()]
+        return self.spark.read.parquet(*paths) if paths else None
 
 
 def upsert(old: DataFrame, updated: DataFrame, keys: list[str]) -> DataFrame:
