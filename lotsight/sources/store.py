@@ -4,7 +4,8 @@ Parquet has no transactions, so a job never overwrites the table it reads. It
 writes a complete new version into its own folder and only then appends one row
 to the store's version log; readers take the newest logged version. A job that
 dies before the log row is written leaves the current version untouched, and the
-half-written folder is simply never referenced.
+half-written folder is simply never referenced. Every write goes to a fresh folder;
+the store never overwrites or deletes anything.
 """
 
 from __future__ import annotations
