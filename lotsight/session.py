@@ -27,8 +27,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set - a local or test session - a fresh folder is made and
-    registered as the checkpoint folder, so that ``DataFrame.checkpoint`` works.
+    When neither is set, a local session gets a fresh folder, registered as the
+    checkpoint folder so that ``DataFrame.checkpoint`` works; on a cluster, where the
+    executors could not see such a folder, that is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -38,6 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     if existing:
         # The context appends a random sub-folder; its parent is the shared folder.
         return existing.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="lotsight-")
     sc.setCheckpointDir(local)
     return local
