@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,46 +19,75 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotsight.llm.common import text_key
+from lotsight.llm.common import slices, text_key
 
-#: Byte-level BPE splits text before its pre-tokens, and a single space always belongs
-#: to the visible character behind it. Cutting there never changes the ids.
+#: Where a byte-level BPE always splits: a space belongs to the visible character behind it.
 _PIECES = re.compile(r"(?= \S)")
-#: Pieces whose ids a task remembers; beyond that it starts anew.
-_REMEMBERED = 500_000
+#: It also splits between a letter and one of these.
+_MARKS = ".,;:!?"
+#: Pieces whose ids a Python worker remembers; beyond that it starts anew.
+_REMEMBERED = 1_000_000
 _STORED = "part int, doc_id long, part_start long, n_tokens long, tokens array<int>"
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece once."""
+    """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text once."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._ids: dict[str, bytes] = {}
+        self._ids: dict[str, bytes | None] = {}
+        self._marks = dict(zip(_MARKS, self._encode(list(_MARKS)), strict=True))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("i", e.ids).tobytes() for e in encoded]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words behind a space; None for what is no such word."""
+        marked = [w for w in words if w[-1:] in self._marks and w[-2:-1].isascii() and w[-2:-1].isalpha()]
+        stems = list(words.difference(marked).union([w[:-1] for w in marked]) - self._ids.keys())
+        for at in range(0, len(stems), 5000):
+            some = stems[at : at + 5000]
+            self._ids.update(zip(some, self._encode([f" {w}" for w in some]), strict=True))
+        for word in stems:
+            if not word or word[0].isspace():
+                self._ids[word] = None
+        for word in marked:
+            stem = self._ids[word[:-1]]
+            self._ids[word] = None if stem is None else stem + self._marks[word[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        pieces = [_PIECES.split(text) for text in texts]
         if len(self._ids) > _REMEMBERED:
             self._ids.clear()
-        ids = self._ids
-        new = list({piece for text in pieces for piece in text if piece not in ids})
-        for piece, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            ids[piece] = np.array(encoded.ids, "<i4").tobytes()
-        return [b"".join([ids[piece] for piece in text]) for text in pieces]
+        words = [text.split(" ") for text in texts]
+        firsts = self._encode([text.pop(0) for text in words])
+        self._learn(set(chain.from_iterable(words)) - self._ids.keys())
+        out = []
+        for text, first, rest in zip(texts, firsts, words, strict=True):
+            try:
+                out.append(first + b"".join(map(self._ids.__getitem__, rest)))
+            except TypeError:  # white space follows a space
+                out.append(b"".join(self._encode(_PIECES.split(text))))
+        return out
+
+
+@cache
+def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return PieceEncoder(tokenizer_json)
 
 
 def _encode(tokenizer_json: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([end_id], "<i4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json)
+        encoder = piece_encoder(tokenizer_json)
         part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for batch in slices(whole):
                 encoded = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
                 sizes = np.array([len(x) // 4 for x in encoded], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(sizes)])
