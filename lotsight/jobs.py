@@ -561,9 +561,11 @@ def user_feed_load(spark, tables_dir):
 
 
 def incremental_sales_load(spark, tables_dir):
-    """Load reports newer than the stored mark of the marks table, then advance it."""
+    """Load reports newer than the stored mark, then advance it; the first run starts from
+    the marks table, later ones from the mark that the run before stored."""
     store = store_for(spark, tables_dir, "incremental_sales_load")
-    return ingest.incremental_load(store, _t(spark, tables_dir, "draw_sales"), _t(spark, tables_dir, "sync_marks"))
+    marks = store.read("sync_marks") or _t(spark, tables_dir, "sync_marks")
+    return ingest.incremental_load(store, _t(spark, tables_dir, "draw_sales"), marks)
 
 
 # ----------------------------------------------------------------- forecasts

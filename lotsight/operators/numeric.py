@@ -46,7 +46,7 @@ ADF_C_TAU_MAX = 2.74
 ADF_C_TAU_MIN = -18.83
 ADF_C_TAU_STAR = -1.61
 ADF_C_SMALL_P = (2.1659, 1.4412, 0.038269)
-ADF_C_LARGE_P = (1.7339, 0.093202, -0.012745, -0.00010368)
+ADF_C_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
 
 
 def mackinnon_p_c(stat: float) -> float:
@@ -88,10 +88,15 @@ def r_squared(y: np.ndarray, resid: np.ndarray) -> float | None:
     return 1.0 - float(resid @ resid) / tss
 
 
+def without_noise(e: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Residuals of ``x`` as exact zeros where they are only rounding noise."""
+    return np.zeros_like(e) if len(e) and np.abs(e).max() <= 1e-12 * np.abs(x).max() else e
+
+
 def trend_residuals(x: np.ndarray):
     t = np.arange(len(x), dtype=float)
     fit = ols(x, np.column_stack([np.ones_like(t), t]))
-    return None if fit is None else fit[1]
+    return None if fit is None else without_noise(fit[1], x)
 
 
 # ------------------------------------------------------------------ tests
@@ -110,6 +115,7 @@ def kpss(x: np.ndarray, regression: str = "c"):
         if fit is None:
             return int(math.floor(3 * math.sqrt(n) / 13)), None
         e = fit[1]
+    e = without_noise(e, x)
     lag = int(math.floor(3.0 * math.sqrt(n) / 13.0))
     v = long_run_variance(e, lag)
     s = np.cumsum(e)
@@ -147,7 +153,7 @@ def adf_c1(x: np.ndarray):
 def breusch_godfrey(x: np.ndarray, max_lag: int = 2):
     n = len(x)
     e = trend_residuals(x)
-    if e is None or n - max_lag < 2 + max_lag + 1:
+    if e is None or n <= max_lag:
         return None, None
     t = np.arange(n, dtype=float)
     rows = np.arange(max_lag, n)
@@ -418,11 +424,12 @@ KPSS_C_5PCT = 0.463
 
 
 def arima_auto_fit(
-    x: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5, max_order: int = 5, max_steps: int = 50
+    x: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5
 ):
     """Choose d by KPSS (level, 5 %), then p, q and the intercept by a stepwise AIC
-    search (Hyndman-Khandakar), keeping only stationary and invertible fits with
-    p + q <= max_order."""
+    search (Hyndman-Khandakar) over stationary and invertible fits, which ends when no
+    neighbour is better. A series without any variation after differencing gets the
+    model that reproduces it, without AR or MA terms."""
     x = np.asarray(x, float)
     d = max_d
     for cand in range(0, max_d + 1):
@@ -440,7 +447,7 @@ def arima_auto_fit(
         if key in tried:
             return tried[key]
         res = None
-        if 0 <= p <= max_p and 0 <= q <= max_q and p + q <= max_order:
+        if 0 <= p <= max_p and 0 <= q <= max_q:
             try:
                 res = arima_fit(x, p, d, q, c)
             except (np.linalg.LinAlgError, ValueError, FloatingPointError):
@@ -451,6 +458,9 @@ def arima_auto_fit(
         return res
 
     with_c = d <= 1
+    y = difference(x, d)
+    if len(y) and not np.ptp(y):
+        return arima_fit(x, 0, d, 0, with_c)
     best = None
     for p, q in [(0, 0), (2, 2), (1, 0), (0, 1)]:
         r = attempt(p, q, with_c)
@@ -458,7 +468,7 @@ def arima_auto_fit(
             best = r
     if best is None:
         return None
-    for _ in range(max_steps):
+    while True:
         p, q, c = best["p"], best["q"], best["has_intercept"]
         moves = [(p + dp, q + dq, c) for dp in (-1, 0, 1) for dq in (-1, 0, 1) if (dp, dq) != (0, 0)]
         moves.append((p, q, not c))

@@ -55,14 +55,23 @@ def next_draw_forecasts(state: DataFrame, as_of: str, offsets: bool = False) ->
 
 
 # ---------------------------------------------------------------- backtests
-def _backtest_targets(draw_sales: DataFrame, draw_calendar: DataFrame, games: Sequence[str], n_targets: int) -> DataFrame:
-    """(gameid, draws, target_pos, lotterynum): the n draws just before each game's
-    greatest draw with sales, in the game's draw order."""
+def _backtest_targets(
+    draw_sales: DataFrame, draw_calendar: DataFrame, games: Sequence[str], n_targets: int, as_of: str | None = None
+) -> DataFrame:
+    """(gameid, draws, target_pos, lotterynum): in each game's draw order the last n draws
+    that had closed at ``as_of``, or without it the n draws just before the game's greatest
+    draw with sales."""
     latest = sales.sale_cells(draw_sales).filter(F.col("gameid").isin(list(games))).groupBy("gameid").agg(
         F.max("draw").alias("latest")
     )
     arrays = sales.draw_arrays(sales.draw_order(draw_calendar, draw_sales, games))
     latest_pos = F.size(F.filter("draws", lambda d: d < F.col("latest")))
+    if as_of is not None:
+        closed = draw_calendar.filter(F.col("drawendtime") <= F.lit(as_of).cast("timestamp_ntz"))
+        latest = closed.filter(F.col("gameid").isin(list(games))).groupBy("gameid").agg(
+            F.max(F.trim("drawnumber").cast("int")).alias("latest")
+        )
+        latest_pos = F.size(F.filter("draws", lambda d: d <= F.col("latest")))
     t = latest.join(arrays, "gameid").withColumn("_lp", latest_pos)
     t = t.select("gameid", "draws", F.explode(F.sequence(F.lit(1), F.lit(n_targets))).alias("_k"), "_lp")
     t = t.withColumn("target_pos", F.col("_lp") - F.col("_k")).filter(F.col("target_pos") >= 0)
@@ -121,7 +130,7 @@ def rolling_backtest(
     maps = totals.groupBy(area, "gameid").agg(F.map_from_entries(F.collect_list(F.struct("draw", "total"))).alias("totals"))
     areas = totals.select(area).distinct() if area != "cityid" else sales.sales_cities(draw_sales)
     keys = areas.select(area, F.explode(F.array(*[F.lit(g) for g in games])).alias("gameid"))
-    targets = _backtest_targets(draw_sales, draw_calendar, games, n_targets)
+    targets = _backtest_targets(draw_sales, draw_calendar, games, n_targets, as_of)
     rows = (
         keys.join(F.broadcast(targets), "gameid")  # games x n_targets rows
         .join(maps, [area, "gameid"], "left")

@@ -120,8 +120,10 @@ def citytype_one_hot(user_index: DataFrame) -> DataFrame:
     return idx.select("citytype", "n", "citytype_index", vec.alias("citytype_vec"))
 
 
-def _indexer() -> StringIndexer:
-    return StringIndexer(inputCol="gender", outputCol="Indexed_gender", stringOrderType="frequencyDesc", handleInvalid="skip")
+def _indexer(unseen: str = "skip") -> StringIndexer:
+    """``unseen`` says what becomes of rows whose gender the fit did not see: ``skip`` or
+    ``keep`` (one more index for all of them)."""
+    return StringIndexer(inputCol="gender", outputCol="Indexed_gender", stringOrderType="frequencyDesc", handleInvalid=unseen)
 
 
 def save_gender_index(users: DataFrame, measures: DataFrame, path: str) -> None:
@@ -400,7 +402,7 @@ def label_by_clusters(users: DataFrame, measures: DataFrame, k: int = 4, seed: i
 def naive_bayes_eval(risk_train: DataFrame, seed: int = 11, test_fraction: float = 0.4) -> DataFrame:
     rows = complete_features(risk_train, nonnegative=True).withColumn("side", split_side(F.col("account"), seed, test_fraction))
     train, test = rows.filter(F.col("side") == "train"), rows.filter(F.col("side") == "test")
-    pipe = Pipeline(stages=[_indexer(), _assembler(), NaiveBayes(smoothing=1.0, modelType="multinomial", labelCol="label")])
+    pipe = Pipeline(stages=[_indexer("keep"), _assembler(), NaiveBayes(smoothing=1.0, modelType="multinomial", labelCol="label")])
     model = pipe.fit(train)
     scored = model.transform(test)
     acc = scored.agg(F.avg(F.when(F.col("prediction") == F.col("label"), 1.0).otherwise(0.0)).alias("accuracy"))
@@ -415,7 +417,7 @@ def random_forest_pipeline(seed: int = 42, num_trees: int = 3, max_depth: int =
         labelCol="label", featuresCol="scaled", numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
         impurity="gini", featureSubsetStrategy="auto", seed=seed,
     )
-    return Pipeline(stages=[_indexer(), _assembler("raw"), MinMaxScaler(inputCol="raw", outputCol="scaled"), forest])
+    return Pipeline(stages=[_indexer("keep"), _assembler("raw"), MinMaxScaler(inputCol="raw", outputCol="scaled"), forest])
 
 
 def train_forest(risk_train: DataFrame, seed: int = 42, test_fraction: float = 0.3):
@@ -494,9 +496,9 @@ def score_accounts(
         .withColumn("model_uuid", F.lit(model_uuid))
         .withColumn("algorithm", F.lit("RandomForest"))
     )
-    out = out.withColumn(
-        "result_uuid", hex_id("model_uuid", "preds_time", "account", "user_uuid", "age", *MEASURES)
-    )
+    key = hex_id("model_uuid", "preds_time", "account", "user_uuid", "age", *MEASURES)
+    same = Window.partitionBy("_key").orderBy("_key")  # repeated rows get ids of their own
+    out = out.withColumn("_key", key).withColumn("result_uuid", hex_id("_key", F.row_number().over(same)))
     return out.select(
         "result_uuid", "model_uuid", "algorithm", "account", "user_uuid", "tel", "userid", "provinceid",
         "provincename", "prediction", "prediction_label", "preds_time", "status", "source",

@@ -32,5 +32,5 @@ u AS (SELECT n.cityid, n.gameid, CAST(n.n - 2 AS INTEGER) AS n_obs, t.stat FROM
 SELECT cityid, gameid, n_obs, stat,
        CASE WHEN stat IS NULL THEN NULL WHEN stat > 2.74 THEN 1.0 WHEN stat < -18.83 THEN 0.0
             WHEN stat <= -1.61 THEN (CASE WHEN (2.1659 + 1.4412 * stat + 0.038269 * stat * stat) >= 0 THEN 1.0 - 0.5 * (((1.0 / (1.0 + 0.3275911 * (((2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2)))))) * (0.254829592 + ((1.0 / (1.0 + 0.3275911 * (((2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2)))))) * (-0.284496736 + ((1.0 / (1.0 + 0.3275911 * (((2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2)))))) * (1.421413741 + ((1.0 / (1.0 + 0.3275911 * (((2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2)))))) * (-1.453152027 + ((1.0 / (1.0 + 0.3275911 * (((2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2)))))) * 1.061405429)))) * exp(-(((2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2))) * (((2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2))))) ELSE 0.5 * (((1.0 / (1.0 + 0.3275911 * ((-(2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2)))))) * (0.254829592 + ((1.0 / (1.0 + 0.3275911 * ((-(2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2)))))) * (-0.284496736 + ((1.0 / (1.0 + 0.3275911 * ((-(2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2)))))) * (1.421413741 + ((1.0 / (1.0 + 0.3275911 * ((-(2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2)))))) * (-1.453152027 + ((1.0 / (1.0 + 0.3275911 * ((-(2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2)))))) * 1.061405429)))) * exp(-((-(2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2))) * ((-(2.1659 + 1.4412 * stat + 0.038269 * stat * stat) / sqrt(2))))) END)
-            ELSE (CASE WHEN (1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) >= 0 THEN 1.0 - 0.5 * (((1.0 / (1.0 + 0.3275911 * (((1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2)))))) * (0.254829592 + ((1.0 / (1.0 + 0.3275911 * (((1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2)))))) * (-0.284496736 + ((1.0 / (1.0 + 0.3275911 * (((1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2)))))) * (1.421413741 + ((1.0 / (1.0 + 0.3275911 * (((1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2)))))) * (-1.453152027 + ((1.0 / (1.0 + 0.3275911 * (((1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2)))))) * 1.061405429)))) * exp(-(((1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2))) * (((1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2))))) ELSE 0.5 * (((1.0 / (1.0 + 0.3275911 * ((-(1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2)))))) * (0.254829592 + ((1.0 / (1.0 + 0.3275911 * ((-(1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2)))))) * (-0.284496736 + ((1.0 / (1.0 + 0.3275911 * ((-(1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2)))))) * (1.421413741 + ((1.0 / (1.0 + 0.3275911 * ((-(1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2)))))) * (-1.453152027 + ((1.0 / (1.0 + 0.3275911 * ((-(1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2)))))) * 1.061405429)))) * exp(-((-(1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2))) * ((-(1.7339 + 0.093202 * stat - 0.012745 * stat * stat - 0.00010368 * stat * stat * stat) / sqrt(2))))) END) END AS p_value
+            ELSE (CASE WHEN (1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) >= 0 THEN 1.0 - 0.5 * (((1.0 / (1.0 + 0.3275911 * (((1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2)))))) * (0.254829592 + ((1.0 / (1.0 + 0.3275911 * (((1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2)))))) * (-0.284496736 + ((1.0 / (1.0 + 0.3275911 * (((1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2)))))) * (1.421413741 + ((1.0 / (1.0 + 0.3275911 * (((1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2)))))) * (-1.453152027 + ((1.0 / (1.0 + 0.3275911 * (((1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2)))))) * 1.061405429)))) * exp(-(((1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2))) * (((1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2))))) ELSE 0.5 * (((1.0 / (1.0 + 0.3275911 * ((-(1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2)))))) * (0.254829592 + ((1.0 / (1.0 + 0.3275911 * ((-(1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2)))))) * (-0.284496736 + ((1.0 / (1.0 + 0.3275911 * ((-(1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2)))))) * (1.421413741 + ((1.0 / (1.0 + 0.3275911 * ((-(1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2)))))) * (-1.453152027 + ((1.0 / (1.0 + 0.3275911 * ((-(1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2)))))) * 1.061405429)))) * exp(-((-(1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2))) * ((-(1.7339 + 0.93202 * stat - 0.12745 * stat * stat - 0.010368 * stat * stat * stat) / sqrt(2))))) END) END AS p_value
 FROM u

@@ -82,12 +82,11 @@ def run_stream(
     query.awaitTermination()
 
 
-def stream_files(spark: SparkSession, folder: str, schema: str, pattern: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``, read
-    with a declared schema, a bounded number of files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def stream_files(spark: SparkSession, folder: str, schema: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet tables in ``folder`` whose names match ``pattern``, single
+    files or folders of part files, read with a declared schema. ``max_files`` bounds the
+    files of a micro-batch; by default each takes all that are there."""
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")

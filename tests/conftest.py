@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -39,3 +40,11 @@ def medium(data_root) -> str:
 def odd(data_root) -> str:
     """Small tables with nulls, repeated rows and repeated keys."""
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(autouse=True)
+def own_store(spark):
+    """Every test stores its tables in a namespace of its own."""
+    spark.conf.set("spark.lotsight.namespace", f"test-{uuid.uuid4().hex[:12]}")
+    yield
+    spark.conf.unset("spark.lotsight.namespace")

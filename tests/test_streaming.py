@@ -36,7 +36,7 @@ def test_streaming_totals_equal_batch_and_survive_restart(spark, small):
     store = _state(spark)
 
     def source():
-        return incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet")
+        return incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet", max_files=1)
 
     got = flows.draw_totals(source(), store)
     want = sorted(map(tuple, sales.draw_totals(ds, "cityid").collect()))
@@ -50,7 +50,7 @@ def test_streaming_streaks_equal_whole_log(spark, small):
     folder = tempfile.mkdtemp(prefix="lotsight-stream-")
     log = read_table(spark, small, "score_log")
     _split(log, folder, "score_log", 3)
-    source = incremental.stream_files(spark, folder, SCHEMA_DDL["score_log"], "score_log_*.parquet")
+    source = incremental.stream_files(spark, folder, SCHEMA_DDL["score_log"], "score_log_*.parquet", max_files=1)
     got = flows.risk_streaks(source, _state(spark))
     want = risk.account_streak_state(log)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -61,7 +61,7 @@ def test_streaming_history_roll_equals_batch_roll(spark, small):
     ds = read_table(spark, small, "draw_sales")
     _split(ds, folder, "draw_sales", 3)
     start, cal = read_table(spark, small, "history_state"), read_table(spark, small, "draw_calendar")
-    source = incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet")
+    source = incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet", max_files=1)
     got = flows.history_roll(source, _state(spark), start, cal, jobs.AS_OF, jobs.GAMES)
     want = sales.roll_histories(start, ds, cal, jobs.AS_OF)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
