@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from lotsight.operators import diagnostics, numeric
 from tests.panels import panel
@@ -62,3 +63,21 @@ def test_breusch_tests(spark):
     bp = diagnostics.breusch_pagan(panel(spark, xs, "x")).first()
     assert bg.stat >= 0 and 0 <= bg.p_value <= 1
     assert bp.stat >= 0 and 0 <= bp.p_value <= 1
+
+
+def test_adf_p_values_are_published_and_continuous():
+    assert round(numeric.mackinnon_p_c(-1.0), 3) == 0.753
+    assert round(numeric.mackinnon_p_c(-0.5), 3) == 0.892
+    assert abs(numeric.mackinnon_p_c(-1.6101) - numeric.mackinnon_p_c(-1.6099)) < 0.01
+
+
+@pytest.mark.parametrize("level", [3.0, 0.1, 1234.56])
+def test_constant_series_have_no_variance_to_test(level):
+    x = np.full(40, level)
+    assert numeric.kpss(x, "c")[1] is None and numeric.kpss(x, "ct")[1] is None
+    assert numeric.breusch_pagan(x) == (None, None)
+
+
+def test_all_zero_series_get_a_model_and_forecasts():
+    x = np.zeros(30)
+    assert numeric.arima_forecast(x, numeric.arima_auto_fit(x), 3).tolist() == [0.0, 0.0, 0.0]

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from lotsight import jobs
 from lotsight.sources import TableStore, ingest
 from tests.test_sales import SALES_DDL
 
@@ -91,3 +92,8 @@ def test_feed_lines_are_read_with_file_and_line_numbers(spark):
     assert got == [("users_01.csv", 1), ("users_01.csv", 3)]
     users, quarantine = ingest.parse_feed(lines)
     assert sorted(r.account for r in users.collect()) == ["1", "2"] and quarantine.count() == 0
+
+
+def test_incremental_job_starts_from_its_stored_mark(spark, small):
+    assert jobs.incremental_sales_load(spark, small).count() > 0
+    assert jobs.incremental_sales_load(spark, small).count() == 0

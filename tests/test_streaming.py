@@ -65,3 +65,10 @@ def test_streaming_history_roll_equals_batch_roll(spark, small):
     got = flows.history_roll(source, _state(spark), start, cal, jobs.AS_OF, jobs.GAMES)
     want = sales.roll_histories(start, ds, cal, jobs.AS_OF)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stream_reads_tables_that_are_folders(spark, small, tmp_path):
+    sales = spark.read.parquet(f"{small}/draw_sales.parquet")
+    sales.repartition(3).write.parquet(f"{tmp_path}/draw_sales.parquet")
+    got = {tuple(r) for r in jobs.streaming_draw_totals(spark, str(tmp_path)).collect()}
+    assert got and got == {tuple(r) for r in jobs.streaming_draw_totals(spark, small).collect()}
