@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotsight.functions import hex_id, iso_week_id, month_id, seeded_uniform
+from lotsight.functions import hex_id, iso_week_id, month_id, seeded_uniform, trim_ws
 from lotsight.operators.models import guarded_forecasts
 from lotsight.plans import sales
 from lotsight.plans.shared import once_per_input
@@ -156,7 +156,7 @@ def rolling_backtest(
         names = sales.area_names(draw_sales)
         out = fitted.join(names, "cityid", "left")
     else:
-        names = sales.first_set_values(draw_sales, "provinceid", {"provincename": F.col("provincename")})
+        names = sales.first_set_values(draw_sales, "provinceid", {"provincename": trim_ws("provincename")})
         out = fitted.join(names, "provinceid", "left").withColumn("cityid", F.lit("")).withColumn("cityname", F.lit(""))
     out = out.join(F.broadcast(sales.game_names(draw_sales, games)), "gameid", "left")
     out = out.withColumn("period", F.lit("draw")).withColumn("preds_time", _preds_time(as_of))

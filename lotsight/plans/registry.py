@@ -11,6 +11,7 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +76,8 @@ def train_and_register(
 
 def resolve_saved(spark: SparkSession, store: TableStore, model_runs: DataFrame):
     """(model_record_uuid, PipelineModel) of the newest finished forest whose model
-    loads, or None. Runs are visited newest first, streamed to the driver one
-    partition at a time, and the walk stops at the first model that loads."""
+    folder exists, or None. Runs are visited newest first, streamed to the driver one
+    partition at a time; a model that is there but does not load is an error."""
     ordered = (
         registry(store, model_runs)
         .filter((F.col("algorithm") == "RandomForest") & F.col("end_time").isNotNull())
@@ -86,6 +87,8 @@ def resolve_saved(spark: SparkSession, store: TableStore, model_runs: DataFrame)
     for row in ordered.toLocalIterator():
         try:
             return row["model_record_uuid"], PipelineModel.load(row["model_file_path"])
-        except Exception:  # a registered model folder that is missing or unreadable
-            continue
+        except AnalysisException as error:
+            # Only a model that is gone gives way to an older one; other errors are raised.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     return None
