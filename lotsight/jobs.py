@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lotsight.functions import hex_id
 from lotsight.operators import diagnostics, models, series
-from lotsight.plans import forecast, registry, risk, sales
+from lotsight.plans import cycles, forecast, registry, risk, sales
 from lotsight.session import shared_dir
 from lotsight.sources import TableStore, ingest, read_table
 from lotsight.sources.tables import SCHEMA_DDL
@@ -176,6 +176,11 @@ def forecast_rmse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.forecast_rmse(_t(spark, tables_dir, "forecast_log"))
 
 
+def forecast_method_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast method that came closest to actual sales, per city and game."""
+    return sales.method_choice(_t(spark, tables_dir, "forecast_log"))
+
+
 def _optional(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
     """A table that may not exist yet (a first run has no state)."""
     from pyspark.errors import AnalysisException
@@ -339,6 +344,20 @@ def series_breusch_pagan(spark, tables_dir):
     return diagnostics.breusch_pagan(_zero_panel(spark, tables_dir))
 
 
+def unit_root_report(spark, tables_dir):
+    """Unit-root tests of each series under four trend assumptions and four lag lengths."""
+    return diagnostics.unit_roots(_zero_panel(spark, tables_dir), 3)
+
+
+def cross_game_regression(spark, tables_dir):
+    """Whether the recent sales of one forecast game help explain the other's, per city."""
+    weekly = sales.weekly_pairs(_t(spark, tables_dir, "draw_sales"), *GAMES)
+    first = diagnostics.cross_regression(weekly, "cityid", "first", "second").withColumn("gameid", F.lit(GAMES[0]))
+    second = diagnostics.cross_regression(weekly, "cityid", "second", "first").withColumn("gameid", F.lit(GAMES[1]))
+    both = first.unionByName(second)
+    return both.select("cityid", "gameid", *[c for c in both.columns if c not in ("cityid", "gameid")])
+
+
 # --------------------------------------------------------------------- models
 FIXED_PHI, FIXED_THETA = 0.5, 0.3
 
@@ -354,6 +373,13 @@ def ar_residuals(spark, tables_dir):
     return models.ar_residuals(panel, models.ar_fit(panel, 2, True))
 
 
+def ar_add_effects(spark, tables_dir):
+    """Series rebuilt from their AR(2) residuals and coefficients (round trip)."""
+    panel = _zero_panel(spark, tables_dir)
+    fitted = models.ar_fit(panel, 2, True)
+    return models.ar_add_effects(models.ar_residuals(panel, fitted), fitted)
+
+
 def arima_root_checks(spark, tables_dir):
     """Stationarity and invertibility flags of the fitted AR(2) models."""
     return models.ar2_root_checks(models.ar_fit(_zero_panel(spark, tables_dir), 2, True))
@@ -392,6 +418,11 @@ def arima_auto_fit(spark, tables_dir):
     return models.arima_auto_fit(_zero_panel(spark, tables_dir))
 
 
+def model_residual_check(spark, tables_dir):
+    """Residuals of every series under its own chosen ARIMA, tested for what is left in them."""
+    return models.residual_check(_zero_panel(spark, tables_dir))
+
+
 # ------------------------------------------------------------------------ risk
 SEED = 42
 
@@ -568,6 +599,12 @@ def incremental_sales_load(spark, tables_dir):
     return ingest.incremental_load(store, _t(spark, tables_dir, "draw_sales"), marks)
 
 
+def load_backlog_report(spark, tables_dir):
+    """How far each load is behind its table: rows waiting, newest time and lag."""
+    names = ("sync_marks", "draw_sales", "score_log", "user_feed")
+    return ingest.load_backlog(*[_t(spark, tables_dir, name) for name in names])
+
+
 # ----------------------------------------------------------------- forecasts
 def next_draw_forecast(spark, tables_dir):
     """Guarded ARIMA forecast of every stored history, appended to the forecast log."""
@@ -616,6 +653,26 @@ def monthly_sales_forecast(spark, tables_dir):
     return forecast.period_forecast(_t(spark, tables_dir, "draw_sales"), WEEK_AS_OF, "month", GAMES)
 
 
+# -------------------------------------------------------------- chained runs
+def forecast_daily_cycle(spark, tables_dir):
+    """Two forecasting days in a row; the second builds on what the first stored."""
+    ds, cal = _sales_and_calendar(spark, tables_dir)
+    added = cycles.forecast_days(
+        store_for(spark, tables_dir, "forecast_daily_cycle"), ds, cal, _t(spark, tables_dir, "history_state"),
+        _t(spark, tables_dir, "forecast_log"), ("2026-06-30 12:00:00", "2026-07-01 12:00:00"), GAMES,
+    )
+    return added.select(
+        "preds_time", "period", "cityid", "gameid", "lotterynum", "history_mean", "forecast_amount", "true_amount"
+    )
+
+
+def risk_daily_cycle(spark, tables_dir):
+    """Label, train, then score and report on two days in a row from one growing log."""
+    tables = [_t(spark, tables_dir, name) for name in ("user_info", "user_index", "model_runs", "score_log")]
+    store = store_for(spark, tables_dir, "risk_daily_cycle")
+    return cycles.risk_days(store, *tables, AS_OF, ("2026-07-01 03:00:00", "2026-07-02 03:00:00"), SEED)
+
+
 # ---------------------------------------------------------------- streaming
 def _sales_stream(spark, tables_dir):
     return incremental.stream_files(spark, tables_dir, SCHEMA_DDL["draw_sales"], "draw_sales*.parquet")
@@ -647,6 +704,12 @@ def streaming_risk_streaks(spark, tables_dir):
     return flows.risk_streaks(source, store)
 
 
+def streaming_score_report(spark, tables_dir):
+    """The daily province report of every day, kept current while results stream in."""
+    store = store_for(spark, tables_dir, "streaming_score_report")
+    return flows.score_report(incremental.stream_files(spark, tables_dir, SCHEMA_DDL["score_log"], "score_log*.parquet"), store)
+
+
 def arima_model_forecast(spark, tables_dir, steps: int = 3):
     """Forecast every draw series three draws ahead with its own automatically
     chosen ARIMA model (orders and coefficients from the per-series search)."""

@@ -127,28 +127,70 @@ def adf(panel: DataFrame, keys=KEYS, value="x") -> DataFrame:
     """Augmented Dickey-Fuller with a constant and one lagged difference."""
 
     def fn(x):
-        n_obs, stat, p = numeric.adf_c1(x)
+        n_obs, stat, p = numeric.adf(x, "c", 1)
         return [{"n_obs": n_obs, "stat": stat, "p_value": p}]
 
     return _per_series(panel, keys, value, fn, "n_obs int, stat double, p_value double")
 
 
-def breusch_godfrey(panel: DataFrame, max_lag: int = 2, keys=KEYS, value="x") -> DataFrame:
+def unit_roots(panel: DataFrame, max_lags: int = 3, keys=KEYS, value="x") -> DataFrame:
+    """Augmented Dickey-Fuller tests of each series under every trend assumption (none,
+    constant, linear, quadratic) and with 0 to ``max_lags`` lagged differences."""
+
     def fn(x):
-        stat, p = numeric.breusch_godfrey(x, max_lag)
-        return [{"stat": stat, "p_value": p}]
+        tests = [(regression, lag) for regression in numeric.ADF_SURFACE for lag in range(max_lags + 1)]
+        results = [numeric.adf(x, *test) for test in tests]
+        return [
+            {"regression": regression, "max_lag": lag, "n_obs": n_obs, "stat": stat, "p_value": p}
+            for (regression, lag), (n_obs, stat, p) in zip(tests, results, strict=True)
+        ]
 
-    return _per_series(panel, keys, value, fn, "stat double, p_value double")
+    return _per_series(panel, keys, value, fn, "regression string, max_lag int, n_obs int, stat double, p_value double")
 
 
-def breusch_pagan(panel: DataFrame, keys=KEYS, value="x") -> DataFrame:
+def _on_trend(panel: DataFrame, test, keys, value) -> DataFrame:
+    """``test(residuals, factors)`` on the residuals of each series' linear trend."""
+
     def fn(x):
-        stat, p = numeric.breusch_pagan(x)
+        trend = np.arange(len(x), dtype=float)[:, None]
+        fit = numeric.regression(x, trend)
+        stat, p = (None, None) if fit is None else test(fit[1], trend)
         return [{"stat": stat, "p_value": p}]
 
     return _per_series(panel, keys, value, fn, "stat double, p_value double")
 
 
+def breusch_godfrey(panel: DataFrame, max_lag: int = 2, keys=KEYS, value="x") -> DataFrame:
+    return _on_trend(panel, lambda e, factors: numeric.breusch_godfrey(e, factors, max_lag), keys, value)
+
+
+def breusch_pagan(panel: DataFrame, keys=KEYS, value="x") -> DataFrame:
+    return _on_trend(panel, numeric.breusch_pagan, keys, value)
+
+
+def cross_regression(weekly: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """Per ``key``, least squares of ``own`` on two lags of itself and of ``other``, in the
+    order of ``pos``, with Breusch-Godfrey and Breusch-Pagan tests of the residuals. All
+    results are null for collinear regressors or a constant response."""
+    names = ["intercept", "own_lag1", "own_lag2", "other_lag1", "other_lag2", "r_squared"]
+    names += ["bg_stat", "bg_p_value", "bp_stat", "bp_p_value"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        y, z = pdf[own].to_numpy(float), pdf[other].to_numpy(float)
+        results = [None] * len(names)
+        if len(y) > 2 and np.ptp(y[2:]):
+            factors = np.column_stack([y[1:-1], y[:-2], z[1:-1], z[:-2]])
+            if (fit := numeric.regression(y[2:], factors)) is not None:
+                beta, e = fit
+                tests = *numeric.breusch_godfrey(e, factors, 2), *numeric.breusch_pagan(e, factors)
+                results = [*beta, numeric.r_squared(y[2:], e), *tests]
+        return pd.DataFrame([[pdf[key].iloc[0], *results]], columns=[key, *names])
+
+    rows = spread_by_keys(weekly.select(key, "pos", own, other), [key])
+    return rows.groupBy(key).applyInPandas(run, ", ".join([f"{key} string", *(f"{n} double" for n in names)]))
+
+
 def per_series(panel: DataFrame, fn, schema: str, keys=KEYS, value="x") -> DataFrame:
     """Public form of the per-series runner for model operators."""
     return _per_series(panel, keys, value, fn, schema)

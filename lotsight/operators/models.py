@@ -300,3 +300,25 @@ def apply_models(panel: DataFrame, model_table: DataFrame, steps: int = 1, keys=
     f_df = rows.groupBy(*keys).applyInPandas(forecast, ", ".join(key_schema + ["step int", "forecast double"]))
     r_df = rows.groupBy(*keys).applyInPandas(residuals, ", ".join(key_schema + ["pos int", "residual double"]))
     return f_df, r_df
+
+
+def residual_check(panel: DataFrame, max_lag: int = 3, keys=KEYS, value="x") -> DataFrame:
+    """The residuals that each series' own automatically chosen model leaves, as one array,
+    and their Ljung-Box test over ``max_lag`` lags.
+
+    Before its start the differenced series is read as the intercept and errors as 0. A
+    series that no allowed differencing makes stationary has only its keys filled."""
+    names = ["p", "d", "q", "intercept", "ar", "ma", "residuals", "lb_stat", "lb_p_value"]
+
+    def fn(x):
+        model = None if numeric.differencing_order(x) is None else numeric.arima_auto_fit(x)
+        if model is None:
+            return [dict.fromkeys(names)]
+        c, ar, ma = model["intercept"], model["ar"], model["ma"]
+        e = numeric.arma_residuals(numeric.difference(x, model["d"]), c, ar, ma, c)
+        stat, p_value = numeric.ljung_box(e, max_lag)
+        values = (model["p"], model["d"], model["q"], c, ar.tolist(), ma.tolist(), e.tolist(), stat, p_value)
+        return [dict(zip(names, values, strict=True))]
+
+    schema = "p int, d int, q int, intercept double, ar array<double>, ma array<double>, residuals array<double>"
+    return per_series(panel, fn, f"{schema}, lb_stat double, lb_p_value double", keys, value)

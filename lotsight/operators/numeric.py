@@ -38,47 +38,53 @@ def chi2_sf(x: float, df: int) -> float:
     return min(1.0, total)
 
 
-# MacKinnon (1994) response-surface constants for the Dickey-Fuller test with a
-# constant and one series: the statistic's range, the switch point between the
-# two polynomials, and the small-p and large-p polynomial coefficients (in
-# increasing powers of the statistic).
-ADF_C_TAU_MAX = 2.74
-ADF_C_TAU_MIN = -18.83
-ADF_C_TAU_STAR = -1.61
-ADF_C_SMALL_P = (2.1659, 1.4412, 0.038269)
-ADF_C_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
-
-
-def mackinnon_p_c(stat: float) -> float:
-    """Approximate p-value of an ADF statistic (constant, one series)."""
+# MacKinnon (1994) response-surface constants of the Dickey-Fuller test for one series,
+# by deterministic terms: none, a constant, a linear and a quadratic trend. They are the
+# statistic's least and greatest value, the value up to which the small-p polynomial
+# holds, and the coefficients of both polynomials in increasing powers of the statistic.
+ADF_SURFACE = {
+    "nc": (-19.04, math.inf, -1.04, (0.6344, 1.2378, 0.032496), (0.4797, 0.93557, -0.06999, 0.033066)),
+    "c": (-18.83, 2.74, -1.61, (2.1659, 1.4412, 0.038269), (1.7339, 0.93202, -0.12745, -0.010368)),
+    "ct": (-16.18, 0.7, -2.89, (3.2512, 1.6047, 0.049588), (2.5261, 0.61654, -0.37956, -0.060285)),
+    "ctt": (-17.17, 0.54, -3.21, (4.0003, 1.658, 0.048288), (3.0778, 0.49529, -0.41477, -0.059359)),
+}
+
+
+def mackinnon_p(stat: float, regression: str = "c") -> float:
+    """Approximate p-value of an augmented Dickey-Fuller statistic."""
+    least, greatest, switch, small_p, large_p = ADF_SURFACE[regression]
     if stat is None or not math.isfinite(stat):
         return float("nan")
-    if stat > ADF_C_TAU_MAX:
+    if stat > greatest:
         return 1.0
-    if stat < ADF_C_TAU_MIN:
+    if stat < least:
         return 0.0
-    coefs = ADF_C_SMALL_P if stat <= ADF_C_TAU_STAR else ADF_C_LARGE_P
-    return normal_cdf(sum(c * stat**i for i, c in enumerate(coefs)))
+    return normal_cdf(sum(c * stat**i for i, c in enumerate(small_p if stat <= switch else large_p)))
 
 
 # --------------------------------------------------------------- least squares
 
 
 def ols(y: np.ndarray, X: np.ndarray):
-    """(beta, residuals, standard errors) or None when X is rank deficient."""
+    """(beta, residuals, standard errors) or None when X is rank deficient. Columns are
+    scaled to unit length first, so that their units do not decide about the rank."""
     n, k = X.shape
-    if n < k or np.linalg.matrix_rank(X) < k:
+    if n < k:
         return None
-    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
-    resid = y - X @ beta
+    size = np.sqrt((X * X).sum(axis=0))
+    size[size == 0] = 1.0
+    Z = X / size
+    beta, _, rank, _ = np.linalg.lstsq(Z, y, rcond=None)
+    if rank < k:
+        return None
+    resid = y - Z @ beta
     dof = n - k
     if dof > 0:
         s2 = float(resid @ resid) / dof
-        cov = s2 * np.linalg.inv(X.T @ X)
-        se = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+        se = np.sqrt(np.clip(s2 * np.diag(np.linalg.inv(Z.T @ Z)), 0.0, None))
     else:
         se = np.full(k, np.nan)
-    return beta, resid, se
+    return beta / size, resid, se / size
 
 
 def r_squared(y: np.ndarray, resid: np.ndarray) -> float | None:
@@ -93,10 +99,11 @@ def without_noise(e: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.zeros_like(e) if len(e) and np.abs(e).max() <= 1e-12 * np.abs(x).max() else e
 
 
-def trend_residuals(x: np.ndarray):
-    t = np.arange(len(x), dtype=float)
-    fit = ols(x, np.column_stack([np.ones_like(t), t]))
-    return None if fit is None else without_noise(fit[1], x)
+def regression(y: np.ndarray, factors: np.ndarray):
+    """(coefficients with the constant first, residuals) of ``y`` on a constant and the
+    columns of ``factors``, or None when those are collinear."""
+    fit = ols(y, np.column_stack([np.ones(len(y)), factors]))
+    return None if fit is None else (fit[0], without_noise(fit[1], y))
 
 
 # ------------------------------------------------------------------ tests
@@ -134,56 +141,58 @@ def long_run_variance(e: np.ndarray, lag: int) -> float:
     return total / n
 
 
-def adf_c1(x: np.ndarray):
-    """ADF with a constant and one lagged difference: (n_obs, stat, p)."""
-    n = len(x)
-    n_obs = n - 2
-    if n_obs < 4:
-        return max(n_obs, 0), None, None
-    d = np.diff(x)  # d[i] = x[i+1] - x[i]
-    y = d[1:]  # d(t), t = 2..n-1
-    X = np.column_stack([np.ones(n_obs), x[1:-1], d[:-1]])
-    fit = ols(y, X)
-    if fit is None or not np.isfinite(fit[2][1]) or fit[2][1] == 0:
+def adf(x: np.ndarray, regression: str = "c", max_lag: int = 1):
+    """Augmented Dickey-Fuller test with ``max_lag`` lagged differences and the
+    deterministic terms of ``ADF_SURFACE``: (n_obs, stat, p). stat and p are None when
+    regressors are collinear, the fit is exact or no degrees of freedom remain."""
+    n_obs = max(len(x) - 1 - max_lag, 0)
+    t = np.arange(max_lag + 1, len(x), dtype=float)
+    trend = [t**power for power in range(("nc", "c", "ct", "ctt").index(regression))]
+    if n_obs <= len(trend) + 1 + max_lag:
         return n_obs, None, None
-    stat = float(fit[0][1] / fit[2][1])
-    return n_obs, stat, mackinnon_p_c(stat)
+    d = np.diff(x)  # d[i] = x[i + 1] - x[i]
+    lagged = [d[max_lag - k : len(d) - k] for k in range(1, max_lag + 1)]
+    fit = ols(d[max_lag:], np.column_stack([x[max_lag:-1], *trend, *lagged]))
+    if fit is None or not without_noise(fit[1], x).any():
+        return n_obs, None, None
+    stat = float(fit[0][0] / fit[2][0])
+    return n_obs, stat, mackinnon_p(stat, regression)
 
 
-def breusch_godfrey(x: np.ndarray, max_lag: int = 2):
-    n = len(x)
-    e = trend_residuals(x)
-    if e is None or n <= max_lag:
-        return None, None
-    t = np.arange(n, dtype=float)
-    rows = np.arange(max_lag, n)
-    X = np.column_stack([np.ones(len(rows)), t[rows]] + [e[rows - k] for k in range(1, max_lag + 1)])
-    y = e[rows]
-    fit = ols(y, X)
-    if fit is None:
-        return None, None
-    r2 = r_squared(y, fit[1])
-    if r2 is None:
-        return None, None
-    stat = (n - max_lag) * r2
-    return stat, chi2_sf(stat, max_lag)
+def _score_test(y: np.ndarray, X: np.ndarray, df: int):
+    """Observations times R^2 of ``y`` on a constant and ``X``, with its chi-squared tail;
+    (None, None) for collinear regressors or a constant ``y``."""
+    fit = ols(y, np.column_stack([np.ones(len(y)), X]))
+    r2 = None if fit is None else r_squared(y, fit[1])
+    return (None, None) if r2 is None else (len(y) * r2, chi2_sf(len(y) * r2, df))
 
 
-def breusch_pagan(x: np.ndarray):
-    n = len(x)
-    e = trend_residuals(x)
-    if e is None:
-        return None, None
-    t = np.arange(n, dtype=float)
-    y = e * e
-    fit = ols(y, np.column_stack([np.ones(n), t]))
-    if fit is None:
-        return None, None
-    r2 = r_squared(y, fit[1])
-    if r2 is None:
+def breusch_godfrey(e: np.ndarray, factors: np.ndarray, max_lag: int = 2):
+    """(stat, p) for serial correlation in the residuals ``e`` of a regression on the
+    columns of ``factors``; the first ``max_lag`` rows only serve as lags."""
+    if len(e) <= max_lag:
         return None, None
-    stat = n * r2
-    return stat, chi2_sf(stat, 1)
+    lagged = [e[max_lag - k : len(e) - k] for k in range(1, max_lag + 1)]
+    return _score_test(e[max_lag:], np.column_stack([factors[max_lag:], *lagged]), max_lag)
+
+
+def breusch_pagan(e: np.ndarray, factors: np.ndarray):
+    """(stat, p) for a variance of the residuals ``e`` that changes with ``factors``."""
+    return _score_test(e * e, factors, factors.shape[1])
+
+
+def ljung_box(x: np.ndarray, max_lag: int):
+    """(stat, p) over ``max_lag`` lags, each lag's correlation with the means and deviations
+    of its own two sides; (None, None) where a side is constant or has under two values."""
+    n, total = len(x), 0.0
+    for k in range(1, max_lag + 1):
+        a, b = x[k:], x[: max(n - k, 0)]
+        if len(a) < 2 or not np.ptp(a) or not np.ptp(b):
+            return None, None
+        a, b = a - a.mean(), b - b.mean()
+        total += float(a @ b) ** 2 / (float(a @ a) * float(b @ b)) / (n - k)
+    stat = n * (n + 2.0) * total
+    return stat, chi2_sf(stat, max_lag)
 
 
 # ------------------------------------------------------------------ AR / ARMA
@@ -423,6 +432,19 @@ def arima_fit(x: np.ndarray, p: int, d: int, q: int, intercept: bool = True):
 KPSS_C_5PCT = 0.463
 
 
+def differencing_order(x: np.ndarray, max_d: int = 2) -> int | None:
+    """The fewest differences after which ``x`` is constant or level-stationary by KPSS
+    (5 %); None when ``max_d`` do not suffice."""
+    for d in range(max_d + 1):
+        y = difference(x, d)
+        if len(y) < 3:
+            return None
+        _, stat = kpss(y, "c")
+        if stat is None or stat < KPSS_C_5PCT:
+            return d
+    return None
+
+
 def arima_auto_fit(
     x: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5
 ):
@@ -431,15 +453,8 @@ def arima_auto_fit(
     neighbour is better. A series without any variation after differencing gets the
     model that reproduces it, without AR or MA terms."""
     x = np.asarray(x, float)
-    d = max_d
-    for cand in range(0, max_d + 1):
-        y = difference(x, cand)
-        if len(y) < 3:
-            break
-        _, stat = kpss(y, "c")
-        if stat is None or stat < KPSS_C_5PCT:
-            d = cand
-            break
+    found = differencing_order(x, max_d)
+    d = max_d if found is None else found
     tried: dict = {}
 
     def attempt(p, q, c):

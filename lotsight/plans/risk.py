@@ -347,6 +347,30 @@ def daily_report(score_log: DataFrame, day: str, streak_state: DataFrame | None
     )
 
 
+def report_counts(statuses: DataFrame) -> DataFrame:
+    """Per day and province of scoring results with their ``status``: the number in each
+    level, the alerts, and ``place``, the province id of the smallest ``result_uuid``."""
+    place = F.min(F.when(F.col("provinceid").isNotNull(), F.struct("result_uuid", "provinceid")))
+    days = statuses.withColumn("run_date", F.to_date(F.substring("preds_time", 1, 10)))
+    return days.groupBy("run_date", trim_ws("provincename").alias("provincename")).agg(
+        *_level_counts(), F.count_if(F.col("status") > 2).alias("alertnum"), place.alias("place")
+    )
+
+
+def all_days_report(counts: DataFrame) -> DataFrame:
+    """The daily report of every day, from ``report_counts`` of parts of the log, added up:
+    one row per day and province ever seen, zero-filled."""
+    numbers = ["normalnum", "mildlynum", "moderatenum", "heavynum", "alertnum"]
+    days = counts.filter("run_date is not null").groupBy("run_date", "provincename").agg(*[F.sum(n).alias(n) for n in numbers])
+    places = counts.groupBy("provincename").agg(F.min("place")["provinceid"].alias("provinceid"))
+    # One array of all provinces, whose number has nothing to do with the log's size.
+    provinces = places.select(F.collect_list(F.struct("provinceid", "provincename"))).scalar()
+    grid = days.select("run_date").distinct().select("run_date", F.inline(provinces))
+    same = (F.col("g.run_date") == F.col("d.run_date")) & F.col("g.provincename").eqNullSafe(F.col("d.provincename"))
+    filled = [F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers]
+    return grid.alias("g").join(days.alias("d"), same, "left").select("g.run_date", "g.provinceid", "g.provincename", *filled)
+
+
 # ----------------------------------------------------------------- profiles
 def profile_merge(user_info: DataFrame, user_index: DataFrame) -> DataFrame:
     m = user_index.select("account", "age", *MEASURES)

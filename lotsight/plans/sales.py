@@ -533,6 +533,28 @@ def forecast_rmse(forecast_log: DataFrame) -> DataFrame:
     )
 
 
+def method_choice(forecast_log: DataFrame) -> DataFrame:
+    """Per period type, city and game, the errors of the ``arima`` and ``mean`` forecasts and
+    the method with the smaller one (``mean`` if equal).
+
+    Only periods that both methods forecast and whose actual sales are recorded (not 0)
+    count; of repeated forecasts the newest does."""
+
+    def finite(name: str) -> Column:
+        return F.abs(name) < float("inf")  # false for NaN, which sorts above infinity
+
+    key = ["period", "cityid", "gameid"]
+    known = forecast_log.filter(
+        F.col("method").isin("arima", "mean") & finite("forecast_amount") & finite("true_amount") & (F.col("true_amount") != 0)
+    )
+    newest = F.struct("preds_time", "uuid", F.pow(F.col("forecast_amount") - F.col("true_amount"), 2).alias("error"))
+    errors = [F.max(F.when(F.col("method") == m, newest))["error"].alias(m) for m in ("arima", "mean")]
+    both = known.groupBy(*key, "lotterynum").agg(*errors).filter(F.col("arima").isNotNull() & F.col("mean").isNotNull())
+    rmse = [F.sqrt(F.avg(m)).alias(f"rmse_{m}") for m in ("arima", "mean")]
+    best = F.when(F.col("rmse_arima") < F.col("rmse_mean"), "arima").otherwise("mean")
+    return both.groupBy(*key).agg(F.count("*").alias("n_periods"), *rmse).withColumn("best_method", best)
+
+
 # ---------------------------------------------------------------- calendar totals
 def latest_draw_per_game(draw_sales: DataFrame) -> DataFrame:
     return (
@@ -611,3 +633,16 @@ def raw_sale_mean_fallback(draw_sales: DataFrame) -> DataFrame:
         .join(city, "cityid", "left")
         .select("cityid", "gameid", "game_mean", "city_mean", F.coalesce("game_mean", "city_mean").alias("mean_amount"))
     )
+
+
+def weekly_pairs(draw_sales: DataFrame, first_game: str, second_game: str) -> DataFrame:
+    """``cityid, pos, first, second``: the weekly totals of two games for every city with
+    sales and every ISO week from the first to the last sale, 0 without sales."""
+    week = F.date_trunc("week", "saletime").cast("date")
+    span = draw_sales.agg(F.min(week).alias("start"), F.max(week).alias("end"))
+    weeks = span.select(F.sequence("start", "end", F.expr("INTERVAL 7 DAYS")))
+    cities = sales_cities(draw_sales).select("cityid", F.posexplode(weeks.scalar()).alias("pos", "week"))
+    totals = daily_totals(draw_sales).filter(F.col("gameid").isin(first_game, second_game)).groupBy("cityid", week.alias("week"))
+    sums = [F.sum(F.when(F.col("gameid") == g, F.col("total"))).alias(n) for g, n in ((first_game, "first"), (second_game, "second"))]
+    joined = cities.join(totals.agg(*sums), ["cityid", "week"], "left")
+    return joined.select("cityid", "pos", *[F.coalesce(n, F.lit(0.0)).alias(n) for n in ("first", "second")])

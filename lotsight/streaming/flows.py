@@ -1,4 +1,4 @@
-"""The three streaming flows: draw totals, history roll and risk streaks.
+"""The streaming flows: draw totals, history roll, risk streaks and the score report.
 
 Each takes a streaming source frame and a store, runs the stream to completion
 (trigger availableNow) and returns the latest published result.
@@ -55,3 +55,26 @@ def risk_streaks(source: DataFrame, store: TableStore) -> DataFrame:
     day = F.to_date(F.substring("preds_time", 1, 10))
     run_stream(source.sparkSession, source, store, "result_uuid", publish, day=day)
     return store.read("streak_state")
+
+
+def score_report(source: DataFrame, store: TableStore) -> DataFrame:
+    """The daily province report of every day, kept current in any arrival order.
+
+    A batch can change earlier and later statuses of the accounts in it, and of no others.
+    It therefore adds the difference that these accounts' rows now make to the report,
+    under its own name: a replayed batch replaces its difference. Every delivered row
+    counts."""
+    numbers = ["normalnum", "mildlynum", "moderatenum", "heavynum", "alertnum"]
+
+    def publish(accepted: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch_id)
+        touched = accepted.filter(F.col("batch") == name).select("account").distinct()
+        rows = accepted.filter(F.col("batch") <= name).join(touched, "account", "left_semi")
+        after = risk.report_counts(risk.streaks(rows))
+        before = risk.report_counts(risk.streaks(rows.filter(F.col("batch") < name)))
+        before = before.withColumns({n: -F.col(n) for n in numbers})
+        store.append(after.unionByName(before), "report_changes", name)
+        store.write_version(risk.all_days_report(store.read_appended("report_changes")), "score_report")
+
+    run_stream(source.sparkSession, source, store, None, publish, accepted="scores")
+    return store.read("score_report")

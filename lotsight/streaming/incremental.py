@@ -33,13 +33,17 @@ def batch_name(batch_id: int) -> str:
 
 
 def _accept(
-    store: TableStore, batch: DataFrame, batch_id: int, key: str, table: str, day: Column | None = None
+    store: TableStore, batch: DataFrame, batch_id: int, key: str | None, table: str, day: Column | None = None
 ) -> DataFrame:
-    """Append batch rows whose key was never accepted before; returns all accepted rows
-    with a ``batch`` column naming the micro-batch that accepted each row.
+    """Append batch rows whose key was never accepted before (all rows without a ``key``);
+    returns all accepted rows with a ``batch`` column naming the micro-batch that accepted
+    each row.
 
     Accepted rows carry a ``_day`` column (``day`` evaluated on the row, a date)."""
     name = batch_name(batch_id)
+    if key is None:
+        store.append(batch, table, name)
+        return store.read_appended(table)
     fresh = batch.dropDuplicates([key]).withColumn("_day", day if day is not None else F.lit(None).cast("date"))
     earlier = store.read_appended(table)
     if earlier is not None:
@@ -57,7 +61,7 @@ def run_stream(
     spark: SparkSession,
     source: DataFrame,
     store: TableStore,
-    key: str,
+    key: str | None,
     on_batch: Callable[[DataFrame, int], None] | None = None,
     accepted: str = "accepted",
     day: Column | None = None,

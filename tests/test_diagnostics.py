@@ -46,10 +46,10 @@ def test_ljung_box_and_chi2_tails(spark):
 
 def test_adf_p_value_is_monotone_and_bounded():
     stats = [-20, -5, -3.5, -2.86, -1.61, -1.0, 0.0, 1.0, 3.0]
-    ps = [numeric.mackinnon_p_c(s) for s in stats]
+    ps = [numeric.mackinnon_p(s) for s in stats]
     assert ps[0] == 0.0 and ps[-1] == 1.0
     assert all(a <= b for a, b in zip(ps, ps[1:]))
-    assert math.isclose(numeric.mackinnon_p_c(-2.86), 0.05, abs_tol=0.01)
+    assert math.isclose(numeric.mackinnon_p(-2.86), 0.05, abs_tol=0.01)
 
 
 def test_adf_collinear_series_gives_null(spark):
@@ -66,18 +66,49 @@ def test_breusch_tests(spark):
 
 
 def test_adf_p_values_are_published_and_continuous():
-    assert round(numeric.mackinnon_p_c(-1.0), 3) == 0.753
-    assert round(numeric.mackinnon_p_c(-0.5), 3) == 0.892
-    assert abs(numeric.mackinnon_p_c(-1.6101) - numeric.mackinnon_p_c(-1.6099)) < 0.01
+    assert round(numeric.mackinnon_p(-1.0), 3) == 0.753
+    assert round(numeric.mackinnon_p(-0.5), 3) == 0.892
+    assert abs(numeric.mackinnon_p(-1.6101) - numeric.mackinnon_p(-1.6099)) < 0.01
 
 
 @pytest.mark.parametrize("level", [3.0, 0.1, 1234.56])
 def test_constant_series_have_no_variance_to_test(level):
     x = np.full(40, level)
     assert numeric.kpss(x, "c")[1] is None and numeric.kpss(x, "ct")[1] is None
-    assert numeric.breusch_pagan(x) == (None, None)
+    trend = np.arange(40.0)[:, None]
+    assert numeric.breusch_pagan(numeric.regression(x, trend)[1], trend) == (None, None)
 
 
 def test_all_zero_series_get_a_model_and_forecasts():
     x = np.zeros(30)
     assert numeric.arima_forecast(x, numeric.arima_auto_fit(x), 3).tolist() == [0.0, 0.0, 0.0]
+
+
+def test_unit_root_p_values_under_every_trend_assumption():
+    at = {r: (round(numeric.mackinnon_p(-1.0, r), 3), round(numeric.mackinnon_p(-4.0, r), 4)) for r in numeric.ADF_SURFACE}
+    assert at == {"nc": (0.288, 0.0001), "c": (0.753, 0.0014), "ct": (0.944, 0.0088), "ctt": (0.987, 0.0315)}
+
+
+def test_unit_root_statistic_by_normal_equations():
+    x = np.cumsum(np.random.default_rng(3).normal(size=60)) + 5
+    d, t = np.diff(x), np.arange(3.0, 60)
+    X = np.column_stack([x[2:-1], np.ones(57), t, t * t, d[1:-1], d[:-2]])
+    inverse = np.linalg.inv(X.T @ X)
+    beta = inverse @ X.T @ d[2:]
+    e = d[2:] - X @ beta
+    n_obs, stat, _ = numeric.adf(x, "ctt", 2)
+    assert n_obs == 57 and math.isclose(stat, beta[0] / math.sqrt(e @ e / 51 * inverse[0, 0]), rel_tol=1e-6)
+    assert numeric.adf(np.arange(30.0), "ct", 1)[1:] == (None, None)
+
+
+def test_cross_regression_recovers_its_coefficients(spark):
+    rng = np.random.default_rng(8)
+    z, y = rng.normal(size=400), np.zeros(400)
+    for t in range(2, 400):
+        y[t] = 2 + 0.4 * y[t - 1] - 0.3 * y[t - 2] + 0.8 * z[t - 1] + 0.5 * z[t - 2] + 0.01 * rng.normal()
+    rows = [("a", i, float(u), float(v)) for i, (u, v) in enumerate(zip(y, z))] + [("b", i, float(i % 3), 0.0) for i in range(9)]
+    weekly = spark.createDataFrame(rows, "city string, pos int, y double, z double")
+    got = {r.city: r for r in diagnostics.cross_regression(weekly, "city", "y", "z").collect()}
+    assert np.allclose(got["a"][1:6], [2, 0.4, -0.3, 0.8, 0.5], atol=0.01) and got["a"].r_squared > 0.99
+    assert 0 < got["a"].bg_p_value <= 1 and 0 < got["a"].bp_p_value <= 1
+    assert set(got["b"][1:]) == {None}  # the other series never changes

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from lotsight import jobs
 from lotsight.operators import models, numeric
 from tests.panels import column, panel
 
@@ -140,3 +141,21 @@ def test_ar_add_effects_undoes_residuals(spark):
     m = models.ar_fit(p, 2)
     back = models.ar_add_effects(models.ar_residuals(p, m), m)
     assert np.allclose(column(back, "value"), column(p, "x"))
+
+
+def test_series_rebuilt_from_ar_residuals_equal_the_panel(spark, small):
+    panel = {(r.cityid, r.gameid, r.pos): r.x for r in jobs._zero_panel(spark, small).collect()}
+    rebuilt = jobs.ar_add_effects(spark, small).collect()
+    assert rebuilt and all(abs(r.value - panel[r.cityid, r.gameid, r.pos]) < 0.01 for r in rebuilt)
+
+
+def test_own_model_leaves_no_more_than_the_variance(spark, small):
+    series = {}
+    for r in jobs._zero_panel(spark, small).orderBy("pos").collect():
+        series.setdefault((r.cityid, r.gameid), []).append(r.x)
+    rows = jobs.model_residual_check(spark, small).collect()
+    assert {(r.cityid, r.gameid) for r in rows} == series.keys()
+    for r in rows:
+        y = np.diff(np.array(series[r.cityid, r.gameid]), r.d)
+        rest = np.array(r.residuals)[max(r.p, r.q) :]
+        assert len(r.residuals) == len(y) and rest @ rest <= 1.1 * ((y - y.mean()) ** 2).sum()

@@ -72,3 +72,22 @@ def test_stream_reads_tables_that_are_folders(spark, small, tmp_path):
     sales.repartition(3).write.parquet(f"{tmp_path}/draw_sales.parquet")
     got = {tuple(r) for r in jobs.streaming_draw_totals(spark, str(tmp_path)).collect()}
     assert got and got == {tuple(r) for r in jobs.streaming_draw_totals(spark, small).collect()}
+
+
+def test_streaming_score_report_equals_the_daily_reports(spark, small):
+    folder = tempfile.mkdtemp(prefix="lotsight-stream-")
+    log = read_table(spark, small, "score_log")
+    for i, part in enumerate(log.randomSplit([1.0, 1.0, 1.0], seed=5)):
+        part.write.parquet(f"{folder}/score_log_{i}.parquet")
+    store = _state(spark)
+
+    def report():
+        source = incremental.stream_files(spark, folder, SCHEMA_DDL["score_log"], "score_log_*.parquet", max_files=1)
+        return {tuple(r) for r in flows.score_report(source, store).collect()}
+
+    got = report()
+    assert store.current_version("score_report") > 1
+    for day in ("2026-05-22", "2026-06-11", "2026-06-30"):
+        want = {tuple(r) for r in risk.daily_report(log, day).drop("uuid").collect()}
+        assert want == {r for r in got if str(r[0]) == day}
+    assert report() == got  # a restart finds nothing new
