@@ -90,16 +90,21 @@ class TableStore:
         return stored.drop("batch")
 
     def read_appended(self, name: str) -> DataFrame | None:
-        """The current rows of every batch of ``name``, or None before the first."""
+        """The current rows of every batch of ``name``, or None before the first.
+
+        Files are matched with the version log in Spark, so that the number of batches
+        puts no load on the driver."""
         log = self._log()
         if log is None:
             return None
-        prefix = f"{name}/batch-"
-        batches = log.filter(F.col("table").startswith(prefix))
+        batches = log.filter(F.col("table").startswith(f"{name}/batch-"))
+        if batches.isEmpty():
+            return None
         latest = batches.groupBy("table").agg(F.max(F.struct("version", "written_ms", "path")).alias("v"))
-        # One path per batch: bounded by the number of batches ever written.
-        paths = [r["p"] for r in latest.select(F.col("v.path").alias("p")).collect()]
-        return self.spark.read.parquet(*paths) if paths else None
+        folders = latest.select(F.regexp_extract("v.path", "([^/]+)$", 1).alias("_folder"))
+        rows = self.spark.read.parquet(f"{self.root}/{name}/batch-*/v*")
+        folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+        return rows.withColumn("_folder", folder).join(folders, "_folder", "left_semi").drop("_folder")
 
 
 def upsert(old: DataFrame, updated: DataFrame, keys: list[str]) -> DataFrame:

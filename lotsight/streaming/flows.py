@@ -17,10 +17,17 @@ from lotsight.streaming.incremental import batch_name, run_stream
 
 
 def draw_totals(source: DataFrame, store: TableStore) -> DataFrame:
-    """Running totals per city, game and draw; each sale_id is accepted once."""
+    """Running totals per city, game and draw; each sale_id is accepted once.
+
+    Only a batch's own reports are summed up; the result adds up the batches' totals."""
 
     def publish(accepted: DataFrame, batch_id: int) -> None:
-        store.write_version(sales.draw_totals(accepted.drop("batch"), "cityid"), "draw_totals")
+        name = batch_name(batch_id)
+        reports = sales.unique_reports(accepted.filter(F.col("batch") == name))
+        store.append(sales.draw_totals(reports, "cityid"), "batch_totals", name)
+        sums = [F.sum("total").cast("decimal(28,2)").alias("total"), F.sum("n_sales").alias("n_sales")]
+        totals = store.read_appended("batch_totals").groupBy("cityid", "gameid", "drawnumber").agg(*sums)
+        store.write_version(totals, "draw_totals")
 
     run_stream(source.sparkSession, source, store, "sale_id", publish, day=F.col("saletime"))
     return store.read("draw_totals")
