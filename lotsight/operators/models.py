@@ -184,19 +184,20 @@ def arima_css_aic_fixed(panel: DataFrame, phi: float, theta: float, keys=KEYS, v
 # -------------------------------------------------------------- fitted ARIMA
 MODEL_SCHEMA = (
     "p int, d int, q int, intercept double, ar array<double>, ma array<double>, "
-    "css double, loglik double, aic double, is_stationary boolean, is_invertible boolean, status string"
+    "css double, loglik double, aic double, is_stationary boolean, is_invertible boolean, converged boolean, status string"
 )
 
 
 def _model_row(m):
     if m is None:
         return {"p": None, "d": None, "q": None, "intercept": None, "ar": None, "ma": None, "css": None,
-                "loglik": None, "aic": None, "is_stationary": None, "is_invertible": None, "status": "failed"}
+                "loglik": None, "aic": None, "is_stationary": None, "is_invertible": None, "converged": None, "status": "failed"}
     return {
         "p": m["p"], "d": m["d"], "q": m["q"], "intercept": finite(m["intercept"]),
         "ar": [float(v) for v in m["ar"]], "ma": [float(v) for v in m["ma"]],
         "css": finite(m["css"]), "loglik": finite(m["loglik"]), "aic": finite(m["aic"]),
-        "is_stationary": bool(m["stationary"]), "is_invertible": bool(m["invertible"]), "status": "ok",
+        "is_stationary": bool(m["stationary"]), "is_invertible": bool(m["invertible"]),
+        "converged": m["converged"], "status": "ok",
     }
 
 

@@ -287,12 +287,13 @@ def _unpack(params, p, q, intercept):
     return c, params[off : off + p], params[off + p : off + p + q]
 
 
-def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int = 50):
+def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int = 200):
     """Fit ARMA(p, q) to y by minimising the conditional sum of squares.
 
     Start: Hannan-Rissanen (long AR residuals, then least squares on p lags of y
     and q lagged residuals), then damped Gauss-Newton (Levenberg-Marquardt) with a
-    numeric Jacobian. Returns (c, phi, theta, css, loglik) or None.
+    numeric Jacobian. Without moving-average terms least squares are already the
+    optimum. Returns (c, phi, theta, css, loglik, converged) or None.
     """
     n = len(y)
     k = p + q + (1 if intercept else 0)
@@ -303,7 +304,7 @@ def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int =
     if k == 0:
         e = y.copy()
         css, ll = css_loglik(e, skip)
-        return 0.0, np.zeros(0), np.zeros(0), css, ll
+        return 0.0, np.zeros(0), np.zeros(0), css, ll, True
     start = _hannan_rissanen(y, p, q, intercept)
     params = start if start is not None else np.zeros(k)
 
@@ -314,7 +315,8 @@ def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int =
     r = resid(params)
     cost = float(r @ r)
     lam = 1e-3
-    for _ in range(max_iter):
+    converged = q == 0 and start is not None
+    for _ in range(0 if converged else max_iter):
         J = np.empty((len(r), k))
         for i in range(k):
             h = 1e-6 * max(1.0, abs(params[i]))
@@ -341,13 +343,14 @@ def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int =
                 break
             lam *= 10
         if not improved or rel < 1e-6:
+            converged = True
             break
     if not np.all(np.isfinite(params)):
         return None
     c, ph, th = _unpack(params, p, q, intercept)
     e = arma_residuals(y, c, ph, th, pre)
     css, ll = css_loglik(e, skip)
-    return float(c), np.array(ph), np.array(th), css, ll
+    return float(c), np.array(ph), np.array(th), css, ll, converged
 
 
 def _hannan_rissanen(y, p, q, intercept):
@@ -418,12 +421,12 @@ def arima_fit(x: np.ndarray, p: int, d: int, q: int, intercept: bool = True):
         fit = arma_fit_css(y, p, q, intercept)
     if fit is None:
         return None
-    c, phi, theta, css, ll = fit
+    c, phi, theta, css, ll, converged = fit
     k = p + q + (1 if intercept else 0)
     aic = None if ll is None else -2.0 * ll + 2.0 * k
     return {
         "p": p, "d": d, "q": q, "intercept": c, "has_intercept": intercept,
-        "ar": phi, "ma": theta, "css": css, "loglik": ll, "aic": aic,
+        "ar": phi, "ma": theta, "css": css, "loglik": ll, "aic": aic, "converged": converged,
         "stationary": roots_outside_unit_circle(phi, -1.0),
         "invertible": roots_outside_unit_circle(theta, 1.0),
     }

@@ -159,3 +159,9 @@ def test_own_model_leaves_no_more_than_the_variance(spark, small):
         y = np.diff(np.array(series[r.cityid, r.gameid]), r.d)
         rest = np.array(r.residuals)[max(r.p, r.q) :]
         assert len(r.residuals) == len(y) and rest @ rest <= 1.1 * ((y - y.mean()) ** 2).sum()
+
+
+def test_fit_says_whether_it_converged():
+    x = _ar2(300, 1.0, 0.4, 0.2, 5)
+    assert numeric.arima_fit(x, 2, 0, 0)["converged"] and numeric.arima_fit(x, 1, 0, 1)["converged"]
+    assert not numeric.arma_fit_css(x, 1, 1, True, max_iter=1)[-1]
