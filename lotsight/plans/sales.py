@@ -69,13 +69,13 @@ def sale_reports(draw_sales: DataFrame, *columns: str) -> DataFrame:
 def _build_cells(draw_sales: DataFrame) -> DataFrame:
     facts = sale_reports(draw_sales, "cityid", "gameid", "draw", "amount")
     return facts.groupBy("cityid", "gameid", "draw").agg(
-        F.sum("amount").cast("double").alias("total"), F.count(F.lit(1)).alias("n_sales")
+        F.sum("amount").cast("double").alias("total"), F.count(F.lit(1)).alias("n_sales"), F.count("amount").alias("n_amounts")
     )
 
 
 def sale_cells(draw_sales: DataFrame) -> DataFrame:
-    """(cityid, gameid, draw, total, n_sales) for every city (null kept), game and
-    draw number (null when unparsable) with reports.
+    """(cityid, gameid, draw, total, n_sales, n_amounts) for every city (null kept), game
+    and draw number (null when unparsable) with reports.
 
     Targets, draw orders, city lists, baselines and totals are all derived from this
     one aggregate, materialised once per input (see ``plans.shared``)."""
@@ -484,11 +484,9 @@ def backfill_actuals(forecast_log: DataFrame, draw_sales, draw_calendar, as_of,
     """
     prev = previous_draws(draw_sales, draw_calendar, as_of, games)
     sold = (
-        sale_reports(draw_sales, "cityid", "gameid", "draw", "amount")
+        cell_totals(draw_sales, games)
         .join(F.broadcast(prev.withColumnRenamed("prev_draw", "draw")), ["gameid", "draw"])
-        .filter(F.col("cityid").isNotNull())
-        .groupBy("cityid", "gameid")
-        .agg(F.sum("amount").cast("double").alias("actual"))
+        .select("cityid", "gameid", F.col("total").alias("actual"))
     )
     cols = forecast_log.columns
     matched = (F.col("period") == "draw") & F.col("prev_draw").isNotNull() & (F.col("lotterynum") == F.col("prev_draw"))
@@ -619,12 +617,11 @@ def weekly_run_rate(draw_sales: DataFrame) -> DataFrame:
 
 def raw_sale_mean_fallback(draw_sales: DataFrame) -> DataFrame:
     """Mean single-report amount per city x game, falling back to the city's mean."""
-    facts = sale_reports(draw_sales, "cityid", "gameid", "amount").filter(
-        F.col("cityid").isNotNull() & F.col("amount").isNotNull()
-    ).withColumn("amount", F.col("amount").cast("double"))
-    game = facts.groupBy("cityid", "gameid").agg(F.avg("amount").alias("game_mean"))
-    city = facts.groupBy("cityid").agg(F.avg("amount").alias("city_mean"))
-    games = draw_sales.select("gameid").filter(F.col("gameid").isNotNull()).distinct()
+    cells = sale_cells(draw_sales)
+    mean = F.try_divide(F.sum("total"), F.sum("n_amounts"))
+    game = cells.groupBy("cityid", "gameid").agg(mean.alias("game_mean"))
+    city = cells.groupBy("cityid").agg(mean.alias("city_mean"))
+    games = cells.select("gameid").filter(F.col("gameid").isNotNull()).distinct()
     keys = sales_cities(draw_sales).select(
         "cityid", F.explode(games.select(F.sort_array(F.collect_list("gameid"))).scalar()).alias("gameid")
     )
