@@ -514,9 +514,8 @@ def risk_label_by_rules(spark, tables_dir):
 def risk_label_by_clusters(spark, tables_dir):
     """Cluster labelling; saves the gender index and writes a new training-table version."""
     store = store_for(spark, tables_dir, "risk_label_by_clusters")
-    rows, model = risk.label_by_clusters(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"))
-    index_path = f"{store.root}/gender_index/{uuid.uuid4().hex[:12]}"
-    risk.save_gender_index(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"), index_path)
+    rows, indexer = risk.label_by_clusters(_t(spark, tables_dir, "user_info"), _t(spark, tables_dir, "user_index"))
+    indexer.write().save(f"{store.root}/gender_index/{uuid.uuid4().hex[:12]}")
     return store.write_version(rows, "risk_train")
 
 

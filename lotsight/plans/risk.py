@@ -126,12 +126,6 @@ def _indexer(unseen: str = "skip") -> StringIndexer:
     return StringIndexer(inputCol="gender", outputCol="Indexed_gender", stringOrderType="frequencyDesc", handleInvalid=unseen)
 
 
-def save_gender_index(users: DataFrame, measures: DataFrame, path: str) -> None:
-    """Fit the gender index over the joined accounts and save it for scoring."""
-    rows = complete_features(join_accounts(users, measures))
-    _indexer().fit(rows).write().save(path)
-
-
 def _assembler(out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURES, outputCol=out)
 
@@ -387,11 +381,11 @@ def enrich_latest(score_log: DataFrame, user_info: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ clustering
 def kmeans_members(rows: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 40, tol: float = 1e-4):
-    """Cluster rows on the thirteen raw features. Returns (members, clusters, run):
+    """Cluster rows on the thirteen raw features. Returns (members, clusters, run, index):
     members (account, cluster, distance to its cluster's mean), clusters (cluster,
-    size, centre) and the run's parameters with the mean distance."""
-    indexed = _indexer().fit(rows).transform(rows)
-    assembled = _assembler().transform(indexed)
+    size, centre), the run's parameters, and the fitted gender index."""
+    indexer = _indexer().fit(rows)
+    assembled = _assembler().transform(indexer.transform(rows))
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster")
     model = km.fit(assembled)
     pred = model.transform(assembled).withColumn("fv", vector_to_array("features"))
@@ -408,18 +402,19 @@ def kmeans_members(rows: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 4
     )
     summary = model.summary
     run = {"k": k, "iterations": summary.numIter, "tolerance": tol, "seed": seed}
-    return members, clusters, run, model
+    return members, clusters, run, indexer
 
 
 def label_by_clusters(users: DataFrame, measures: DataFrame, k: int = 4, seed: int = 7):
-    """Training rows labelled by cluster size rank: largest cluster 0 (normal)."""
+    """Training rows labelled by cluster size rank, the largest cluster 0 (normal), and the
+    gender index that scoring needs."""
     joined = complete_features(join_accounts(users, measures))
-    members, clusters, run, model = kmeans_members(joined, k, seed)
+    members, clusters, _, indexer = kmeans_members(joined, k, seed)
     w = Window.orderBy(F.col("size").desc(), F.col("cluster").asc())
     ranks = clusters.select("cluster", (F.row_number().over(w) - 1).cast("int").alias("label"))
     # k rows: bounded by the number of clusters.
     labelled = members.join(F.broadcast(ranks), "cluster")
-    return labelled.select(*TRAIN_COLUMNS), model
+    return labelled.select(*TRAIN_COLUMNS), indexer
 
 
 # --------------------------------------------------------------- classifiers

@@ -347,15 +347,9 @@ def first_set_values(df: DataFrame, key: str, columns: dict[str, Column], order:
     Nothing sorts the input, as a min over (order, value) structs would."""
     pairs = F.array(*[F.struct(F.lit(name).alias("c"), col.cast("string").alias("v")) for name, col in columns.items()])
     exploded = df.filter(F.col(key).isNotNull()).select(key, order, F.explode(pairs).alias("p"))
-    firsts = (
-        exploded.filter(F.col("p.v").isNotNull())
-        .groupBy(key, F.col("p.c").alias("c"), F.col("p.v").alias("v"))
-        .agg(F.min(order).alias("o"))
-    )
-    best = firsts.groupBy(key, "c").agg(F.min_by("v", "o").alias("v"))
-    keys = df.filter(F.col(key).isNotNull()).select(key).distinct()
-    values = best.groupBy(key).agg(*[F.max(F.when(F.col("c") == name, F.col("v"))).alias(name) for name in columns])
-    return keys.join(values, key, "left")
+    firsts = exploded.groupBy(key, F.col("p.c").alias("c"), F.col("p.v").alias("v")).agg(F.min(order).alias("o"))
+    best = firsts.groupBy(key, "c").agg(F.min_by("v", F.when(F.col("v").isNotNull(), F.col("o"))).alias("v"))
+    return best.groupBy(key).agg(*[F.max(F.when(F.col("c") == name, F.col("v"))).alias(name) for name in columns])
 
 
 def area_names(draw_sales: DataFrame) -> DataFrame:
