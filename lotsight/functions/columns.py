@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing white space of any kind: ASCII blanks and controls, Unicode
-# separators such as the ideographic space U+3000, and the byte-order mark.
-_EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+# separators such as the ideographic space U+3000, and next line (U+0085).
+_EDGE_SPACE = r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$"
 
 
 def _col(c) -> Column:

@@ -1,14 +1,14 @@
 -- Raw totals of the ten draws before each target, oldest first.
-WITH sd AS (SELECT DISTINCT *, TRY_CAST(regexp_replace(saledrawnumber, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS INTEGER) AS draw FROM draw_sales),
+WITH sd AS (SELECT DISTINCT *, TRY_CAST(regexp_replace(saledrawnumber, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') AS INTEGER) AS draw FROM draw_sales),
 ord AS (SELECT gameid, draw, CAST(row_number() OVER (PARTITION BY gameid ORDER BY draw) - 1 AS INTEGER) AS pos
-        FROM (SELECT gameid, TRY_CAST(regexp_replace(drawnumber, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS INTEGER) AS draw FROM draw_calendar
+        FROM (SELECT gameid, TRY_CAST(regexp_replace(drawnumber, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') AS INTEGER) AS draw FROM draw_calendar
               UNION SELECT gameid, draw FROM sd)
         WHERE draw IS NOT NULL AND gameid IN ('10001', '10003')),
 games AS (SELECT unnest(['10001', '10003']) AS gameid),
 latest AS (SELECT gameid, max(draw) AS latest_draw FROM sd WHERE gameid IN ('10001', '10003') GROUP BY gameid),
 tg AS (SELECT g.gameid, l.latest_draw,
               EXISTS (SELECT 1 FROM draw_calendar c
-                      WHERE c.gameid = g.gameid AND TRY_CAST(regexp_replace(c.drawnumber, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS INTEGER) = l.latest_draw
+                      WHERE c.gameid = g.gameid AND TRY_CAST(regexp_replace(c.drawnumber, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') AS INTEGER) = l.latest_draw
                         AND c.drawbegintime < TIMESTAMP '2026-06-30 21:00:00' AND TIMESTAMP '2026-06-30 21:00:00' < c.drawendtime) AS is_open
        FROM games g LEFT JOIN latest l USING (gameid)),
 tgt AS (SELECT tg.*, CAST(CASE WHEN is_open THEN latest_draw

@@ -1,6 +1,6 @@
 -- Actual sales of each logged forecast's draw or ISO week (0 when none).
 WITH r AS (SELECT DISTINCT * FROM draw_sales WHERE cityid IS NOT NULL AND drawsaleamount IS NOT NULL),
-bd AS (SELECT cityid, gameid, TRY_CAST(regexp_replace(saledrawnumber, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS INTEGER) AS k,
+bd AS (SELECT cityid, gameid, TRY_CAST(regexp_replace(saledrawnumber, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') AS INTEGER) AS k,
               CAST(sum(drawsaleamount) AS DOUBLE) AS a FROM r GROUP BY ALL),
 bw AS (SELECT cityid, gameid, CAST(isoyear(saletime) * 1000 + week(saletime) AS INTEGER) AS k,
               CAST(sum(drawsaleamount) AS DOUBLE) AS a FROM r GROUP BY ALL)

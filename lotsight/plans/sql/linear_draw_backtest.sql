@@ -1,7 +1,7 @@
 -- Straight-line backtest of the last ten draws from the three draws before each.
-WITH sd AS (SELECT DISTINCT *, TRY_CAST(regexp_replace(saledrawnumber, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS INTEGER) AS draw FROM draw_sales),
+WITH sd AS (SELECT DISTINCT *, TRY_CAST(regexp_replace(saledrawnumber, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') AS INTEGER) AS draw FROM draw_sales),
 ord AS (SELECT gameid, draw, CAST(row_number() OVER (PARTITION BY gameid ORDER BY draw) - 1 AS INTEGER) AS pos
-        FROM (SELECT gameid, TRY_CAST(regexp_replace(drawnumber, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS INTEGER) AS draw FROM draw_calendar
+        FROM (SELECT gameid, TRY_CAST(regexp_replace(drawnumber, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') AS INTEGER) AS draw FROM draw_calendar
               UNION SELECT gameid, draw FROM sd)
         WHERE draw IS NOT NULL AND gameid IN ('10001', '10003')),
 games AS (SELECT unnest(['10001', '10003']) AS gameid),

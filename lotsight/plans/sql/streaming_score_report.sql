@@ -1,7 +1,7 @@
 -- Levels and alerts of every day for every province ever seen, over the whole log.
 WITH s AS (
     SELECT *, CAST(substr(preds_time, 1, 10) AS DATE) AS run_date,
-           regexp_replace(provincename, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS province,
+           regexp_replace(provincename, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g') AS province,
            sum(CASE WHEN prediction_label = 3 THEN 0 ELSE 1 END) OVER (PARTITION BY account ORDER BY preds_time, result_uuid ROWS UNBOUNDED PRECEDING) AS run
     FROM score_log
 ),
