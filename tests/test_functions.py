@@ -9,10 +9,11 @@ from lotsight.functions import draw_int, epoch_millis, hex_id, iso_week_id, mode
 
 def test_trim_and_draw_numbers(spark):
     df = spark.createDataFrame(
-        [(" 2024006 ", "　Anost Province ", "﻿x\t"), ("20x4006", "  ", None)], "d string, p string, q string"
+        [(" 2024006 ", "　Anost Province ", "\u0085\ufeffx\t"), ("20x4006", "  ", None)], "d string, p string, q string"
     )
     rows = df.select(draw_int("d").alias("d"), trim_ws("p").alias("p"), trim_ws("q").alias("q")).collect()
-    assert rows[0] == (2024006, "Anost Province", "x")
+    # U+0085 is white space, the byte-order mark U+FEFF is not.
+    assert rows[0] == (2024006, "Anost Province", "\ufeffx")
     assert rows[1] == (None, "", None)
 
 
