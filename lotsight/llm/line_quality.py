@@ -98,16 +98,15 @@ def judge_documents(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     max_host_docs: int = 20,
-    max_line_words: int = 30,
     min_left_percent: int = 20,
 ) -> DataFrame:
     """The verdict on every document, and its lines to remove.
 
     Base rules reject texts of under ``min_words`` words, and texts where over
     ``max_repeat_percent`` percent of the words lie in eight-word runs that the text
-    repeats. Lines of up to ``max_line_words`` words that over ``max_host_docs`` distinct
-    texts of one host hold are boilerplate; longer repeats are copied passages, which
-    deduplication handles. A document is rejected as depleted when under
+    repeats. A line that over ``max_host_docs`` distinct texts of one host hold is
+    boilerplate in all of them but the first (by ``doc_id``, nulls first), so that its text
+    stays in the corpus once. A document is rejected as depleted when under
     ``min_left_percent`` percent of its words are left without boilerplate.
 
     Returns ``doc_id, row_key``, the figures of ``text_figures``, ``base_failed, kept`` and
@@ -118,11 +117,10 @@ def judge_documents(
     figures = stored(text_figures(docs), "text-figures").withColumn("row", row_identity())
     place = F.struct("host", F.col("entry.line").alias("line")).alias("place")
     lines = figures.select("row", "host", F.posexplode("lines").alias("pos", "entry"))
-    short = lines.filter(F.col("entry.words").between(1, max_line_words))
-    short = short.select("row", "pos", place, F.col("entry.words").alias("words"))
+    filled = lines.filter("entry.words > 0").select("row", "pos", place, F.col("entry.words").alias("words"))
     # Copies of a text count once, so a copied document is not its own boilerplate.
-    common = short.groupBy("place").agg(F.count_distinct("row.row_key").alias("texts"))
-    hits = short.join(common.filter(F.col("texts") > max_host_docs).select("place"), "place")
+    common = filled.groupBy("place").agg(F.count_distinct("row.row_key").alias("texts"), F.min("row").alias("first"))
+    hits = filled.join(common.filter(F.col("texts") > max_host_docs).drop("texts"), "place").filter("row != first")
     removed = (
         hits.groupBy("row", "pos")
         .agg(F.max("words").alias("words"))

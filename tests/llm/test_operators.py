@@ -83,6 +83,16 @@ def test_host_boilerplate_goes_and_depleted_documents_too(spark):
     assert kept[3] == body.format(3) and kept[101].startswith("Terms of use\n")
 
 
+def test_long_common_lines_stay_in_their_first_document_only(spark):
+    # A made-up notice of 60 words in one line.
+    notice = " ".join(f"notice{k}" for k in range(60))
+    own = {i: " ".join(f"{i}-{k}" for k in range(40)) for i in range(30)}
+    pages = [(i, f"{notice}\n{text}", "host") for i, text in own.items()]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string").repartition(5)
+    kept = {r.doc_id: r.text for r in line_quality.keep_good(docs, line_quality.judge_documents(docs)).collect()}
+    assert kept == own | {0: f"{notice}\n{own[0]}"}
+
+
 def test_shared_lines(docs, rows):
     kept = line_dedup.apply_line_bitmaps(docs, line_dedup.shared_line_bitmaps(docs, min_docs=4)).collect()
     want = plain.without_shared_lines(texts_of(rows), 4)
