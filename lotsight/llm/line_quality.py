@@ -105,37 +105,47 @@ def judge_documents(
     Base rules reject texts of under ``min_words`` words, and texts where over
     ``max_repeat_percent`` percent of the words lie in eight-word runs that the text
     repeats. A line that over ``max_host_docs`` distinct texts of one host hold is
-    boilerplate in all of them but the first (by ``doc_id``, nulls first), so that its text
-    stays in the corpus once. A document is rejected as depleted when under
-    ``min_left_percent`` percent of its words are left without boilerplate.
+    boilerplate in all of them but the first that passes the base rules (by ``doc_id``, nulls
+    first). A document is rejected as depleted when under ``min_left_percent`` percent of its
+    words are left without boilerplate, unless it is the first for some line: the text of a
+    common line then stays in the corpus once, and so does one of many near copies.
 
     Returns ``doc_id, row_key``, the figures of ``text_figures``, ``base_failed, kept`` and
     ``boilerplate`` (positions of its boilerplate lines, null for none), for every row.
     Null texts count as empty and fail; null hosts are one host; rows equal in id and text
     get the same verdict. An empty table gives an empty result.
     """
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     figures = stored(text_figures(docs), "text-figures").withColumn("row", row_identity())
+    figures = figures.withColumn("base_failed", failed)
     place = F.struct("host", F.col("entry.line").alias("line")).alias("place")
-    lines = figures.select("row", "host", F.posexplode("lines").alias("pos", "entry"))
-    filled = lines.filter("entry.words > 0").select("row", "pos", place, F.col("entry.words").alias("words"))
+    lines = figures.select("row", "host", "base_failed", F.posexplode("lines").alias("pos", "entry"))
+    words = F.col("entry.words").alias("words")
+    filled = lines.filter("entry.words > 0").select("row", "base_failed", "pos", place, words)
     # Copies of a text count once, so a copied document is not its own boilerplate.
-    common = filled.groupBy("place").agg(F.count_distinct("row.row_key").alias("texts"), F.min("row").alias("first"))
-    hits = filled.join(common.filter(F.col("texts") > max_host_docs).drop("texts"), "place").filter("row != first")
+    common = filled.groupBy("place").agg(
+        F.count_distinct("row.row_key").alias("texts"), F.min(F.when(~F.col("base_failed"), F.col("row"))).alias("first")
+    )
+    hits = filled.join(common.filter(F.col("texts") > max_host_docs).drop("texts"), "place")
+    hits = hits.withColumn("stays", F.col("row").eqNullSafe(F.col("first")))
     removed = (
         hits.groupBy("row", "pos")
-        .agg(F.max("words").alias("words"))
+        .agg(F.max("words").alias("words"), F.max("stays").alias("stays"))
         .groupBy("row")
-        .agg(F.sum("words").alias("lost"), F.collect_list("pos").alias("boilerplate"))
+        .agg(
+            F.sum(F.when(~F.col("stays"), F.col("words"))).alias("lost"),
+            F.collect_list(F.when(~F.col("stays"), F.col("pos"))).alias("boilerplate"),
+            F.max("stays").alias("is_first"),
+        )
+        .withColumn("boilerplate", F.when(F.size("boilerplate") > 0, F.col("boilerplate")))
     )
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    kept = ~F.col("base_failed") & (100 * left >= min_left_percent * F.col("n_words"))
+    enough = (100 * left >= min_left_percent * F.col("n_words")) | F.coalesce("is_first", F.lit(False))
     return (
         figures.drop("lines", "host")
         .join(removed, "row", "left")
-        .withColumn("base_failed", failed)
-        .withColumn("kept", kept)
-        .drop("row", "lost")
+        .withColumn("kept", ~F.col("base_failed") & enough)
+        .drop("row", "lost", "is_first")
     )
 
 

@@ -93,6 +93,27 @@ def test_long_common_lines_stay_in_their_first_document_only(spark):
     assert kept == own | {0: f"{notice}\n{own[0]}"}
 
 
+def test_one_of_many_near_copies_stays_whole(spark):
+    # Made-up copies of six lines, each with another word changed in the third line.
+    lines = [[f"{n}-{k}" for k in range(10)] for n in range(6)]
+    texts = {i: "\n".join(" ".join([*line[:9], f"new{i}"] if n == 2 else line) for n, line in enumerate(lines)) for i in range(25)}
+    # The first to hold the lines fails the base rules, so it can't be the one that keeps them.
+    pages = [(-1, "\n".join([texts[0]] * 2), "host"), *((i, text, "host") for i, text in texts.items())]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string").repartition(5)
+    kept = {r.doc_id: r.text for r in line_quality.keep_good(docs, line_quality.judge_documents(docs)).collect()}
+    assert kept == {0: texts[0]}
+
+
+def test_no_common_line_is_lost_with_depleted_documents(spark):
+    # Made-up listing pages: each drops the oldest of thirty entries and adds a new one.
+    entries = [" ".join(f"{n}-{k}" for k in range(5)) for n in range(90)]
+    pages = [(i, "\n".join(entries[i : i + 30]), "host") for i in range(60)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string").repartition(5)
+    kept = line_quality.keep_good(docs, line_quality.judge_documents(docs)).collect()
+    found = {line for r in kept for line in r.text.split("\n")}
+    assert found >= {entry for n, entry in enumerate(entries) if sum(i <= n < i + 30 for i in range(60)) > 20}
+
+
 def test_shared_lines(docs, rows):
     kept = line_dedup.apply_line_bitmaps(docs, line_dedup.shared_line_bitmaps(docs, min_docs=4)).collect()
     want = plain.without_shared_lines(texts_of(rows), 4)
