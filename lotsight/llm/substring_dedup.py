@@ -7,6 +7,10 @@ are out. The stretches of text around each of the others form a shard: they pass
 it in the order of the corpus, are matched against the automaton of those before (the
 longest match that ends at each word), and are added to it.
 
+An automaton of a frequent anchor would outgrow a task's memory. Its stretches are cut into
+their windows, and each distinct window is a shard of its own: equal windows still meet, and
+a shard holds one digest, however many places it has.
+
 Broadcasting automata of the whole corpus would have no bound in size, and each document
 would have to meet every one of them; shards by anchor bring to a document just the
 passages it can share.
@@ -127,33 +131,47 @@ def _anchors(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _stretches(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    import xxhash
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             texts = [t.encode().split() for t in batch["text"].to_pylist()]
-            shared = [np.array(a, np.int64) for a in batch["anchors"].to_pylist()]
+            shared = [(i, a["anchor"], a["frequent"]) for i, found in enumerate(batch["anchors"].to_pylist()) for a in found]
+            frequent = {(i, anchor): often for i, anchor, often in shared}
             text, first, end, anchor = anchored_stretches(texts, window)
-            anchor = anchor.view(np.int64)
-            owner = np.repeat(np.arange(len(texts)), [len(a) for a in shared])
-            wanted = set(zip(owner.tolist(), np.concatenate(shared).tolist(), strict=True))
-            keep = [i for i, pair in enumerate(zip(text.tolist(), anchor.tolist(), strict=True)) if pair in wanted]
-            words = [b" ".join(texts[text[i]][first[i] : end[i]]) for i in keep]
-            rows = pa.array(text[keep])
+            rows, keys, begins, ends, contents = [], [], [], [], []
+            for i, key, begin, end in zip(text.tolist(), anchor.view(np.int64).tolist(), first.tolist(), end.tolist(), strict=True):
+                if (often := frequent.get((i, key))) is None:
+                    continue
+                for at in range(begin, end - window + 1) if often else (begin,):
+                    stop = at + window if often else end
+                    content = b" ".join(texts[i][at:stop])
+                    if often:
+                        content = xxhash.xxh3_128_digest(content)
+                        key = int.from_bytes(content[:8], "little", signed=True)
+                    rows.append(i)
+                    keys.append(key)
+                    begins.append(at)
+                    ends.append(stop)
+                    contents.append(content)
+            taken = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(anchor[keep]),
-                    batch["doc_id"].take(rows),
-                    batch["row_key"].take(rows),
-                    pa.array(first[keep].astype(np.int32)),
-                    pa.array(words, pa.binary()),
+                    pa.array(keys, pa.int64()),
+                    batch["doc_id"].take(taken),
+                    batch["row_key"].take(taken),
+                    pa.array(begins, pa.int32()),
+                    pa.array(ends, pa.int32()),
+                    pa.array(contents, pa.binary()),
                 ],
-                names=["anchor", "doc_id", "row_key", "first", "words"],
+                names=["shard", "doc_id", "row_key", "first", "end", "words"],
             )
 
     return run
 
 
 def _repeats(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Streams the stretches of each anchor in the order of the corpus."""
+    """Streams the stretches of each shard in the order of the corpus."""
 
     def spans(lengths: list[int], first: int) -> Iterator[tuple[int, int]]:
         begin = end = -1
@@ -168,19 +186,19 @@ def _repeats(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             yield first + begin, first + end
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor = place = automaton = None
+        shard = place = automaton = None
         seen: set[bytes] = set()
         for batch in batches:
             found = []
-            columns = (batch[c].to_pylist() for c in ("anchor", "doc_id", "row_key", "first", "words"))
-            for key, doc_id, row, first, text in zip(*columns, strict=True):
-                if key != anchor:
-                    anchor, place, automaton, seen = key, None, None, set()
+            columns = (batch[c].to_pylist() for c in ("shard", "doc_id", "row_key", "first", "end", "words"))
+            for key, doc_id, row, first, end, text in zip(*columns, strict=True):
+                if key != shard:
+                    shard, place, automaton, seen = key, None, None, set()
                 if place == (doc_id, row, first):
                     continue  # the same row given twice
                 place = doc_id, row, first
                 if text in seen:
-                    found.append((row, first, first + text.count(b" ") + 1))
+                    found.append((row, first, end))
                     continue
                 words = text.split()
                 if seen:
@@ -216,7 +234,21 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+def shared_stretches(keyed: DataFrame, window: int, max_stretches: int) -> DataFrame:
+    """The stretches of ``keyed`` (``doc_id, row_key, text``) that can match others, by
+    ``shard``; anchors of over ``max_stretches`` stretches are cut into windows, of which
+    ``words`` is a digest."""
+    anchors = keyed.select("row_key", "text").mapInArrow(_anchors(window), "row_key long, anchor long")
+    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    repeated = repeated.select("anchor", (F.col("n") > max_stretches).alias("frequent"))
+    found = F.collect_set(F.struct("anchor", "frequent")).alias("anchors")
+    shared = anchors.join(repeated, "anchor").groupBy("row_key").agg(found)
+    return keyed.join(shared, "row_key").mapInArrow(
+        _stretches(window), "shard long, doc_id long, row_key long, first int, end int, words binary"
+    )
+
+
+def remove_repeats(docs: DataFrame, window: int = 20, max_stretches: int = 5000) -> DataFrame:
     """Every document without the words that lie in a window of ``window`` words whose word
     sequence also starts earlier: in a document with a smaller ``doc_id`` (nulls first), or
     further up in the same one. Windows are judged on the texts as given.
@@ -224,18 +256,14 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     Returns ``doc_id, text, n_words, n_removed``, the kept words joined by single spaces.
     Documents with equal ids follow each other by a hash; rows equal in id and text are one
     document and lose the same words. Null texts have no words; an empty table gives an
-    empty result.
+    empty result. One automaton takes up to ``max_stretches`` stretches, which bounds the
+    memory of a task and doesn't change the result.
     """
     text = F.coalesce("text", F.lit("")).alias("text")
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), text)
-    anchors = keyed.select("row_key", "text").mapInArrow(_anchors(window), "row_key long, anchor long")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    shared = anchors.join(repeated, "anchor").groupBy("row_key").agg(F.collect_set("anchor").alias("anchors"))
-    # Both joins below read the same shuffled texts.
-    stretches = keyed.join(shared, "row_key").mapInArrow(
-        _stretches(window), "anchor long, doc_id long, row_key long, first int, words binary"
-    )
-    ordered = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row_key", "first")
+    # The join in shared_stretches and the one below read the same shuffled texts.
+    stretches = shared_stretches(keyed, window, max_stretches)
+    ordered = stretches.repartition("shard").sortWithinPartitions("shard", "doc_id", "row_key", "first")
     repeats = ordered.mapInArrow(_repeats(window), "row_key long, begin int, end int")
     spans = repeats.groupBy("row_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     return keyed.join(spans, "row_key", "left").mapInArrow(

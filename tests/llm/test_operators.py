@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lotsight.llm import (
     chat_format,
@@ -134,6 +135,22 @@ def test_repeated_passages(docs, rows):
     assert sum(removed for _, removed, _ in want.values()) > 200
 
 
+def test_repeats_of_frequent_anchors(spark, docs, rows):
+    want = plain.without_repeats(texts_of(rows), 20)
+    got = substring_dedup.remove_repeats(docs, max_stretches=1).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, plain.sha256(r.text)) for r in got} == want
+
+
+def test_a_phrase_in_many_contexts_makes_no_large_shard(spark):
+    phrase = " ".join(f"p{k}" for k in range(15))
+    texts = [(i, i, " ".join([*(f"{i}-{k}" for k in range(20)), phrase, *(f"{i}+{k}" for k in range(20))])) for i in range(200)]
+    keyed = spark.createDataFrame(texts, "doc_id long, row_key long, text string")
+    largest = lambda most: max(
+        r.n for r in substring_dedup.shared_stretches(keyed, 20, most).groupBy("shard").agg(F.count_distinct("words").alias("n")).collect()
+    )
+    assert largest(1000) > 100 and largest(50) <= 50
+
+
 def test_suffix_automaton_matches_brute_force():
     pick = random.Random(3)
     automaton, known = substring_dedup.SuffixAutomaton(), []
