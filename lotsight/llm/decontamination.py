@@ -5,6 +5,9 @@ of its character q-grams, and their diagonals (place in the document minus place
 passage) lie within k of each other. Shared q-grams are counted in diagonal bands of
 width 2k that overlap by half, so one band has them all; only places with enough of them
 are aligned, within that band.
+
+Short passages are found without edits, by the hash of their characters, and only where
+they cut no word.
 """
 
 from __future__ import annotations
@@ -40,12 +43,69 @@ def edit_distance(passage: np.ndarray, place: np.ndarray) -> int:
     return int(row.min())
 
 
-class PassageFinder:
-    """The q-grams of a set of passages, ready to be counted in texts."""
+def _in_words(text: np.ndarray) -> np.ndarray:
+    """For each byte whether its character is a letter or digit of a script that sets words
+    apart: its first byte is a-z, 0-9, C3 to DF, E0 or E1. General punctuation, symbols and
+    Chinese characters have others."""
+    letters = np.zeros(256, bool)
+    letters[[*b"abcdefghijklmnopqrstuvwxyz0123456789", *range(0xC3, 0xE2)]] = True
+    heads = np.where(text & 0xC0 == 0x80, 0, np.arange(len(text)))
+    return letters[text[np.maximum.accumulate(heads)]]
+
+
+class ShortPassageFinder:
+    """Finds passages exactly, all lengths in one go over the places where one can begin."""
+
+    _FACTOR = 0x9E3779B97F4A7C15
+
+    def __init__(self, passages: list[tuple[int, bytes]]):
+        self.ids: dict[bytes, list[int]] = {}
+        for item, text in passages:
+            self.ids.setdefault(text, []).append(item)
+        hashes: dict[int, set[int]] = {}
+        for text in self.ids:
+            value = 0
+            for char in text:
+                value = (value * self._FACTOR + char) % (1 << 64)
+            hashes.setdefault(len(text), set()).add(value)
+        self.hashes = {length: np.array(sorted(values), np.uint64) for length, values in hashes.items()}
+        self.heads = np.zeros(256, bool)
+        self.heads[[text[0] for text in self.ids]] = True
+
+    def find(self, whole: np.ndarray, begins: np.ndarray) -> set[tuple[int, int]]:
+        """Pairs of the position of a text, which begins at ``begins`` in ``whole``, and an item id."""
+        inside = _in_words(whole)
+        cuts = np.append(False, inside[1:] & inside[:-1])
+        at = np.flatnonzero(self.heads[whole] & ~cuts)
+        values, found = np.zeros(len(at), np.uint64), set()
+        for length in range(1, max(self.hashes) + 1):
+            values = values * np.uint64(self._FACTOR) + whole[at + length - 1]
+            if (known := self.hashes.get(length)) is None:
+                continue
+            which = np.minimum(np.searchsorted(known, values), len(known) - 1)
+            hits = np.flatnonzero((known[which] == values) & ~cuts[at + length])
+            texts = np.searchsorted(begins, at[hits], "right") - 1
+            _, once = np.unique(texts * len(known) + which[hits], return_index=True)
+            for text, place in zip(texts[once].tolist(), at[hits[once]].tolist(), strict=True):
+                found.update((text, item) for item in self.ids.get(whole[place : place + length].tobytes(), ()))
+        return found
 
-    def __init__(self, passages: list[tuple[int, str]], q: int, max_edit_share: float):
-        texts = [np.frombuffer(_normal(text), np.uint8) for _, text in passages]
-        self.q, self.texts, self.ids = q, texts, [item for item, _ in passages]
+
+class PassageFinder:
+    """The q-grams of a set of passages, ready to be counted in texts. Passages of under
+    ``min_chars`` characters are left to a ``ShortPassageFinder``."""
+
+    def __init__(self, passages: list[tuple[int, str]], q: int, max_edit_share: float, min_chars: int):
+        normal = [(item, _normal(text)) for item, text in passages]
+        short = [(item, text) for item, text in normal if len(text) < max(min_chars, q)]
+        self.short = ShortPassageFinder(short) if short else None
+        self.longest = max(len(text) for _, text in normal)
+        self.margin = b"\n"
+        long = [(item, text) for item, text in normal if len(text) >= max(min_chars, q)]
+        texts = [np.frombuffer(text, np.uint8) for _, text in long]
+        self.q, self.texts, self.ids = q, texts, [item for item, _ in long]
+        if not texts:
+            return
         grams = [run_hashes(text, q) for text in texts]
         sizes = np.array([len(g) for g in grams])
         # As many edits as the share allows and the lemma can still tell.
@@ -61,7 +121,6 @@ class PassageFinder:
         self.known = np.zeros(1 << _TABLE_BITS, bool)
         self.known[hashes >> np.uint64(64 - _TABLE_BITS)] = True
         self.margin = b"\n" * (2 * int(self.step.max()) + 1)
-        self.longest = max(map(len, texts))
 
     def find(self, texts: list[str]) -> dict[tuple[int, int], int]:
         """Fewest edits by (position of the text, item id)."""
@@ -71,6 +130,9 @@ class PassageFinder:
         edge = self.margin + b"\n" * self.longest
         whole = np.frombuffer(edge + self.margin.join(normal) + edge, np.uint8)
         begins = len(edge) + np.cumsum([0, *(len(text) + len(self.margin) for text in normal)])
+        best = dict.fromkeys(self.short.find(whole, begins), 0) if self.short else {}
+        if not self.texts:
+            return best
         hashes = run_hashes(whole, self.q)
         at = np.flatnonzero(self.known[hashes >> np.uint64(64 - _TABLE_BITS)])
         left, right = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
@@ -81,7 +143,6 @@ class PassageFinder:
         bands = np.concatenate([items * len(whole) + band, items * len(whole) + band - 1])
         found, shared = np.unique(bands, return_counts=True)
         items, band = found // len(whole), found % len(whole)
-        best: dict[tuple[int, int], int] = {}
         for i in np.flatnonzero(shared >= self.least[items]).tolist():
             item, passage = items[i], self.texts[items[i]]
             begin = band[i] * self.step[item]
@@ -100,16 +161,16 @@ def _finders(
 ) -> Iterator[Callable[[], PassageFinder]]:
     """Broadcasts the passages in blocks of bounded size; each item makes one block's
     finder inside a task."""
-    usable = benchmark.select("item_id", "text").filter(F.length("text") >= min_chars).dropDuplicates()
+    usable = benchmark.select("item_id", "text").filter(F.length("text") > 0).dropDuplicates()
     block: list[tuple[int, str]] = []
     chars = 0
 
     def share() -> Callable[[], PassageFinder]:
         sent = benchmark.sparkSession.sparkContext.broadcast(list(block))
-        return lambda: PassageFinder(sent.value, q, max_edit_share)
+        return lambda: PassageFinder(sent.value, q, max_edit_share, min_chars)
 
     for row in usable.toLocalIterator():
-        if len(_normal(row["text"])) < min_chars:
+        if not _normal(row["text"]):
             continue
         block.append((row["item_id"], row["text"]))
         chars += len(row["text"])
@@ -133,7 +194,8 @@ def find_passages(
     Returns ``doc_id, item_id, edits``, one row for each row of ``docs`` and item found in
     it. A passage may differ by ``max_edit_share`` of its characters; letter case (A-Z) and
     the kind and number of blanks don't count. Passages of under ``min_chars`` characters
-    are too common to tell a leak. Passages are broadcast in blocks of ``block_chars``
+    must be there without edits, and not begin or end inside a word; blank ones are nowhere.
+    Passages are broadcast in blocks of ``block_chars``
     characters; more blocks read the documents again. Null texts hold nothing; without
     passages the result is empty.
     """

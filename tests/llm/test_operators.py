@@ -279,6 +279,24 @@ def test_leaked_passages(spark):
     assert clean == {i for i, _ in docs} - {i for i, _ in leaks} - {202}
 
 
+def test_short_passages_are_found_between_word_boundaries(spark):
+    # Made-up questions and texts.
+    items = [(1, "Who am I?"), (2, "art"), (3, "über uns"), (4, " \n"), (5, "What is the capital of  France"), (6, "art")]
+    texts = {
+        "so: who\nAM i?": {1}, "who am i": set(), "who am it?": set(), "xwho am i?": set(), "(art)": {2, 6}, "a “art” b": {2, 6},
+        "part arts": set(), "arté éart": set(), "parts of art": {2, 6}, "über uns": {3}, "darüber uns": set(), "": set(),
+        "what is the capital of france?": {5}, "what is the capitol of france?": set(), "who": set(), "am i?": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    long = "one passage that is long enough to be found with edits"
+    for more in ([], [(9, long)]):
+        bench = spark.createDataFrame(items + more, "item_id long, text string")
+        found = decontamination.find_passages(docs, bench).collect()
+        assert sorted(tuple(r) for r in found) == [(i, item, 0) for i, want in enumerate(texts.values()) for item in sorted(want)]
+    clean = {r.text for r in decontamination.drop_leaks(docs, bench).collect()}
+    assert clean == {text for text, want in texts.items() if not want}
+
+
 def test_empty_tables(spark, empty):
     folder = new_folder(spark, "test-empty")
     token_files.write_token_files(empty, folder, tokenizer_json(), 2)
