@@ -13,20 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotsight.llm import (
+    alignment,
     decontamination,
     line_dedup,
     line_quality,
     mixing,
+    packing,
     simhash,
     substring_dedup,
     token_files,
     url_filter,
     warc,
 )
-from lotsight.llm.common import new_folder
+from lotsight.llm.common import new_folder, stored
 
 #: The end-of-document id behind every encoded text.
 END_ID = 2
+#: The end-of-document id of packed sequences.
+PACKED_END_ID = 1
 #: Verdict, host and path of the URL rules.
 URL_RULES = (
     ("block", "net", "/"),
@@ -102,3 +106,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_passages(
         table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    aligned = alignment.align_tokenizers(table(spark, tables_dir, "documents"), tokenizer_json(), pieces)
+    return alignment.alignment_figures(stored(aligned, "aligned"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents packed into training sequences, listed by piece."""
+    docs = table(spark, tables_dir, "documents")
+    packed = packing.pack_documents(docs, tokenizer_json("word_bpe_49k.json"), PACKED_END_ID)
+    return packing.piece_checksums(stored(packed, "sequences"))
