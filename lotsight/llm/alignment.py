@@ -120,7 +120,7 @@ def _align(bpe_json: str, piece_model: bytes) -> Callable[[Iterator[pa.RecordBat
         a_length = pc.binary_length(pair.a_bytes).to_numpy()
         b_length = pc.binary_length(pair.b_bytes).to_numpy()
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, 64):  # ids as Python numbers take much memory
                 a, b = pair.encode(batch["text"].to_pylist())
                 a_ids, b_ids, sizes = _flat(a), _flat(b), np.array([len(x) for x in a])
                 a_groups, b_groups = token_groups(a_length[a_ids], b_length[b_ids])
@@ -169,7 +169,7 @@ def _links(batch: pa.RecordBatch) -> np.ndarray:
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices(whole, 5000):
+        for batch in slices(whole):
             links, counts = np.unique(_links(batch), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts.astype(np.int64))], names=["link", "n"])
 

@@ -119,9 +119,10 @@ def _search(
     """For each window of scores of each anchor, the best rows of the task's blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zones = pa.Table.from_batches(batches)
-        if not len(zones):
+        some = list(batches)
+        if not some:
             return
+        zones = pa.Table.from_batches(some)
         low, high = (_matrix(zones[name].combine_chunks(), size).astype(float) for name in ("low", "high"))
         names, places = zones["file"].to_pylist(), zones["row_group"].to_pylist()
         blocks, opened = np.array(zones["block"].to_pylist()), {}
