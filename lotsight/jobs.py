@@ -266,6 +266,15 @@ def series_lags(spark, tables_dir):
     return series.lags(_zero_panel(spark, tables_dir), 2)
 
 
+def weekly_lag_matrix(spark, tables_dir):
+    """Training matrix: each city's weekly sales of all games beside the two weeks before."""
+    games = ("10001", "10002", "10003", "10004", "10005")
+    weekly = sales.weekly_panel(_t(spark, tables_dir, "draw_sales"), games)
+    lagged = series.lags_of_columns(weekly, ["week", *games], 2, include_original=True, keys=("cityid",))
+    lags = [f"`{g}_lag{k}`" for g in games for k in (1, 2)]
+    return lagged.select("cityid", F.col("week").alias("week_start"), F.array(*games).alias("totals"), F.array(*lags).alias("lags"))
+
+
 def series_quotients(spark, tables_dir):
     """Ratio of each zero-panel value to the previous one."""
     return series.quotients(_zero_panel(spark, tables_dir), 1)
@@ -423,6 +432,23 @@ def model_residual_check(spark, tables_dir):
     return models.residual_check(_zero_panel(spark, tables_dir))
 
 
+def arima_fitted_path(spark, tables_dir):
+    """What each series' own ARIMA model would have forecast for every past draw."""
+    return models.fitted_path(_zero_panel(spark, tables_dir))
+
+
+def arima_shock_removal(spark, tables_dir):
+    """Every series rebuilt from its own model's residuals, as it was and without its largest shock."""
+    return models.shock_removal(_zero_panel(spark, tables_dir))
+
+
+def arima_warm_refit(spark, tables_dir):
+    """ARIMA(1,1,1) of every series refitted with its newest draw and stored as the start of
+    the next refit."""
+    store = store_for(spark, tables_dir, "arima_warm_refit")
+    return store.write_version(models.warm_refit(_zero_panel(spark, tables_dir)), "arima_coefficients")
+
+
 # ------------------------------------------------------------------------ risk
 SEED = 42
 
@@ -595,7 +621,13 @@ def incremental_sales_load(spark, tables_dir):
     the marks table, later ones from the mark that the run before stored."""
     store = store_for(spark, tables_dir, "incremental_sales_load")
     marks = store.read("sync_marks") or _t(spark, tables_dir, "sync_marks")
-    return ingest.incremental_load(store, _t(spark, tables_dir, "draw_sales"), marks)
+    clean = store_for(spark, tables_dir, "draw_sales_ingest")
+    return ingest.incremental_load(store, _t(spark, tables_dir, "draw_sales"), marks, clean_store=clean)
+
+
+def late_sales_profile(spark, tables_dir):
+    """How late each draw's sales are loaded: which draw of the game was open by then."""
+    return sales.late_sales(*_sales_and_calendar(spark, tables_dir))
 
 
 def load_backlog_report(spark, tables_dir):

@@ -71,13 +71,14 @@ def ljung_box(panel: DataFrame, max_lag: int, keys=KEYS, value="x") -> DataFrame
 
 
 def durbin_watson(panel: DataFrame, keys=KEYS, value="x") -> DataFrame:
-    """sum (e(t) - e(t-1))^2 / sum e(t)^2 with e the deviations from the series mean."""
+    """sum (e(t) - e(t-1))^2 / sum e(t)^2 with e the deviations from the series mean; null
+    for a constant series, whose deviations are 0 but for rounding."""
     e = F.col(value) - F.avg(value).over(Window.partitionBy(*keys))
-    df = panel.select(*keys, "pos", e.alias("e"))
-    df = df.select(*keys, "e", (F.col("e") - F.lag("e", 1).over(_w(keys))).alias("de"))
+    df = panel.select(*keys, "pos", value, e.alias("e"))
+    df = df.select(*keys, value, "e", (F.col("e") - F.lag("e", 1).over(_w(keys))).alias("de"))
     den = F.sum(F.col("e") * F.col("e"))
     return df.groupBy(*keys).agg(
-        F.when(den != 0, F.try_divide(F.sum(F.col("de") * F.col("de")), den)).alias("dw")
+        F.when(F.min(value) != F.max(value), F.try_divide(F.sum(F.col("de") * F.col("de")), den)).alias("dw")
     )
 
 

@@ -305,21 +305,108 @@ def apply_models(panel: DataFrame, model_table: DataFrame, steps: int = 1, keys=
 
 def residual_check(panel: DataFrame, max_lag: int = 3, keys=KEYS, value="x") -> DataFrame:
     """The residuals that each series' own automatically chosen model leaves, as one array,
-    and their Ljung-Box test over ``max_lag`` lags.
-
-    Before its start the differenced series is read as the intercept and errors as 0. A
-    series that no allowed differencing makes stationary has only its keys filled."""
-    names = ["p", "d", "q", "intercept", "ar", "ma", "residuals", "lb_stat", "lb_p_value"]
+    and their Ljung-Box test over ``max_lag`` lags. A series that no allowed differencing
+    makes stationary has only its keys filled."""
 
     def fn(x):
-        model = None if numeric.differencing_order(x) is None else numeric.arima_auto_fit(x)
+        model, e = own_model(x)
         if model is None:
-            return [dict.fromkeys(names)]
-        c, ar, ma = model["intercept"], model["ar"], model["ma"]
-        e = numeric.arma_residuals(numeric.difference(x, model["d"]), c, ar, ma, c)
+            return [dict.fromkeys(["residuals", "lb_stat", "lb_p_value", *_COEFFICIENTS])]
         stat, p_value = numeric.ljung_box(e, max_lag)
-        values = (model["p"], model["d"], model["q"], c, ar.tolist(), ma.tolist(), e.tolist(), stat, p_value)
-        return [dict(zip(names, values, strict=True))]
+        return [_coefficients(model) | {"residuals": e.tolist(), "lb_stat": stat, "lb_p_value": p_value}]
+
+    return per_series(panel, fn, f"{_OWN_MODEL}, residuals array<double>, lb_stat double, lb_p_value double", keys, value)
+
+
+_COEFFICIENTS = ("p", "d", "q", "intercept", "ar", "ma")
+_OWN_MODEL = "p int, d int, q int, intercept double, ar array<double>, ma array<double>"
+
+
+def _coefficients(model: dict) -> dict:
+    return {name: model[name].tolist() if name in ("ar", "ma") else model[name] for name in _COEFFICIENTS}
+
+
+def own_model(x: np.ndarray) -> tuple[dict | None, np.ndarray | None]:
+    """A series' automatically chosen model and its residuals, one per differenced value;
+    (None, None) if no allowed differencing makes the series stationary. Before its start the
+    differenced series is read as the intercept and errors as 0."""
+    model = None if numeric.differencing_order(x) is None else numeric.arima_auto_fit(x)
+    if model is None:
+        return None, None
+    y, c = numeric.difference(x, model["d"]), model["intercept"]
+    return model, numeric.arma_residuals(y, c, model["ar"], model["ma"], c)
+
+
+def fitted_path(panel: DataFrame, steps: int = 3, keys=KEYS, value="x") -> DataFrame:
+    """What each series' own model would have forecast for every value one draw earlier
+    (``fitted``; the first d values are those observed), beside the ``observed`` values and
+    the next ``steps`` forecasts (``future``)."""
+
+    def fn(x):
+        model, e = own_model(x)
+        if model is None:
+            return [dict.fromkeys([*_COEFFICIENTS, "fitted", "future"]) | {"observed": x.tolist()}]
+        d, c = model["d"], model["intercept"]
+        fitted = np.concatenate([x[:d], x[d:] - e])
+        ahead = numeric.arma_forecast(numeric.difference(x, d), c, model["ar"], model["ma"], steps, c)
+        future = numeric.integrate(x, ahead, d)
+        return [_coefficients(model) | {"observed": x.tolist(), "fitted": fitted.tolist(), "future": future.tolist()}]
+
+    schema = f"{_OWN_MODEL}, observed array<double>, fitted array<double>, future array<double>"
+    return per_series(panel, fn, schema, keys, value)
 
-    schema = "p int, d int, q int, intercept double, ar array<double>, ma array<double>, residuals array<double>"
-    return per_series(panel, fn, f"{schema}, lb_stat double, lb_p_value double", keys, value)
+
+def shock_removal(panel: DataFrame, keys=KEYS, value="x") -> DataFrame:
+    """Each series rebuilt from the residuals of its own model (``rebuilt``), and once more
+    with its largest residual set to 0 (``without_shock``), which changes the values from
+    ``shock_pos`` on. The first max(p, q) residuals are not looked at."""
+
+    def fn(x):
+        model, e = own_model(x)
+        if model is None:
+            return [dict.fromkeys([*_COEFFICIENTS, "residuals", "rebuilt", "shock_pos", "without_shock"])]
+        d, skip = model["d"], max(model["p"], model["q"])
+
+        def rebuild(errors):
+            y = numeric.with_arma_effects(errors, model["intercept"], model["ar"], model["ma"], model["intercept"])
+            return numeric.undifference(x[:d], y).tolist()
+
+        at = skip + int(np.abs(e[skip:]).argmax())
+        calm = np.where(np.arange(len(e)) == at, 0.0, e)
+        found = {"residuals": e.tolist(), "rebuilt": rebuild(e), "shock_pos": d + at, "without_shock": rebuild(calm)}
+        return [_coefficients(model) | found]
+
+    schema = f"{_OWN_MODEL}, residuals array<double>, rebuilt array<double>, shock_pos int, without_shock array<double>"
+    return per_series(panel, fn, schema, keys, value)
+
+
+def warm_refit(panel: DataFrame, known: DataFrame | None = None, keys=KEYS, value="x") -> DataFrame:
+    """ARIMA(1,1,1) coefficients of each series with its newest draw (``c, phi, theta``),
+    found from those without it (``old_``), and the sum of squares of both over all draws.
+
+    ``known`` has the keys and ``c, phi, theta`` from an earlier refit; series not in it are
+    first fitted without their newest draw. Coefficients are null for constant series and for
+    those with under five differences."""
+    names = ["c", "phi", "theta"]
+    if known is not None:
+        start = F.when(F.col("c").isNotNull(), F.array(*names)).alias("start")
+        panel = panel.join(known.select(*keys, start), list(keys), "left")
+        pair = F.struct(F.col(value).alias("x"), "start")
+    else:
+        pair = F.struct(F.col(value).alias("x"), F.lit(None).cast("array<double>").alias("start"))
+    rows = spread_by_keys(panel.select(*keys, "pos", pair.alias("v")).select(*keys, "pos", "v.*"), keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        y, start = np.diff(pdf["x"].to_numpy(float)), pdf["start"].iloc[0]
+        old = numeric.refit_111(y[:-1]) if start is None else np.asarray(start, float)
+        new = numeric.refit_111(y, old)
+        row = {k: pdf[k].iloc[0] for k in keys}
+        for prefix, found, css in (("old_", old, "css_start"), ("", new, "css")):
+            row |= {f"{prefix}{n}": None if found is None else float(v) for n, v in zip(names, found if found is not None else names, strict=True)}
+            row[css] = None if found is None else numeric.css_111(y, found)
+        return pd.DataFrame([row]).astype({c: float for c in row if c not in keys})
+
+    columns = ["old_c", "old_phi", "old_theta", "css_start", "c", "phi", "theta", "css"]
+    schema = ", ".join([*(f"{k} string" for k in keys), *(f"{c} double" for c in columns)])
+    return rows.groupBy(*keys).applyInPandas(run, schema)

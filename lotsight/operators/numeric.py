@@ -230,7 +230,12 @@ def arma_residuals(y: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray,
         if j < n:
             shifted[j:] = y[: n - j]
         a = a - ph * shifted
-    q = len(theta)
+    return without_ma_effects(a, theta)
+
+
+def without_ma_effects(a: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """e(t) = a(t) - sum theta e(t-j), with errors of 0 before the start."""
+    q, n = len(theta), len(a)
     if q == 0:
         return a
     th = [float(v) for v in theta]
@@ -251,6 +256,41 @@ def arma_residuals(y: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray,
     return np.array(e)
 
 
+def residual_gradient(
+    y: np.ndarray, e: np.ndarray, p: int, theta: np.ndarray, intercept: bool, presample: float = 0.0
+) -> np.ndarray:
+    """The exact derivative of each error of :func:`arma_residuals` by every coefficient, one
+    column each: the intercept if there is one, then phi and theta.
+
+    An error depends on a coefficient directly and through earlier errors; the second part
+    follows the same recursion as the errors themselves."""
+
+    def earlier(x: np.ndarray, j: int, before: float) -> np.ndarray:
+        return np.concatenate([np.full(min(j, len(x)), before), x[: max(0, len(x) - j)]])
+
+    direct = [-np.ones(len(y))] if intercept else []
+    direct += [-earlier(y, j, presample) for j in range(1, p + 1)]
+    direct += [-earlier(e, j, 0.0) for j in range(1, len(theta) + 1)]
+    return np.column_stack([without_ma_effects(column, theta) for column in direct])
+
+
+def with_arma_effects(e: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray, presample: float = 0.0) -> np.ndarray:
+    """The series whose errors are ``e``: the inverse of :func:`arma_residuals`."""
+    y: list[float] = []
+    for t in range(len(e)):
+        level = c + e[t] + sum(f * (y[t - j] if t >= j else presample) for j, f in enumerate(phi, 1))
+        y.append(level + sum(f * e[t - j] for j, f in enumerate(theta, 1) if t >= j))
+    return np.array(y)
+
+
+def undifference(first: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The series that begins with ``first`` and has ``y`` as its len(first)-fold differences."""
+    for d in range(len(first) - 1, -1, -1):
+        start = np.diff(first[: d + 1], d)[0]
+        y = start + np.concatenate([[0.0], np.cumsum(y)])
+    return y
+
+
 def css_loglik(e: np.ndarray, skip: int, m: int | None = None):
     """(css, loglik) from one-step errors, skipping the first ``skip``; m defaults to len(e)."""
     m = len(e) if m is None else m
@@ -287,12 +327,42 @@ def _unpack(params, p, q, intercept):
     return c, params[off : off + p], params[off + p : off + p + q]
 
 
+def least_squares(errors, gradient, params: np.ndarray, skip: int, max_iter: int = 200) -> tuple[np.ndarray, bool]:
+    """The parameters with the least sum of squared errors near ``params``, by damped
+    Gauss-Newton steps, and whether the search came to rest. ``errors(params)`` gives the
+    errors, of which the first ``skip`` don't count, ``gradient(params, errors)`` their
+    derivatives."""
+    e = errors(params)
+    cost, lam = float(e[skip:] @ e[skip:]), 1e-3
+    for _ in range(max_iter):
+        J = gradient(params, e)[skip:]
+        g, A = J.T @ e[skip:], J.T @ J
+        improved = False
+        for _ in range(10):
+            try:
+                candidate = params + np.linalg.solve(A + lam * np.diag(np.diag(A) + 1e-12), -g)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            found = errors(candidate)
+            less = float(found[skip:] @ found[skip:])
+            if np.isfinite(less) and less < cost:
+                gain = (cost - less) / max(cost, 1e-300)
+                params, e, cost, improved = candidate, found, less, True
+                lam = max(lam / 10, 1e-12)
+                break
+            lam *= 10
+        if not improved or gain < 1e-6:
+            return params, True
+    return params, False
+
+
 def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int = 200):
     """Fit ARMA(p, q) to y by minimising the conditional sum of squares.
 
     Start: Hannan-Rissanen (long AR residuals, then least squares on p lags of y
-    and q lagged residuals), then damped Gauss-Newton (Levenberg-Marquardt) with a
-    numeric Jacobian. Without moving-average terms least squares are already the
+    and q lagged residuals), then damped Gauss-Newton with exact
+    derivatives. Without moving-average terms least squares are already the
     optimum. Returns (c, phi, theta, css, loglik, converged) or None.
     """
     n = len(y)
@@ -308,43 +378,15 @@ def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int =
     start = _hannan_rissanen(y, p, q, intercept)
     params = start if start is not None else np.zeros(k)
 
-    def resid(par):
-        c, ph, th = _unpack(par, p, q, intercept)
-        return arma_residuals(y, c, ph, th, pre)[skip:]
+    def errors(par):
+        return arma_residuals(y, *_unpack(par, p, q, intercept), pre)
+
+    def gradient(par, e):
+        return residual_gradient(y, e, p, _unpack(par, p, q, intercept)[2], intercept, pre)
 
-    r = resid(params)
-    cost = float(r @ r)
-    lam = 1e-3
     converged = q == 0 and start is not None
-    for _ in range(0 if converged else max_iter):
-        J = np.empty((len(r), k))
-        for i in range(k):
-            h = 1e-6 * max(1.0, abs(params[i]))
-            dp = params.copy()
-            dp[i] += h
-            J[:, i] = (resid(dp) - r) / h
-        g = J.T @ r
-        A = J.T @ J
-        improved = False
-        for _ in range(10):
-            try:
-                step = np.linalg.solve(A + lam * np.diag(np.diag(A) + 1e-12), -g)
-            except np.linalg.LinAlgError:
-                lam *= 10
-                continue
-            cand = params + step
-            rc = resid(cand)
-            cc = float(rc @ rc)
-            if np.isfinite(cc) and cc < cost:
-                params, r, improved = cand, rc, True
-                rel = (cost - cc) / max(cost, 1e-300)
-                cost = cc
-                lam = max(lam / 10, 1e-12)
-                break
-            lam *= 10
-        if not improved or rel < 1e-6:
-            converged = True
-            break
+    if not converged:
+        params, converged = least_squares(errors, gradient, params, skip, max_iter)
     if not np.all(np.isfinite(params)):
         return None
     c, ph, th = _unpack(params, p, q, intercept)
@@ -530,3 +572,77 @@ def round_half_even_cents(v: float | None) -> float | None:
     if v is None or not math.isfinite(v):
         return None
     return float(np.rint(v * 100.0) / 100.0)
+
+
+# ------------------------------------------------------- refitting ARIMA(1,1,1)
+def css_over_grid(y: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of coefficients, the least sum of squares over all intercepts, without
+    the first error, and that intercept. Before the start ``y`` is the intercept.
+
+    Errors are linear in the intercept: e(t) = a(t) - c b(t)."""
+    a, b = np.full(phi.shape, y[0]), 1 + phi
+    aa, ab, bb = np.zeros(phi.shape), np.zeros(phi.shape), np.zeros(phi.shape)
+    for t in range(1, len(y)):
+        a = y[t] - phi * y[t - 1] - theta * a
+        b = 1 - theta * b
+        aa, ab, bb = aa + a * a, ab + a * b, bb + b * b
+    c = np.divide(ab, bb, out=np.zeros(phi.shape), where=bb > 1e-12)
+    return aa - c * ab, c
+
+
+def _errors_111(y: np.ndarray, params: np.ndarray) -> np.ndarray:
+    c, phi, theta = params
+    return arma_residuals(y, c, np.array([phi]), np.array([theta]), c)
+
+
+def _gradient_111(y: np.ndarray, params: np.ndarray, e: np.ndarray) -> np.ndarray:
+    out = residual_gradient(y, e, 1, params[2:], True, params[0])
+    first = np.zeros(len(y))
+    first[0] = -params[1]  # the value before the start is the intercept as well
+    out[:, 0] += without_ma_effects(first, params[2:])
+    return out
+
+
+def css_111(y: np.ndarray, params: np.ndarray) -> float:
+    """Sum of squared one-step errors of ``y`` without the first; params are c, phi, theta."""
+    return float((_errors_111(y, params)[1:] ** 2).sum())
+
+
+def refit_111(y: np.ndarray, start: np.ndarray | None = None, steps: int = 21) -> np.ndarray | None:
+    """c, phi and theta with the least sum of squares, phi and theta from -1 to 1; None if
+    ``y`` is constant or has under five values.
+
+    The first search follows the derivatives from ``start``. It has failed if it leaves the
+    bounds, finds no rest, or ends above the best of a coarse grid. Then a second search
+    narrows the grid around its best places, which needs no derivatives and stays within the
+    bounds."""
+    if len(y) < 5 or not np.ptp(y):
+        return None
+    scale = float(np.abs(y).max())
+    y = y / scale  # so that tolerances mean the same for any currency
+    side = np.linspace(-1, 1, steps)
+    phi, theta = (side_values.ravel() for side_values in np.meshgrid(side, side))
+    coarse, levels = css_over_grid(y, phi, theta)
+    order = np.argsort(coarse)[:4]
+    best, least = None, np.inf
+    first = np.array([levels[order[0]], phi[order[0]], theta[order[0]]]) if start is None else start / [scale, 1, 1]
+    with np.errstate(over="ignore", invalid="ignore"):
+        found, rested = least_squares(lambda par: _errors_111(y, par), lambda par, e: _gradient_111(y, par, e), first, 1)
+    if rested and np.isfinite(found).all() and np.abs(found[1:]).max() <= 1:
+        best, least = found, css_111(y, found)
+    if best is None or least > coarse[order[0]]:
+        near = np.array([(i, j) for i in (-1, -0.5, 0, 0.5, 1) for j in (-1, -0.5, 0, 0.5, 1)])
+        centres, width = np.column_stack([phi[order], theta[order]]), 2 / (steps - 1)
+        while width > 1e-7:
+            around = np.clip(centres[:, None] + width * near, -1, 1)
+            costs, _ = css_over_grid(y, around[..., 0], around[..., 1])
+            centres = around[np.arange(len(centres)), costs.argmin(axis=1)]
+            width /= 2
+        costs, levels = css_over_grid(y, centres[:, 0], centres[:, 1])
+        n = int(costs.argmin())
+        other = np.array([levels[n], *centres[n]])
+        if css_111(y, other) < least:
+            best, least = other, css_111(y, other)
+    if start is not None and np.abs(start[1:]).max() <= 1 and css_111(y, start / [scale, 1, 1]) <= least:
+        best = start / [scale, 1, 1]
+    return best * [scale, 1, 1]

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotsight.functions import hex_id, iso_week_id, month_id, seeded_uniform, trim_ws
+from lotsight.functions import draw_int, hex_id, iso_week_id, month_id, seeded_uniform, trim_ws
 from lotsight.operators.models import guarded_forecasts
 from lotsight.plans import sales
 from lotsight.plans.shared import once_per_input
@@ -69,7 +69,7 @@ def _backtest_targets(
     if as_of is not None:
         closed = draw_calendar.filter(F.col("drawendtime") <= F.lit(as_of).cast("timestamp_ntz"))
         latest = closed.filter(F.col("gameid").isin(list(games))).groupBy("gameid").agg(
-            F.max(F.trim("drawnumber").cast("int")).alias("latest")
+            F.max(draw_int("drawnumber")).alias("latest")
         )
         latest_pos = F.size(F.filter("draws", lambda d: d <= F.col("latest")))
     t = latest.join(arrays, "gameid").withColumn("_lp", latest_pos)

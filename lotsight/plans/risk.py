@@ -492,8 +492,9 @@ def score_accounts(
 
     The previous streak comes from ``streak_state`` (account, status), one row per
     account as kept by the streaming streak flow, when given; otherwise it is
-    recomputed from the whole scoring log."""
-    rows = complete_features(user_index).filter(F.col("gender").isNotNull())
+    recomputed from the whole scoring log. Accounts whose gender the model never saw in
+    training get no score."""
+    rows = complete_features(user_index).filter(F.col("gender").isin(list(model.stages[0].labels)))
     scored = model.transform(rows).select("account", "age", *MEASURES, F.col("prediction").cast("double").alias("prediction_label"))
     names = F.create_map(*[x for lvl, nm in LEVEL_NAMES.items() for x in (F.lit(float(lvl)), F.lit(nm))])
     users = user_info.select(

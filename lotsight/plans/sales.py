@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotsight.functions import draw_int, hex_id, iso_week_id, month_id, round_cents, trim_ws
+from lotsight.operators.intervals import containing
 from lotsight.plans.shared import once_per_input
 
 FORECAST_GAMES = ("10001", "10003")
@@ -626,14 +627,34 @@ def raw_sale_mean_fallback(draw_sales: DataFrame) -> DataFrame:
     )
 
 
-def weekly_pairs(draw_sales: DataFrame, first_game: str, second_game: str) -> DataFrame:
-    """``cityid, pos, first, second``: the weekly totals of two games for every city with
+def weekly_panel(draw_sales: DataFrame, games: Sequence[str]) -> DataFrame:
+    """``cityid, pos, week`` and one column per game with its weekly total: every city with
     sales and every ISO week from the first to the last sale, 0 without sales."""
     week = F.date_trunc("week", "saletime").cast("date")
     span = draw_sales.agg(F.min(week).alias("start"), F.max(week).alias("end"))
     weeks = span.select(F.sequence("start", "end", F.expr("INTERVAL 7 DAYS")))
     cities = sales_cities(draw_sales).select("cityid", F.posexplode(weeks.scalar()).alias("pos", "week"))
-    totals = daily_totals(draw_sales).filter(F.col("gameid").isin(first_game, second_game)).groupBy("cityid", week.alias("week"))
-    sums = [F.sum(F.when(F.col("gameid") == g, F.col("total"))).alias(n) for g, n in ((first_game, "first"), (second_game, "second"))]
-    joined = cities.join(totals.agg(*sums), ["cityid", "week"], "left")
-    return joined.select("cityid", "pos", *[F.coalesce(n, F.lit(0.0)).alias(n) for n in ("first", "second")])
+    totals = daily_totals(draw_sales).filter(F.col("gameid").isin(list(games))).groupBy("cityid", week.alias("week"))
+    sums = totals.agg(*[F.sum(F.when(F.col("gameid") == g, F.col("total"))).alias(g) for g in games])
+    joined = cities.join(sums, ["cityid", "week"], "left")
+    return joined.select("cityid", "pos", "week", *[F.coalesce(g, F.lit(0.0)).alias(g) for g in games])
+
+
+def weekly_pairs(draw_sales: DataFrame, first_game: str, second_game: str) -> DataFrame:
+    """``cityid, pos, first, second``: the weekly totals of two games."""
+    panel = weekly_panel(draw_sales, [first_game, second_game])
+    return panel.select("cityid", "pos", F.col(first_game).alias("first"), F.col(second_game).alias("second"))
+
+
+# --------------------------------------------------------------------- late loads
+def late_sales(draw_sales: DataFrame, draw_calendar: DataFrame) -> DataFrame:
+    """Reports and amount per game, draw and the draw that was open when the reports were
+    loaded (null: none was). Of several open draws the greatest number counts."""
+    reports = sale_reports(draw_sales, "gameid", "drawnumber", "loadtime", "amount").filter(F.col("drawnumber").isNotNull())
+    # Reports loaded together share their open draw, so only their sums are joined.
+    loads = reports.groupBy("gameid", "drawnumber", "loadtime").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    draws = draw_calendar.select("gameid", trim_ws("drawnumber").alias("open_draw"), "drawbegintime", "drawendtime")
+    found = containing(loads, draws, ["gameid"], "loadtime", "drawbegintime", "drawendtime")
+    last = found.groupBy("gameid", "drawnumber", "loadtime", "n", "amount").agg(F.max("open_draw").alias("open_draw"))
+    sums = [F.sum("n").alias("n_reports"), F.sum("amount").cast("decimal(28,2)").alias("amount")]
+    return last.groupBy("gameid", "drawnumber", "open_draw").agg(*sums)

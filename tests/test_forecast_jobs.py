@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotsight import jobs
@@ -120,7 +121,6 @@ def test_past_baseline_uses_only_earlier_draws(spark):
     kw = dict(games=["g1"], n_targets=1, n_history=4)
     past = forecast.rolling_backtest(ds, cal, "2030-01-01 00:00:00", baseline="past", **kw).first()
     full = forecast.rolling_backtest(ds, cal, "2030-01-01 00:00:00", baseline="all", **kw).first()
-    assert past.lotterynum == 2025005 and past.true_amount == 0.0
-    assert past.history[:2] == [10.0, 20.0] and past.history[3] == 40.0
-    assert abs(past.history[2] - (70.0 / 3 - 1)) < 1e-9
-    assert abs(full.history[2] - (32.5 - 1)) < 1e-9
+    assert past.lotterynum == full.lotterynum == 2025006 and past.true_amount == 60.0
+    for row, mean in ((past, 70.0 / 3), (full, 32.5)):
+        assert row.history == pytest.approx([20.0, mean + 1, 40.0, mean + 1])
