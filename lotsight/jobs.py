@@ -726,6 +726,18 @@ def streaming_history_roll(spark, tables_dir):
     return flows.history_roll(_sales_stream(spark, tables_dir), store, start, cal, AS_OF, GAMES)
 
 
+HISTORY_TIMES = ("2026-06-22 12:00:00", "2026-06-26 12:00:00", "2026-06-30 12:00:00", "2026-08-31 12:00:00")
+
+
+def incremental_history_roll(spark, tables_dir):
+    """The stored histories at four times, advanced from running totals while reports stream
+    in; a late report counts from the first time after it was loaded."""
+    store = store_for(spark, tables_dir, "incremental_history_roll")
+    start, cal = _t(spark, tables_dir, "history_state"), _t(spark, tables_dir, "draw_calendar")
+    states = flows.histories_at(_sales_stream(spark, tables_dir), store, start, cal, HISTORY_TIMES, GAMES)
+    return states.select("as_of", "period", "cityid", "gameid", "lotterynum", *[f"amount{i}" for i in range(1, 11)])
+
+
 def streaming_risk_streaks(spark, tables_dir):
     """Heavy-result streaks kept current while scoring results stream in, in any
     order: after each batch the accounts it touched are recomputed in time order

@@ -10,7 +10,7 @@ draws per game and year), never by the number of sales rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +46,15 @@ def unique_reports(draw_sales: DataFrame) -> DataFrame:
     return draw_sales
 
 
+def known_by_totals(cells: DataFrame, cities: DataFrame | None = None, games: DataFrame | None = None) -> DataFrame:
+    """Stands in for sales reports of which only totals are kept: ``cells`` as from
+    :func:`sale_cells`, and what :func:`name_values` gives per city and per game. Plans that
+    need no more than totals and names take it in place of the reports."""
+    cells._lotsight_cells = cells
+    cells._lotsight_names = {"cityid": cities, "gameid": games}
+    return cells
+
+
 def sale_reports(draw_sales: DataFrame, *columns: str) -> DataFrame:
     """One row per sales report: repeated deliveries (same ``sale_id``) collapse to one.
 
@@ -346,28 +355,49 @@ def first_set_values(df: DataFrame, key: str, columns: dict[str, Column], order:
     values per column, so map-side combine leaves a handful of rows per key before
     the shuffle, and only that small result is reduced to one value per column.
     Nothing sorts the input, as a min over (order, value) structs would."""
+    return earliest_values(name_values(df, key, columns, order), key, columns)
+
+
+def name_values(df: DataFrame, key: str, columns: dict[str, Column], order: str = "sale_id") -> DataFrame:
+    """``key, c, v, o``: every value ``v`` of each named column ``c`` with the smallest
+    ``order`` of its rows. Such tables merge by keeping the smallest ``o``."""
     pairs = F.array(*[F.struct(F.lit(name).alias("c"), col.cast("string").alias("v")) for name, col in columns.items()])
     exploded = df.filter(F.col(key).isNotNull()).select(key, order, F.explode(pairs).alias("p"))
-    firsts = exploded.groupBy(key, F.col("p.c").alias("c"), F.col("p.v").alias("v")).agg(F.min(order).alias("o"))
+    return exploded.groupBy(key, F.col("p.c").alias("c"), F.col("p.v").alias("v")).agg(F.min(order).alias("o"))
+
+
+def earliest_values(firsts: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
+    """Per ``key`` one column per name in ``columns``: its value ``v`` with the smallest
+    order ``o`` among the rows that have the name in ``c``."""
     best = firsts.groupBy(key, "c").agg(F.min_by("v", F.when(F.col("v").isNotNull(), F.col("o"))).alias("v"))
     return best.groupBy(key).agg(*[F.max(F.when(F.col("c") == name, F.col("v"))).alias(name) for name in columns])
 
 
+def city_columns() -> dict[str, Column]:
+    """What a report says about its city."""
+    return {"provinceid": F.col("provinceid"), "provincename": trim_ws("provincename"), "cityname": F.col("cityname")}
+
+
+def game_columns() -> dict[str, Column]:
+    """What a report says about its game."""
+    return {"gamename": F.col("gamename")}
+
+
 def area_names(draw_sales: DataFrame) -> DataFrame:
     """Per city: provinceid, provincename (trimmed) and cityname, each from the city's
     report with the smallest sale_id among those where that column is set; '' if none."""
-    names = first_set_values(
-        draw_sales,
-        "cityid",
-        {"provinceid": F.col("provinceid"), "provincename": trim_ws("provincename"), "cityname": F.col("cityname")},
-    )
+    names = _names(draw_sales, "cityid", city_columns())
     return names.select("cityid", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("provinceid", "provincename", "cityname")])
 
 
 def game_names(draw_sales: DataFrame, games: Sequence[str] = FORECAST_GAMES) -> DataFrame:
     """Per game: the name on its report with the smallest sale_id that names it."""
-    listed = draw_sales.filter(F.col("gameid").isin(list(games)))
-    return first_set_values(listed, "gameid", {"gamename": F.col("gamename")})
+    return _names(draw_sales, "gameid", game_columns()).filter(F.col("gameid").isin(list(games)))
+
+
+def _names(draw_sales: DataFrame, key: str, columns: dict[str, Column]) -> DataFrame:
+    kept = getattr(draw_sales, "_lotsight_names", None)
+    return first_set_values(draw_sales, key, columns) if kept is None else earliest_values(kept[key], key, columns)
 
 
 def _with_names(df: DataFrame, draw_sales: DataFrame, games) -> DataFrame:

@@ -11,40 +11,74 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotsight.functions import draw_int
 from lotsight.plans import risk, sales
 from lotsight.sources.store import TableStore, upsert
-from lotsight.streaming.incremental import batch_name, run_stream
+from lotsight.streaming.incremental import batch_name, merge_once, run_new_reports, run_stream
 
 
 def draw_totals(source: DataFrame, store: TableStore) -> DataFrame:
-    """Running totals per city, game and draw; each sale_id is accepted once.
+    """Running totals per city, game and draw; each sale_id counts once. A batch adds its own
+    reports' totals to the stored ones."""
 
-    Only a batch's own reports are summed up; the result adds up the batches' totals."""
-
-    def publish(accepted: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
-        reports = sales.unique_reports(accepted.filter(F.col("batch") == name))
-        store.append(sales.draw_totals(reports, "cityid"), "batch_totals", name)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        totals = sales.draw_totals(sales.unique_reports(batch), "cityid")
         sums = [F.sum("total").cast("decimal(28,2)").alias("total"), F.sum("n_sales").alias("n_sales")]
-        totals = store.read_appended("batch_totals").groupBy("cityid", "gameid", "drawnumber").agg(*sums)
-        store.write_version(totals, "draw_totals")
+        merge_once(store, "draw_totals", totals, batch_id, ["cityid", "gameid", "drawnumber"], sums)
 
-    run_stream(source.sparkSession, source, store, "sale_id", publish, day=F.col("saletime"))
-    return store.read("draw_totals")
+    run_new_reports(source, store, publish)
+    return store.read("draw_totals").drop("batch_id")
 
 
-def history_roll(
-    source: DataFrame, store: TableStore, start: DataFrame, calendar: DataFrame, as_of: str, games: Sequence[str]
+def histories_at(
+    source: DataFrame,
+    store: TableStore,
+    start: DataFrame,
+    calendar: DataFrame,
+    times: Sequence[str],
+    games: Sequence[str],
+    by_loadtime: bool = True,
 ) -> DataFrame:
-    """Stored histories rolled over every accepted report; after each batch the state
-    is the batch roll of ``start`` over the reports accepted so far."""
+    """The stored histories rolled from ``start`` to each of ``times``, with a column
+    ``as_of``, after every batch of reports.
+
+    Only totals per city, game and draw and the names in the reports are kept from batch to
+    batch. With ``by_loadtime``, a report counts from the first time after its loadtime on, so
+    its totals are kept apart by the number of times that it came too late for."""
+    times = sorted(times)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        missed = F.size(F.filter(F.array(*[F.lit(t).cast("timestamp_ntz") for t in times]), lambda t: t <= F.col("loadtime")))
+        reports = batch.select(
+            "cityid", "gameid", draw_int("saledrawnumber").alias("draw"), (missed if by_loadtime else F.lit(0)).alias("missed"),
+            F.col("drawsaleamount").cast("decimal(28,2)").alias("total"), F.lit(1).cast("long").alias("n_sales"),
+            F.when(F.col("drawsaleamount").isNotNull(), 1).otherwise(0).cast("long").alias("n_amounts"),
+        )
+        key = ["cityid", "gameid", "draw"]
+        sums = [F.sum("total").cast("decimal(28,2)").alias("total"), F.sum("n_sales").alias("n_sales"), F.sum("n_amounts").alias("n_amounts")]
+        totals = merge_once(store, "running_totals", reports, batch_id, [*key, "missed"], sums)
+        names = []
+        for part, columns in (("cityid", sales.city_columns()), ("gameid", sales.game_columns())):
+            values = sales.name_values(batch, part, columns)
+            names.append(merge_once(store, f"names_by_{part}", values, batch_id, [part, "c", "v"], [F.min("o").alias("o")]))
+        states = None
+        for n, as_of in enumerate(times):
+            cells = totals.filter(F.col("missed") <= n).groupBy(*key).agg(F.sum("total").cast("double").alias("total"), *sums[1:])
+            state = sales.roll_histories(start, sales.known_by_totals(cells, *names), calendar, as_of, games)
+            state = state.withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
+            states = state if states is None else states.unionByName(state)
+        store.write_version(states, "history_state")
+
+    run_new_reports(source, store, publish)
+    return store.read("history_state")
 
-    def publish(accepted: DataFrame, batch_id: int) -> None:
-        state = sales.roll_histories(start, accepted.drop("batch"), calendar, as_of, games)
-        store.write_version(state, "history_state")
 
-    run_stream(source.sparkSession, source, store, "sale_id", publish, day=F.col("saletime"))
-    return store.read("history_state")
+def history_roll(
+    source: DataFrame, store: TableStore, start: DataFrame, calendar: DataFrame, as_of: str, games: Sequence[str]
+) -> DataFrame:
+    """Stored histories rolled to ``as_of`` over every report so far, whenever it was loaded;
+    after each batch the state is that of a batch roll of ``start``."""
+    return histories_at(source, store, start, calendar, [as_of], games, by_loadtime=False).drop("as_of")
 
 
 def risk_streaks(source: DataFrame, store: TableStore) -> DataFrame:

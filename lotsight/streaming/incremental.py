@@ -86,6 +86,37 @@ def run_stream(
     query.awaitTermination()
 
 
+#: Keeps keys on local disk and in the checkpoint instead of in memory.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_new_reports(source: DataFrame, store: TableStore, on_batch: Callable[[DataFrame, int], None]) -> None:
+    """Drive a stream of sales reports to completion and hand over each batch's new ones:
+    every ``sale_id`` once, however often or late it is delivered.
+
+    Spark's keyed state remembers the ids, so no batch reads earlier reports. A batch that
+    is repeated after a failure comes with the same number and reports."""
+    conf, name = source.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(name)
+    conf.set(name, _STATE_STORE)
+    try:
+        stream = source.dropDuplicates(["sale_id"]).writeStream.foreachBatch(on_batch)
+        stream.option("checkpointLocation", f"{store.root}/_reports").trigger(availableNow=True).start().awaitTermination()
+    finally:
+        conf.set(name, before)
+
+
+def merge_once(store: TableStore, name: str, batch: DataFrame, batch_id: int, keys: list[str], merged: list[Column]) -> DataFrame:
+    """Merge a batch's rows into the running table ``name``, grouped by ``keys``, and return
+    the table. It records the last batch in it, so a repeated batch changes nothing."""
+    running = store.read(name)
+    last = None if running is None else running.select("batch_id").first()
+    if last is not None and last[0] >= batch_id:
+        return running.drop("batch_id")
+    rows = batch if running is None else running.drop("batch_id").unionByName(batch)
+    return store.write_version(rows.groupBy(*keys).agg(*merged).withColumn("batch_id", F.lit(batch_id)), name).drop("batch_id")
+
+
 def stream_files(spark: SparkSession, folder: str, schema: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet tables in ``folder`` whose names match ``pattern``, single
     files or folders of part files, read with a declared schema. ``max_files`` bounds the

@@ -91,3 +91,25 @@ def test_streaming_score_report_equals_the_daily_reports(spark, small):
         want = {tuple(r) for r in risk.daily_report(log, day).drop("uuid").collect()}
         assert want == {r for r in got if str(r[0]) == day}
     assert report() == got  # a restart finds nothing new
+
+
+def test_histories_at_several_times_equal_batch_rolls(spark, small):
+    folder = tempfile.mkdtemp(prefix="lotsight-stream-")
+    ds, state, cal = (read_table(spark, small, name) for name in ("draw_sales", "history_state", "draw_calendar"))
+    _split(ds, folder, "draw_sales", 2)
+    source = incremental.stream_files(spark, folder, SCHEMA_DDL["draw_sales"], "draw_sales_*.parquet", max_files=1)
+    times = ["2026-06-26 12:00:00", "2026-08-31 12:00:00"]
+    got = flows.histories_at(source, _state(spark), state, cal, times, sales.FORECAST_GAMES)
+    for as_of in times:
+        known = ds.filter(F.col("loadtime") < F.lit(as_of).cast("timestamp_ntz"))
+        want = sales.roll_histories(state, known, cal, as_of, sales.FORECAST_GAMES)
+        rows = got.filter(F.col("as_of") == F.lit(as_of).cast("timestamp_ntz")).select(want.columns)
+        round_off = lambda df: sorted(repr([round(v, 4) if isinstance(v, float) else v for v in r]) for r in df.collect())
+        assert round_off(rows) == round_off(want)
+
+
+def test_a_repeated_batch_changes_nothing(spark):
+    store, rows = _state(spark), spark.createDataFrame([("a", 1), ("a", 2), (None, 4)], "k string, n long")
+    for batch_id in (0, 1, 1, 0, 2):
+        table = incremental.merge_once(store, "sums", rows, batch_id, ["k"], [F.sum("n").alias("n")])
+    assert {tuple(r) for r in table.collect()} == {("a", 9), (None, 12)} and store.current_version("sums") == 3
