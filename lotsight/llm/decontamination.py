@@ -53,6 +53,10 @@ def _in_words(text: np.ndarray) -> np.ndarray:
     return letters[text[np.maximum.accumulate(heads)]]
 
 
+#: Pairs of equal q-grams that a task lists at once.
+_PAIRS = 1_000_000
+
+
 class ShortPassageFinder:
     """Finds passages exactly, all lengths in one go over the places where one can begin."""
 
@@ -116,12 +120,37 @@ class PassageFinder:
         hashes = np.concatenate(grams)
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.items = np.repeat(np.arange(len(texts)), sizes)[order]
-        self.places = np.concatenate([np.arange(n) for n in sizes])[order]
+        self.items = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[order]
+        self.places = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])[order]
         self.known = np.zeros(1 << _TABLE_BITS, bool)
         self.known[hashes >> np.uint64(64 - _TABLE_BITS)] = True
         self.margin = b"\n" * (2 * int(self.step.max()) + 1)
 
+    def _full_bands(self, at: np.ndarray, hashes: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+        """(Passage, diagonal band) wherever they share enough q-grams with a text of ``size``
+        characters that has ``hashes`` at the places ``at``.
+
+        Pairs of equal q-grams are made and counted in parts of bounded size. From part to
+        part only the bands that can still grow are kept."""
+        left, right = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        lengths = np.array([len(text) for text in self.texts])
+        parts = np.cumsum(right - left) // _PAIRS
+        keys, shared = np.empty(0, np.int64), np.empty(0, np.int64)
+        begin = 0
+        for end in [*(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(at)]:
+            first, count = left[begin:end], (right - left)[begin:end]
+            gram = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            items = self.items[gram].astype(np.int64)
+            band = (np.repeat(at[begin:end], count) - self.places[gram]) // self.step[items]
+            new, n = np.unique(np.concatenate([items * size + band, items * size + band - 1]), return_counts=True)
+            keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            shared = np.bincount(place, np.concatenate([shared, n]), len(keys)).astype(np.int64)
+            items, band = keys // size, keys % size
+            grows = (band + 2) * self.step[items] + lengths[items] > at[end] if end < len(at) else np.zeros(len(keys), bool)
+            full = ~grows & (shared >= self.least[items])
+            yield from zip(items[full].tolist(), band[full].tolist(), strict=True)
+            keys, shared, begin = keys[grows], shared[grows], end
+
     def find(self, texts: list[str]) -> dict[tuple[int, int], int]:
         """Fewest edits by (position of the text, item id)."""
         # White space is normal, so a new line matches nothing; the margins keep a match
@@ -135,17 +164,9 @@ class PassageFinder:
             return best
         hashes = run_hashes(whole, self.q)
         at = np.flatnonzero(self.known[hashes >> np.uint64(64 - _TABLE_BITS)])
-        left, right = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
-        count = right - left
-        gram = np.repeat(left - np.cumsum(count) + count, count) + np.arange(count.sum())
-        items = self.items[gram]
-        band = (np.repeat(at, count) - self.places[gram]) // self.step[items]
-        bands = np.concatenate([items * len(whole) + band, items * len(whole) + band - 1])
-        found, shared = np.unique(bands, return_counts=True)
-        items, band = found // len(whole), found % len(whole)
-        for i in np.flatnonzero(shared >= self.least[items]).tolist():
-            item, passage = items[i], self.texts[items[i]]
-            begin = band[i] * self.step[item]
+        for item, band in self._full_bands(at, hashes[at], len(whole)):
+            passage = self.texts[item]
+            begin = band * self.step[item]
             place = whole[begin : begin + 2 * self.step[item] + len(passage)]
             exact = place.tobytes().find(passage.tobytes()) >= 0
             edits = 0 if exact else edit_distance(passage, place)

@@ -157,6 +157,10 @@ def _blocks(folder: str, block_lines: int) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
+#: Bytes of records that a task reads.
+_TASK_BYTES = 256 << 20
+
+
 def write_index(captures: DataFrame, folder: str, block_lines: int = 3000) -> DataFrame:
     """Write the captures, sorted by URL key, as compressed blocks below ``folder``.
     Returns the block directory: ``first_key, file, offset, length``."""
@@ -250,7 +254,11 @@ def read_archives(directory: DataFrame, folder: str) -> DataFrame:
     """Every record of the archives by way of the index, each file front to back:
     ``page_id, payload_bytes, payload_digest, record_type, refers_to``."""
     captures = directory.mapInArrow(_captures(folder), "file string, offset long, length long")
-    ordered = captures.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    captures = stored(captures, "captures")
+    # The tasks are cut by the records behind the index, which are far larger than its rows.
+    size = captures.agg(F.sum("length")).first()[0] or 0
+    tasks = max(captures.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES + 1)
+    ordered = captures.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(
         _payloads(folder),
         "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long",

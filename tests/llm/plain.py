@@ -142,3 +142,13 @@ def turn_groups(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
     for conv_id, turn, role, text in rows:
         out[conv_id].append((turn, role or "", text or ""))
     return {i: [(role, text) for _, role, text in sorted(turns, key=lambda t: (t[0] is not None, t[0] or 0, *t[1:]))] for i, turns in out.items()}
+
+
+def fewest_edits(passage: str, text: str) -> int:
+    """Edits that turn the passage into the part of the text most like it."""
+    row = [0] * (len(text) + 1)
+    for n, char in enumerate(passage, 1):
+        above, row = row, [n]
+        for k, other in enumerate(text):
+            row.append(min(above[k] + (char != other), above[k + 1] + 1, row[k] + 1))
+    return min(row)

@@ -310,3 +310,26 @@ def test_empty_tables(spark, empty):
         decontamination.find_passages(empty, spark.createDataFrame([], "item_id long, text string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize("pairs", [1_000_000, 50])
+def test_leaks_are_those_of_plain_edit_distances(monkeypatch, pairs):
+    monkeypatch.setattr(decontamination, "_PAIRS", pairs)
+    pick = random.Random(7)
+    text = lambda n: "".join(pick.choices("abcde ", k=n)).replace("  ", " a").strip() + "x"
+    passages = [(i, text(pick.randint(45, 130))) for i in range(14)]
+    texts = []
+    for i in range(60):
+        part = list(passages[i % 14][1])
+        for _ in range(pick.randint(0, 12)):
+            at = pick.randrange(len(part))
+            part[at : at + 1] = pick.choice(["", "f", [part[at], "f"]])
+        texts.append(" ".join([text(40), "".join(part), text(pick.randint(1, 60)), passages[(i + 5) % 14][1][:40]]))
+    finder = decontamination.PassageFinder(passages, 8, 0.08, 40)
+    want = {}
+    for n, whole in enumerate(texts):
+        for item, passage in passages:
+            edits = plain.fewest_edits(passage, " ".join(whole.split()))
+            if edits <= min(int(0.08 * len(passage)), (len(passage) - 8) // 8):
+                want[n, item] = edits
+    assert finder.find(texts) == want and 20 < len(want) < 60
