@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lotsight.functions import hex_id
 from lotsight.operators import diagnostics, models, series
-from lotsight.plans import cycles, forecast, registry, risk, sales
+from lotsight.plans import behaviour, cycles, forecast, registry, risk, sales
 from lotsight.session import shared_dir
 from lotsight.sources import TableStore, ingest, read_table
 from lotsight.sources.tables import SCHEMA_DDL
@@ -453,6 +453,12 @@ def arima_warm_refit(spark, tables_dir):
 SEED = 42
 
 
+def behaviour_measures_build(spark, tables_dir):
+    """The eleven behaviour measures of every account from its events, stored as a new version."""
+    store = store_for(spark, tables_dir, "behaviour_measures_build")
+    return store.write_version(behaviour.behaviour_measures(_t(spark, tables_dir, "events")), "user_index")
+
+
 def measure_bands(spark, tables_dir):
     """Risk band 0..3 of each behaviour measure per account row."""
     return risk.measure_bands(_t(spark, tables_dir, "user_index"))

@@ -53,7 +53,7 @@ def histories_at(
             "cityid", "gameid", draw_int("saledrawnumber").alias("draw"), (missed if by_loadtime else F.lit(0)).alias("missed"),
             F.col("drawsaleamount").cast("decimal(28,2)").alias("total"), F.lit(1).cast("long").alias("n_sales"),
             F.when(F.col("drawsaleamount").isNotNull(), 1).otherwise(0).cast("long").alias("n_amounts"),
-        )
+        )
         key = ["cityid", "gameid", "draw"]
         sums = [F.sum("total").cast("decimal(28,2)").alias("total"), F.sum("n_sales").alias("n_sales"), F.sum("n_amounts").alias("n_amounts")]
         totals = merge_once(store, "running_totals", reports, batch_id, [*key, "missed"], sums)

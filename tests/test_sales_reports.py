@@ -63,7 +63,7 @@ def test_current_record_is_the_newest(spark):
     rows = [
         ("a", "x_20250101.csv", 9, "old"), ("a", "b_20250102.csv", 1, "first"), ("a", "b_20250102.csv", 7, "new"),
         ("b", "zzz.csv", 3, "undated"), ("b", "a_20240101.csv", 1, "dated"), ("A", "x_20250101.csv", 2, "other"),
-    ]
+    ]
     users = spark.createDataFrame(rows, "account string, file_name string, line_no long, name string")
     got = {(r.account, r.name, r.n_records) for r in ingest.current_records(users).collect()}
     assert got == {("a", "new", 3), ("b", "dated", 2), ("A", "other", 1)}
