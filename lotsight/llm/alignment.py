@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
@@ -20,11 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotsight.llm.common import slices
+from lotsight.llm.common import slices, stored
 
 #: How a byte-level BPE cuts texts before it merges bytes.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+_SUMMARIES = "doc_id long, n_a long, n_b long, links array<int>, groups_sha256 string"
 _DIGESTS = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 )
@@ -54,6 +56,23 @@ class TwoTokenizers:
         self.a_bytes = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.large_binary())
         self.b_bytes = pa.array([self._piece(i) for i in range(self._b.get_piece_size())], pa.large_binary())
 
+    @cached_property
+    def possible_links(self) -> np.ndarray:
+        """Every pair of tokens that can end together, in order: A's id, then B's in 32 bits.
+
+        The shorter one is the end of the longer. There are therefore no more pairs than the
+        tokens of both vocabularies have bytes (times two, as B may spell a byte in two
+        ways), whatever the size of the corpus."""
+        tokens = [list(enumerate(table.to_pylist())) for table in (self.a_bytes, self.b_bytes)]
+        by_bytes: list[dict[bytes, list[int]]] = [defaultdict(list), defaultdict(list)]
+        for known, some in zip(by_bytes, tokens, strict=True):
+            for i, token in some:
+                known[token].append(i)
+        ends = lambda token: (token[k:] for k in range(len(token)))
+        pairs = {(a << 32) | b for a, token in tokens[0] for end in ends(token) for b in by_bytes[1].get(end, ())}
+        pairs |= {(a << 32) | b for b, token in tokens[1] for end in ends(token) for a in by_bytes[0].get(end, ())}
+        return np.array(sorted(pairs), np.int64)
+
     def _piece(self, i: int) -> bytes:
         piece = self._b.id_to_piece(i)
         if self._b.is_byte(i):
@@ -167,24 +186,6 @@ def _links(batch: pa.RecordBatch) -> np.ndarray:
     return (ends[0].astype(np.int64) << 32) | ends[1]
 
 
-def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in slices(whole):
-            links, counts = np.unique(_links(batch), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts.astype(np.int64))], names=["link", "n"])
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each token of A ends together with each of B: ``a_id, b_id, n``.
-
-    Of two tokens that end together, the shorter is the end of the longer. The table has
-    therefore no more rows than the tokens of both vocabularies have bytes (times two, for
-    single bytes), whatever the size of the corpus."""
-    counts = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(_count_links, "link long, n long")
-    total = counts.groupBy("link").agg(F.sum("n").alias("n"))
-    return total.select(F.shiftright("link", 32).cast("int").alias("a_id"), F.col("link").bitwiseAND((1 << 32) - 1).cast("int").alias("b_id"), "n")
-
-
 @cache
 def _decimals(bits: int) -> pa.Array:
     """Every id of so many bits in decimal digits, followed by each sign between ids."""
@@ -208,29 +209,42 @@ def _digests(batch: pa.RecordBatch) -> list[str]:
     return [hashlib.sha256(data[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def alignment_figures(aligned: DataFrame) -> DataFrame:
-    """Per document: tokens, groups and links; ``n_best`` links to the A token that is most
-    often linked to their B token, ties included; ``count_sum``, the sum of how often each
-    link occurs in the corpus; and a digest of the groups."""
-    table = link_counts(aligned).toArrow()  # bounded by the vocabularies
-    link = (table["a_id"].to_numpy().astype(np.int64) << 32) | table["b_id"].to_numpy()
-    order, count, b_id = np.argsort(link), table["n"].to_numpy(), table["b_id"].to_numpy()
-    most = np.zeros(int(b_id.max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, b_id, count)
-    shared = aligned.sparkSession.sparkContext.broadcast((link[order], count[order], (count == most[b_id])[order]))
-
+def _summarise(bpe_json: str, piece_model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, counts, best = shared.value
-        for whole in batches:
-            for batch in slices(whole):
-                at = np.searchsorted(links, _links(batch))
-                rows = _arrays(batch["a_sizes"])[1]
-                sums = [np.diff(np.concatenate([[0], np.cumsum(figure[at])])[rows]) for figure in (best, counts)]
-                sizes = [np.diff(_arrays(batch[name])[1]) for name in ("a_ids", "b_ids", "a_sizes", "a_sizes")]
-                columns = [pa.array(np.asarray(x, np.int64)) for x in (*sizes, *sums)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], *columns, pa.array(_digests(batch), pa.string())],
-                    names=[part.split()[0] for part in _DIGESTS.split(", ")],
-                )
+        possible = two_tokenizers(bpe_json, piece_model).possible_links
+        for batch in _align(bpe_json, piece_model)(batches):
+            sizes = [pa.array(np.diff(_arrays(batch[name])[1]).astype(np.int64)) for name in ("a_ids", "b_ids")]
+            links = _lists(np.searchsorted(possible, _links(batch)), np.diff(_arrays(batch["a_sizes"])[1]))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *sizes, links, pa.array(_digests(batch), pa.string())],
+                names=["doc_id", "n_a", "n_b", "links", "groups_sha256"],
+            )
 
-    return aligned.mapInArrow(run, _DIGESTS)
+    return run
+
+
+def alignment_figures(docs: DataFrame, bpe_json: str, piece_model: bytes) -> DataFrame:
+    """Figures of :func:`align_tokenizers` per document: tokens, groups and links, which are
+    the two tokens that end a group; ``n_best`` links to the A token that is most often linked
+    to their B token, ties included; ``count_sum``, the sum of how often each link occurs in
+    the corpus; and a digest of the groups."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    aligned = stored(texts.mapInArrow(_summarise(bpe_json, piece_model), _SUMMARIES), "aligned")
+    # One row per link that occurs, of those that the vocabularies allow.
+    found = aligned.select(F.explode("links").alias("link")).groupBy("link").count().toArrow()
+    possible = two_tokenizers(bpe_json, piece_model).possible_links
+    counts, b_ids = np.zeros(len(possible), np.int64), possible & ((1 << 32) - 1)
+    counts[found["link"].to_numpy()] = found["count"].to_numpy()
+    most = np.zeros(int(b_ids.max()) + 1, np.int64)
+    np.maximum.at(most, b_ids, counts)
+    shared = aligned.sparkSession.sparkContext.broadcast((counts == most[b_ids], counts))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            links, rows = _arrays(batch["links"])
+            n = np.diff(rows).astype(np.int64)
+            sums = [np.diff(np.concatenate([[0], np.cumsum(figure[links])])[rows]).astype(np.int64) for figure in shared.value]
+            columns = [batch["doc_id"], batch["n_a"], batch["n_b"], *map(pa.array, (n, n, *sums)), batch["groups_sha256"]]
+            yield pa.RecordBatch.from_arrays(columns, names=[part.split()[0] for part in _DIGESTS.split(", ")])
+
+    return aligned.mapInArrow(add_up, _DIGESTS)

@@ -112,9 +112,7 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         pieces = file.read()
-    aligned = alignment.align_tokenizers(table(spark, tables_dir, "documents"), tokenizer_json(), pieces)
-    row_groups = {"parquet.block.size": str(16 << 20)}  # four wide columns at once in memory
-    return alignment.alignment_figures(stored(aligned, "aligned", **row_groups))
+    return alignment.alignment_figures(table(spark, tables_dir, "documents"), tokenizer_json(), pieces)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

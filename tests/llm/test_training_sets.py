@@ -106,7 +106,10 @@ def test_aligned_tokens(spark):
         groups[i] = [(within(a, a_bytes, low, high), within(b, b_bytes, low, high)) for low, high in zip([0, *both], both, strict=False)]
     count = Counter((a[-1], b[-1]) for parts in groups.values() for a, b in parts)
     most = {b: max(n for (_, other), n in count.items() if other == b) for _, b in count}
-    got = alignment.alignment_figures(alignment.align_tokenizers(docs, tokenizer_json(), piece_model())).collect()
+    for row in alignment.align_tokenizers(docs, tokenizer_json(), piece_model()).collect():
+        a, b = iter(row.a_ids), iter(row.b_ids)
+        assert [([next(a) for _ in range(n)], [next(b) for _ in range(k)]) for n, k in zip(row.a_sizes, row.b_sizes, strict=True)] == groups[row.doc_id]
+    got = alignment.alignment_figures(docs, tokenizer_json(), piece_model()).collect()
     assert len(got) == len(texts) and sum(map(len, groups.values())) > 2500
     for row in got:
         parts = groups[row.doc_id]
@@ -117,7 +120,7 @@ def test_aligned_tokens(spark):
             sum(count[x] == most[x[1]] for x in links), sum(count[x] for x in links),
             hashlib.sha256(written.encode()).hexdigest() if parts else "",
         )
-    assert alignment.alignment_figures(alignment.align_tokenizers(docs.limit(0), tokenizer_json(), piece_model())).count() == 0
+    assert alignment.alignment_figures(docs.limit(0), tokenizer_json(), piece_model()).count() == 0
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3), (5, 2)])
