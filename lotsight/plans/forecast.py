@@ -78,17 +78,36 @@ def _backtest_targets(
     return t.select("gameid", "draws", "target_pos", F.element_at("draws", F.col("target_pos") + 1).alias("lotterynum"))
 
 
-def _history_from_map(n: int, offsets: bool) -> Column:
-    """n totals before the target from the key's draw->total map, gaps from the
-    baseline (with -1/+1 offsets by slot parity when ``offsets``)."""
-    slots = []
-    for i in range(1, n + 1):
-        idx = F.col("target_pos") - n + i - 1
-        draw = F.when(idx >= 0, F.element_at("draws", (idx + 1).cast("int")))
-        total = F.element_at("totals", draw)
-        fill = F.col("baseline") + (F.lit(-1.0 if i % 2 == 1 else 1.0) if offsets else F.lit(0.0))
-        slots.append(F.coalesce(total, fill))
-    return F.array(*slots)
+def _histories(
+    keys: DataFrame, totals: DataFrame, targets: DataFrame, n: int, offsets: bool, baseline: str = "all"
+) -> DataFrame:
+    """``history`` and ``true_amount`` for every area and game of ``keys`` and each target:
+    the totals of the ``n`` draws before it, gaps from the baseline (-1 or +1 by slot when
+    ``offsets``), and its own total, 0 if none.
+
+    Only the totals of these draws are joined, and each goes to the targets it serves."""
+    area = keys.columns[0]
+    slots = targets.select("gameid", "draws", "lotterynum", "target_pos", F.explode(F.sequence(F.lit(1), F.lit(n + 1))).alias("slot"))
+    place = F.col("target_pos") - n + F.col("slot")
+    slots = slots.filter(place > 0).select("gameid", "lotterynum", "slot", F.element_at("draws", place.cast("int")).alias("draw"))
+    # Targets and their slots are a few dozen rows per game: safe to broadcast.
+    key = [area, "gameid", "lotterynum"]
+    sold = totals.join(F.broadcast(slots), ["gameid", "draw"]).groupBy(*key)
+    sold = sold.agg(*[F.max(F.when(F.col("slot") == i, F.col("total"))).alias(f"t{i}") for i in range(1, n + 2)])
+    targets = F.broadcast(targets.select("gameid", "lotterynum"))
+    rows = (
+        keys.join(targets, "gameid")
+        .join(sold, key, "left")
+        .join(totals.groupBy(area, "gameid").agg(F.avg("total").alias("game_mean")), [area, "gameid"], "left")
+        .join(totals.groupBy(area).agg(F.avg("total").alias("area_mean")), area, "left")
+        .withColumn("baseline", F.coalesce("game_mean", "area_mean"))
+    )
+    if baseline == "past":
+        past = totals.join(targets, "gameid").filter(F.col("draw") < F.col("lotterynum")).groupBy(*key).agg(F.avg("total").alias("past"))
+        rows = rows.join(past, key, "left").withColumn("baseline", F.coalesce("past", "baseline"))
+    shift = lambda i: (-1.0 if i % 2 else 1.0) if offsets else 0.0
+    history = F.array(*[F.coalesce(F.col(f"t{i}"), F.col("baseline") + shift(i)) for i in range(1, n + 1)])
+    return rows.select(*key, history.alias("history"), F.coalesce(f"t{n + 1}", F.lit(0.0)).alias("true_amount"))
 
 
 def _build_province_totals(draw_sales: DataFrame) -> DataFrame:
@@ -125,32 +144,10 @@ def rolling_backtest(
     if baseline not in ("all", "past"):
         raise ValueError("baseline must be 'all' or 'past'")
     totals = _area_totals(draw_sales, area)
-    game_mean = totals.groupBy(area, "gameid").agg(F.avg("total").alias("game_mean"))
-    area_mean = totals.groupBy(area).agg(F.avg("total").alias("area_mean"))
-    maps = totals.groupBy(area, "gameid").agg(F.map_from_entries(F.collect_list(F.struct("draw", "total"))).alias("totals"))
     areas = totals.select(area).distinct() if area != "cityid" else sales.sales_cities(draw_sales)
     keys = areas.select(area, F.explode(F.array(*[F.lit(g) for g in games])).alias("gameid"))
     targets = _backtest_targets(draw_sales, draw_calendar, games, n_targets, as_of)
-    rows = (
-        keys.join(F.broadcast(targets), "gameid")  # games x n_targets rows
-        .join(maps, [area, "gameid"], "left")
-        .join(game_mean, [area, "gameid"], "left")
-        .join(area_mean, area, "left")
-        .withColumn("baseline", F.coalesce("game_mean", "area_mean"))
-        .withColumn("totals", F.coalesce(F.col("totals"), F.create_map().cast("map<int,double>")))
-    )
-    if baseline == "past":
-        earlier = F.filter(F.map_entries("totals"), lambda e: e["key"] < F.col("lotterynum"))
-        past_sum = F.aggregate(earlier, F.lit(0.0), lambda acc, e: acc + e["value"])
-        past_mean = F.when(F.size(earlier) > 0, past_sum / F.size(earlier))
-        rows = rows.withColumn("baseline", F.coalesce(past_mean, F.col("baseline")))
-    rows = (
-        rows.select(
-            area, "gameid", "lotterynum",
-            _history_from_map(n_history, True).alias("history"),
-            F.coalesce(F.element_at("totals", F.col("lotterynum")), F.lit(0.0)).alias("true_amount"),
-        )
-    )
+    rows = _histories(keys, totals, targets, n_history, True, baseline)
     fitted = guarded_forecasts(_spread(rows))
     if area == "cityid":
         names = sales.area_names(draw_sales)
@@ -190,25 +187,11 @@ def linear_backtest(
     """Straight-line backtest: each of the last ten draws per city and game from the
     three draws before it (see :func:`line_forecast`)."""
     totals = sales.cell_totals(draw_sales)
-    game_mean, area_mean = sales.baseline_means(totals)
-    maps = totals.groupBy("cityid", "gameid").agg(F.map_from_entries(F.collect_list(F.struct("draw", "total"))).alias("totals"))
     keys = sales.city_game_keys(draw_sales, games)
     targets = _backtest_targets(draw_sales, draw_calendar, games, n_targets)
-    rows = (
-        keys.join(F.broadcast(targets), "gameid")
-        .join(maps, ["cityid", "gameid"], "left")
-        .join(game_mean, ["cityid", "gameid"], "left")
-        .join(area_mean, "cityid", "left")
-        .withColumn("baseline", F.coalesce("game_mean", "area_mean"))
-        .withColumn("totals", F.coalesce(F.col("totals"), F.create_map().cast("map<int,double>")))
-        .withColumn("history", _history_from_map(3, False))
-    )
-    forecast = line_forecast(F.col("history"), intercept)
-    return rows.select(
-        "cityid", "gameid", F.col("lotterynum").cast("int").alias("lotterynum"), "history",
-        forecast.alias("forecast_amount"),
-        F.coalesce(F.element_at("totals", F.col("lotterynum")), F.lit(0.0)).alias("true_amount"),
-    )
+    rows = _histories(keys, totals, targets, 3, False)
+    forecast = line_forecast(F.col("history"), intercept).alias("forecast_amount")
+    return rows.select("cityid", "gameid", F.col("lotterynum").cast("int").alias("lotterynum"), "history", forecast, "true_amount")
 
 
 # ----------------------------------------------------------- weeks, months
