@@ -231,20 +231,56 @@ def streaks(score_log: DataFrame, initial: DataFrame | None = None) -> DataFrame
     is heavy; the entry run of a chunk is the previous chunk's exit run. Rows in the
     leading heavy run of a chunk add the entry run to their local status.
     """
+    rows = _runs_in_hours(score_log)
+    entries = _runs_over_hours(_hour_summaries(rows), initial).select(*_HOUR, "_entry")
+    heavy = F.col("prediction_label") == HEAVY
+    status = F.when(heavy & (F.col("_breaks") == 0), F.col("_local") + F.col("_entry")).otherwise(F.col("_local"))
+    out = rows.join(entries, _HOUR).withColumn("status", status.cast("int"))
+    return out.drop("_chunk", "_breaks", "_local", "_entry")
+
+
+_HOUR = ["account", "_chunk"]
+
+
+def _runs_in_hours(score_log: DataFrame) -> DataFrame:
+    """Rows with their hour, the non-heavy rows so far in it and the length of their run."""
     order = [_ts_of(), F.col("result_uuid")]
     heavy = F.col("prediction_label") == HEAVY
-    chunk = ["account", "_chunk"]
+    chunk = _HOUR
     running = (Window.unboundedPreceding, Window.currentRow)
     rows = score_log.withColumn("_chunk", F.date_trunc("hour", _ts_of()))
     w_rows = Window.partitionBy(*chunk).orderBy(*order).rowsBetween(*running)
     rows = rows.withColumn("_breaks", F.sum(F.when(heavy, 0).otherwise(1)).over(w_rows))
     w_run = Window.partitionBy(*chunk, "_breaks").orderBy(*order).rowsBetween(*running)
-    rows = rows.withColumn("_local", F.sum(F.when(heavy, 1).otherwise(0)).over(w_run))
+    return rows.withColumn("_local", F.sum(F.when(heavy, 1).otherwise(0)).over(w_run))
 
-    last = F.max(F.struct(_ts_of().alias("_t"), F.col("result_uuid").alias("_u"), F.col("_local").alias("v")))
-    chunks = rows.groupBy(*chunk).agg(
-        F.count(F.lit(1)).alias("_n"), F.max("_breaks").alias("_nb"), last["v"].alias("_trailing")
+
+def _hour_summaries(rows: DataFrame) -> DataFrame:
+    """Per account and hour: rows, non-heavy rows, the last row and the run that ends in it."""
+    last = F.max(F.struct(_ts_of().alias("_t"), F.col("result_uuid").alias("u"), "preds_time", F.col("_local").alias("v")))
+    chunks = rows.groupBy(*_HOUR).agg(F.count(F.lit(1)).alias("_n"), F.max("_breaks").alias("_nb"), last.alias("_last"))
+    return chunks.select(
+        *_HOUR, "_n", "_nb", F.col("_last.v").alias("_trailing"), F.col("_last.preds_time").alias("last_preds_time"),
+        F.col("_last.u").alias("last_result_uuid"),
     )
+
+
+def hour_summaries(score_log: DataFrame) -> DataFrame:
+    """What each account's streak needs to know of every hour. A late row changes only the
+    summary of its own hour."""
+    return _hour_summaries(_runs_in_hours(score_log))
+
+
+def streak_state_from_hours(summaries: DataFrame) -> DataFrame:
+    """The state of :func:`account_streak_state` from all :func:`hour_summaries`."""
+    newest = F.max(F.struct("_chunk", "last_preds_time", "last_result_uuid", F.col("_exit").cast("int").alias("status")))
+    found = _runs_over_hours(summaries).groupBy("account").agg(newest.alias("r"))
+    return found.select("account", "r.last_preds_time", "r.last_result_uuid", "r.status")
+
+
+def _runs_over_hours(chunks: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Hour summaries with the run that enters and the run that leaves each hour."""
+    running = (Window.unboundedPreceding, Window.currentRow)
     # One row per (account, hour): windows over them are bounded by the number of hours.
     w_acc = Window.partitionBy("account").orderBy("_chunk")
     chunks = chunks.withColumn("_all_heavy", F.col("_nb") == 0).withColumn(
@@ -262,11 +298,7 @@ def streaks(score_log: DataFrame, initial: DataFrame | None = None) -> DataFrame
         F.when(F.col("_all_heavy"), F.col("_n")).otherwise(0)
     ).over(w_group)
     chunks = chunks.withColumn("_exit", exit_run)
-    chunks = chunks.withColumn("_entry", F.coalesce(F.lag("_exit").over(w_acc), start)).select(*chunk, "_entry")
-
-    status = F.when(heavy & (F.col("_breaks") == 0), F.col("_local") + F.col("_entry")).otherwise(F.col("_local"))
-    out = rows.join(chunks, chunk).withColumn("status", status.cast("int"))
-    return out.drop("_chunk", "_breaks", "_local", "_entry")
+    return chunks.withColumn("_entry", F.coalesce(F.lag("_exit").over(w_acc), start))
 
 
 def last_status(score_log: DataFrame) -> DataFrame:

@@ -82,16 +82,25 @@ def history_roll(
 
 
 def risk_streaks(source: DataFrame, store: TableStore) -> DataFrame:
-    """Per-account heavy streaks kept current in any arrival order: after each batch
-    the accounts it touched are recomputed in time order from their accepted rows and
-    upserted into the state table; other accounts keep their state."""
+    """Per-account heavy streaks kept current in any arrival order.
+
+    The streak is derived from one summary per account and hour. A batch makes the summaries
+    of the hours in it anew, which takes the accepted rows of its own days, and then the
+    states of its accounts from their summaries; other accounts keep their state."""
 
     def publish(accepted: DataFrame, batch_id: int) -> None:
-        touched = accepted.filter(F.col("batch") == batch_name(batch_id)).select("account").distinct()
-        history = accepted.join(touched, "account", "left_semi").drop("batch")
-        fresh = risk.account_streak_state(history)
+        new = accepted.filter(F.col("batch") == batch_name(batch_id))
+        days = [row[0] for row in new.select("_day").distinct().collect()]  # of one batch: a handful
+        hour = F.date_trunc("hour", F.to_timestamp("preds_time", "yyyy-MM-dd HH:mm:ss")).alias("_hour")
+        hours = new.select("account", hour).distinct()
+        same_days = accepted.filter(F.col("_day").isin(days)).select("*", hour)
+        fresh = risk.hour_summaries(same_days.join(hours, ["account", "_hour"], "left_semi"))
+        known = store.read("streak_hours")
+        summaries = fresh if known is None else upsert(known, fresh, ["account", "_chunk"])
+        summaries = store.write_version(summaries, "streak_hours")
+        states = risk.streak_state_from_hours(summaries.join(hours.select("account").distinct(), "account", "left_semi"))
         previous = store.read("streak_state")
-        store.write_version(fresh if previous is None else upsert(previous, fresh, ["account"]), "streak_state")
+        store.write_version(states if previous is None else upsert(previous, states, ["account"]), "streak_state")
 
     day = F.to_date(F.substring("preds_time", 1, 10))
     run_stream(source.sparkSession, source, store, "result_uuid", publish, day=day)
