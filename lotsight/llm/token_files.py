@@ -26,7 +26,7 @@ _PIECES = re.compile(r"(?= \S)")
 #: It also splits between a letter and one of these.
 _MARKS = ".,;:!?"
 #: Pieces whose ids a Python worker remembers; beyond that it starts anew.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 600_000
 _STORED = "part int, doc_id long, part_start long, n_tokens long, tokens array<int>"
 
 
