@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
@@ -20,51 +19,50 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotsight.llm.common import slices, text_key
+from lotsight.llm.word_encoder import RememberingEncoder
 
 #: Where a byte-level BPE always splits: a space belongs to the visible character behind it.
 _PIECES = re.compile(r"(?= \S)")
-#: It also splits between a letter and one of these.
-_MARKS = ".,;:!?"
-#: Pieces whose ids a Python worker remembers; beyond that it starts anew.
-_REMEMBERED = 600_000
+#: It also splits lines and, in them, letters from a run of marks.
+_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+|[.,;:!?#$%&*]+|\n")
+_LINE = r"[A-Za-zÀ-ÖØ-öø-ɏ]+[.,;:!?#$%&*]*"
+_LINES = re.compile(rf"{_LINE}(?:\n{_LINE})*")
 _STORED = "part int, doc_id long, part_start long, n_tokens long, tokens array<int>"
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text once."""
+class PieceEncoder(RememberingEncoder):
+    """Encodes texts exactly as the byte-level BPE tokenizer of the given file content does.
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._ids: dict[str, bytes | None] = {}
-        self._marks = dict(zip(_MARKS, self._encode(list(_MARKS)), strict=True))
+    The store has the ids of words behind a space, or None for what is no such word. Parts
+    that have no space before them are stored with one, which no word contains."""
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", e.ids).tobytes() for e in encoded]
+    def __init__(self, tokenizer_json: str):
+        super().__init__(tokenizer_json, separator="\n")
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of words behind a space; None for what is no such word."""
-        marked = [w for w in words if w[-1:] in self._marks and w[-2:-1].isascii() and w[-2:-1].isalpha()]
-        stems = list(words.difference(marked).union([w[:-1] for w in marked]) - self._ids.keys())
-        for at in range(0, len(stems), 5000):
-            some = stems[at : at + 5000]
-            self._ids.update(zip(some, self._encode([f" {w}" for w in some]), strict=True))
-        for word in stems:
-            if not word or word[0].isspace():
+        cut = {}
+        for word in words:
+            if not word.isalpha() and _LINES.fullmatch(word):
+                first, *rest = _PARTS.findall(word)
+                cut[word] = [first, *(f" {part}" for part in rest)]
+        new = self._unknown(words.difference(cut).union(chain.from_iterable(cut.values())))
+        texts = {word: word[1:] if word[:1] == " " else f" {word}" for word in new}
+        letters = [word for word in new if word.strip(" ").isalpha()]
+        others = list(new.difference(letters))
+        self._ids.update(zip(letters, self._encode_letters([texts[w] for w in letters]), strict=True))
+        self._ids.update(zip(others, self._encode([texts[w] for w in others]), strict=True))
+        for word in others:
+            if not word or (word[0] != " " and word[0].isspace()):
                 self._ids[word] = None
-        for word in marked:
-            stem = self._ids[word[:-1]]
-            self._ids[word] = None if stem is None else stem + self._marks[word[-1]]
+        for word, parts in cut.items():
+            self._ids[word] = b"".join([self._ids[part] for part in parts])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        if len(self._ids) > _REMEMBERED:
-            self._ids.clear()
+        self._make_room()
         words = [text.split(" ") for text in texts]
         firsts = self._encode([text.pop(0) for text in words])
-        self._learn(set(chain.from_iterable(words)) - self._ids.keys())
+        self._learn(self._unknown(set(chain.from_iterable(words))))
         out = []
         for text, first, rest in zip(texts, firsts, words, strict=True):
             try:

@@ -1,56 +1,103 @@
-"""Token ids of whole texts from ids of their words, for BPE tokenizers with word ends.
+"""Token ids of whole texts from ids of their words.
 
-Such a tokenizer drops white space and encodes every run of letters on its own. A corpus
-repeats its words, so a Python worker remembers their ids.
+A corpus repeats its words, so a Python worker remembers their ids. New words go through
+the tokenizer many at a time, in one text with a separator whose id no word can have.
 """
 
 from __future__ import annotations
 
+import os
 from array import array
+from collections.abc import Iterable
 from functools import cache
 from itertools import chain
 
+import numpy as np
 import regex
 
-#: Words that a Python worker remembers; beyond that it starts anew.
-_REMEMBERED = 600_000
+#: Words that a Python worker remembers in each of its two stores.
+_REMEMBERED = 300_000
+#: New words that go through the tokenizer in one text.
+_JOINED = 200
+
+
+class RememberingEncoder:
+    """A tokenizer with a store of words: when it is full, it becomes the older store, and
+    only words that are met again move on from there."""
+
+    def __init__(self, tokenizer_json: str, separator: str):
+        # Spark runs one worker per core; the tokenizer's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._separator = separator
+        (self._separator_id,) = self._tokenizer.encode(separator, add_special_tokens=False).ids
+        self._ids: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text."""
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("i", e.ids).tobytes() for e in encoded]
+
+    def _encode_letters(self, words: list[str]) -> Iterable[bytes]:
+        """The same for words of letters only, but for a space in front."""
+        for at in range(0, len(words), _JOINED):
+            text = self._separator.join(words[at : at + _JOINED])
+            ids = np.frombuffer(self._encode([text])[0], "<i4")
+            ends = [*(4 * np.flatnonzero(ids == self._separator_id)).tolist(), 4 * len(ids)]
+            joined = ids.tobytes()
+            yield from (joined[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends, strict=False))
+
+    def _unknown(self, words: set[str]) -> set[str]:
+        """Those of the words that neither store has."""
+        new = words - self._ids.keys()
+        known = new & self._older.keys()
+        self._ids.update((word, self._older[word]) for word in known)
+        return new - known
+
+    def _make_room(self) -> None:
+        if len(self._ids) > _REMEMBERED:
+            self._ids, self._older = {}, self._ids
+
+
 #: How the tokenizer cuts a text: contractions, runs of letters, single digits, runs of marks.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Characters that its normaliser leaves within their kind. A word with others stays whole.
 _PLAIN = regex.compile(r"[[\p{L}\x00-\x1b\x20-\x7f]--[İ'A-Z]]*", regex.V1)
 
 
-class WordEncoder:
-    """Encodes texts exactly as the tokenizer of the given file content does."""
+class WordEncoder(RememberingEncoder):
+    """For BPE tokenizers with word ends, which drop white space and encode every run of
+    letters on its own. Ids are exactly those of the tokenizer."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        super().__init__(tokenizer_json, separator="0")
         self._marked = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._ids: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
         cut = {}
         for word in words:
+            lower = word.lower() if word.isascii() else word
             if not word.isalpha():
-                lower = word.lower() if word.isascii() else word
                 whole = not _PLAIN.fullmatch(lower) or any(mark in word for mark in self._marked)
                 cut[word] = [word] if whole else _PIECES.findall(lower)
-        new = list(words.difference(cut).union(chain.from_iterable(cut.values())) - self._ids.keys())
-        for at in range(0, len(new), 5000):
-            some = new[at : at + 5000]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self._ids.update(zip(some, [array("i", e.ids).tobytes() for e in encoded], strict=True))
+            elif lower != word:
+                cut[word] = [lower]
+        new = self._unknown(words.difference(cut).union(chain.from_iterable(cut.values())))
+        letters = [word for word in new if word.isalpha()]
+        others = list(new.difference(letters))
+        self._ids.update(zip(letters, self._encode_letters(letters), strict=True))
+        self._ids.update(zip(others, self._encode(others), strict=True))
         for word, pieces in cut.items():
             self._ids[word] = b"".join([self._ids[piece] for piece in pieces])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        if len(self._ids) > _REMEMBERED:
-            self._ids.clear()
+        self._make_room()
         words = [text.split(" ") for text in texts]
-        self._learn(set(chain.from_iterable(words)) - self._ids.keys())
+        self._learn(self._unknown(set(chain.from_iterable(words))))
         return [b"".join(map(self._ids.__getitem__, text)) for text in words]
 
 
