@@ -13,9 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotsight.llm import alignment, packing
+from lotsight.llm import alignment, packing, word_encoder
 from lotsight.llm.hard_negatives import hilbert_keys, mine_hard_negatives, whole_vectors
 from lotsight.llm.queries import tokenizer_json
+from lotsight.llm.token_files import PieceEncoder
 from lotsight.llm.word_encoder import WordEncoder
 from tests.llm import plain
 
@@ -36,12 +37,18 @@ def piece_model() -> bytes:
         return file.read()
 
 
-def test_word_ids_are_those_of_whole_texts():
+@pytest.mark.parametrize(("encoder", "file"), [(WordEncoder, "word_bpe_49k.json"), (PieceEncoder, "byte_bpe_50k.json")])
+def test_remembered_ids_are_those_of_whole_texts(monkeypatch, encoder, file):
     from tokenizers import Tokenizer
 
-    content, texts = tokenizer_json("word_bpe_49k.json"), odd_texts(20000)
+    monkeypatch.setattr(word_encoder, "_REMEMBERED", 2000)  # so that both stores fill up and change places
+    lines = ["One line,\nAnother###\nthe last one.", "One line, the\n\nlast ##", "Größe:\nété $$$ été"]
+    content, texts = tokenizer_json(file), odd_texts(20000) + 3 * lines
+    random.Random(7).shuffle(texts)
     want = [e.ids for e in Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(ids, "<i4").tolist() for ids in WordEncoder(content).encode(texts)] == want
+    remembering = encoder(content)
+    got = [ids for at in range(0, len(texts), 500) for ids in remembering.encode(texts[at : at + 500])]
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in got] == want
 
 
 def test_packed_sequences(spark):
