@@ -9,7 +9,9 @@ longest match that ends at each word), and are added to it.
 
 An automaton of a frequent anchor would outgrow a task's memory. Its stretches are cut into
 their windows, and each distinct window is a shard of its own: equal windows still meet, and
-a shard holds one digest, however many places it has.
+a shard holds one digest, however many places it has. Where even one window may have too many
+places for a task, they are dealt over several shards, and the first places of these shards
+are compared afterwards.
 
 Broadcasting automata of the whole corpus would have no bound in size, and each document
 would have to meet every one of them; shards by anchor bring to a document just the
@@ -22,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotsight.llm.common import run_hashes, slices
@@ -136,24 +138,26 @@ def _stretches(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             texts = [t.encode().split() for t in batch["text"].to_pylist()]
-            shared = [(i, a["anchor"], a["frequent"]) for i, found in enumerate(batch["anchors"].to_pylist()) for a in found]
-            frequent = {(i, anchor): often for i, anchor, often in shared}
+            row_keys = batch["row_key"].to_pylist()
+            shared = {(i, a["anchor"]): a["parts"] for i, found in enumerate(batch["anchors"].to_pylist()) for a in found}
             text, first, end, anchor = anchored_stretches(texts, window)
-            rows, keys, begins, ends, contents = [], [], [], [], []
+            rows, keys, begins, ends, contents, dealt = [], [], [], [], [], []
             for i, key, begin, end in zip(text.tolist(), anchor.view(np.int64).tolist(), first.tolist(), end.tolist(), strict=True):
-                if (often := frequent.get((i, key))) is None:
+                if (parts := shared.get((i, key))) is None:
                     continue
-                for at in range(begin, end - window + 1) if often else (begin,):
-                    stop = at + window if often else end
+                for at in range(begin, end - window + 1) if parts else (begin,):
+                    stop = at + window if parts else end
                     content = b" ".join(texts[i][at:stop])
-                    if often:
+                    if parts:
                         content = xxhash.xxh3_128_digest(content)
-                        key = int.from_bytes(content[:8], "little", signed=True)
+                        # Each part of a window's places is a shard of its own.
+                        key = xxhash.xxh64_intdigest(content, row_keys[i] % parts) - (1 << 63)
                     rows.append(i)
                     keys.append(key)
                     begins.append(at)
                     ends.append(stop)
                     contents.append(content)
+                    dealt.append(parts > 1)
             taken = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -163,15 +167,17 @@ def _stretches(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                     pa.array(begins, pa.int32()),
                     pa.array(ends, pa.int32()),
                     pa.array(contents, pa.binary()),
+                    pa.array(dealt, pa.bool_()),
                 ],
-                names=["shard", "doc_id", "row_key", "first", "end", "words"],
+                names=["shard", "doc_id", "row_key", "first", "end", "words", "dealt"],
             )
 
     return run
 
 
 def _repeats(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Streams the stretches of each shard in the order of the corpus."""
+    """Streams the stretches of each shard in the order of the corpus. Returns what repeats,
+    and with its digest the first place in each shard of a window dealt over several."""
 
     def spans(lengths: list[int], first: int) -> Iterator[tuple[int, int]]:
         begin = end = -1
@@ -190,27 +196,32 @@ def _repeats(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         seen: set[bytes] = set()
         for batch in batches:
             found = []
-            columns = (batch[c].to_pylist() for c in ("shard", "doc_id", "row_key", "first", "end", "words"))
-            for key, doc_id, row, first, end, text in zip(*columns, strict=True):
+            columns = (batch[c].to_pylist() for c in ("shard", "doc_id", "row_key", "first", "end", "words", "dealt"))
+            for key, doc_id, row, first, end, text, dealt in zip(*columns, strict=True):
                 if key != shard:
                     shard, place, automaton, seen = key, None, None, set()
                 if place == (doc_id, row, first):
                     continue  # the same row given twice
                 place = doc_id, row, first
                 if text in seen:
-                    found.append((row, first, end))
+                    found.append((row, first, end, None, None))
+                    continue
+                if dealt:
+                    found.append((row, first, end, doc_id, text))
+                    seen.add(text)
                     continue
                 words = text.split()
                 if seen:
                     if automaton is None:
                         automaton = SuffixAutomaton()
                         automaton.add(next(iter(seen)).split())
-                    found.extend((row, *span) for span in spans(automaton.matches(words), first))
+                    found.extend((row, *span, None, None) for span in spans(automaton.matches(words), first))
                     automaton.add(words)
                 seen.add(text)
-            rows, begins, ends = zip(*found, strict=True) if found else ([], [], [])
-            arrays = [pa.array(rows, pa.int64()), pa.array(begins, pa.int32()), pa.array(ends, pa.int32())]
-            yield pa.RecordBatch.from_arrays(arrays, names=["row_key", "begin", "end"])
+            columns = zip(*found, strict=True) if found else [[]] * 5
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+            arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["row_key", "begin", "end", "doc_id", "digest"])
 
     return run
 
@@ -234,21 +245,30 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def shared_stretches(keyed: DataFrame, window: int, max_stretches: int) -> DataFrame:
+def shared_stretches(keyed: DataFrame, window: int, max_stretches: int, max_places: int = 100_000) -> DataFrame:
     """The stretches of ``keyed`` (``doc_id, row_key, text``) that can match others, by
     ``shard``; anchors of over ``max_stretches`` stretches are cut into windows, of which
-    ``words`` is a digest."""
+    ``words`` is a digest. With over ``max_places`` stretches, the places of each window are
+    ``dealt`` over several shards."""
     anchors = keyed.select("row_key", "text").mapInArrow(_anchors(window), "row_key long, anchor long")
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    repeated = repeated.select("anchor", (F.col("n") > max_stretches).alias("frequent"))
-    found = F.collect_set(F.struct("anchor", "frequent")).alias("anchors")
-    shared = anchors.join(repeated, "anchor").groupBy("row_key").agg(found)
+    parts = F.when(F.col("n") > max_stretches, F.ceil(F.col("n") / max_places)).otherwise(0)
+    found = F.collect_set(F.struct("anchor", "parts")).alias("anchors")
+    shared = anchors.join(repeated.select("anchor", parts.alias("parts")), "anchor").groupBy("row_key").agg(found)
     return keyed.join(shared, "row_key").mapInArrow(
-        _stretches(window), "shard long, doc_id long, row_key long, first int, end int, words binary"
+        _stretches(window), "shard long, doc_id long, row_key long, first int, end int, words binary, dealt boolean"
     )
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, max_stretches: int = 5000) -> DataFrame:
+def _behind_the_first(repeats: DataFrame) -> DataFrame:
+    """Without the earliest place of every window that was dealt over several shards: a
+    window has one row for each of them. All other rows stay."""
+    alone = F.when(F.col("digest").isNull(), F.struct("row_key", "begin", "end"))
+    nth = F.row_number().over(Window.partitionBy("digest", alone).orderBy("doc_id", "row_key", "begin"))
+    return repeats.withColumn("nth", nth).filter("digest IS NULL OR nth > 1").select("row_key", "begin", "end")
+
+
+def remove_repeats(docs: DataFrame, window: int = 20, max_stretches: int = 5000, max_places: int = 100_000) -> DataFrame:
     """Every document without the words that lie in a window of ``window`` words whose word
     sequence also starts earlier: in a document with a smaller ``doc_id`` (nulls first), or
     further up in the same one. Windows are judged on the texts as given.
@@ -257,15 +277,16 @@ def remove_repeats(docs: DataFrame, window: int = 20, max_stretches: int = 5000)
     Documents with equal ids follow each other by a hash; rows equal in id and text are one
     document and lose the same words. Null texts have no words; an empty table gives an
     empty result. One automaton takes up to ``max_stretches`` stretches, which bounds the
-    memory of a task and doesn't change the result.
+    memory of a task, and one shard about ``max_places`` places of a window, which bounds its
+    time. Neither changes the result.
     """
     text = F.coalesce("text", F.lit("")).alias("text")
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), text)
     # The join in shared_stretches and the one below read the same shuffled texts.
-    stretches = shared_stretches(keyed, window, max_stretches)
+    stretches = shared_stretches(keyed, window, max_stretches, max_places)
     ordered = stretches.repartition("shard").sortWithinPartitions("shard", "doc_id", "row_key", "first")
-    repeats = ordered.mapInArrow(_repeats(window), "row_key long, begin int, end int")
-    spans = repeats.groupBy("row_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    repeats = ordered.mapInArrow(_repeats(window), "row_key long, begin int, end int, doc_id long, digest binary")
+    spans = _behind_the_first(repeats).groupBy("row_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     return keyed.join(spans, "row_key", "left").mapInArrow(
         _without, "doc_id long, text string, n_words long, n_removed long"
     )

@@ -135,12 +135,24 @@ def test_repeated_passages(docs, rows):
     assert sum(removed for _, removed, _ in want.values()) > 200
 
 
-def test_repeats_of_frequent_anchors(spark, docs, rows):
+@pytest.mark.parametrize("max_places", [100_000, 2])
+def test_repeats_of_frequent_anchors(spark, docs, rows, max_places):
     want = plain.without_repeats(texts_of(rows), 20)
-    got = substring_dedup.remove_repeats(docs, max_stretches=1).collect()
+    got = substring_dedup.remove_repeats(docs, max_stretches=1, max_places=max_places).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, plain.sha256(r.text)) for r in got} == want
 
 
+def test_a_passage_in_every_document_is_dealt_over_many_shards(spark):
+    passage = " ".join(f"p{k}" for k in range(25))
+    texts = [(i, f"own {i} {passage}") for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    keyed = docs.selectExpr("doc_id", "xxhash64(doc_id) AS row_key", "text")
+    shards = substring_dedup.shared_stretches(keyed, 20, max_stretches=50, max_places=60).groupBy("shard").count()
+    assert shards.agg({"count": "max"}).first()[0] < 150
+    kept = substring_dedup.remove_repeats(docs, max_stretches=50, max_places=60).collect()
+    assert {r.doc_id: r.text for r in kept} == {i: text if i == 0 else f"own {i}" for i, text in texts}
+
+
 def test_a_phrase_in_many_contexts_makes_no_large_shard(spark):
     phrase = " ".join(f"p{k}" for k in range(15))
     texts = [(i, i, " ".join([*(f"{i}-{k}" for k in range(20)), phrase, *(f"{i}+{k}" for k in range(20))])) for i in range(200)]
