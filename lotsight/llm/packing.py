@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lotsight.llm.common import slices
 from lotsight.llm.word_encoder import word_encoder
 
-_PIECE = pa.struct({"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64()})
+_PIECE = ["doc_id", "start", "length", "doc_tokens"]
 _SEQUENCES = "sequence_id long, tokens array<int>, pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long>>"
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -41,7 +41,9 @@ class Piece(NamedTuple):
         return len(self.ids) // 4
 
     def cut(self, length: int) -> tuple[Piece, Piece]:
-        return self._replace(ids=self.ids[: 4 * length]), self._replace(start=self.start + length, ids=self.ids[4 * length :])
+        doc_id, start, doc_tokens, ids = self
+        at = 4 * length
+        return Piece(doc_id, start, doc_tokens, ids[:at]), Piece(doc_id, start + length, doc_tokens, ids[at:])
 
 
 class HarmonicPacker:
@@ -53,9 +55,9 @@ class HarmonicPacker:
         self._open: dict[int, list[Piece]] = defaultdict(list)
 
     def add(self, rest: Piece) -> Iterator[list[Piece]]:
-        while rest.length:
-            count = max(1, self._capacity // rest.length)
-            if count * min(rest.length, self._capacity) < self._least:
+        while length := rest.length:
+            count = max(1, self._capacity // length)
+            if count * min(length, self._capacity) < self._least:
                 count += 1
             piece, rest = rest.cut(self._capacity // count)
             self._open[count].append(piece)
@@ -87,12 +89,14 @@ def _to_rows(sequences: list[list[Piece]], first_id: int, capacity: int, pad_id:
         size = len(ids) // 4
         tokens.append(ids if size & (size - 1) == 0 else ids + padding[len(ids) :])
     ends = np.cumsum([0, *(len(ids) // 4 for ids in tokens)], dtype=np.int32)
-    pieces = [[{"doc_id": p.doc_id, "start": p.start, "length": p.length, "doc_tokens": p.doc_tokens} for p in s] for s in sequences]
+    pieces = [(p.doc_id, p.start, p.length, p.doc_tokens) for sequence in sequences for p in sequence]
+    columns = [pa.array(c, pa.int64()) for c in (zip(*pieces, strict=True) if pieces else [[]] * len(_PIECE))]
+    counts = np.cumsum([0, *map(len, sequences)], dtype=np.int32)
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.arange(first_id, first_id + len(sequences))),
             pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(tokens), "<i4"))),
-            pa.array(pieces, pa.list_(_PIECE)),
+            pa.ListArray.from_arrays(pa.array(counts), pa.StructArray.from_arrays(columns, names=_PIECE)),
         ],
         names=["sequence_id", "tokens", "pieces"],
     )
@@ -137,15 +141,21 @@ def pack_documents(
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for sequence_id, tokens, pieces in zip(batch["sequence_id"].to_pylist(), batch["tokens"], batch["pieces"].to_pylist(), strict=True):
-            ids, offset = tokens.values.to_numpy().astype("<u4"), 0
-            for piece in pieces:
-                crc = zlib.crc32(ids[offset : offset + piece["length"]])
-                rows.append(piece | {"ids_crc32": crc, "sequence_id": sequence_id, "offset": offset})
-                offset += piece["length"]
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([(name, pa.int64()) for name in names]))
+        tokens, pieces = batch["tokens"], batch["pieces"]
+        doc_id, start, length, doc_tokens = pieces.flatten().flatten()
+        counts = np.diff(pieces.offsets.to_numpy())
+        lengths = length.to_numpy()
+        # Where each piece begins among all pieces, and where the first of its sequence does.
+        begins = np.cumsum(lengths) - lengths
+        offsets = begins - np.repeat(begins[(np.cumsum(counts) - counts)[counts > 0]], counts[counts > 0])
+        places = np.repeat(tokens.offsets.to_numpy()[:-1], counts) + offsets
+        ids = memoryview(tokens.values.to_numpy().astype("<u4", copy=False)).cast("B")
+        sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(places.tolist(), (places + lengths).tolist(), strict=True)]
+        sequence_id = np.repeat(batch["sequence_id"].to_numpy(), counts)
+        yield pa.RecordBatch.from_arrays(
+            [doc_id, start, length, pa.array(sums, pa.int64()), doc_tokens, pa.array(sequence_id), pa.array(offsets)],
+            names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
+        )
 
 
 def piece_checksums(sequences: DataFrame) -> DataFrame:
