@@ -263,8 +263,8 @@ def shared_stretches(keyed: DataFrame, window: int, max_stretches: int, max_plac
 def _behind_the_first(repeats: DataFrame) -> DataFrame:
     """Without the earliest place of every window that was dealt over several shards: a
     window has one row for each of them. All other rows stay."""
-    alone = F.when(F.col("digest").isNull(), F.struct("row_key", "begin", "end"))
-    nth = F.row_number().over(Window.partitionBy("digest", alone).orderBy("doc_id", "row_key", "begin"))
+    others = F.when(F.col("digest").isNull(), F.col("row_key"))  # spread by their document
+    nth = F.row_number().over(Window.partitionBy("digest", others).orderBy("doc_id", "row_key", "begin"))
     return repeats.withColumn("nth", nth).filter("digest IS NULL OR nth > 1").select("row_key", "begin", "end")
 
 
