@@ -13,7 +13,8 @@ already), so texts can neither end a turn nor fake one, and reading back is exac
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 _FORMATTED = "conv_id long, formatted string, tokens array<int>, starts array<int>, ends array<int>, loss array<boolean>"
+#: A task holds the tokens of about this much text at once, however many rows Spark hands it.
+_BATCH_CHARS = 1_000_000
 
 
 def escape(text: str) -> str:
@@ -46,30 +49,46 @@ def render(turns: list[tuple[str, str]], trained_role: str) -> tuple[str, list[t
     return "".join(parts), spans
 
 
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``rows`` in record batches of about ``_BATCH_CHARS`` characters of formatted text."""
+    part: list[tuple] = []
+    chars, text = 0, schema.get_field_index("formatted")
+
+    def batch() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*part, strict=True), schema, strict=True)], schema=schema)
+
+    for row in rows:
+        part.append(row)
+        chars += len(row[text])
+        if chars >= _BATCH_CHARS:
+            yield batch()
+            part, chars = [], 0
+    if part:
+        yield batch()
+
+
 def _format(tokenizer_json: str, trained_role: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         from tokenizers import AddedToken, Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.add_special_tokens([AddedToken(s, normalized=False, special=True) for s in (TURN, TEXT, END)])
-        for batch in batches:
-            rows = []
-            for conv_id, turns in zip(batch["conv_id"].to_pylist(), batch["turns"].to_pylist(), strict=True):
-                text, spans = render([(t["role"], t["text"]) for t in turns], trained_role)
-                encoded = tokenizer.encode(text, add_special_tokens=False)
-                offsets = np.array(encoded.offsets, np.int32).reshape(-1, 2)
-                edges = np.array(spans, np.int32).reshape(-1, 2)
-                first, last = np.searchsorted(offsets[:, 0], edges[:, 0]), np.searchsorted(offsets[:, 0], edges[:, 1])
-                loss = np.zeros(len(offsets), bool)
-                for a, b in zip(first, last, strict=True):
-                    loss[a:b] = True
-                rows.append((conv_id, text, encoded.ids, offsets[:, 0], offsets[:, 1], loss))
-            kinds = [pa.int64(), pa.string(), *[pa.list_(pa.int32())] * 3, pa.list_(pa.bool_())]
-            columns = list(zip(*rows, strict=True)) or [[] for _ in kinds]
-            names = ["conv_id", "formatted", "tokens", "starts", "ends", "loss"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
-
-    return run
+        for conv_id, turns in (row for batch in batches for row in zip(batch["conv_id"], batch["turns"], strict=True)):
+            text, spans = render([(t["role"], t["text"]) for t in turns.as_py()], trained_role)
+            encoded = tokenizer.encode(text, add_special_tokens=False)
+            offsets = np.fromiter(chain.from_iterable(encoded.offsets), np.int32, 2 * len(encoded)).reshape(-1, 2)
+            edges = np.array(spans, np.int32).reshape(-1, 2)
+            first, last = np.searchsorted(offsets[:, 0], edges[:, 0]), np.searchsorted(offsets[:, 0], edges[:, 1])
+            loss = np.zeros(len(offsets), bool)
+            for a, b in zip(first, last, strict=True):
+                loss[a:b] = True
+            yield conv_id.as_py(), text, np.array(encoded.ids, np.int32), offsets[:, 0], offsets[:, 1], loss
+
+    numbers = pa.list_(pa.int32())
+    schema = pa.schema(
+        [("conv_id", pa.int64()), ("formatted", pa.string()), ("tokens", numbers), ("starts", numbers), ("ends", numbers), ("loss", pa.list_(pa.bool_()))]
+    )
+    return lambda batches: _batches(rows(batches), schema)
 
 
 def format_conversations(conversations: DataFrame, tokenizer_json: str, trained_role: str = "assistant") -> DataFrame:
@@ -88,30 +107,27 @@ def format_conversations(conversations: DataFrame, tokenizer_json: str, trained_
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     turn = re.compile(rf"{re.escape(TURN)}(.*?){re.escape(TEXT)}(.*?){re.escape(END)}", re.DOTALL)
+
+    def rows() -> Iterator[tuple]:
+        names = ("conv_id", "formatted", "starts", "ends", "loss")
+        for conv_id, formatted, starts, ends, loss in (row for b in batches for row in zip(*(b[c] for c in names), strict=True)):
+            text = formatted.as_py()
+            turns = [{"role": unescape(role), "text": unescape(body)} for role, body in turn.findall(text)]
+            masked = loss.values.to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero(np.diff(masked, prepend=False, append=False))  # first token of a run, first after it
+            runs = zip(starts.values.to_numpy()[edges[::2]], ends.values.to_numpy()[edges[1::2] - 1], strict=True)
+            yield conv_id.as_py(), turns, "".join(unescape(text[a:b]) for a, b in runs), text
+
     turn_type = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-    for batch in batches:
-        turns, losses = [], []
-        for text, starts, ends, loss in zip(*(batch[c].to_pylist() for c in ("formatted", "starts", "ends", "loss")), strict=True):
-            turns.append([{"role": unescape(role), "text": unescape(body)} for role, body in turn.findall(text)])
-            runs: list[list[int]] = []
-            before = False
-            for start, end, masked in zip(starts, ends, loss, strict=True):
-                if masked and before:
-                    runs[-1][1] = end
-                elif masked:
-                    runs.append([start, end])
-                before = masked
-            losses.append("".join(unescape(text[a:b]) for a, b in runs))
-        yield pa.RecordBatch.from_arrays(
-            [batch["conv_id"], pa.array(turns, turn_type), pa.array(losses, pa.string()), batch["formatted"]],
-            names=["conv_id", "turns", "loss_text", "formatted"],
-        )
+    return _batches(
+        rows(), pa.schema([("conv_id", pa.int64()), ("turns", turn_type), ("loss_text", pa.string()), ("formatted", pa.string())])
+    )
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
     """``conv_id, turns, loss_text, formatted`` read back from formatted rows: the turns
     from the text, and what the loss mask covers from the tokens' offsets."""
-    return formatted.mapInArrow(
+    return formatted.select("conv_id", "formatted", "starts", "ends", "loss").mapInArrow(
         _read, "conv_id long, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -243,6 +244,15 @@ def test_conversations_read_back(spark):
         assert r.loss_text == "".join(text for role, text in want[r.conv_id] if role == "assistant")
 
 
+def test_long_conversations_come_in_small_batches():
+    turns = [[{"turn": 0, "role": "assistant", "text": f"made up {i} " * 20000}] for i in range(12)]
+    given = pa.RecordBatch.from_arrays([pa.array(range(12)), pa.array(turns)], names=["conv_id", "turns"])
+    formatted = list(chat_format._format(tokenizer_json(), "assistant")(iter([given])))
+    for batches in (formatted, list(chat_format._read(iter([pa.Table.from_batches(formatted).combine_chunks().to_batches()[0]])))):
+        assert [i for b in batches for i in b["conv_id"].to_pylist()] == list(range(12))
+        assert max(b.num_rows for b in batches) <= 6
+
+
 def test_archives_and_lookups(spark):
     pages = [(i, f"http://www.s{i % 4}.example.org/p{i % 9}?q={i}", f"<p>{i % 6}</p>" if i % 5 else None) for i in range(60)]
     pages.append((60, None, "é\r\n\r\nWARC/1.1"))
