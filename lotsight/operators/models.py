@@ -238,15 +238,10 @@ def guarded_forecasts(df: DataFrame, history_col: str = "history") -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            values, methods = [], []
-            for h in pdf[history_col]:
-                arr = np.asarray([] if h is None else [np.nan if v is None else v for v in h], float)
-                v, m = numeric.guarded_forecast(arr)
-                values.append(numeric.round_half_even_cents(v))
-                methods.append(m)
+            found = numeric.guarded_forecasts([[] if h is None else h for h in pdf[history_col]])
             out = pdf.copy()
-            out["forecast_amount"] = values
-            out["method"] = methods
+            out["forecast_amount"] = [numeric.round_half_even_cents(v) for v, _ in found]
+            out["method"] = [method for _, method in found]
             yield out
 
     return df.mapInPandas(run, schema)

@@ -1,4 +1,4 @@
-"""NumPy routines run inside Spark tasks, one short series at a time.
+"""NumPy routines run inside Spark tasks on short series.
 
 Only what Spark's built-in functions cannot express lives here: least-squares
 fits with several regressors, distribution tails, and ARMA estimation. Each
@@ -9,6 +9,7 @@ function takes a plain array and returns numbers; the Spark side (grouped
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -295,11 +296,14 @@ def css_loglik(e: np.ndarray, skip: int, m: int | None = None):
     """(css, loglik) from one-step errors, skipping the first ``skip``; m defaults to len(e)."""
     m = len(e) if m is None else m
     css = float((e[skip:] ** 2).sum())
+    return css, loglik(css, m)
+
+
+def loglik(css: float, m: int) -> float | None:
     if css <= 0 or m <= 0:
-        return css, None
+        return None
     sigma2 = css / m
-    ll = -(m / 2.0) * math.log(2 * math.pi * sigma2) - css / (2 * sigma2)
-    return css, ll
+    return -(m / 2.0) * math.log(2 * math.pi * sigma2) - css / (2 * sigma2)
 
 
 def difference(x: np.ndarray, d: int) -> np.ndarray:
@@ -357,42 +361,159 @@ def least_squares(errors, gradient, params: np.ndarray, skip: int, max_iter: int
     return params, False
 
 
-def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int = 200):
-    """Fit ARMA(p, q) to y by minimising the conditional sum of squares.
+def _without_ma_effects_together(a: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """:func:`without_ma_effects` in place for many series: ``a`` by time, column and series,
+    ``theta`` by lag and series."""
+    n, columns, count = a.shape
+    if columns * count < 12:  # too few for steps over all series to pay
+        for i in range(count):
+            for j in range(columns):
+                a[:, j, i] = without_ma_effects(a[:, j, i], np.trim_zeros(theta[:, i], "b"))
+        return a
+    q = len(theta)
+    latest_last = theta[::-1, None]
+    for t in range(1, n):
+        a[t] -= (latest_last[max(q - t, 0) :] * a[max(t - q, 0) : t]).sum(axis=0)
+    return a
+
+
+def _solve_each(A: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Solutions of many small systems, NaN for singular ones."""
+    try:
+        return np.linalg.solve(A, b[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        if len(A) == 1:
+            return np.full(b.shape, np.nan)
+        half = len(A) // 2
+        return np.concatenate([_solve_each(A[:half], b[:half]), _solve_each(A[half:], b[half:])])
+
+
+class _Together:
+    """ARMA errors of many series and their derivatives, one array operation for all of them.
+
+    Series end in zeros and orders in zero coefficients where others are longer; neither
+    counts. Coefficients are by kind (intercept, phi, theta) and series."""
+
+    def __init__(self, tasks: list[tuple[np.ndarray, int, int, bool]]):
+        n = max(len(y) for y, *_ in tasks)
+        self.p, self.q = max(p for _, p, _, _ in tasks), max(q for _, _, q, _ in tasks)
+        self.y = np.column_stack([np.concatenate([y, np.zeros(n - len(y))]) for y, *_ in tasks])
+        self.before = np.array([y.mean() if intercept else 0.0 for y, _, _, intercept in tasks])
+        t = np.arange(n)[:, None]
+        self.counts = (t >= [max(p, q) for _, p, q, _ in tasks]) & (t < [len(y) for y, *_ in tasks])
+        self.free = np.array([self.spread([True] * (p + q + intercept), p, q, intercept) for _, p, q, intercept in tasks]).T > 0
+
+    def spread(self, params, p: int, q: int, intercept: bool) -> np.ndarray:
+        c, phi, theta = _unpack(params, p, q, intercept)
+        return np.concatenate([[c], phi, np.zeros(self.p - p), theta, np.zeros(self.q - q)])
+
+    def errors(self, params: np.ndarray, at: np.ndarray) -> np.ndarray:
+        y, before = self.y[:, at], self.before[at]
+        e = y - params[0]
+        for j in range(1, self.p + 1):
+            e[:j] -= params[j] * before
+            e[j:] -= params[j] * y[:-j]
+        return _without_ma_effects_together(e[:, None], params[1 + self.p :])[:, 0]
+
+    def squares(self, e: np.ndarray, at: np.ndarray) -> np.ndarray:
+        e = np.where(self.counts[:, at], e, 0.0)
+        return (e * e).sum(axis=0)
+
+    def normal_equations(self, params: np.ndarray, e: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """J'J and J'e for the derivatives J of :func:`residual_gradient`. Earlier values
+        without moving-average effects are those of now, moved: three series give all."""
+        y, before, counts = self.y[:, at], self.before[at], self.counts[:, at]
+        parts = _without_ma_effects_together(np.stack([np.ones(y.shape), y, e], axis=1), params[1 + self.p :])
+        level, value, error = parts[:, 0], parts[:, 1], parts[:, 2]
+        J = np.zeros((len(params), *y.shape))
+        J[0] = -level
+        for j in range(1, self.p + 1):
+            J[j, :j] = -before * level[:j]
+            J[j, j:] = -value[:-j] - before * (level[j:] - level[:-j])
+        for j in range(1, self.q + 1):
+            J[self.p + j, j:] = -error[:-j]
+        J = np.where(self.free[:, None, at] & counts, J, 0.0).transpose(2, 0, 1).copy()
+        e = np.where(counts, e, 0.0).T[..., None]
+        return J @ J.transpose(0, 2, 1), (J @ e)[..., 0]
+
+
+def _least_squares_together(model: _Together, params: np.ndarray, max_iter: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`least_squares` of every series: coefficients, sums of squares, and whether each
+    search came to rest. Series that rest take no part in further steps."""
+    open_ = np.arange(params.shape[1])
+    e = model.errors(params, open_)
+    cost, lam, rested = model.squares(e, open_), np.full(len(open_), 1e-3), np.zeros(len(open_), bool)
+    for _ in range(max_iter):
+        blocks = np.array_split(open_, 1 + len(e) * len(open_) // 50_000)
+        parts = [model.normal_equations(params[:, at], e[:, at], at) for at in blocks]
+        A, g = (np.concatenate(part) for part in zip(*parts, strict=True))
+        diagonal, gain, left = np.einsum("ijj->ij", A).copy(), np.zeros(len(open_)), np.arange(len(open_))
+        for _ in range(10):
+            at, damped = open_[left], A[left]
+            np.einsum("ijj->ij", damped)[:] += lam[at, None] * (diagonal[left] + 1e-12)
+            candidate = params[:, at] + _solve_each(damped, -g[left]).T
+            found = model.errors(candidate, at)
+            less = model.squares(found, at)
+            better = np.isfinite(less) & (less < cost[at])
+            won = at[better]
+            gain[left[better]] = (cost[won] - less[better]) / np.maximum(cost[won], 1e-300)
+            params[:, won], e[:, won], cost[won] = candidate[:, better], found[:, better], less[better]
+            lam[won] = np.maximum(lam[won] / 10, 1e-12)
+            left = left[~better]
+            if not len(left):
+                break
+            lam[open_[left]] *= 10
+        rested[open_[gain < 1e-6]] = True
+        open_ = open_[gain >= 1e-6]
+        if not len(open_):
+            break
+    return params, cost, rested
+
+
+def arma_fits_css(tasks: list[tuple[np.ndarray, int, int, bool]], max_iter: int = 200) -> list[tuple | None]:
+    """Fit ARMA(p, q) to y by minimising the conditional sum of squares, for many
+    (y, p, q, intercept) at once.
 
     Start: Hannan-Rissanen (long AR residuals, then least squares on p lags of y
     and q lagged residuals), then damped Gauss-Newton with exact
     derivatives. Without moving-average terms least squares are already the
-    optimum. Returns (c, phi, theta, css, loglik, converged) or None.
+    optimum. Each fit is (c, phi, theta, css, loglik, converged) or None.
     """
-    n = len(y)
-    k = p + q + (1 if intercept else 0)
-    skip = max(p, q)
-    if n - skip < k + 2:
-        return None
-    pre = float(y.mean()) if intercept else 0.0
-    if k == 0:
-        e = y.copy()
-        css, ll = css_loglik(e, skip)
-        return 0.0, np.zeros(0), np.zeros(0), css, ll, True
-    start = _hannan_rissanen(y, p, q, intercept)
-    params = start if start is not None else np.zeros(k)
-
-    def errors(par):
-        return arma_residuals(y, *_unpack(par, p, q, intercept), pre)
-
-    def gradient(par, e):
-        return residual_gradient(y, e, p, _unpack(par, p, q, intercept)[2], intercept, pre)
-
-    converged = q == 0 and start is not None
-    if not converged:
-        params, converged = least_squares(errors, gradient, params, skip, max_iter)
-    if not np.all(np.isfinite(params)):
-        return None
-    c, ph, th = _unpack(params, p, q, intercept)
-    e = arma_residuals(y, c, ph, th, pre)
-    css, ll = css_loglik(e, skip)
-    return float(c), np.array(ph), np.array(th), css, ll, converged
+    fits: list[tuple | None] = [None] * len(tasks)
+    searched, starts = [], []
+    for i, (y, p, q, intercept) in enumerate(tasks):
+        k, skip = p + q + (1 if intercept else 0), max(p, q)
+        if len(y) - skip < k + 2:
+            continue
+        if k == 0:
+            fits[i] = (0.0, np.zeros(0), np.zeros(0), *css_loglik(y, skip), True)
+            continue
+        try:
+            start = _hannan_rissanen(y, p, q, intercept)
+        except np.linalg.LinAlgError:
+            continue
+        if q or start is None:
+            searched.append(i)
+            starts.append(np.zeros(k) if start is None else start)
+        elif np.all(np.isfinite(start)):
+            c, phi, theta = _unpack(start, p, q, intercept)
+            e = arma_residuals(y, c, phi, theta, float(y.mean()) if intercept else 0.0)
+            fits[i] = (float(c), phi, theta, *css_loglik(e, skip), True)
+    if searched:
+        model = _Together([tasks[i] for i in searched])
+        first = np.column_stack([model.spread(start, *tasks[i][1:]) for i, start in zip(searched, starts, strict=True)])
+        found, css, rested = _least_squares_together(model, first, max_iter)
+        for i, params, cost, rest in zip(searched, found.T, css, rested, strict=True):
+            y, p, q, _ = tasks[i]
+            if np.all(np.isfinite(params)):
+                phi, theta = params[1 : 1 + p].copy(), params[1 + model.p : 1 + model.p + q].copy()
+                fits[i] = (float(params[0]), phi, theta, float(cost), loglik(float(cost), len(y)), bool(rest))
+    return fits
+
+
+def arma_fit_css(y: np.ndarray, p: int, q: int, intercept: bool, max_iter: int = 200):
+    """One fit of :func:`arma_fits_css`."""
+    return arma_fits_css([(y, p, q, intercept)], max_iter)[0]
 
 
 def _hannan_rissanen(y, p, q, intercept):
@@ -409,8 +530,7 @@ def _hannan_rissanen(y, p, q, intercept):
         return None
     c0, phi0 = long_ar
     e = np.zeros(n)
-    for t in range(m, n):
-        e[t] = y[t] - c0 - sum(phi0[j - 1] * y[t - j] for j in range(1, m + 1))
+    e[m:] = y[m:] - c0 - sum(phi0[j - 1] * y[m - j : n - j] for j in range(1, m + 1))
     start = m + q
     if n - start < p + q + 2:
         return None
@@ -461,8 +581,10 @@ def arima_fit(x: np.ndarray, p: int, d: int, q: int, intercept: bool = True):
     # Trial steps may overflow; such candidates have a non-finite cost and are rejected.
     with np.errstate(over="ignore", invalid="ignore"):
         fit = arma_fit_css(y, p, q, intercept)
-    if fit is None:
-        return None
+    return None if fit is None else _arima_model(fit, p, d, q, intercept)
+
+
+def _arima_model(fit: tuple, p: int, d: int, q: int, intercept: bool) -> dict:
     c, phi, theta, css, ll, converged = fit
     k = p + q + (1 if intercept else 0)
     aic = None if ll is None else -2.0 * ll + 2.0 * k
@@ -490,55 +612,71 @@ def differencing_order(x: np.ndarray, max_d: int = 2) -> int | None:
     return None
 
 
-def arima_auto_fit(
-    x: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5
-):
-    """Choose d by KPSS (level, 5 %), then p, q and the intercept by a stepwise AIC
-    search (Hyndman-Khandakar) over stationary and invertible fits, which ends when no
-    neighbour is better. A series without any variation after differencing gets the
-    model that reproduces it, without AR or MA terms."""
-    x = np.asarray(x, float)
-    found = differencing_order(x, max_d)
-    d = max_d if found is None else found
-    tried: dict = {}
-
-    def attempt(p, q, c):
-        key = (p, q, c)
-        if key in tried:
-            return tried[key]
-        res = None
-        if 0 <= p <= max_p and 0 <= q <= max_q:
-            try:
-                res = arima_fit(x, p, d, q, c)
-            except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-                res = None
-            if res is not None and (res["aic"] is None or not res["stationary"] or not res["invertible"]):
-                res = None
-        tried[key] = res
-        return res
-
-    with_c = d <= 1
-    y = difference(x, d)
-    if len(y) and not np.ptp(y):
-        return arima_fit(x, 0, d, 0, with_c)
-    best = None
-    for p, q in [(0, 0), (2, 2), (1, 0), (0, 1)]:
-        r = attempt(p, q, with_c)
-        if r is not None and (best is None or r["aic"] < best["aic"]):
-            best = r
-    if best is None:
-        return None
-    while True:
-        p, q, c = best["p"], best["q"], best["has_intercept"]
-        moves = [(p + dp, q + dq, c) for dp in (-1, 0, 1) for dq in (-1, 0, 1) if (dp, dq) != (0, 0)]
-        moves.append((p, q, not c))
-        improved = False
-        for mp, mq, mc in moves:
-            r = attempt(mp, mq, mc)
-            if r is not None and r["aic"] < best["aic"] - 1e-9:
-                best, improved = r, True
-        if not improved:
-            break
+#: Values of the series whose orders are searched together; bounds the memory of a search.
+_TOGETHER = 250_000
+
+
+def in_parts(series: list[np.ndarray]) -> Iterator[slice]:
+    """Slices of ``series`` with about ``_TOGETHER`` values each."""
+    first, values = 0, 0
+    for i, x in enumerate(series):
+        values += len(x)
+        if values >= _TOGETHER or i == len(series) - 1:
+            yield slice(first, i + 1)
+            first, values = i + 1, 0
+
+
+def arima_auto_fit(x: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5):
+    """One model of :func:`arima_auto_fits`."""
+    return arima_auto_fits([x], max_p, max_d, max_q)[0]
+
+
+def arima_auto_fits(series: list[np.ndarray], max_p: int = 5, max_d: int = 2, max_q: int = 5) -> list[dict | None]:
+    """For every series, choose d by KPSS (level, 5 %), then p, q and the intercept by a
+    stepwise AIC search (Hyndman-Khandakar) over stationary and invertible fits, which ends
+    when no neighbour is better. A series without any variation after differencing gets the
+    model that reproduces it, without AR or MA terms.
+
+    Each series follows its own steps; what all of them try next is fitted together."""
+    series = [np.asarray(x, float) for x in series]
+    with np.errstate(over="ignore", invalid="ignore"):
+        return [model for part in in_parts(series) for model in _auto_fits(series[part], max_p, max_d, max_q)]
+
+
+def _auto_fits(series: list[np.ndarray], max_p: int, max_d: int, max_q: int) -> list[dict | None]:
+    best: list[dict | None] = [None] * len(series)
+    moves: dict[int, list[tuple[int, int, bool]]] = {}
+    ds, ys = [], []
+    for i, x in enumerate(series):
+        found = differencing_order(x, max_d)
+        ds.append(max_d if found is None else found)
+        ys.append(difference(x, ds[i]))
+        if len(ys[i]) and not np.ptp(ys[i]):
+            best[i] = arima_fit(x, 0, ds[i], 0, ds[i] <= 1)
+        else:
+            moves[i] = [(p, q, ds[i] <= 1) for p, q in [(0, 0), (2, 2), (1, 0), (0, 1)] if p <= max_p and q <= max_q]
+    tried: set[tuple] = set()
+    while moves:
+        new = [(i, *move) for i, wanted in moves.items() for move in wanted if (i, *move) not in tried]
+        tried.update(new)
+        better = set()
+        for (i, p, q, c), fit in zip(new, arma_fits_css([(ys[i], p, q, c) for i, p, q, c in new]), strict=True):
+            if fit is None or fit[4] is None:
+                continue
+            aic = -2.0 * fit[4] + 2.0 * (p + q + c)
+            if best[i] is None or aic < best[i]["aic"] - 1e-9:
+                try:
+                    model = _arima_model(fit, p, ds[i], q, c)
+                except np.linalg.LinAlgError:  # no roots for coefficients that are almost 0
+                    continue
+                if model["stationary"] and model["invertible"]:
+                    best[i] = model
+                    better.add(i)
+        moves = {}
+        for i in better:
+            p, q, c = best[i]["p"], best[i]["q"], best[i]["has_intercept"]
+            near = [(p + dp, q + dq, c) for dp in (-1, 0, 1) for dq in (-1, 0, 1)] + [(p, q, not c)]
+            moves[i] = [(a, b, c) for a, b, c in near if 0 <= a <= max_p and 0 <= b <= max_q]
     return best
 
 
@@ -551,21 +689,20 @@ def arima_forecast(x: np.ndarray, model: dict, steps: int) -> np.ndarray:
 
 
 def guarded_forecast(history: np.ndarray):
-    """ARIMA forecast of the next value, or the history mean when no valid model
-    exists or the forecast is not a positive finite number. Returns (value, method)."""
-    h = np.asarray([v for v in history if v is not None and np.isfinite(v)], float)
-    if len(h) == 0:
-        return None, "mean"
-    mean = float(h.mean())
-    try:
-        model = arima_auto_fit(h)
-        if model is not None:
-            f = float(arima_forecast(h, model, 1)[0])
-            if np.isfinite(f) and f > 0:
-                return f, "arima"
-    except (np.linalg.LinAlgError, ValueError, FloatingPointError, OverflowError):
-        pass
-    return mean, "mean"
+    """One forecast of :func:`guarded_forecasts`."""
+    return guarded_forecasts([history])[0]
+
+
+def guarded_forecasts(histories: list[np.ndarray]) -> list[tuple[float | None, str]]:
+    """ARIMA forecast of each history's next value, or the history mean when no valid model
+    exists or the forecast is not a positive finite number, as (value, method)."""
+    known = [np.asarray([v for v in h if v is not None and np.isfinite(v)], float) for h in histories]
+    out: list[tuple[float | None, str]] = []
+    for h, model in zip(known, arima_auto_fits(known), strict=True):
+        f = math.nan if model is None else float(arima_forecast(h, model, 1)[0])
+        mean = float(h.mean()) if len(h) else None
+        out.append((f, "arima") if np.isfinite(f) and f > 0 else (mean, "mean"))
+    return out
 
 
 def round_half_even_cents(v: float | None) -> float | None:

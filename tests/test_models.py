@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from lotsight import jobs
 from lotsight.operators import models, numeric
@@ -165,3 +166,19 @@ def test_fit_says_whether_it_converged():
     x = _ar2(300, 1.0, 0.4, 0.2, 5)
     assert numeric.arima_fit(x, 2, 0, 0)["converged"] and numeric.arima_fit(x, 1, 0, 1)["converged"]
     assert not numeric.arma_fit_css(x, 1, 1, True, max_iter=1)[-1]
+
+
+def test_orders_of_many_series_are_searched_together(monkeypatch):
+    pick = np.random.default_rng(4)
+    series = [np.cumsum(pick.normal(size=n)) if n % 2 else pick.normal(50, 3, n) for n in range(4, 30)]
+    series += [np.full(12, 3.0), np.zeros(0), np.array([1.0]), np.array([1.0, np.nan] * 9)]
+    alone = [numeric.arima_auto_fit(x) for x in series]
+    fit, calls = numeric.arma_fits_css, []
+    monkeypatch.setattr(numeric, "arma_fits_css", lambda tasks, *rest: calls.append(len(tasks)) or fit(tasks, *rest))
+    together = numeric.arima_auto_fits(series)
+    assert len(calls) < len(series)
+    for a, b in zip(alone, together, strict=True):
+        assert (a is None) == (b is None)
+        if a is not None:
+            assert (a["p"], a["d"], a["q"], a["has_intercept"]) == (b["p"], b["d"], b["q"], b["has_intercept"])
+            assert a["aic"] is None or a["aic"] == pytest.approx(b["aic"], rel=1e-6, nan_ok=True)
