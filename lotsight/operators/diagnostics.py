@@ -10,6 +10,8 @@ of draws, never by the number of sales rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -192,9 +194,33 @@ def cross_regression(weekly: DataFrame, key: str, own: str, other: str) -> DataF
     return rows.groupBy(key).applyInPandas(run, ", ".join([f"{key} string", *(f"{n} double" for n in names)]))
 
 
-def per_series(panel: DataFrame, fn, schema: str, keys=KEYS, value="x") -> DataFrame:
-    """Public form of the per-series runner for model operators."""
-    return _per_series(panel, keys, value, fn, schema)
+def per_series(panel: DataFrame, fn, schema: str, keys=KEYS, value="x", prepare=None) -> DataFrame:
+    """Public form of the per-series runner for model operators.
+
+    With ``prepare``, tasks take many series at a time: ``prepare(series)`` gives one result
+    for each, which ``fn`` gets as its second argument."""
+    if prepare is None:
+        return _per_series(panel, keys, value, fn, schema)
+    keys = list(keys)
+    names = [part.strip().split()[0] for part in schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            series = [np.asarray(x, float) for x in pdf["series"]]
+            heads = pdf[keys].to_dict("records")
+            for part in numeric.in_parts(series):
+                rows = [
+                    {**head, **row}
+                    for head, x, result in zip(heads[part], series[part], prepare(series[part]), strict=True)
+                    for row in fn(x, result)
+                ]
+                # As objects, integers beside nulls stay integers.
+                yield pd.DataFrame(rows, columns=keys + names, dtype=object)
+
+    rows = spread_by_keys(panel.select(*keys, "pos", F.col(value).cast("double").alias("x")), keys)
+    series = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "x"))).alias("series"))
+    series = series.select(*keys, F.col("series.x").alias("series"))
+    return series.mapInPandas(run, ", ".join([f"{k} string" for k in keys] + [schema]))
 
 
 def finite(v):

@@ -321,11 +321,14 @@ def _coefficients(model: dict) -> dict:
     return {name: model[name].tolist() if name in ("ar", "ma") else model[name] for name in _COEFFICIENTS}
 
 
-def own_model(x: np.ndarray) -> tuple[dict | None, np.ndarray | None]:
+def own_model(x: np.ndarray, model: dict | None = None) -> tuple[dict | None, np.ndarray | None]:
     """A series' automatically chosen model and its residuals, one per differenced value;
     (None, None) if no allowed differencing makes the series stationary. Before its start the
-    differenced series is read as the intercept and errors as 0."""
-    model = None if numeric.differencing_order(x) is None else numeric.arima_auto_fit(x)
+    differenced series is read as the intercept and errors as 0. ``model`` spares the search
+    if it is known."""
+    if numeric.differencing_order(x) is None:
+        return None, None
+    model = model or numeric.arima_auto_fit(x)
     if model is None:
         return None, None
     y, c = numeric.difference(x, model["d"]), model["intercept"]
@@ -337,8 +340,8 @@ def fitted_path(panel: DataFrame, steps: int = 3, keys=KEYS, value="x") -> DataF
     (``fitted``; the first d values are those observed), beside the ``observed`` values and
     the next ``steps`` forecasts (``future``)."""
 
-    def fn(x):
-        model, e = own_model(x)
+    def fn(x, fitted_model=None):
+        model, e = own_model(x, fitted_model)
         if model is None:
             return [dict.fromkeys([*_COEFFICIENTS, "fitted", "future"]) | {"observed": x.tolist()}]
         d, c = model["d"], model["intercept"]
@@ -348,7 +351,7 @@ def fitted_path(panel: DataFrame, steps: int = 3, keys=KEYS, value="x") -> DataF
         return [_coefficients(model) | {"observed": x.tolist(), "fitted": fitted.tolist(), "future": future.tolist()}]
 
     schema = f"{_OWN_MODEL}, observed array<double>, fitted array<double>, future array<double>"
-    return per_series(panel, fn, schema, keys, value)
+    return per_series(panel, fn, schema, keys, value, numeric.arima_auto_fits)
 
 
 def shock_removal(panel: DataFrame, keys=KEYS, value="x") -> DataFrame:
