@@ -303,14 +303,14 @@ def residual_check(panel: DataFrame, max_lag: int = 3, keys=KEYS, value="x") ->
     and their Ljung-Box test over ``max_lag`` lags. A series that no allowed differencing
     makes stationary has only its keys filled."""
 
-    def fn(x):
-        model, e = own_model(x)
+    def fn(x, fitted_model=None):
+        model, e = own_model(x, fitted_model)
         if model is None:
             return [dict.fromkeys(["residuals", "lb_stat", "lb_p_value", *_COEFFICIENTS])]
         stat, p_value = numeric.ljung_box(e, max_lag)
         return [_coefficients(model) | {"residuals": e.tolist(), "lb_stat": stat, "lb_p_value": p_value}]
 
-    return per_series(panel, fn, f"{_OWN_MODEL}, residuals array<double>, lb_stat double, lb_p_value double", keys, value)
+    return per_series(panel, fn, f"{_OWN_MODEL}, residuals array<double>, lb_stat double, lb_p_value double", keys, value, numeric.arima_auto_fits)
 
 
 _COEFFICIENTS = ("p", "d", "q", "intercept", "ar", "ma")
