@@ -1,8 +1,8 @@
 """AR and ARIMA models fitted and applied per series.
 
 A model table has one row per series: keys, orders, intercept, AR and MA
-coefficient arrays and validity flags. Fitting runs NumPy inside one task per
-series (grouped ``applyInPandas``); applying a model with fixed coefficients that
+coefficient arrays and validity flags. Fitting runs NumPy inside tasks, per series or, where
+orders are searched, for many series of a task at once; applying a model with fixed coefficients that
 Spark can express (AR residuals, root checks for order two) stays in the JVM.
 Histories stored as arrays are fitted with ``mapInPandas``, which needs no shuffle.
 """
@@ -217,14 +217,10 @@ def arima_fit(panel: DataFrame, p: int, d: int, q: int, intercept: bool = True,
 def arima_auto_fit(panel: DataFrame, max_p: int = 5, max_d: int = 2, max_q: int = 5, keys=KEYS, value="x") -> DataFrame:
     """Choose d by KPSS and (p, q, intercept) by stepwise AIC, for every series."""
 
-    def fn(x):
-        try:
-            m = numeric.arima_auto_fit(x, max_p, max_d, max_q)
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError, OverflowError):
-            m = None
-        return [_model_row(m)]
+    def fit(series):
+        return numeric.arima_auto_fits(series, max_p, max_d, max_q)
 
-    return per_series(panel, fn, MODEL_SCHEMA, keys, value)
+    return per_series(panel, lambda _, model: [_model_row(model)], MODEL_SCHEMA, keys, value, fit)
 
 
 def guarded_forecasts(df: DataFrame, history_col: str = "history") -> DataFrame:
