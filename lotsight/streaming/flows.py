@@ -48,6 +48,13 @@ def histories_at(
     times = sorted(times)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # totals and both kinds of names come from one look for new reports
+        try:
+            roll(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def roll(batch: DataFrame, batch_id: int) -> None:
         missed = F.size(F.filter(F.array(*[F.lit(t).cast("timestamp_ntz") for t in times]), lambda t: t <= F.col("loadtime")))
         reports = batch.select(
             "cityid", "gameid", draw_int("saledrawnumber").alias("draw"), (missed if by_loadtime else F.lit(0)).alias("missed"),

@@ -113,3 +113,14 @@ def test_a_repeated_batch_changes_nothing(spark):
     for batch_id in (0, 1, 1, 0, 2):
         table = incremental.merge_once(store, "sums", rows, batch_id, ["k"], [F.sum("n").alias("n")])
     assert {tuple(r) for r in table.collect()} == {("a", 9), (None, 12)} and store.current_version("sums") == 3
+
+
+def test_history_roll_keeps_a_batch_while_it_uses_it(spark, small, monkeypatch):
+    kept, values = [], sales.name_values
+    monkeypatch.setattr(sales, "name_values", lambda batch, *rest: kept.append(batch.storageLevel.useDisk) or values(batch, *rest))
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    start, cal = read_table(spark, small, "history_state"), read_table(spark, small, "draw_calendar")
+    source = incremental.stream_files(spark, small, SCHEMA_DDL["draw_sales"], "draw_sales*.parquet")
+    flows.history_roll(source, _state(spark), start, cal, jobs.AS_OF, jobs.GAMES)
+    assert kept == [True, True]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
