@@ -217,7 +217,7 @@ def per_series(panel: DataFrame, fn, schema: str, keys=KEYS, value="x", prepare=
                 # As objects, integers beside nulls stay integers.
                 yield pd.DataFrame(rows, columns=keys + names, dtype=object)
 
-    rows = spread_by_keys(panel.select(*keys, "pos", F.col(value).cast("double").alias("x")), keys)
+    rows = spread_by_keys(panel.select(*keys, "pos", F.col(value).cast("double").alias("x")), keys, per_core=2)
     series = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "x"))).alias("series"))
     series = series.select(*keys, F.col("series.x").alias("series"))
     return series.mapInPandas(run, ", ".join([f"{k} string" for k in keys] + [schema]))

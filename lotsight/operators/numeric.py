@@ -361,20 +361,29 @@ def least_squares(errors, gradient, params: np.ndarray, skip: int, max_iter: int
     return params, False
 
 
-def _without_ma_effects_together(a: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """:func:`without_ma_effects` in place for many series: ``a`` by time, column and series,
-    ``theta`` by lag and series."""
-    n, columns, count = a.shape
-    if columns * count < 12:  # too few for steps over all series to pay
-        for i in range(count):
-            for j in range(columns):
-                a[:, j, i] = without_ma_effects(a[:, j, i], np.trim_zeros(theta[:, i], "b"))
+def _without_ma_effects_together(a: np.ndarray, theta: np.ndarray, size: int) -> np.ndarray:
+    """:func:`without_ma_effects` for many series: ``a`` by series, column and time, ``theta``
+    by series and lag. Time is worked out in blocks of ``size`` values, at least the lags.
+
+    Errors are sums over the values of their block, weighted by how a value acts on later
+    errors, and over the last errors of the block before."""
+    count, columns, _ = a.shape
+    q = theta.shape[1]
+    if not q:
         return a
-    q = len(theta)
-    latest_last = theta[::-1, None]
-    for t in range(1, n):
-        a[t] -= (latest_last[max(q - t, 0) :] * a[max(t - q, 0) : t]).sum(axis=0)
-    return a
+    response, latest_last = np.zeros((count, 2 * size - 1)), theta[:, ::-1]
+    response[:, size - 1] = 1.0
+    for t in range(size, 2 * size - 1):
+        response[:, t] = -(latest_last * response[:, t - q : t]).sum(axis=1)
+    within = np.lib.stride_tricks.sliding_window_view(response, size, axis=1)[:, ::-1].copy()
+    e = (a.reshape(count, -1, size) @ within).reshape(count, columns, -1, size)
+    last = np.zeros((count, q, size))
+    for i in range(q):
+        last[:, i, : i + 1] = -theta[:, q - i - 1 :]
+    last = last @ within
+    for block in range(1, e.shape[2]):
+        e[:, :, block] += e[:, :, block - 1, -q:] @ last
+    return e.reshape(a.shape)
 
 
 def _solve_each(A: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -389,75 +398,82 @@ def _solve_each(A: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class _Together:
-    """ARMA errors of many series and their derivatives, one array operation for all of them.
+    """ARMA errors of many series and their derivatives, a few array operations for all of them.
 
     Series end in zeros and orders in zero coefficients where others are longer; neither
-    counts. Coefficients are by kind (intercept, phi, theta) and series."""
+    counts. Coefficients are by series and kind (intercept, phi, theta)."""
 
     def __init__(self, tasks: list[tuple[np.ndarray, int, int, bool]]):
-        n = max(len(y) for y, *_ in tasks)
         self.p, self.q = max(p for _, p, _, _ in tasks), max(q for _, _, q, _ in tasks)
-        self.y = np.column_stack([np.concatenate([y, np.zeros(n - len(y))]) for y, *_ in tasks])
+        lengths = np.array([len(y) for y, *_ in tasks])
+        self.size = min(int(lengths.max()), max(20, self.q))
+        self.y = np.zeros((len(tasks), -(-int(lengths.max()) // self.size) * self.size))
+        for row, (y, *_) in zip(self.y, tasks, strict=True):
+            row[: len(y)] = y
         self.before = np.array([y.mean() if intercept else 0.0 for y, _, _, intercept in tasks])
-        t = np.arange(n)[:, None]
-        self.counts = (t >= [max(p, q) for _, p, q, _ in tasks]) & (t < [len(y) for y, *_ in tasks])
-        self.free = np.array([self.spread([True] * (p + q + intercept), p, q, intercept) for _, p, q, intercept in tasks]).T > 0
+        t = np.arange(self.y.shape[1])
+        self.counts = (t >= np.array([[max(p, q)] for _, p, q, _ in tasks])) & (t < lengths[:, None])
+        self.ended = t >= lengths[:, None]
+        self.free = np.array([self.spread([True] * (p + q + intercept), p, q, intercept) for _, p, q, intercept in tasks]) > 0
 
     def spread(self, params, p: int, q: int, intercept: bool) -> np.ndarray:
         c, phi, theta = _unpack(params, p, q, intercept)
         return np.concatenate([[c], phi, np.zeros(self.p - p), theta, np.zeros(self.q - q)])
 
     def errors(self, params: np.ndarray, at: np.ndarray) -> np.ndarray:
-        y, before = self.y[:, at], self.before[at]
-        e = y - params[0]
+        y, before = self.y[at], self.before[at, None]
+        e = y - params[:, :1]
         for j in range(1, self.p + 1):
-            e[:j] -= params[j] * before
-            e[j:] -= params[j] * y[:-j]
-        return _without_ma_effects_together(e[:, None], params[1 + self.p :])[:, 0]
+            phi = params[:, j : j + 1]
+            e[:, :j] -= phi * before
+            e[:, j:] -= phi * y[:, :-j]
+        e = _without_ma_effects_together(e[:, None], params[:, 1 + self.p :], self.size)[:, 0]
+        e[self.ended[at]] = 0.0
+        return e
 
     def squares(self, e: np.ndarray, at: np.ndarray) -> np.ndarray:
-        e = np.where(self.counts[:, at], e, 0.0)
-        return (e * e).sum(axis=0)
+        e = np.where(self.counts[at], e, 0.0)
+        return np.einsum("ij,ij->i", e, e)
 
     def normal_equations(self, params: np.ndarray, e: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """J'J and J'e for the derivatives J of :func:`residual_gradient`. Earlier values
         without moving-average effects are those of now, moved: three series give all."""
-        y, before, counts = self.y[:, at], self.before[at], self.counts[:, at]
-        parts = _without_ma_effects_together(np.stack([np.ones(y.shape), y, e], axis=1), params[1 + self.p :])
+        y, before, counts, free = self.y[at], self.before[at, None], self.counts[at], self.free[at]
+        parts = _without_ma_effects_together(np.stack([np.ones(y.shape), y, e], axis=1), params[:, 1 + self.p :], self.size)
         level, value, error = parts[:, 0], parts[:, 1], parts[:, 2]
-        J = np.zeros((len(params), *y.shape))
-        J[0] = -level
+        J = np.zeros((len(y), params.shape[1], y.shape[1]))
+        J[:, 0] = -level
         for j in range(1, self.p + 1):
-            J[j, :j] = -before * level[:j]
-            J[j, j:] = -value[:-j] - before * (level[j:] - level[:-j])
+            J[:, j, :j] = -before * level[:, :j]
+            J[:, j, j:] = -value[:, :-j] - before * (level[:, j:] - level[:, :-j])
         for j in range(1, self.q + 1):
-            J[self.p + j, j:] = -error[:-j]
-        J = np.where(self.free[:, None, at] & counts, J, 0.0).transpose(2, 0, 1).copy()
-        e = np.where(counts, e, 0.0).T[..., None]
+            J[:, self.p + j, j:] = -error[:, :-j]
+        J = np.where(free[:, :, None] & counts[:, None], J, 0.0)
+        e = np.where(counts, e, 0.0)[..., None]
         return J @ J.transpose(0, 2, 1), (J @ e)[..., 0]
 
 
 def _least_squares_together(model: _Together, params: np.ndarray, max_iter: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """:func:`least_squares` of every series: coefficients, sums of squares, and whether each
     search came to rest. Series that rest take no part in further steps."""
-    open_ = np.arange(params.shape[1])
+    open_ = np.arange(len(params))
     e = model.errors(params, open_)
     cost, lam, rested = model.squares(e, open_), np.full(len(open_), 1e-3), np.zeros(len(open_), bool)
     for _ in range(max_iter):
-        blocks = np.array_split(open_, 1 + len(e) * len(open_) // 50_000)
-        parts = [model.normal_equations(params[:, at], e[:, at], at) for at in blocks]
+        blocks = np.array_split(open_, 1 + e.shape[1] * len(open_) // 50_000)
+        parts = [model.normal_equations(params[at], e[at], at) for at in blocks]
         A, g = (np.concatenate(part) for part in zip(*parts, strict=True))
         diagonal, gain, left = np.einsum("ijj->ij", A).copy(), np.zeros(len(open_)), np.arange(len(open_))
         for _ in range(10):
             at, damped = open_[left], A[left]
             np.einsum("ijj->ij", damped)[:] += lam[at, None] * (diagonal[left] + 1e-12)
-            candidate = params[:, at] + _solve_each(damped, -g[left]).T
+            candidate = params[at] + _solve_each(damped, -g[left])
             found = model.errors(candidate, at)
             less = model.squares(found, at)
             better = np.isfinite(less) & (less < cost[at])
             won = at[better]
             gain[left[better]] = (cost[won] - less[better]) / np.maximum(cost[won], 1e-300)
-            params[:, won], e[:, won], cost[won] = candidate[:, better], found[:, better], less[better]
+            params[won], e[won], cost[won] = candidate[better], found[better], less[better]
             lam[won] = np.maximum(lam[won] / 10, 1e-12)
             left = left[~better]
             if not len(left):
@@ -501,9 +517,9 @@ def arma_fits_css(tasks: list[tuple[np.ndarray, int, int, bool]], max_iter: int
             fits[i] = (float(c), phi, theta, *css_loglik(e, skip), True)
     if searched:
         model = _Together([tasks[i] for i in searched])
-        first = np.column_stack([model.spread(start, *tasks[i][1:]) for i, start in zip(searched, starts, strict=True)])
+        first = np.stack([model.spread(start, *tasks[i][1:]) for i, start in zip(searched, starts, strict=True)])
         found, css, rested = _least_squares_together(model, first, max_iter)
-        for i, params, cost, rest in zip(searched, found.T, css, rested, strict=True):
+        for i, params, cost, rest in zip(searched, found, css, rested, strict=True):
             y, p, q, _ = tasks[i]
             if np.all(np.isfinite(params)):
                 phi, theta = params[1 : 1 + p].copy(), params[1 + model.p : 1 + model.p + q].copy()

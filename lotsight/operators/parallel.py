@@ -15,6 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_by_keys(df: DataFrame, keys: Sequence[str], per_core: int | None = None) -> DataFrame:
+    """``per_core`` limits the tasks to so many for each core, for work that takes less time a
+    series the more of them a task has."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if per_core:
+        n = min(n, per_core * df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(n, *keys)

@@ -182,3 +182,25 @@ def test_orders_of_many_series_are_searched_together(monkeypatch):
         if a is not None:
             assert (a["p"], a["d"], a["q"], a["has_intercept"]) == (b["p"], b["d"], b["q"], b["has_intercept"])
             assert a["aic"] is None or a["aic"] == pytest.approx(b["aic"], rel=1e-6, nan_ok=True)
+
+
+def test_errors_found_together_are_those_of_each_series():
+    pick = np.random.default_rng(6)
+    tasks = [(pick.normal(5, 2, n), p, q, c) for n, p, q, c in [(391, 2, 5, True), (45, 0, 1, False), (12, 1, 1, True), (400, 3, 2, False)]]
+    model = numeric._Together(tasks)
+    params = [pick.uniform(-0.3, 0.3, p + q + c) for _, p, q, c in tasks]
+    found = model.errors(np.stack([model.spread(v, *task[1:]) for v, task in zip(params, tasks, strict=True)]), np.arange(len(tasks)))
+    for e, v, (y, p, q, c) in zip(found, params, tasks, strict=True):
+        level, phi, theta = numeric._unpack(v, p, q, c)
+        assert e[: len(y)] == pytest.approx(numeric.arma_residuals(y, level, phi, theta, y.mean() if c else 0.0), abs=1e-9)
+        assert not e[len(y) :].any()
+
+
+def test_tasks_of_an_order_search_have_many_series(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        found = models.arima_auto_fit(panel(spark, [1.0, 2.0, 4.0] * 5, "x"))
+        assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
