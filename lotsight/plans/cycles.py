@@ -59,17 +59,24 @@ def risk_days(
     score all accounts with it at each time of ``runs``.
 
     Every run appends its results to the log that the next one reads the accounts' streaks
-    from, and stores the day's province report. Returns the appended results."""
+    from, and stores the day's province report. Returns the appended results.
+
+    Streaks over the log before the first day of ``runs`` are worked out and stored once;
+    every run and report continues them with the rows since."""
     labelled, _ = risk.label_by_clusters(user_info, user_index)
     training = store.write_version(labelled, "risk_train")
     run = registry.train_and_register(user_info.sparkSession, store, training, model_runs, trained_at, seed)
     model_uuid = run.first()["model_record_uuid"]
     own = registry.registry(store, model_runs).filter(F.col("model_record_uuid") == model_uuid)
     model = PipelineModel.load(own.first()["model_file_path"])
+    day, first = F.substring("preds_time", 1, 10), min(runs)[:10]
+    before = store.write_version(risk.account_streak_state(log.filter(F.coalesce(day < first, F.lit(True)))), "streak_state")
     results = []
     for as_of in runs:
-        scored = risk.score_accounts(model, model_uuid, user_index, user_info, log, as_of)
+        streaks = risk.advanced_streaks(before, log.filter(day >= first))
+        scored = risk.score_accounts(model, model_uuid, user_index, user_info, log, as_of, streaks)
         results.append(store.append(scored, "score_log", as_of.replace(" ", "T").replace(":", "")))
         log = log.unionByName(results[-1].drop("status"))
-        store.append(risk.daily_report(log, as_of[:10]), "risk_report", as_of[:10])
+        streaks = risk.advanced_streaks(before, log.filter((day >= first) & (day < as_of[:10])))
+        store.append(risk.daily_report(log, as_of[:10], streaks), "risk_report", as_of[:10])
     return functools.reduce(DataFrame.unionByName, results)

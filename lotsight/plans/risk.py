@@ -318,6 +318,15 @@ def account_streak_state(score_log: DataFrame) -> DataFrame:
     )
 
 
+def advanced_streaks(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """(account, status) after ``rows``, which are all later than those that gave ``state``."""
+    later = streaks(rows, state)
+    newest = F.max(F.struct(_ts_of().alias("_t"), F.col("result_uuid").alias("_u"), F.col("status")))
+    later = later.groupBy("account").agg(newest["status"].alias("_later"))
+    known = state.select("account", "status").join(later, "account", "full")
+    return known.select("account", F.coalesce("_later", "status").alias("status"))
+
+
 def alert_accounts(score_log: DataFrame) -> DataFrame:
     s = streaks(score_log).withColumn("run_date", F.to_date(F.substring("preds_time", 1, 10)))
     newest = F.max(F.struct(_ts_of().alias("_t"), F.col("result_uuid").alias("_u"), trim_ws("provincename").alias("p")))

@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from lotsight import jobs
+from lotsight.plans import risk
 from lotsight.sources import read_table
 
 
@@ -41,3 +42,15 @@ def test_second_scoring_day_continues_the_streaks_of_the_first(spark, small):
     heavy = [(a, b) for a, b in single if a.prediction_label == 3]
     assert heavy and all(b.status == a.status + 1 for a, b in heavy)
     assert jobs.store_for(spark, small, "risk_daily_cycle").read_appended("risk_report").select("run_date").distinct().count() == 2
+
+
+def test_reports_continue_stored_streaks_as_if_from_the_whole_log(spark, small):
+    rows = jobs.risk_daily_cycle(spark, small)
+    store = jobs.store_for(spark, small, "risk_daily_cycle")
+    log = read_table(spark, small, "score_log")
+    known = {r.account: r.status for r in risk.account_streak_state(log).collect()}
+    assert {r.account: r.status for r in store.read("streak_state").collect()} == known
+    log = log.unionByName(rows.select(*log.columns))
+    reports = [tuple(r) for r in store.read_appended("risk_report").drop("batch", "uuid").filter("run_date = '2026-07-02'").collect()]
+    expected = [tuple(r) for r in risk.daily_report(log, "2026-07-02").drop("uuid").collect()]
+    assert sorted(reports, key=str) == sorted(expected, key=str) and sum(r[-1] for r in expected)

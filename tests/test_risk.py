@@ -168,3 +168,16 @@ def test_streaks_from_a_carried_state_match_the_whole_log(spark, medium):
     full = sorted(map(repr, risk.daily_report(log, day).collect()))
     incremental = sorted(map(repr, risk.daily_report(before.unionByName(on_day), day, state).collect()))
     assert full == incremental
+
+
+def test_streaks_advance_by_later_rows_only(spark):
+    schema = "result_uuid string, account string, preds_time string, prediction_label double"
+    log = spark.createDataFrame(
+        [(f"{a}{d}{i}", a, f"2026-06-0{d} 03:00:00", float(v)) for a, d, i, v in [
+            ("a", 1, 0, 3), ("a", 2, 0, 3), ("a", 3, 0, 3), ("a", 3, 1, 3), ("b", 1, 0, 3), ("c", 1, 0, 3), ("c", 3, 0, 0), ("d", 3, 0, 3),
+        ]],
+        schema,
+    )
+    earlier = risk.account_streak_state(log.filter("preds_time < '2026-06-03'"))
+    found = risk.advanced_streaks(earlier, log.filter("preds_time >= '2026-06-03'"))
+    assert {r.account: r.status for r in found.collect()} == {"a": 4, "b": 1, "c": 0, "d": 1}
