@@ -6,11 +6,9 @@ documents or only the metadata columns read just those pages.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,58 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotsight.llm.common import slices, text_key
-from lotsight.llm.word_encoder import RememberingEncoder
+from lotsight.llm.common import text_key
+from lotsight.llm.word_encoder import RememberingEncoder, text_slices
 
-#: Where a byte-level BPE always splits: a space belongs to the visible character behind it.
-_PIECES = re.compile(r"(?= \S)")
-#: It also splits lines and, in them, letters from a run of marks.
-_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+|[.,;:!?#$%&*]+|\n")
-_LINE = r"[A-Za-zÀ-ÖØ-öø-ɏ]+[.,;:!?#$%&*]*"
-_LINES = re.compile(rf"{_LINE}(?:\n{_LINE})*")
 _STORED = "part int, doc_id long, part_start long, n_tokens long, tokens array<int>"
 
 
 class PieceEncoder(RememberingEncoder):
-    """Encodes texts exactly as the byte-level BPE tokenizer of the given file content does.
-
-    The store has the ids of words behind a space, or None for what is no such word. Parts
-    that have no space before them are stored with one, which no word contains."""
-
-    def __init__(self, tokenizer_json: str):
-        super().__init__(tokenizer_json, separator="\n")
-
-    def _learn(self, words: set[str]) -> None:
-        cut = {}
-        for word in words:
-            if not word.isalpha() and _LINES.fullmatch(word):
-                first, *rest = _PARTS.findall(word)
-                cut[word] = [first, *(f" {part}" for part in rest)]
-        new = self._unknown(words.difference(cut).union(chain.from_iterable(cut.values())))
-        texts = {word: word[1:] if word[:1] == " " else f" {word}" for word in new}
-        letters = [word for word in new if word.strip(" ").isalpha()]
-        others = list(new.difference(letters))
-        self._ids.update(zip(letters, self._encode_letters([texts[w] for w in letters]), strict=True))
-        self._ids.update(zip(others, self._encode([texts[w] for w in others]), strict=True))
-        for word in others:
-            if not word or (word[0] != " " and word[0].isspace()):
-                self._ids[word] = None
-        for word, parts in cut.items():
-            self._ids[word] = b"".join([self._ids[part] for part in parts])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        self._make_room()
-        words = [text.split(" ") for text in texts]
-        firsts = self._encode([text.pop(0) for text in words])
-        self._learn(self._unknown(set(chain.from_iterable(words))))
-        out = []
-        for text, first, rest in zip(texts, firsts, words, strict=True):
-            try:
-                out.append(first + b"".join(map(self._ids.__getitem__, rest)))
-            except TypeError:  # white space follows a space
-                out.append(b"".join(self._encode(_PIECES.split(text))))
-        return out
+    """For byte-level BPE tokenizers, which keep every character."""
 
 
 @cache
@@ -85,7 +39,7 @@ def _encode(tokenizer_json: str, end_id: int) -> Callable[[Iterator[pa.RecordBat
         encoder = piece_encoder(tokenizer_json)
         part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
-            for batch in slices(whole):
+            for batch in text_slices(whole):
                 encoded = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
                 sizes = np.array([len(x) // 4 for x in encoded], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(sizes)])

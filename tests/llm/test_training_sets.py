@@ -51,6 +51,22 @@ def test_remembered_ids_are_those_of_whole_texts(monkeypatch, encoder, file):
     assert [np.frombuffer(ids, "<i4").tolist() for ids in got] == want
 
 
+@pytest.mark.parametrize(("encoder", "file"), [(WordEncoder, "word_bpe_49k.json"), (PieceEncoder, "byte_bpe_50k.json")])
+def test_words_are_encoded_once_whatever_surrounds_them(encoder, file):
+    from tokenizers import Tokenizer
+
+    # Made up for this test: the same words before every mark and line end, and a very long one.
+    words = ["alpha", "été", "слово", "λόγος", "x1"]
+    texts = [f"{a} {b}{mark}{a}{mark} {b}" for a, b in product(words, words) for mark in [*".,;:!?-_/|", "\n", "...", "'s", "«", "”", "\u2003"]]
+    texts += ["中" * 1000, "", "<|ENDOFTEXT|> <|endoftext|>"]
+    content = tokenizer_json(file)
+    remembering = encoder(content)
+    want = [e.ids for e in Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in remembering.encode(texts)] == want
+    plain_marks = [piece for piece in remembering._ids if not any(mark in piece for mark in "'«”\u2003")]
+    assert len(plain_marks) < 50 and max(map(len, remembering._ids)) < 100
+
+
 def test_packed_sequences(spark):
     from tokenizers import Tokenizer
 
