@@ -20,9 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotsight.llm.common import slices
-from lotsight.llm.word_encoder import word_encoder
+from lotsight.llm.word_encoder import text_slices, word_encoder
 
+#: Bytes of text that are packed at once. Their sequences are in memory together.
+_AT_ONCE = 1 << 20
 _PIECE = ["doc_id", "start", "length", "doc_tokens"]
 _SEQUENCES = "sequence_id long, tokens array<int>, pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long>>"
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -111,7 +112,7 @@ def _pack(
         encoder, packer = word_encoder(tokenizer_json), HarmonicPacker(capacity, max_padding)
         next_id = TaskContext.get().partitionId() << 40
         for whole in batches:
-            for batch in slices(whole):
+            for batch in text_slices(whole, _AT_ONCE):
                 full = []
                 encoded = encoder.encode(batch["text"].to_pylist())
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):

@@ -181,6 +181,6 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A batch in smaller ones, each with about as much text as is best encoded at once."""
-    return slices(batch, max(1, _AT_ONCE * batch.num_rows // max(1, batch["text"].nbytes)))
+def text_slices(batch: pa.RecordBatch, size: int = _AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """A batch in smaller ones, each with about ``size`` bytes of text, to be encoded at once."""
+    return slices(batch, max(1, size * batch.num_rows // max(1, batch["text"].nbytes)))
