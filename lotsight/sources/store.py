streaming_risk_streaks: appended rows find their folder without a regular expression

Symptom: streaming_risk_streaks spent 3574 JVM CPU seconds per input GB, most of it in four plain scans of the accepted results.
Evidence: each scan of 570,539 rows took 11 to 14 CPU seconds, because a regular expression took the folder out of the file path for every row.
Fix: the folder is cut out with substring_index, which gives the same name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 366 s, shuffle 1.52 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.46 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 5858 -> 1062 s, shuffle 9.54 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.79 GB, longest task 58 -> 15 s, peak JVM execution memory of a task 679 -> 570 MB; with hot keys, at 1 GB of input CPU 1192 -> 372 s, shuffle 1.51 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.46 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -101,9 +101,10 @@ class TableStore:
         if batches.isEmpty():
             return None
         latest = batches.groupBy("table").agg(F.max(F.struct("version", "written_ms", "path")).alias("v"))
-        folders = latest.select(F.regexp_extract("v.path", "([^/]+)$", 1).alias("_folder"))
+        folders = latest.select(F.substring_index("v.path", "/", -1).alias("_folder"))
         rows = self.spark.read.parquet(f"{self.root}/{name}/batch-*/v*")
-        folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+        # Evaluated for every row: a regular expression here costs more than the rest of the scan.
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         return rows.withColumn("_folder", folder).join(folders, "_folder", "left_semi").drop("_folder")
 
 

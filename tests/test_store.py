@@ -21,6 +21,17 @@ def test_versions_switch_only_after_write(spark):
     assert store.read_appended("log").count() == 2
 
 
+def test_appended_rows_are_matched_by_folder_without_a_regular_expression(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="lotsight-store-"))
+    for batch_id, values in (("b1", [1, None]), ("b2", [2, 2]), ("b10", [3]), ("b1", [4, None])):
+        store.append(spark.createDataFrame([(v,) for v in values], "a int"), "log", batch_id)
+    rows = store.read_appended("log")
+    assert sorted(map(str, rows.collect())) == sorted(map(str, rows.sparkSession.createDataFrame(
+        [(4, "b1"), (None, "b1"), (2, "b2"), (2, "b2"), (3, "b10")], "a int, batch string").collect()))
+    # The match is made for every row, where a regular expression costs more than the scan.
+    assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_upsert_and_update_only(spark):
     old = spark.createDataFrame([("k1", 1.0), ("k2", 2.0)], "k string, v double")
     new = spark.createDataFrame([("k2", 20.0), ("k3", 30.0)], "k string, v double")
