streaming_risk_streaks: a batch works from its own rows and the needed columns

Symptom: streaming_risk_streaks still took 1877 CPU seconds of tasks per input GB and read 3.5 million rows for a log of 570,539.
Evidence: results were sorted, shuffled and stored with all 13 columns where four are used, and every step of a batch found the batch's rows by scanning all accepted ones.
Fix: only the four columns are accepted; a batch reads its own stored rows, and earlier rows only for the hours it touches, so a first batch joins nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 366 s, shuffle 1.52 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.46 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 5858 -> 1062 s, shuffle 9.54 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.79 GB, longest task 58 -> 15 s, peak JVM execution memory of a task 679 -> 570 MB; with hot keys, at 1 GB of input CPU 1192 -> 372 s, shuffle 1.51 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.46 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -89,6 +89,11 @@ class TableStore:
         stored = self.write_version(df.withColumn("batch", F.lit(str(batch_id))), f"{name}/batch-{batch_id}")
         return stored.drop("batch")
 
+    def read_batch(self, name: str, batch_id: str) -> DataFrame | None:
+        """The current rows of one appended batch of ``name``, or None if there is none."""
+        rows = self.read(f"{name}/batch-{batch_id}")
+        return None if rows is None else rows.drop("batch")
+
     def read_appended(self, name: str) -> DataFrame | None:
         """The current rows of every batch of ``name``, or None before the first.
 

@@ -92,25 +92,32 @@ def risk_streaks(source: DataFrame, store: TableStore) -> DataFrame:
     """Per-account heavy streaks kept current in any arrival order.
 
     The streak is derived from one summary per account and hour. A batch makes the summaries
-    of the hours in it anew, which takes the accepted rows of its own days, and then the
-    states of its accounts from their summaries; other accounts keep their state."""
+    of the hours in it anew, from its own rows and the earlier ones of these hours, and then
+    the states of its accounts from their summaries; other accounts keep their state."""
 
     def publish(accepted: DataFrame, batch_id: int) -> None:
-        new = accepted.filter(F.col("batch") == batch_name(batch_id))
-        days = [row[0] for row in new.select("_day").distinct().collect()]  # of one batch: a handful
-        hour = F.date_trunc("hour", F.to_timestamp("preds_time", "yyyy-MM-dd HH:mm:ss")).alias("_hour")
-        hours = new.select("account", hour).distinct()
-        same_days = accepted.filter(F.col("_day").isin(days)).select("*", hour)
-        fresh = risk.hour_summaries(same_days.join(hours, ["account", "_hour"], "left_semi"))
+        name = batch_name(batch_id)
+        hour = F.date_trunc("hour", F.to_timestamp("preds_time", "yyyy-MM-dd HH:mm:ss"))
+        rows = new = store.read_batch("accepted", name).filter(F.col("account").isNotNull() & hour.isNotNull())
         known = store.read("streak_hours")
-        summaries = fresh if known is None else upsert(known, fresh, ["account", "_chunk"])
-        summaries = store.write_version(summaries, "streak_hours")
-        states = risk.streak_state_from_hours(summaries.join(hours.select("account").distinct(), "account", "left_semi"))
+        if known is not None:
+            days = [row[0] for row in new.select("_day").distinct().collect()]  # of one batch: a handful
+            earlier = accepted.filter((F.col("batch") != name) & F.col("_day").isin(days)).withColumn("_hour", hour)
+            hours = new.select("account", hour.alias("_hour")).distinct()
+            rows = new.unionByName(earlier.join(hours, ["account", "_hour"], "left_semi").select(new.columns))
+        fresh = risk.hour_summaries(rows)
+        summaries = store.write_version(fresh if known is None else upsert(known, fresh, ["account", "_chunk"]), "streak_hours")
         previous = store.read("streak_state")
-        store.write_version(states if previous is None else upsert(previous, states, ["account"]), "streak_state")
+        if previous is None:
+            states = risk.streak_state_from_hours(summaries)
+        else:
+            touched = summaries.join(new.select("account").distinct(), "account", "left_semi")
+            states = upsert(previous, risk.streak_state_from_hours(touched), ["account"])
+        store.write_version(states, "streak_state")
 
     day = F.to_date(F.substring("preds_time", 1, 10))
-    run_stream(source.sparkSession, source, store, "result_uuid", publish, day=day)
+    results = source.select("result_uuid", "account", "preds_time", "prediction_label")
+    run_stream(source.sparkSession, results, store, "result_uuid", publish, day=day)
     return store.read("streak_state")
 
 

@@ -28,6 +28,7 @@ def test_appended_rows_are_matched_by_folder_without_a_regular_expression(spark)
     rows = store.read_appended("log")
     assert sorted(map(str, rows.collect())) == sorted(map(str, rows.sparkSession.createDataFrame(
         [(4, "b1"), (None, "b1"), (2, "b2"), (2, "b2"), (3, "b10")], "a int, batch string").collect()))
+    assert [r.a for r in store.read_batch("log", "b2").collect()] == [2, 2] and store.read_batch("log", "b3") is None
     # The match is made for every row, where a regular expression costs more than the scan.
     assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()
 

@@ -56,6 +56,27 @@ def test_streaming_streaks_equal_whole_log(spark, small):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_streaks_keep_late_repeated_and_incomplete_results_right(spark, tmp_path):
+    # Results made up for the test: (result_uuid, account, preds_time, prediction_label).
+    batches = [
+        [("r1", "a", "2026-06-01 10:05:00", 3), ("r4", "a", "2026-06-01 12:00:00", 3), ("r5", "b", "2026-06-02 09:00:00", 3),
+         ("r6", None, "2026-06-01 10:00:00", 3), ("r7", "b", None, 3), ("r8", "c", None, 3), ("r9", "d", "2026-06-01 10:00:00", None)],
+        [("r2", "a", "2026-06-01 10:10:00", 3), ("r1", "a", "2026-06-01 10:05:00", 3), ("r10", "d", "2026-06-01 10:30:00", 3)],
+        [("r3", "a", "2026-06-01 10:07:00", 0), ("r11", None, None, None), ("r12", "e", "2026-06-03 00:00:00", 0)],
+    ]
+    schema = "result_uuid string, account string, preds_time string, prediction_label int"
+    store = _state(spark)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/score_log_{i}.parquet")
+        source = incremental.stream_files(spark, str(tmp_path), SCHEMA_DDL["score_log"], "score_log_*.parquet")
+        got = {tuple(r) for r in flows.risk_streaks(source, store).collect()}
+        known = spark.createDataFrame(list({r for batch in batches[: i + 1] for r in batch if r[2]}), schema)
+        assert got == {tuple(r) for r in risk.account_streak_state(known).collect()}  # results without a time don't count
+    assert ("a", "2026-06-01 12:00:00", "r4", 2) in got and len(got) == 4
+    # Later batches read these rows again, so they hold no more than the streaks need.
+    assert set(store.read_appended("accepted").columns) == {"result_uuid", "account", "preds_time", "prediction_label", "_day", "batch"}
+
+
 def test_streaming_history_roll_equals_batch_roll(spark, small):
     folder = tempfile.mkdtemp(prefix="lotsight-stream-")
     ds = read_table(spark, small, "draw_sales")
