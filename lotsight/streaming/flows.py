@@ -68,15 +68,24 @@ def histories_at(
         for part, columns in (("cityid", sales.city_columns()), ("gameid", sales.game_columns())):
             values = sales.name_values(batch, part, columns)
             names.append(merge_once(store, f"names_by_{part}", values, batch_id, [part, "c", "v"], [F.min("o").alias("o")]))
-        states = None
-        for n, as_of in enumerate(times):
-            cells = totals.filter(F.col("missed") <= n).groupBy(*key).agg(F.sum("total").cast("double").alias("total"), *sums[1:])
-            state = sales.roll_histories(start, sales.known_by_totals(cells, *names), calendar, as_of, games)
-            state = state.withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
-            states = state if states is None else states.unionByName(state)
-        store.write_version(states, "history_state")
+        # Every cell's numbers at all times side by side: one pass over the running totals serves every roll.
+        numbers = ("total", "n_sales", "n_amounts")
+        at = [F.sum(F.when(F.col("missed") <= n, F.col(c))).alias(f"{c}_{n}") for n in range(len(times)) for c in numbers]
+        cells = totals.groupBy(*key).agg(*at).persist()
+        try:
+            states = None
+            for n, as_of in enumerate(times):
+                total = F.col(f"total_{n}").cast("double").alias("total")
+                known = cells.filter(F.col(f"n_sales_{n}").isNotNull()).select(*key, total, *[F.col(f"{c}_{n}").alias(c) for c in numbers[1:]])
+                state = sales.roll_histories(start, sales.known_by_totals(known, *names), calendar, as_of, games)
+                state = state.withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
+                states = state if states is None else states.unionByName(state)
+            store.write_version(states, "history_state")
+        finally:
+            cells.unpersist()
 
-    run_new_reports(source, store, publish)
+    used = ["sale_id", "cityid", "cityname", "provinceid", "provincename", "gameid", "gamename", "saledrawnumber", "drawsaleamount"]
+    run_new_reports(source.select(*used, *["loadtime"] * by_loadtime), store, publish)
     return store.read("history_state")
 
 

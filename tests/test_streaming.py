@@ -129,6 +129,48 @@ def test_histories_at_several_times_equal_batch_rolls(spark, small):
         assert round_off(rows) == round_off(want)
 
 
+def test_histories_with_incomplete_and_repeated_reports_equal_batch_rolls(spark, small, tmp_path):
+    ds, state, cal = (read_table(spark, small, name) for name in ("draw_sales", "history_state", "draw_calendar"))
+    some = ds.filter(F.col("sale_id") % 7 == 0)
+    # Reports made up for the test: without city, game, draw or amount, and a city that is first known late.
+    odd = [
+        some.withColumn("cityid", F.lit(None).cast("string")), some.withColumn("gameid", F.lit(None).cast("string")),
+        some.withColumn("saledrawnumber", F.lit("none")), some.withColumn("drawsaleamount", F.lit(None).cast("decimal(18,2)")),
+        some.withColumn("cityid", F.lit("late")).withColumn("loadtime", F.lit("2026-07-15 00:00:00").cast("timestamp_ntz")),
+        some.withColumn("cityid", F.lit("unpaid")).withColumn("drawsaleamount", F.lit(None).cast("decimal(18,2)")),
+    ]
+    for n, rows in enumerate(odd, 1):
+        ds = ds.unionByName(rows.withColumn("sale_id", F.col("sale_id") + n * 10**12))
+    ds.unionByName(some).write.parquet(f"{tmp_path}/draw_sales.parquet")
+    source = incremental.stream_files(spark, str(tmp_path), SCHEMA_DDL["draw_sales"])
+    times = ["2026-06-26 12:00:00", "2026-08-31 12:00:00"]
+    got = flows.histories_at(source, _state(spark), state, cal, times, sales.FORECAST_GAMES).collect()
+    for as_of in times:
+        known = ds.filter(F.col("loadtime") < F.lit(as_of).cast("timestamp_ntz"))
+        want = sales.roll_histories(state, known, cal, as_of, sales.FORECAST_GAMES)
+        plain = lambda rows: sorted(repr([round(r[c], 4) if isinstance(r[c], float) else r[c] for c in want.columns]) for r in rows)
+        rows = [r for r in got if str(r.as_of) == as_of]
+        assert plain(rows) == plain(want.collect())
+        assert any(r.cityid == "late" for r in rows) == (as_of == times[1]) and any(r.cityid == "unpaid" for r in rows)
+
+
+def test_rolls_at_several_times_share_one_pass_over_the_totals(spark, small, monkeypatch):
+    columns, kept, values, roll = [], [], sales.name_values, sales.roll_histories
+
+    def seen(start, known, *rest):
+        kept.append("InMemoryRelation" in known._jdf.queryExecution().withCachedData().toString())
+        return roll(start, known, *rest)
+
+    monkeypatch.setattr(sales, "name_values", lambda batch, *rest: columns.append(batch.columns) or values(batch, *rest))
+    monkeypatch.setattr(sales, "roll_histories", seen)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    start, cal = read_table(spark, small, "history_state"), read_table(spark, small, "draw_calendar")
+    source = incremental.stream_files(spark, small, SCHEMA_DDL["draw_sales"], "draw_sales*.parquet")
+    flows.histories_at(source, _state(spark), start, cal, ["2026-06-26 12:00:00", "2026-08-31 12:00:00"], jobs.GAMES)
+    assert kept == [True, True] and spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+    assert not {"terminal_id", "saletime"} & set(columns[0])  # neither totals nor names need them
+
+
 def test_a_repeated_batch_changes_nothing(spark):
     store, rows = _state(spark), spark.createDataFrame([("a", 1), ("a", 2), (None, 4)], "k string, n long")
     for batch_id in (0, 1, 1, 0, 2):
