@@ -290,9 +290,11 @@ def sales_baseline_means(draw_sales: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------------ histories
-def _history_inputs(draw_sales, draw_calendar, as_of, games, n=HISTORY_LENGTH):
-    """Keys with target, baseline and the raw slot totals t1..tn (null when missing)."""
-    targets = draw_targets(draw_sales, draw_calendar, as_of, games)
+def _history_inputs(draw_sales, draw_calendar, as_of, games, n=HISTORY_LENGTH, targets: DataFrame | None = None):
+    """Keys with target, baseline and the raw slot totals t1..tn (null when missing).
+    ``targets`` are the :func:`draw_targets` of the same arguments, if already known."""
+    if targets is None:
+        targets = draw_targets(draw_sales, draw_calendar, as_of, games)
     slots = window_slots(targets, n).filter(F.col("draw").isNotNull())
     totals = cell_totals(draw_sales)
     game_mean, area_mean = baseline_means(totals)
@@ -443,10 +445,15 @@ def roll_histories(state: DataFrame, draw_sales, draw_calendar, as_of, games=FOR
     leaves it unchanged; otherwise the k oldest slots drop out and the totals of the k
     draws before the target come in (baseline - 1 when missing). Idempotent: after one
     run every row sits at its target, so a rerun has k = 0 everywhere.
+
+    The targets (a row per game) and the inputs (a row per city and game) take part in
+    several joins. They are written once, so that no join derives them from the totals again.
     """
     n = HISTORY_LENGTH
-    targets = draw_targets(draw_sales, draw_calendar, as_of, games)
-    base = _history_inputs(draw_sales, draw_calendar, as_of, games, n)
+    targets = once_per_input(draw_targets(draw_sales, draw_calendar, as_of, games), "targets", lambda rows: rows)
+    base = once_per_input(
+        _history_inputs(draw_sales, draw_calendar, as_of, games, n, targets), "history_inputs", lambda rows: rows
+    )
     recent = F.array(*[F.coalesce(F.col(f"t{i}"), F.col("baseline") - 1.0) for i in range(1, n + 1)])
     inputs = base.select("cityid", "gameid", "baseline", recent.alias("recent"))
     preds_time = F.date_format(_ts(as_of), "yyyy-MM-dd HH:mm:ss")

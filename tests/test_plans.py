@@ -86,3 +86,12 @@ def test_per_series_fits_are_spread_over_tasks(spark, small):
     panel = jobs._zero_panel(spark, small)
     fitted = models.arima_auto_fit(panel)
     assert fitted.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_roll_derives_its_inputs_from_the_totals_once(spark, small, tmp_path):
+    ds, state, cal = (read_table(spark, small, name) for name in ("draw_sales", "history_state", "draw_calendar"))
+    sales.sale_cells(ds).write.parquet(f"{tmp_path}/drawn_cells")
+    names = [sales.name_values(ds, part, columns()) for part, columns in (("cityid", sales.city_columns), ("gameid", sales.game_columns))]
+    known = sales.known_by_totals(spark.read.parquet(f"{tmp_path}/drawn_cells"), *names)
+    rolled = sales.roll_histories(state, known, cal, jobs.AS_OF)
+    assert rolled.count() and not [f for f in rolled.inputFiles() if "/drawn_cells/" in f]
